@@ -10,7 +10,7 @@ from straphanger.operators.entries import explode_entries
 
 DELAY_QUANTILES = {"p50_delay": 0.5, "p90_delay": 0.9, "p99_delay": 0.99}
 
-# 2 ** 13 HyperLogLog registers take about 4 kB and have a standard error near 1.1%.
+# 2 ** 13 HyperLogLog registers take about 8 kB and have a standard error near 1.1%.
 SKETCH_BITS = 13
 
 

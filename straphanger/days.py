@@ -1,12 +1,16 @@
 """Service days: how jobs name the slices of data that they build, replace and resume."""
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from straphanger.settings import MODES
+
 
 def parse_day(text: str) -> date:
     """Read a ``yyyyMMdd`` day, refusing any other layout and days that do not exist."""
@@ -43,6 +47,12 @@ class DateRange:
         return [self.start + timedelta(offset) for offset in range((self.end - self.start).days + 1)]
 
 
+# The days that are requested for each mode.
+Periods = Mapping[str, DateRange]
+
+ALL_DAYS: Periods = dict.fromkeys(MODES, DateRange(date(1900, 1, 1), date(9999, 1, 1)))
+
+
 class Dataset(NamedTuple):
     """One mode on one day: the unit in which extracts arrive and trips are stored."""
 
@@ -53,3 +63,11 @@ class Dataset(NamedTuple):
     def name(self) -> str:
         """The stem of the dataset's file names, such as ``rail_20240327``."""
         return f"{self.mode}_{self.service_date:%Y%m%d}"
+
+
+def days_by_mode(datasets: Iterable[Dataset]) -> dict[str, list[date]]:
+    """The days of each mode among ``datasets``, in order."""
+    days = defaultdict(list)
+    for mode, day in sorted(datasets):
+        days[mode].append(day)
+    return dict(days)

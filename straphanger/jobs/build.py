@@ -2,7 +2,6 @@
 
 import json
 import logging
-from collections import defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -11,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from straphanger.days import Dataset, DateRange, parse_day
+from straphanger.days import ALL_DAYS, Dataset, DateRange, Periods, days_by_mode, parse_day
 from straphanger.operators import assembly, cleaning
 from straphanger.operators.entries import with_peak_load
 from straphanger.settings import BUS, DEFAULT_RULES, MODES, CleaningRules
@@ -25,11 +24,6 @@ from straphanger.storage import Storage
 
 logger = logging.getLogger(__name__)
 
-Periods = Mapping[str, DateRange]
-
-# A request for every extract there is.
-EVERYTHING: Periods = dict.fromkeys(MODES, DateRange(date(1900, 1, 1), date(9999, 1, 1)))
-
 DAYS_PER_COMMIT = 32
 
 _REJECT_COLUMNS = {
@@ -76,13 +70,6 @@ class Ledger:
         return completed.join(totals, list(DATASET_COLUMNS), "left").fillna(0)
 
 
-def _days_by_mode(datasets: Collection[Dataset]) -> dict[str, set[date]]:
-    days = defaultdict(set)
-    for mode, day in sorted(datasets):
-        days[mode].add(day)
-    return days
-
-
 @dataclass(frozen=True)
 class TripBuild:
     """Builds trips from ``extracts`` into ``store``. Whatever is built replaces its days whole."""
@@ -141,13 +128,13 @@ class TripBuild:
 
     def rebuild_all(self) -> list[Dataset]:
         """Build every dataset that has an extract. Stored days without one stay as they are."""
-        datasets = sorted(self._available(EVERYTHING))
+        datasets = sorted(self._available(ALL_DAYS))
         self._store(datasets)
         return datasets
 
     def resume(
         self,
-        periods: Periods = EVERYTHING,
+        periods: Periods = ALL_DAYS,
         run_no: int | None = None,
         days_per_commit: int = DAYS_PER_COMMIT,
     ) -> list[Dataset]:
@@ -168,11 +155,11 @@ class TripBuild:
             ledger.record(batch, run_no)
         return remaining
 
-    def store_stop_events(self, periods: Periods = EVERYTHING) -> DataFrame:
+    def store_stop_events(self, periods: Periods = ALL_DAYS) -> DataFrame:
         """Write the calls of all modes as one flat table beside the trips, and return that table."""
         datasets = self._available(periods)
-        days_by_mode = _days_by_mode(datasets)
-        calls = {mode: self.calls(mode, days_by_mode.get(mode, ())) for mode in periods}
+        requested = days_by_mode(datasets)
+        calls = {mode: self.calls(mode, requested.get(mode, ())) for mode in periods}
         events = assembly.stop_events(calls, self.lookups.line_codes)
         table = self._side_table("stop_events")
         table.replace(events, datasets)
@@ -193,15 +180,15 @@ class TripBuild:
         return BuildReport(built=sorted(available), missing=sorted(wanted - available))
 
     def _store(self, datasets: Collection[Dataset]) -> None:
-        days_by_mode = _days_by_mode(datasets)
+        requested = days_by_mode(datasets)
         rejects = [
             lines.withColumn("mode", F.lit(mode)).withColumnRenamed("file_date", "service_date")
-            for mode, days in days_by_mode.items()
+            for mode, days in requested.items()
             if (lines := self.extracts.rejects(mode, days)) is not None
         ]
         if rejects:
             self._side_table("rejected_lines").replace(reduce(DataFrame.union, rejects), datasets)
-        trips = {mode: self.trips(mode, days) for mode, days in days_by_mode.items()}
+        trips = {mode: self.trips(mode, days) for mode, days in requested.items()}
         self.store.replace(trips, datasets)
 
     def _side_table(self, name: str) -> PartitionedTable:

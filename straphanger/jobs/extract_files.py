@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from straphanger.days import days_in
+from straphanger.formats import PIPE_SEPARATED
 from straphanger.operators import cleaning
 from straphanger.operators.assembly import with_line_codes
 from straphanger.operators.quality import faulty_rows
 from straphanger.scratch import scratch_space
 from straphanger.settings import CARD_TOTAL, DEFAULT_RULES, RAIL, CleaningRules
-from straphanger.sinks.partitioned import PIPE_SEPARATED, PartitionedTable
+from straphanger.sinks.partitioned import PartitionedTable
 from straphanger.sinks.text_files import write_lines
 from straphanger.sources.delimited import Scan
 from straphanger.sources.tables import small_table
@@ -76,7 +77,7 @@ def write_slim_rail_extracts(
 ) -> DataFrame:
     """Write one slim, pipe-separated extract per day, and return what the folder then holds."""
     slim = slim_rail_rows(extract, line_codes, rules)
-    files = PartitionedTable(extract.sparkSession, output_dir, ["file_date"], "csv", PIPE_SEPARATED)
+    files = PartitionedTable(extract.sparkSession, output_dir, ["file_date"], PIPE_SEPARATED)
     in_capitals = {name: name.upper() for name in slim.columns if name != "file_date"}
     files.replace(slim.withColumnsRenamed(in_capitals), _file_dates(extract))
     return files.read(slim.schema)

@@ -1,4 +1,4 @@
-"""Publishing: JSON for the web viewer, and the Parquet tables that the reports read."""
+"""Publishing trips and stop lists as the JSON files that the web viewer loads."""
 
 from collections.abc import Collection
 from datetime import date
@@ -7,16 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from straphanger.operators import dimensions
-from straphanger.operators.ordering import number_rows
 from straphanger.published_layout import STOP_LIST_FILE
 from straphanger.sinks import published
-from straphanger.sinks.trip_store import TripStore
 from straphanger.sinks.upsert import UpsertTable
-from straphanger.sources.schemas import TABLE_COLUMNS, ddl
-from straphanger.sources.tables import Tables
-
-# A trip number is its day's number times this, plus the trip's place within the day.
-TRIP_NUMBERS_PER_DAY = 10**12
+from straphanger.sources.schemas import ddl
 
 _STOP_LIST_COLUMNS = {
     "stop_id": "string",
@@ -26,19 +20,6 @@ _STOP_LIST_COLUMNS = {
 }
 
 
-def snapshot_store(store: TripStore, tables: Tables) -> None:
-    """Number the trips of a store and write them as ``stored_trips`` and ``stored_bus_trips``."""
-    day_base = F.unix_date("service_date").cast("bigint") * TRIP_NUMBERS_PER_DAY
-    for name, trips, order in (
-        ("stored_trips", store.trips(), ["mode", "trip_key"]),
-        ("stored_bus_trips", store.bus_trips(), ["trip_id"]),
-    ):
-        numbered = number_rows(trips, ["service_date"], order, "place", "bigint")
-        rows = numbered.withColumn("trip_no", day_base + F.col("place")).select(*TABLE_COLUMNS[name])
-        writer = rows.hint("rebalance", "service_date").write.partitionBy("service_date")
-        writer.option("partitionOverwriteMode", "static").parquet(tables.path(name), "overwrite")
-
-
 def export_trips(trips: DataFrame, bus_trips: DataFrame, output_dir: str) -> DataFrame:
     """Publish trips as one JSON dataset per mode and day, with a catalog. Returns the records.
 

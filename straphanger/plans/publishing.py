@@ -53,17 +53,20 @@ QUALIFY row_number() OVER (PARTITION BY transit_stop ORDER BY src_pos) = 1
 
 
 def stop_list_upsert(
-    spark: SparkSession, data_dir: str, days_per_batch: int = 7, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    days_per_batch: int = 7,
+    table_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Merge the daily stop lists into the viewer's one list, a batch at a time, and publish it."""
-    output_dir = output_dir or new_folder(spark, "stop-list")
     stops = materialise(daily_stops(spark, data_dir))
     days = days_in(stops, "service_date")
-    stop_list = publish.StopList(spark, f"{output_dir}/table")
+    stop_list = publish.StopList(spark, table_dir or new_folder(spark, "stop-table"))
     for start in range(0, len(days), days_per_batch):
         batch = days[start : start + days_per_batch]
         stop_list.merge(stops.where(F.col("service_date").isin(batch)))
-    stop_list.publish(output_dir)
+    stop_list.publish(output_dir or new_folder(spark, "stop-list"))
     return stop_list.read()
 
 
@@ -78,8 +81,8 @@ QUALIFY service_date = max(service_date) OVER (PARTITION BY stop_id)
 def stop_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the dated versions of every bus stop as a table, and return it."""
     versions = dimensions.stop_history(Tables(spark, data_dir).calls(BUS))
-    table = PartitionedTable(spark, f"{output_dir or new_folder(spark, 'stops')}/stop_history", [])
-    table.replace(versions)
+    table = PartitionedTable(spark, f"{output_dir or new_folder(spark, 'stops')}/stop_history")
+    table.overwrite(versions)
     return table.read(versions.schema)
 
 

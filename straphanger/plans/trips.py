@@ -5,9 +5,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from straphanger.days import DateRange
+from straphanger.days import DateRange, Periods
 from straphanger.jobs import build, extract_files
-from straphanger.jobs.build import Periods, TripBuild
+from straphanger.jobs.build import TripBuild
 from straphanger.operators import assembly, boards, cleaning
 from straphanger.plans import sql_terms as sql
 from straphanger.scratch import materialise, new_folder

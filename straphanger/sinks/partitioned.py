@@ -1,24 +1,14 @@
 """Tables in folders by partition, in which a rerun replaces the partitions that it covers."""
 
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from straphanger.formats import PARQUET, FileFormat
 from straphanger.storage import Storage, literal_path
 
-# Pipe-separated text with a header, from which nulls, padding and odd characters come back whole.
-PIPE_SEPARATED = {
-    "sep": "|",
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -26,16 +16,19 @@ class PartitionedTable:
 
     spark: SparkSession
     folder: str
-    partition_by: Sequence[str]
-    file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    partition_by: Sequence[str] = ()
+    file_format: FileFormat = PARQUET
 
     def read(self, schema: StructType | str) -> DataFrame:
         """All rows under a declared schema. A table that was never written is empty."""
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         paths = [literal_path(self.folder)] if Storage(self.spark).exists(self.folder) else []
-        rows = self.spark.read.load(paths, self.file_format, declared, **self.options)
-        return rows.select(*declared.names)
+        reader = self.spark.read.options(**self.file_format.read_options)
+        return reader.load(paths, self.file_format.name, declared).select(*declared.names)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make the table hold exactly ``rows``."""
+        self._save(rows, "static")
 
     def replace(self, rows: DataFrame, covered: Collection[tuple] = ()) -> None:
         """Replace the partitions in which ``rows`` fall, and leave all others untouched.
@@ -47,19 +40,21 @@ class PartitionedTable:
         folders = {self._partition_folder(values) for values in covered}
         existing = storage.list_files(self.folder) if folders else {}
         old_files = {path.rpartition("/")[0]: path for path in existing}
-
-        # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-        balanced = rows.hint("rebalance", *self.partition_by)
-        writer = self._writer(balanced).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).save(self.folder)
-
+        self._save(rows, "dynamic")
         for folder in folders & old_files.keys():
             if storage.exists(f"{self.folder}/{old_files[folder]}"):
                 nothing = rows.drop(*self.partition_by).limit(0)
                 self._writer(nothing).save(f"{self.folder}/{folder}")
 
+    def _save(self, rows: DataFrame, overwrite_mode: str) -> None:
+        # Rebalancing gathers a small partition into one file and splits a large one over tasks.
+        balanced = rows.hint("rebalance", *self.partition_by)
+        writer = self._writer(balanced).option("partitionOverwriteMode", overwrite_mode)
+        writer.partitionBy(*self.partition_by).save(self.folder)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.file_format).options(**self.options).mode("overwrite")
+        writer = rows.write.format(self.file_format.name).mode("overwrite")
+        return writer.options(**self.file_format.write_options)
 
     def _partition_folder(self, values: tuple) -> str:
         return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, values))

@@ -8,7 +8,7 @@ import re
 from collections import defaultdict
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from straphanger.operators.ordering import SLICE, Order, slice_groups
@@ -24,17 +24,28 @@ def _checked(path: str) -> str:
     return path
 
 
-def _publish(arranged: DataFrame, folder: str, compression: str | None = None) -> list[str]:
-    """Write lines that are grouped by ``file_path`` and ``slice``, and sorted within those."""
-    storage = Storage(arranged.sparkSession)
+def _part(number: Column) -> Column:
+    """A file's path and a part number, as one value.
+
+    With two partition columns of which one is constant, Spark's writer would replace the sort of
+    the lines by a sort of its own.
+    """
+    return F.concat("file_path", F.lit("/"), number.cast("string"))
+
+
+def _publish(
+    grouped: DataFrame, folder: str, order: Order, compression: str | None = None
+) -> list[str]:
+    """Write lines that are already partitioned by ``part``, and move the files into place."""
+    storage = Storage(grouped.sparkSession)
     with storage.temporary_folder(folder) as drafts:
-        lines = arranged.select("file_path", SLICE, "line_text")
-        lines.write.partitionBy("file_path", SLICE).text(f"{drafts}/parts", compression)
+        lines = grouped.sortWithinPartitions("part", *order).select("part", "line_text")
+        lines.write.partitionBy("part").text(f"{drafts}/parts", compression)
 
         parts = defaultdict(dict)
         for draft in storage.list_files(f"{drafts}/parts"):
-            escaped_path, number = re.match(f"file_path=([^/]*)/{SLICE}=([0-9]+)/", draft).groups()
-            parts[_checked(unquote(escaped_path))][int(number)] = f"{drafts}/parts/{draft}"
+            path, _, number = unquote(re.match("part=([^/]*)/", draft)[1]).rpartition("/")
+            parts[_checked(path)][int(number)] = f"{drafts}/parts/{draft}"
 
         def put_in_place(path: str) -> None:
             finished = next(iter(parts[path].values()))
@@ -56,8 +67,8 @@ def write_lines(
     A file much longer than ``lines_per_part`` is written by several tasks, and becomes a folder
     of numbered parts that the readers take as one file. Such a folder is never overwritten.
     """
-    parts = slice_groups(lines, ["file_path"], order, lines_per_part).repartition("file_path", SLICE)
-    return _publish(parts.sortWithinPartitions("file_path", SLICE, *order), folder)
+    sliced = slice_groups(lines, ["file_path"], order, lines_per_part)
+    return _publish(sliced.withColumn("part", _part(F.col(SLICE))).repartition("part"), folder, order)
 
 
 def write_enclosed(
@@ -73,8 +84,9 @@ def write_enclosed(
     the caller keeps files to a bounded size.
     """
     opening, closing = brackets
-    in_file = Window.partitionBy("file_path").orderBy(*order)
+    in_file = Window.partitionBy("part").orderBy(*order)
     before = F.when(F.row_number().over(in_file) == 1, opening).otherwise("")
-    behind = F.when(F.lead("file_path").over(in_file).isNull(), closing).otherwise(",")
-    lines = items.withColumns({"line_text": F.concat(before, "item", behind), SLICE: F.lit(0)})
-    return _publish(lines.sortWithinPartitions("file_path", SLICE, *order), folder, compression)
+    behind = F.when(F.lead("part").over(in_file).isNull(), closing).otherwise(",")
+    lines = items.withColumn("part", _part(F.lit(0)))
+    lines = lines.withColumn("line_text", F.concat(before, "item", behind))
+    return _publish(lines, folder, order, compression)

@@ -7,45 +7,36 @@ be combined in any order, and these are merged into the stored days that they be
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from typing import ClassVar, Literal
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from straphanger.sinks.partitioned import PIPE_SEPARATED
+from straphanger.formats import PARQUET, FileFormat
 from straphanger.sinks.upsert import UpsertTable
 from straphanger.sources.schemas import TABLE_COLUMNS, ddl
 from straphanger.sources.tables import small_table
 from straphanger.storage import literal_path
 
-_SOURCE_OPTIONS = {
-    "parquet": {},
-    # One row per line lets Spark split large files; the header must name the declared columns.
-    "csv": PIPE_SEPARATED | {"multiLine": "false", "enforceSchema": "false"},
-}
-
 
 @dataclass(frozen=True)
 class Arrivals:
-    """A folder in which files of extract rows appear, with their ``src_pos`` and ``file_date``.
-
-    The files are Parquet, or pipe-separated text with a header.
-    """
+    """A folder in which files of extract rows appear, with their ``src_pos`` and ``file_date``."""
 
     folder: str
-    file_format: Literal["parquet", "csv"] = "parquet"
+    file_format: FileFormat = PARQUET
     files_per_batch: int = 1000
 
     def stream(self, spark: SparkSession, mode: str) -> DataFrame:
         """The rows of one mode as a stream, under the declared schema."""
         return spark.readStream.load(
             literal_path(self.folder),
-            self.file_format,
+            self.file_format.name,
             ddl(TABLE_COLUMNS[f"{mode}_calls"]),
             maxFilesPerTrigger=self.files_per_batch,
             # By default Spark passes over files dated a week before the newest it has seen.
             maxFileAge="36500d",
-            **_SOURCE_OPTIONS[self.file_format],
+            **self.file_format.read_options,
         )
 
 
