@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from straphanger.functions.arrays import computed_once
 from straphanger.functions.loads import occupancy_floor
 from straphanger.functions.times import (
     MINUTE,
@@ -32,7 +33,7 @@ def bus_delays(bus_trips: DataFrame) -> DataFrame:
     """The bus entries that have two readable times, with their ``delay`` in seconds and ``load``."""
     entries = explode_entries(bus_trips, "sched_time", "actual_time", "load")
     delay = clock_difference(F.col("sched_time"), F.col("actual_time"))
-    return entries.withColumn("delay", delay).where(F.col("delay").isNotNull())
+    return entries.withColumn("delay", computed_once(delay)).where(F.col("delay").isNotNull())
 
 
 def bus_punctuality(bus_trips: DataFrame) -> DataFrame:
@@ -61,7 +62,8 @@ def bus_bunching(bus_trips: DataFrame, within: int = 2 * MINUTE) -> DataFrame:
     arrivals = first_visits(trips, "actual_time", "load").withColumn(
         "second", clock_seconds(F.col("actual_time"))
     )
-    queue = SlicedWindow(arrivals, ["service_date", "route", "direction", "stop"], ["second", "trip_no"])
+    same_stop = ["service_date", "route", "direction", "stop"]
+    queue = SlicedWindow(arrivals, same_stop, ["second", "trip_no"], sample_by="trip_no")
     followers = queue.with_columns(leader=queue.previous("trip_no", "second", "load")).select(
         "trip_no",
         "stop",

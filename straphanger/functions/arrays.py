@@ -1,4 +1,4 @@
-"""Expressions over the entries of one trip. They run within the row, so they need no shuffle."""
+"""Expressions over arrays such as a trip's entries. They run within the row, with no shuffle."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,3 +53,12 @@ def peak_of(loads: Column) -> Column:
 def fingerprint(values: Column) -> Column:
     """32 bytes that stand for an array or struct, as a key that is cheaper to shuffle."""
     return F.unhex(F.sha2(F.to_json(values), 256))
+
+
+def computed_once(value: Column) -> Column:
+    """``value`` as a column that later filters and joins use as it is.
+
+    The optimiser copies a column's expression into each filter or join key that mentions it, so
+    a costly one is evaluated again and again. It cannot see through a generator.
+    """
+    return F.explode(F.array(value))

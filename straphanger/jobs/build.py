@@ -5,7 +5,7 @@ import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from straphanger.days import ALL_DAYS, Dataset, DateRange, Periods, days_by_mode, parse_day
 from straphanger.operators import assembly, cleaning
 from straphanger.operators.entries import with_peak_load
-from straphanger.settings import BUS, DEFAULT_RULES, MODES, CleaningRules
+from straphanger.session import run_together
+from straphanger.settings import BUS, DEFAULT_RULES, MODES, RAIL, CleaningRules
 from straphanger.sinks.partitioned import PartitionedTable
 from straphanger.sinks.trip_store import DATASET_COLUMNS, TripStore
 from straphanger.sources.extracts import Extracts, open_extracts
@@ -96,7 +97,7 @@ class TripBuild:
 
     def calls(self, mode: str, days: Collection[date]) -> DataFrame:
         """The cleaned calls of a mode on ``days``."""
-        extract = self.extracts.read(mode, days)
+        extract = self.extracts.read(mode, days, self.rules.card_total if mode == RAIL else None)
         if mode == BUS:
             return cleaning.bus_calls(extract, self.lookups.gtfs_routes, self.rules)
         return cleaning.rail_family_calls(mode, extract, self.rules)
@@ -160,7 +161,10 @@ class TripBuild:
         datasets = self._available(periods)
         requested = days_by_mode(datasets)
         calls = {mode: self.calls(mode, requested.get(mode, ())) for mode in periods}
-        events = assembly.stop_events(calls, self.lookups.line_codes)
+        parts = [assembly.bus_events(calls.pop(BUS))] if BUS in calls else []
+        if calls:
+            parts.append(assembly.rail_family_events(calls, self.lookups.line_codes))
+        events = reduce(DataFrame.union, parts)
         table = self._side_table("stop_events")
         table.replace(events, datasets)
         return table.read(events.schema)
@@ -180,16 +184,21 @@ class TripBuild:
         return BuildReport(built=sorted(available), missing=sorted(wanted - available))
 
     def _store(self, datasets: Collection[Dataset]) -> None:
-        requested = days_by_mode(datasets)
+        trips = {mode: self.trips(mode, days) for mode, days in days_by_mode(datasets).items()}
+        run_together(
+            self.store.spark,
+            partial(self.store.replace, trips, datasets),
+            partial(self._quarantine, datasets),
+        )
+
+    def _quarantine(self, datasets: Collection[Dataset]) -> None:
         rejects = [
             lines.withColumn("mode", F.lit(mode)).withColumnRenamed("file_date", "service_date")
-            for mode, days in requested.items()
+            for mode, days in days_by_mode(datasets).items()
             if (lines := self.extracts.rejects(mode, days)) is not None
         ]
         if rejects:
             self._side_table("rejected_lines").replace(reduce(DataFrame.union, rejects), datasets)
-        trips = {mode: self.trips(mode, days) for mode, days in requested.items()}
-        self.store.replace(trips, datasets)
 
     def _side_table(self, name: str) -> PartitionedTable:
         folder = f"{self.store.folder}/{name}"

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from straphanger.operators import cleaning
 from straphanger.operators.assembly import with_line_codes
 from straphanger.operators.quality import faulty_rows
 from straphanger.scratch import scratch_space
+from straphanger.session import run_together
 from straphanger.settings import CARD_TOTAL, DEFAULT_RULES, RAIL, CleaningRules
 from straphanger.sinks.partitioned import PartitionedTable
 from straphanger.sinks.text_files import write_lines
@@ -88,16 +89,17 @@ def quarantine_faulty_rows(extracts: Mapping[str, DataFrame], output_dir: str) -
 
     The quarantine has one table per mode. Checking a day again replaces that day's rows.
     """
-    reports = []
-    for mode, extract in extracts.items():
-        faulty = faulty_rows(mode, extract)
-        table = PartitionedTable(extract.sparkSession, f"{output_dir}/{mode}", ["file_date"])
-        table.replace(faulty, _file_dates(extract))
-        reports.append(
-            table.read(faulty.schema).select(
-                F.lit(mode).alias("mode"), "src_pos", F.explode("faults").alias("fault"), "file_date"
-            )
+    spark = next(iter(extracts.values())).sparkSession
+
+    def quarantine(mode: str) -> DataFrame:
+        faulty = faulty_rows(mode, extracts[mode])
+        table = PartitionedTable(spark, f"{output_dir}/{mode}", ["file_date"])
+        table.replace(faulty, _file_dates(extracts[mode]))
+        return table.read(faulty.schema).select(
+            F.lit(mode).alias("mode"), "src_pos", F.explode("faults").alias("fault"), "file_date"
         )
+
+    reports = run_together(spark, *[partial(quarantine, mode) for mode in extracts])
     return reduce(DataFrame.union, reports)
 
 

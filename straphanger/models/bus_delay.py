@@ -6,7 +6,7 @@ The model learns the *drift*: the delay that is gained or made up over the secon
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from straphanger.functions.arrays import first_of, last_of
+from straphanger.functions.arrays import computed_once, first_of, last_of
 from straphanger.functions.times import HOUR, MINUTE, clock_difference, clock_seconds, day_type
 from straphanger.models.history import HistoryModel, ModelSpec
 
@@ -42,7 +42,7 @@ def _at_midway(bus_trips: DataFrame) -> DataFrame:
     midway = F.get(delays, (F.size(delays) / 2).cast("int") - 1)
     known = F.filter(F.transform("stops", observed), lambda it: it["delay"].isNotNull())
     return (
-        bus_trips.withColumn("delays", known)
+        bus_trips.withColumn("delays", computed_once(known))
         .where(F.size(delays) >= MIN_DELAYS)
         .select(
             "trip_no",

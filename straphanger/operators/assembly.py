@@ -7,7 +7,7 @@ order does not survive a shuffle; whatever depends on it is ordered by ``seq`` a
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from straphanger.functions.arrays import first_of, last_of
@@ -120,45 +120,48 @@ def bus_trips(calls: DataFrame) -> DataFrame:
     )
 
 
-def _event_rows(mode: str, calls: DataFrame, line_codes: DataFrame) -> DataFrame:
-    """A mode's calls in the shape of the fact table.
+def _as_events(calls: DataFrame) -> DataFrame:
+    call = ("seq", "stop", "sched_time", "call_time", "load")
+    return calls.select("mode", *TRIP, "position", "src_pos", "line", "direction", *call)
 
-    ``line`` and ``direction`` are paired with the row's precedence, so that the smallest pair of a
-    trip holds the value that its nested record has.
-    """
-    if mode == BUS:
-        day = F.col("service_date")
-        calls = calls.withColumns(
-            {
-                "line": F.col("route"),
-                "sched_time": anchor_time_of_day(day, F.col("sched_time")),
-                "call_time": anchor_time_of_day(day, F.col("actual_time")),
-            }
-        )
-    else:
-        no_schedule = F.lit(None).cast("timestamp_ntz")
-        calls = with_line_codes(calls, line_codes).withColumn("sched_time", no_schedule)
-    as_listed = [F.lit(False), F.lit(0), "src_pos"]
-    precedence = sort_key(as_listed if mode == RAIL else stop_order())
 
-    def claim(name: str) -> Column:
-        pair = F.struct(precedence.alias("precedence"), F.col(name).alias("value"))
-        return (F.when(F.col(name).isNotNull(), pair) if mode == BUS else pair).alias(name)
+def rail_family_events(calls_by_mode: Mapping[str, DataFrame], line_codes: DataFrame) -> DataFrame:
+    """One row per entry that the nested trips would have, with the trip's line and direction.
 
-    call = ("seq", "stop", "sched_time", "call_time", "load")
-    return calls.select(
-        F.lit(mode).alias("mode"), *TRIP, "src_pos", claim("line"), claim("direction"), *call
+    No trip is gathered in one place, so this also holds up where a feed files a large share of
+    its rows under one placeholder key.
+    """
+    call = (*TRIP, "src_pos", "line_name", "direction", "seq", "stop", "call_time", "load")
+    tagged = [rows.select(F.lit(mode).alias("mode"), *call) for mode, rows in calls_by_mode.items()]
+    trip = SlicedWindow(reduce(DataFrame.union, tagged), ["mode", *TRIP], stop_order(), "src_pos")
+    # The header comes from the first call, but on rail from the row listed first.
+    seq = F.when(F.col("mode") != RAIL, F.col("seq"))
+    header = F.struct(sort_key([seq.isNull(), seq, "src_pos"]), "line_name", "direction")
+    events = trip.with_columns(position=trip.row_number().cast("int"), header=trip.minimum(header))
+    events = events.withColumns(
+        {
+            "line_name": F.col("header.line_name"),
+            "direction": F.col("header.direction"),
+            "sched_time": F.lit(None).cast("timestamp_ntz"),
+        }
     )
-
-
-def stop_events(calls_by_mode: Mapping[str, DataFrame], line_codes: DataFrame) -> DataFrame:
-    """One row per entry of every trip of any mode, without ever gathering a trip in one row."""
-    rows = [_event_rows(mode, calls, line_codes) for mode, calls in calls_by_mode.items()]
-    keys = ["mode", *TRIP]
-    trip = SlicedWindow(reduce(DataFrame.unionByName, rows), keys, stop_order())
-    events = trip.with_columns(
-        position=trip.row_number().cast("int"),
-        line=trip.minimum(F.col("line"))["value"],
-        direction=trip.minimum(F.col("direction"))["value"],
+    return _as_events(with_line_codes(events, line_codes))
+
+
+def bus_events(calls: DataFrame) -> DataFrame:
+    """As :func:`rail_family_events` for buses, with clock texts anchored to the service day."""
+    # Calls are one per sequence number, so the length of the route bounds this window.
+    along = Window.partitionBy(*TRIP).orderBy(*stop_order())
+    whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    day = F.col("service_date")
+    events = calls.withColumns(
+        {
+            "mode": F.lit(BUS),
+            "position": F.row_number().over(along),
+            "line": F.first("route", ignorenulls=True).over(whole),
+            "direction": F.first("direction", ignorenulls=True).over(whole),
+            "sched_time": anchor_time_of_day(day, F.col("sched_time")),
+            "call_time": anchor_time_of_day(day, F.col("actual_time")),
+        }
     )
-    return events.select(*keys, "position", *events.drop(*keys, "position").columns)
+    return _as_events(events)

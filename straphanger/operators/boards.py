@@ -9,7 +9,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from straphanger.functions.arrays import first_of, last_of
+from straphanger.functions.arrays import computed_once, first_of, last_of
 from straphanger.functions.loads import load_band, load_percentage
 from straphanger.functions.names import direction_label, joined_label, title_case
 from straphanger.functions.times import anchor_time_of_day, clock_label, short_clock, time_text
@@ -63,7 +63,7 @@ def station_board(
     """
     visits = station_visits(with_graded_capacity(trips), station)
     order = [*nulls_last("at_time"), trip_id, "position"]
-    return number_rows(visits, STATION_BOARD, order, "board_rank").select(
+    return number_rows(visits, STATION_BOARD, order, "board_rank", sample_by=trip_id).select(
         trip_id,
         "position",
         *STATION_BOARD,
@@ -121,7 +121,8 @@ def route_peak_series(bus_trips: DataFrame, route: str | None = None) -> DataFra
         .withColumn("start_at", anchor_time_of_day(F.col("service_date"), F.col("start_time")))
     )
     series = [*ROUTE_BOARD, "direction"]
-    points = number_rows(trips, series, [*nulls_last("start_at"), "trip_no"], "point_no")
+    order = [*nulls_last("start_at"), "trip_no"]
+    points = number_rows(trips, series, order, "point_no", sample_by="trip_no")
     return points.select("trip_no", *series, "point_no", "trip_id", "start_at", "peak_load")
 
 
@@ -169,10 +170,10 @@ def search_board(
 ) -> DataFrame:
     """The rows in which every word of ``search`` occurs, literally and whatever the case."""
     # Words hold no space, so none can match across two of the joined columns.
-    row_text = F.lower(F.concat_ws(" ", *columns))
+    rows = board.withColumn("row_text", computed_once(F.lower(F.concat_ws(" ", *columns))))
     for word in filter(None, search.split(" ")):
-        board = board.where(row_text.contains(F.lower(F.lit(word))))
-    return board
+        rows = rows.where(F.col("row_text").contains(F.lower(F.lit(word))))
+    return rows.drop("row_text")
 
 
 def facet_counts(

@@ -14,10 +14,19 @@ STOP_ATTRIBUTES = ("stop_name", "suburb", "latitude", "longitude")
 _REPORTED_ATTRIBUTES = ("description", "suburb", "latitude", "longitude")
 
 
+def _distinct_reports(rows: DataFrame, *columns: str) -> DataFrame:
+    """Each different thing that rows say about a ``stop_id``, with its earliest ``src_pos``.
+
+    Nearly all rows of a stop agree, so this hash aggregation leaves very few rows to be sorted.
+    """
+    named = rows.withColumnRenamed("stop", "stop_id").where(F.col("stop_id").isNotNull())
+    return named.groupBy("stop_id", *columns).agg(F.min("src_pos").alias("src_pos"))
+
+
 def _first_reports(rows: DataFrame, *scope: str) -> DataFrame:
     """What the earliest row within ``scope`` says about each ``stop_id``."""
-    named = rows.withColumnRenamed("stop", "stop_id").where(F.col("stop_id").isNotNull())
-    return first_rows(named, [*scope, "stop_id"], ["src_pos"], *_REPORTED_ATTRIBUTES)
+    reports = _distinct_reports(rows, *scope, *_REPORTED_ATTRIBUTES)
+    return first_rows(reports, [*scope, "stop_id"], ["src_pos"], *_REPORTED_ATTRIBUTES)
 
 
 def _with_stop_name(reports: DataFrame) -> DataFrame:
@@ -38,7 +47,7 @@ def stop_directory(bus_extract: DataFrame) -> DataFrame:
 def stop_locations(bus_extract: DataFrame) -> DataFrame:
     """``latitude`` and ``longitude`` of each stop in degrees, from its first plausible report."""
     degrees = {name: parse_decimal(F.col(name)) for name in ("latitude", "longitude")}
-    rows = conform(BUS, bus_extract).withColumns(degrees).withColumnRenamed("stop", "stop_id")
+    rows = _distinct_reports(conform(BUS, bus_extract), *degrees).withColumns(degrees)
     is_plausible = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
     return first_rows(rows.where(is_plausible), ["stop_id"], ["src_pos"], *degrees)
 

@@ -15,7 +15,7 @@ STOP_DAY = ("mode", "service_date", "stop")
 def _pages(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Each key's values of ``name`` in ``trip_no`` order, in numbered pages of bounded length."""
     listed = F.sort_array(F.collect_list(F.struct("trip_no", name)))[name]
-    sliced = slice_groups(rows.select(*keys, "trip_no", name), keys, ["trip_no"])
+    sliced = slice_groups(rows.select(*keys, "trip_no", name), keys, ["trip_no"], sample_by="trip_no")
     return sliced.groupBy(*keys, (F.col(SLICE) + 1).alias("page_no")).agg(listed.alias("trips"))
 
 

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from straphanger.functions.arrays import computed_once
+
 SLICE = "slice"
 ROWS_PER_SLICE = 100_000
 
@@ -45,7 +47,7 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Order, *columns: str
 def _find_cuts(keyed: DataFrame, rows_per_slice: int) -> tuple[DataFrame | None, int]:
     """The sorted keys at which each large group is cut, and the most cuts that one group has."""
     samples_per_cut = min(SAMPLES_PER_CUT, rows_per_slice)
-    is_sampled = F.pmod(F.xxhash64("_group", "_key"), rows_per_slice // samples_per_cut) == 0
+    is_sampled = F.pmod("_draw", rows_per_slice // samples_per_cut) == 0
     samples = keyed.where(is_sampled).select("_group", "_key").persist()
     try:
         sizes = samples.groupBy("_group").count()
@@ -66,11 +68,12 @@ def _find_cuts(keyed: DataFrame, rows_per_slice: int) -> tuple[DataFrame | None,
 
 
 def _slice_if_large(
-    rows: DataFrame, keys: Sequence[str], order: Order, rows_per_slice: int | None
+    rows: DataFrame, keys: Sequence[str], order: Order, rows_per_slice: int, sample_by: str | None
 ) -> DataFrame | None:
     """``rows`` with their ``slice``, or ``None`` if no group is large enough to be cut."""
     keyed = rows.withColumns({"_group": F.xxhash64(*keys), "_key": sort_key(order)})
-    cuts, most_cuts = _find_cuts(keyed, rows_per_slice or ROWS_PER_SLICE)
+    draw = F.xxhash64(sample_by) if sample_by else F.xxhash64("_group", "_key")
+    cuts, most_cuts = _find_cuts(keyed.withColumn("_draw", draw), rows_per_slice)
     if cuts is None:
         return None
     sliced = keyed.join(F.broadcast(cuts.withColumn(SLICE, F.lit(0))), "_group", "left")
@@ -79,19 +82,22 @@ def _slice_if_large(
         further = F.col(SLICE) + 2**power
         is_past = F.get("_cuts", further - 1) < F.col("_key")
         sliced = sliced.withColumn(SLICE, F.when(is_past, further).otherwise(F.col(SLICE)))
-    # Passing the result through a generator keeps the optimiser from inlining the search into
-    # later join keys and filters, where the expression would triple in size with every step.
-    return sliced.select(*rows.columns, F.explode(F.array(SLICE)).alias(SLICE))
+    # Inlined into a later join key, the search would triple in size with every step.
+    return sliced.select(*rows.columns, computed_once(F.col(SLICE)).alias(SLICE))
 
 
 def slice_groups(
-    rows: DataFrame, keys: Sequence[str], order: Order, rows_per_slice: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    rows_per_slice: int | None = None,
+    sample_by: str | None = None,
 ) -> DataFrame:
     """Add ``slice``, which counts from 0 and rises with ``order`` within each group.
 
     Cuts come from a hash of the rows, so a retried task puts each row in the same slice again.
     """
-    sliced = _slice_if_large(rows, keys, order, rows_per_slice)
+    sliced = _slice_if_large(rows, keys, order, rows_per_slice or ROWS_PER_SLICE, sample_by)
     return rows.withColumn(SLICE, F.lit(0)) if sliced is None else sliced.fillna({SLICE: 0})
 
 
@@ -100,13 +106,19 @@ class SlicedWindow:
 
     Ask for the expressions that are needed, then hand them to :meth:`with_columns`. The rows are
     scanned more than once, so they must be deterministic, and materialised if they are costly.
+
+    ``sample_by`` may name a stored column that is all but unique within a group, such as the trip
+    of an entry. The first scan then draws its sample before any entries are unpacked.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Order):
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Order, sample_by: str | None = None
+    ):
         self._rows, self._keys, self._order = rows, keys, order
-        self._sliced = _slice_if_large(rows, keys, order, None)
+        self._sliced = _slice_if_large(rows, keys, order, ROWS_PER_SLICE, sample_by)
         slice_keys = keys if self._sliced is None else [*keys, SLICE]
-        self._in_slice = Window.partitionBy(*slice_keys).orderBy(*order)
+        # Sorting compares the first key as a number, so a hash there spares comparing the others.
+        self._in_slice = Window.partitionBy(F.xxhash64(*slice_keys), *slice_keys).orderBy(*order)
         self._slices = Window.partitionBy(*keys).orderBy(SLICE)
         self._summaries: dict[str, Column] = {}
 
@@ -160,8 +172,13 @@ class SlicedWindow:
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Order, name: str, data_type: str = "int"
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    name: str,
+    data_type: str = "int",
+    sample_by: str | None = None,
 ) -> DataFrame:
     """Add ``name``, which counts from 1 within each group, however large the group is."""
-    window = SlicedWindow(rows, keys, order)
+    window = SlicedWindow(rows, keys, order, sample_by)
     return window.with_columns(**{name: window.row_number().cast(data_type)})

@@ -47,8 +47,9 @@ def faulty_rows(mode: str, extract: DataFrame) -> DataFrame:
         "bad_band": _fails(is_well_formed_band(F.col("occupancy_range"))),
         "bad_time": reduce(Column.__or__, bad_times),
     }
-    found = F.concat_ws(",", *[F.when(is_found, fault) for fault, is_found in checks.items()])
-    return extract.where(found != "").withColumn("faults", F.split(found, ","))
+    faults = F.array(*[F.when(is_found, fault) for fault, is_found in checks.items()])
+    faulty = extract.where(reduce(Column.__or__, checks.values()))
+    return faulty.withColumn("faults", F.array_compact(faults))
 
 
 def _outcome(rules: Mapping[str, Column]) -> Column:

@@ -1,7 +1,14 @@
-"""A Spark session for the command line and for tests. The library works with any session."""
+"""Starting a Spark session, and running jobs side by side. The library works with any session."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 SESSION_DEFAULTS = {
     # Joins and writes rely on adaptive execution to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
@@ -18,3 +25,13 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("straphanger").config(map=SESSION_DEFAULTS | (conf or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run independent jobs at once, so that one's last tasks do not leave the cluster idle.
+
+    They keep the caller's job group and scheduler pool. A failure is raised once all have ended.
+    """
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]

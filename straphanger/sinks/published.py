@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from straphanger import published_layout as layout
-from straphanger.functions.times import time_text
 from straphanger.operators.entries import as_common_trips, with_peak_load
 from straphanger.operators.ordering import SLICE, slice_groups
 from straphanger.sinks.text_files import write_enclosed
@@ -21,40 +20,42 @@ TRIPS_PER_VOLUME = 100_000
 ARRAY = ("[", "]")
 OBJECT = ("{", "}")
 
+_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
-def _tuple(*values: Column) -> Column:
-    """An array whose elements keep their own JSON types."""
-    return F.array(*[value.cast("variant") for value in values])
+
+def _stop_tuples(*middle_fields: str) -> Column:
+    """The JSON of a trip's entries, each as the tuple ``[seq, *middle_fields, load]``.
+
+    Spark's arrays hold one type, so entries are written as objects, whose keys are then taken out.
+    No value can be mistaken for a key, because the quotes inside values are escaped.
+    """
+    entries = F.arrays_zip(*[f"stops.{field}" for field in ("seq", *middle_fields, "load")])
+    text = F.replace(F.to_json(entries, _JSON_OPTIONS), F.lit('{"seq":'), F.lit("["))
+    for field in middle_fields:
+        text = F.replace(text, F.lit(f',"{field}":'), F.lit(","))
+    return F.regexp_replace(text, ',"load":([^}]*)}', ",$1]")
 
 
 def _records(trips: DataFrame, keys: Mapping[str, str], stops: Column, ending: str) -> DataFrame:
-    members = [F.col(name).alias(key) for name, key in keys.items()]
-    record = F.struct(*members, stops.alias(layout.STOPS_KEY))
+    header = F.struct(*[F.col(name).alias(key) for name, key in keys.items()])
+    unclosed = F.regexp_replace(F.to_json(header, _JSON_OPTIONS), r"}\z", "")
     return trips.select(
         F.concat("mode", F.date_format("service_date", f"'_'yyyyMMdd'{ending}'")).alias("dataset"),
         "trip_no",
-        F.to_json(record, {"ignoreNullFields": "false"}).alias("record"),
+        F.concat(unclosed, F.lit(f',"{layout.STOPS_KEY}":'), stops, F.lit("}")).alias("record"),
     )
 
 
 def trip_records(trips: DataFrame) -> DataFrame:
     """Each rail-family trip as a JSON ``record``, with the name of its ``dataset``."""
-
-    def as_tuple(entry: Column) -> Column:
-        return _tuple(entry["seq"], entry["stop"], time_text(entry["call_time"]), entry["load"])
-
-    trips = trips.withColumn("start_time", time_text(F.col("start_time")))
-    return _records(trips, layout.TRIP_KEYS, F.transform("stops", as_tuple), ".json")
+    return _records(trips, layout.TRIP_KEYS, _stop_tuples("stop", "call_time"), ".json")
 
 
 def bus_trip_records(bus_trips: DataFrame) -> DataFrame:
     """Each bus trip as a JSON ``record``, with the name of its ``dataset``."""
-
-    def as_tuple(entry: Column) -> Column:
-        return _tuple(*[entry[name] for name in ("seq", "stop", "sched_time", "actual_time", "load")])
-
     trips = as_common_trips(with_peak_load(bus_trips))
-    return _records(trips, layout.BUS_TRIP_KEYS, F.transform("stops", as_tuple), ".json.gz")
+    stops = _stop_tuples("stop", "sched_time", "actual_time")
+    return _records(trips, layout.BUS_TRIP_KEYS, stops, ".json.gz")
 
 
 def _write_empty(
@@ -127,7 +128,8 @@ def write_stop_lists(stops: DataFrame, folder: str, path: Column, expected: Coll
 
     A list has one member per stop, so its size is that of the network, not of the data.
     """
-    value = _tuple(F.col("stop_name"), F.col("suburb"), F.array("latitude", "longitude"))
+    elements = (F.col("stop_name"), F.col("suburb"), F.array("latitude", "longitude"))
+    value = F.array(*[element.cast("variant") for element in elements])
     _write_objects(stops.withColumn("file_path", path), folder, "stop_id", value, expected)
 
 

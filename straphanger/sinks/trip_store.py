@@ -1,13 +1,14 @@
 """The store of built trips, partitioned by mode and service day."""
 
 from collections.abc import Collection, Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from straphanger.days import Dataset
 from straphanger.operators.entries import as_common_trips
+from straphanger.session import run_together
 from straphanger.settings import BUS, RAIL_FAMILY
 from straphanger.sinks.partitioned import PartitionedTable
 from straphanger.sources import schemas
@@ -48,12 +49,17 @@ class TripStore:
 
     def replace(self, trips_by_mode: Mapping[str, DataFrame], covered: Collection[Dataset]) -> None:
         """Make the ``covered`` datasets hold exactly the given trips."""
-        tagged = {mode: rows.withColumn("mode", F.lit(mode)) for mode, rows in trips_by_mode.items()}
-        rail_family = [rows for mode, rows in tagged.items() if mode in RAIL_FAMILY]
+        rail_family = [
+            trips.withColumn("mode", F.lit(mode))
+            for mode, trips in trips_by_mode.items()
+            if mode in RAIL_FAMILY
+        ]
+        writes = []
         if rail_family:
-            self.replace_trips(reduce(DataFrame.unionByName, rail_family), covered)
-        if BUS in tagged:
-            self.replace_bus_trips(tagged[BUS], covered)
+            writes.append(partial(self.replace_trips, reduce(DataFrame.union, rail_family), covered))
+        if BUS in trips_by_mode:
+            writes.append(partial(self.replace_bus_trips, trips_by_mode[BUS], covered))
+        run_together(self.spark, *writes)
 
     def replace_trips(self, trips: DataFrame, covered: Collection[Dataset] = ()) -> None:
         """Replace the rail-family datasets that ``trips`` or ``covered`` touch."""

@@ -5,12 +5,13 @@ and it cannot say why a line was bad. Here every line is split, and its fields a
 places that their names have in that file's header. Any mix of layouts is read in one scan.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from straphanger.functions.arrays import computed_once
 from straphanger.functions.parsing import parse_int
 from straphanger.sources.schemas import Columns
 from straphanger.sources.text_files import TextFiles
@@ -20,8 +21,6 @@ NULL_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
 
 REPEATED_HEADER = "repeated_header"
 
-_PARSERS: dict[str, Callable[[Column], Column]] = {"string": lambda text: text, "int": parse_int}
-
 
 @dataclass(frozen=True)
 class Scan:
@@ -33,62 +32,88 @@ class Scan:
 
 def _places(names: Column, columns: Columns) -> Column:
     """The index of each column among a header's names. It is -1 for one that the header lacks."""
-    return F.array(*[(F.array_position(names, name) - 1).cast("int") for name in columns])
+    wanted = F.lit(list(columns))
+    return F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
+
 
+def _bind(
+    lines: DataFrame, fields: Column, columns: Columns, null_tokens: Sequence[str]
+) -> DataFrame:
+    """Turn lines into the typed columns that their ``fields`` hold at the file's ``places``."""
 
-def _bind(lines: DataFrame, columns: Columns, null_tokens: Sequence[str]) -> DataFrame:
-    """Replace ``fields`` and ``places`` by the typed columns."""
-    texts = {name: F.get("fields", F.col("places")[index]) for index, name in enumerate(columns)}
-    values = {
-        name: F.when(~F.col(name).isin(*null_tokens), _PARSERS[data_type](F.col(name)))
-        for name, data_type in columns.items()
+    def value_at(place: Column) -> Column:
+        text = F.get("fields", place)
+        return F.when(~text.isin(*null_tokens), text)
+
+    values = F.col("values")
+    typed = {
+        name: parse_int(values[index]) if data_type == "int" else values[index]
+        for index, (name, data_type) in enumerate(columns.items())
     }
-    working = ("header", "line_text", "fields", "places")
-    return lines.withColumns(texts).withColumns(values).drop(*working)
+    return (
+        lines.withColumn("fields", computed_once(fields))
+        .withColumn("values", computed_once(F.transform("places", value_at)))
+        .withColumns(typed)
+        .drop("header", "line_text", "fields", "places", "values")
+    )
 
 
-def read_pipe_separated(
-    files: TextFiles, columns: Columns, null_tokens: Sequence[str] = NULL_TOKENS, **per_file: Column
-) -> Scan:
-    """Read unquoted, pipe-separated files. Header names match whatever their case.
+def _split_at_pipes(text: Column) -> Column:
+    return F.split(text, r"\|")
 
-    A line is rejected if it repeats the header or has another number of fields. Rejects have one
-    row per file, reason and text, with the number of ``occurrences``.
-    """
 
-    def split(text: Column) -> Column:
-        return F.split(text, r"\|")
+def _pipes(name: str) -> Column:
+    """How many pipes a text has. Counting them is much cheaper than splitting at them."""
+    return F.octet_length(name) - F.octet_length(F.replace(name, F.lit("|")))
 
-    def separators(text: Column) -> Column:
-        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit("|")))
 
-    header, text = F.col("header"), F.col("line_text")
-    lines = files.lines(
-        places=_places(split(F.lower(header)), columns), separators=separators(header), **per_file
-    )
-    is_sound = (text != header) & (separators(text) == F.col("separators"))
-    sound = lines.where(is_sound).drop("separators").withColumn("fields", split(text))
+def _is_sound() -> Column:
+    return (F.col("line_text") != F.col("header")) & (_pipes("line_text") == F.col("pipes"))
+
 
+def read_pipe_separated(
+    files: TextFiles,
+    columns: Columns,
+    null_tokens: Sequence[str] = NULL_TOKENS,
+    containing: str | None = None,
+    **per_file: Column,
+) -> DataFrame:
+    """The rows of unquoted, pipe-separated files. Header names match whatever their case.
+
+    A line gives no row if it repeats the header or has another number of fields. With
+    ``containing``, lines that lack that text are passed over before they are split.
+    """
+    places = _places(_split_at_pipes(F.lower("header")), columns)
+    lines = files.lines(places=places, pipes=_pipes("header"), **per_file)
+    if containing is not None:
+        lines = lines.where(F.col("line_text").contains(containing))
+    sound = lines.where(_is_sound()).drop("pipes")
+    return _bind(sound, _split_at_pipes(F.col("line_text")), columns, null_tokens)
+
+
+def rejected_lines(files: TextFiles, **per_file: Column) -> DataFrame:
+    """The pipe-separated lines that give no row, with the ``reason`` and their ``occurrences``."""
+    text = F.col("line_text")
     reason = (
-        F.when(text == header, REPEATED_HEADER)
+        F.when(text == F.col("header"), REPEATED_HEADER)
         .when(text == "", "blank_line")
-        .when(separators(text) < F.col("separators"), "too_few_fields")
+        .when(_pipes("line_text") < F.col("pipes"), "too_few_fields")
         .otherwise("too_many_fields")
     )
     # A file's own first line equals its header too, and is no fault.
     occurrences = F.count("*") - (F.col("reason") == REPEATED_HEADER).cast("int")
-    rejects = (
-        lines.where(~is_sound)
+    return (
+        files.lines(pipes=_pipes("header"), **per_file)
+        .where(~_is_sound())
         .withColumn("reason", reason)
         .groupBy("file_path", *per_file, "reason", "line_text")
         .agg(occurrences.alias("occurrences"))
         .where(F.col("occurrences") > 0)
     )
-    return Scan(_bind(sound, columns, null_tokens), rejects)
 
 
 def read_comma_separated(files: TextFiles, columns: Columns) -> DataFrame:
-    """Read comma-separated files whose fields may be quoted, but never span lines.
+    """The rows of comma-separated files whose fields may be quoted, but never span lines.
 
     Empty lines are skipped, missing and empty fields are null, and surplus fields are ignored.
     """
@@ -108,4 +133,4 @@ def read_comma_separated(files: TextFiles, columns: Columns) -> DataFrame:
         .agg(F.min("src_pos").alias("src_pos"))
     )
     records = lines.where(text != "").join(header_lines, ["file_path", "src_pos"], "left_anti")
-    return _bind(records.withColumn("fields", split(text)), columns, [""])
+    return _bind(records, split(text), columns, [""])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from straphanger.days import Dataset, DateRange, parse_day
 from straphanger.functions.times import parse_compact_date
 from straphanger.settings import MODES
-from straphanger.sources.delimited import NULL_TOKENS, Scan, read_pipe_separated
+from straphanger.sources.delimited import NULL_TOKENS, Scan, read_pipe_separated, rejected_lines
 from straphanger.sources.schemas import EXTRACT_COLUMNS
 from straphanger.sources.tables import Tables, small_table
 from straphanger.sources.text_files import FileParts, TextFiles, find_files
@@ -38,16 +38,16 @@ def landing_path(sender: Column, feed: Column, day: Column) -> Column:
     return F.concat_ws("/", sender, feed, F.date_format(day, "yyyy-MM"), name)
 
 
-def _scan_files(files: TextFiles, mode: str, null_tokens: Sequence[str]) -> Scan:
-    digits = F.regexp_extract("file_path", r"_([0-9]{8})\.txt$", 1)
-    columns = EXTRACT_COLUMNS[mode]
-    return read_pipe_separated(files, columns, null_tokens, file_date=parse_compact_date(digits))
+def _file_date() -> Column:
+    return parse_compact_date(F.regexp_extract("file_path", r"_([0-9]{8})\.txt$", 1))
 
 
 def scan_extracts(spark: SparkSession, folder: str, mode: str, numbered: bool = False) -> Scan:
     """Read every extract of ``mode`` under ``folder``, whichever subfolder it lies in."""
-    files = {path: uris for path, uris in find_files(spark, folder).items() if extract_day(path, mode)}
-    return _scan_files(TextFiles(spark, files, numbered), mode, NULL_TOKENS)
+    found = find_files(spark, folder).items()
+    files = TextFiles(spark, {path: uris for path, uris in found if extract_day(path, mode)}, numbered)
+    rows = read_pipe_separated(files, EXTRACT_COLUMNS[mode], file_date=_file_date())
+    return Scan(rows, rejected_lines(files, file_date=_file_date()))
 
 
 class Extracts(Protocol):
@@ -56,8 +56,11 @@ class Extracts(Protocol):
     def available(self, periods: Mapping[str, DateRange]) -> set[Dataset]:
         """The datasets that have an extract, among the days requested for each mode."""
 
-    def read(self, mode: str, days: Collection[date]) -> DataFrame:
-        """The rows of a mode's extracts for ``days``."""
+    def read(self, mode: str, days: Collection[date], containing: str | None = None) -> DataFrame:
+        """The rows of a mode's extracts for ``days``.
+
+        Rows in which the text ``containing`` does not occur may be left out, if that saves work.
+        """
 
     def rejects(self, mode: str, days: Collection[date]) -> DataFrame | None:
         """The lines of those extracts that gave no row, if this kind of source can have any."""
@@ -78,7 +81,7 @@ class ArchivedExtracts:
         ]
         return {Dataset(*row) for row in reduce(DataFrame.union, days).distinct().collect()}
 
-    def read(self, mode: str, days: Collection[date]) -> DataFrame:
+    def read(self, mode: str, days: Collection[date], containing: str | None = None) -> DataFrame:
         return self.tables.calls(mode).where(F.col("file_date").isin(sorted(days)))
 
     def rejects(self, mode: str, days: Collection[date]) -> None:
@@ -106,7 +109,7 @@ class LandedExtracts:
         self._feed_names = {mode: mode for mode in MODES} | dict(feed_names or {})
         self._precedence = {sender: rank for rank, sender in enumerate(senders_first)}
         self._null_tokens = null_tokens
-        self._scans: dict[tuple[str, frozenset[date]], Scan] = {}
+        self._opened: dict[tuple[str, frozenset[date]], TextFiles] = {}
 
     def available(self, periods: Mapping[str, DateRange]) -> set[Dataset]:
         return {
@@ -116,11 +119,14 @@ class LandedExtracts:
             if day in period
         }
 
-    def read(self, mode: str, days: Collection[date]) -> DataFrame:
-        return self._scan(mode, days).rows.drop("file_path")
+    def read(self, mode: str, days: Collection[date], containing: str | None = None) -> DataFrame:
+        files, columns = self._open(mode, days), EXTRACT_COLUMNS[mode]
+        return read_pipe_separated(
+            files, columns, self._null_tokens, containing, file_date=_file_date()
+        ).drop("file_path")
 
     def rejects(self, mode: str, days: Collection[date]) -> DataFrame:
-        return self._scan(mode, days).rejects
+        return rejected_lines(self._open(mode, days), file_date=_file_date())
 
     def file_paths(self) -> DataFrame:
         """The ``file_path`` of everything that has landed, extract or not."""
@@ -137,16 +143,16 @@ class LandedExtracts:
                 deliveries.setdefault(day, {})[path] = uris
         return deliveries
 
-    def _scan(self, mode: str, days: Collection[date]) -> Scan:
+    def _open(self, mode: str, days: Collection[date]) -> TextFiles:
         """Open the files once, so that rows and rejects come from the same listing."""
         request = (mode, frozenset(days))
-        if request not in self._scans:
+        if request not in self._opened:
             months = ",".join(sorted({f"{day:%Y-%m}" for day in days}))
             deliveries = self._deliveries(mode, f"{{{months}}}") if days else {}
-            found = [file for day in days for file in deliveries.get(day, {}).items()]
-            files = TextFiles(self._spark, dict(sorted(found, key=lambda file: self._rank(file[0]))))
-            self._scans[request] = _scan_files(files, mode, self._null_tokens)
-        return self._scans[request]
+            found = {path: uris for day in days for path, uris in deliveries.get(day, {}).items()}
+            in_order = {path: found[path] for path in sorted(found, key=self._rank)}
+            self._opened[request] = TextFiles(self._spark, in_order)
+        return self._opened[request]
 
     def _rank(self, path: str) -> tuple[int, str]:
         return self._precedence.get(path.partition("/")[0], len(self._precedence)), path

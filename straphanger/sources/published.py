@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from straphanger import published_layout as layout
+from straphanger.functions.arrays import computed_once
 from straphanger.functions.parsing import parse_int
 from straphanger.functions.times import parse_compact_date, service_date_label
 from straphanger.settings import BUS, MODE_LABELS, MODES
@@ -16,6 +17,7 @@ from straphanger.sources.tables import small_table
 from straphanger.storage import Storage, literal_path
 
 _DATASET_NAME = rf"({'|'.join(MODES)})_([0-9]{{8}})\.json"
+_CATALOG_TYPE = "map<string, array<string>>"
 
 # Everything up to the next NaN that stands outside a string. Old exports wrote that for null.
 _UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
@@ -27,19 +29,6 @@ _STRICT_JSON = {
 }
 
 
-def read_documents(spark: SparkSession, folder: str, names: str) -> DataFrame:
-    """``file_path`` and ``body`` of the files under ``folder`` whose name matches a glob.
-
-    Gzip files are unpacked. The body is null for a file that is empty or cannot be unpacked.
-    """
-    options = {"recursiveFileLookup": True, "pathGlobFilter": names, "ignoreCorruptFiles": True}
-    files = spark.read.options(**options).text(literal_path(folder), wholetext=True)
-    listed = Storage(spark).by_path_within(folder, files.inputFiles())
-    listing = small_table(spark, {"file_path": "string", "uri": "string"}, list(listed.items()))
-    bodies = files.select(F.input_file_name().alias("uri"), F.col("value").alias("body"))
-    return listing.join(bodies, "uri", "left").drop("uri")
-
-
 def _file_name() -> Column:
     return F.substring_index("file_path", "/", -1)
 
@@ -61,13 +50,25 @@ def _without_nan(body: Column) -> Column:
     return F.when(body.contains("NaN"), replaced).otherwise(body)
 
 
-def _readable(documents: DataFrame) -> DataFrame:
-    return documents.where(F.col("body").isNotNull())
+class _JsonFiles:
+    """The files under a folder whose names match a glob. Gzip files are unpacked."""
 
+    def __init__(self, spark: SparkSession, folder: str, names: str):
+        options = {"recursiveFileLookup": True, "pathGlobFilter": names, "ignoreCorruptFiles": True}
+        self._texts = spark.read.options(**options).text(literal_path(folder), wholetext=True)
+        listed = Storage(spark).by_path_within(folder, self._texts.inputFiles())
+        self.listing = small_table(spark, {"file_path": "string", "uri": "string"}, [*listed.items()])
 
-def _unreadable(documents: DataFrame, content: Column) -> DataFrame:
-    reason = F.when(F.col("body").isNull(), "unreadable_file").otherwise("invalid_json")
-    return documents.where(content.isNull()).select("file_path", reason.alias("reason"))
+    def read(self, listing: DataFrame, data_type: str) -> Scan:
+        """Add ``content`` to rows of the listing. The files that give none are the rejects."""
+        content = _parse(_without_nan(F.col("value")), data_type)
+        parsed = self._texts.select(F.input_file_name().alias("uri"), content.alias("content"))
+        verdicts = parsed.select("uri", F.col("content").isNotNull().alias("is_valid"))
+        # A file that is empty, or cannot be unpacked, gives no text and so no verdict.
+        is_valid = F.col("is_valid")
+        reason = F.when(is_valid.isNull(), "unreadable_file").when(~is_valid, "invalid_json")
+        rejects = listing.join(verdicts, "uri", "left").select("file_path", reason.alias("reason"))
+        return Scan(parsed.join(listing, "uri"), rejects.dropna())
 
 
 def _with_dataset(rows: DataFrame, name: Column, pattern: str) -> DataFrame:
@@ -82,21 +83,23 @@ def _whole_number(text: Column) -> Column:
     return parse_int(F.regexp_replace(text, r"\.0+$", ""))
 
 
-def parse_trip_arrays(documents: DataFrame) -> Scan:
-    """Typed, nested trips from the documents named ``{mode}_{yyyyMMdd}.json``, or ``.json.gz``."""
-    datasets = _with_dataset(documents, _file_name(), rf"\A{_DATASET_NAME}(?:\.gz)?\z")
+def scan_trips_json(spark: SparkSession, folder: str) -> Scan:
+    """Typed, nested trips from the ``{mode}_{yyyyMMdd}.json`` and ``.json.gz`` under ``folder``."""
+    files = _JsonFiles(spark, folder, "*_????????.{json,json.gz}")
     keys = dict.fromkeys([*layout.TRIP_KEYS.values(), *layout.BUS_TRIP_KEYS.values()])
     members = ", ".join(f"{key}: string" for key in keys)
-    trip_type = f"struct<{members}, {layout.STOPS_KEY}: array<array<string>>>"
-    content = _parse(_without_nan(F.col("body")), f"array<{trip_type}>")
-    is_bus = F.col("mode") == BUS
+    datasets = files.read(
+        _with_dataset(files.listing, _file_name(), rf"\A{_DATASET_NAME}(?:\.gz)?\z"),
+        f"array<struct<{members}, {layout.STOPS_KEY}: array<array<string>>>>",
+    )
+    trip, is_bus = F.col("trip"), F.col("mode") == BUS
 
     def member(name: str) -> Column:
-        bus, other = (
-            F.col("trip")[keys[name]] if name in keys else F.lit(None)
+        of_bus, of_others = (
+            trip[keys[name]] if name in keys else F.lit(None)
             for keys in (layout.BUS_TRIP_KEYS, layout.TRIP_KEYS)
         )
-        return F.when(is_bus, bus).otherwise(other)
+        return F.when(is_bus, of_bus).otherwise(of_others)
 
     def entry(values: Column) -> Column:
         # A bus tuple has the scheduled time in third place, which moves the rest along by one.
@@ -110,8 +113,7 @@ def parse_trip_arrays(documents: DataFrame) -> Scan:
         )
 
     texts = ("trip_name", "line", "direction", "origin", "destination", "start_time")
-    trips = _readable(datasets).select("*", F.posexplode(content).alias("index", "trip"))
-    rows = trips.select(
+    trips = datasets.rows.select("*", F.posexplode("content").alias("index", "trip")).select(
         "file_path",
         (F.col("index") + 1).alias("trip_index"),
         "mode",
@@ -120,57 +122,49 @@ def parse_trip_arrays(documents: DataFrame) -> Scan:
         _whole_number(member("capacity")).alias("capacity"),
         member("depot").alias("depot"),
         member("bus_type").alias("bus_type"),
-        F.transform(F.col("trip")[layout.STOPS_KEY], entry).alias("stops"),
+        F.transform(trip[layout.STOPS_KEY], entry).alias("stops"),
     )
-    return Scan(rows, _unreadable(datasets, content))
+    return Scan(trips, datasets.rejects)
 
 
-def parse_lookups(documents: DataFrame) -> Scan:
-    """One row per key of the stop lists and route lists. Of a repeated key the last value wins."""
-    kind = F.when(_file_name() == layout.STOP_LIST_FILE, "stop").when(
-        _file_name() == layout.ROUTE_LIST_FILE, "route"
-    )
-    lookups = documents.withColumn("kind", kind).where(F.col("kind").isNotNull())
+def scan_lookup_json(spark: SparkSession, folder: str) -> Scan:
+    """One row per key of the stop and route lists under ``folder``. A repeated key's last wins."""
+    files = _JsonFiles(spark, folder, f"{{{layout.STOP_LIST_FILE},{layout.ROUTE_LIST_FILE}}}")
     # Read as text, a nested array comes back as its JSON, which is then parsed a level at a time.
-    content = _parse(_without_nan(F.col("body")), "map<string, string>")
-    is_stop = F.col("kind") == "stop"
-    rows = (
-        _readable(lookups)
-        .select("file_path", "kind", F.posexplode(content).alias("index", "lookup_id", "value"))
-        .groupBy("file_path", "lookup_id", "kind")
+    lookups = files.read(files.listing, "map<string, string>")
+    is_stop = _file_name() == layout.STOP_LIST_FILE
+    members = (
+        lookups.rows.select("file_path", F.posexplode("content").alias("index", "lookup_id", "value"))
+        .groupBy("file_path", "lookup_id")
         .agg(F.max_by("value", "index").alias("value"))
         .withColumn("stop", F.from_json(F.when(is_stop, F.col("value")), "array<string>"))
         .withColumn("place", F.from_json(F.get("stop", 2), "array<string>"))
         .select(
             "file_path",
             "lookup_id",
-            "kind",
+            F.when(is_stop, "stop").otherwise("route").alias("kind"),
             F.when(is_stop, F.get("stop", 0)).otherwise(F.col("value")).alias("name"),
             F.get("stop", 1).alias("suburb"),
             F.get("place", 0).alias("latitude"),
             F.get("place", 1).alias("longitude"),
         )
     )
-    return Scan(rows, _unreadable(lookups, content))
+    return Scan(members, lookups.rejects)
 
 
-def parse_catalogs(documents: DataFrame) -> DataFrame:
-    """The datasets that each catalog lists, ranked newest first within a mode, with labels."""
-    folders = _parse(F.col("body"), "map<string, array<string>>")
+def _listed_datasets(catalogs: DataFrame) -> DataFrame:
     listings = (
-        _readable(documents)
-        .where(_file_name() == layout.CATALOG_FILE)
-        .select(F.col("file_path").alias("catalog_path"), F.explode(folders).alias("folder", "names"))
-        .select("catalog_path", "folder", F.explode("names").alias("name"))
+        catalogs.select("file_path", F.explode("content").alias("folder", "names"))
+        .select("file_path", "folder", F.explode("names").alias("name"))
         .withColumn("dataset_path", F.concat("folder", "name"))
     )
     # A window is part of one catalog file, so it is never larger than the row that it came from.
-    newest_first = Window.partitionBy("catalog_path", "mode").orderBy(
+    newest_first = Window.partitionBy("file_path", "mode").orderBy(
         F.desc("service_date"), "dataset_path"
     )
     mode_labels = F.create_map(*[F.lit(text) for pair in MODE_LABELS.items() for text in pair])
     return _with_dataset(listings, F.col("dataset_path"), _DATASET_NAME).select(
-        "catalog_path",
+        F.col("file_path").alias("catalog_path"),
         "mode",
         F.row_number().over(newest_first).alias("date_rank"),
         "dataset_path",
@@ -180,24 +174,21 @@ def parse_catalogs(documents: DataFrame) -> DataFrame:
     )
 
 
+def scan_catalogs(spark: SparkSession, folder: str) -> DataFrame:
+    """The datasets that each catalog under ``folder`` lists, newest first by mode, with labels."""
+    files = _JsonFiles(spark, folder, layout.CATALOG_FILE)
+    return _listed_datasets(files.read(files.listing, _CATALOG_TYPE).rows)
+
+
+def parse_catalogs(documents: DataFrame) -> DataFrame:
+    """As :func:`scan_catalogs`, for files that a table holds as ``file_path`` and ``body``."""
+    catalogs = documents.where(_file_name() == layout.CATALOG_FILE)
+    content = computed_once(_parse(F.col("body"), _CATALOG_TYPE))
+    return _listed_datasets(catalogs.withColumn("content", content))
+
+
 def service_date_menu(catalogs: DataFrame) -> DataFrame:
     """Each mode's published days, once each and newest first, with how often they are listed."""
     days = catalogs.groupBy("mode", "mode_label", "service_date", "date_label")
     menu_rank = F.row_number().over(Window.partitionBy("mode").orderBy(F.desc("service_date")))
     return days.agg(F.count("*").alias("listings"), menu_rank.alias("menu_rank"))
-
-
-def scan_trips_json(spark: SparkSession, folder: str) -> Scan:
-    """Read the trip datasets under ``folder``, plain or gzip. Unreadable files become rejects."""
-    return parse_trip_arrays(read_documents(spark, folder, "*_????????.{json,json.gz}"))
-
-
-def scan_lookup_json(spark: SparkSession, folder: str) -> Scan:
-    """Read the stop lists and route lists under ``folder``. Unreadable files become rejects."""
-    names = f"{{{layout.STOP_LIST_FILE},{layout.ROUTE_LIST_FILE}}}"
-    return parse_lookups(read_documents(spark, folder, names))
-
-
-def scan_catalogs(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the catalogs under ``folder``."""
-    return parse_catalogs(read_documents(spark, folder, layout.CATALOG_FILE))
