@@ -107,7 +107,8 @@ def origin_destination_estimate(trips: DataFrame) -> DataFrame:
     """
 
     def log_staying(arriving: Column, leaving: Column) -> Column:
-        return F.when((leaving > 0) & (leaving < arriving), F.log(leaving / arriving)).otherwise(0.0)
+        some_alight = (leaving > 0) & (leaving < arriving)
+        return F.when(some_alight, F.log(leaving / arriving)).otherwise(0.0)
 
     def alighting_share(arriving: Column, leaving: Column) -> Column:
         return F.when(leaving < arriving, (arriving - leaving) / arriving)
@@ -127,11 +128,11 @@ def origin_destination_estimate(trips: DataFrame) -> DataFrame:
     ).where(F.col("boarded") > 0)
 
     until_empty = F.array_position(after(F.col("leaving"), position), 0).cast("int")
-    ahead = F.posexplode(F.slice("shares", position + 1, until_empty)).alias("stops_passed", "share")
+    shares_ahead = F.slice("shares", position + 1, until_empty)
     last_passed = position + F.col("stops_passed")
     stayed = F.exp(F.element_at("log_stayed", last_passed) - F.element_at("log_stayed", position))
     return (
-        boardings.select("*", ahead)
+        boardings.select("*", F.posexplode(shares_ahead).alias("stops_passed", "share"))
         .where(F.col("share").isNotNull())
         .groupBy("mode", "line", "from_stop", F.get("stations", last_passed).alias("to_stop"))
         .agg(F.sum(F.col("boarded") * stayed * F.col("share")).alias("passengers"))
@@ -217,12 +218,12 @@ def suburb_flows(bus_trips: DataFrame, stops: DataFrame) -> DataFrame:
 def stopping_patterns(trips: DataFrame) -> DataFrame:
     """Each line's sequences of stops, ranked by how many trips follow them."""
     named = F.col("named")
-    distinct_neighbours = F.filter(named, lambda stop, index: ~stop.eqNullSafe(F.get(named, index - 1)))
+    unrepeated = F.filter(named, lambda stop, index: ~stop.eqNullSafe(F.get(named, index - 1)))
     patterns = (
         with_peak_load(trips)
         .withColumn("named", F.array_compact("stops.stop"))
         .where(F.size(named) > 0)
-        .groupBy("mode", "line", F.array_join(distinct_neighbours, " > ").alias("pattern"))
+        .groupBy("mode", "line", F.array_join(unrepeated, " > ").alias("pattern"))
         .agg(F.count("*").alias("trips"), F.avg("peak_load").alias("mean_peak_load"))
     )
     order = [-F.col("trips"), "pattern"]

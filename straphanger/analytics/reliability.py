@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from straphanger.functions.arrays import computed_once
+from straphanger.analytics.flows import legs
+from straphanger.functions.arrays import computed_once, preceding
 from straphanger.functions.loads import occupancy_floor
 from straphanger.functions.times import (
+    HOUR,
     MINUTE,
     clock_difference,
     clock_seconds,
@@ -30,14 +32,14 @@ MAX_CONNECTION = 30 * MINUTE
 
 
 def bus_delays(bus_trips: DataFrame) -> DataFrame:
-    """The bus entries that have two readable times, with their ``delay`` in seconds and ``load``."""
+    """The bus entries that have two readable times, with ``load`` and ``delay`` in seconds."""
     entries = explode_entries(bus_trips, "sched_time", "actual_time", "load")
     delay = clock_difference(F.col("sched_time"), F.col("actual_time"))
     return entries.withColumn("delay", computed_once(delay)).where(F.col("delay").isNotNull())
 
 
 def bus_punctuality(bus_trips: DataFrame) -> DataFrame:
-    """Early, punctual and late calls per route and day, and the delay per call and per passenger."""
+    """Early, punctual and late calls per route and day, with the delay per call and passenger."""
     delay = F.col("delay")
     return (
         bus_delays(bus_trips)
@@ -55,6 +57,26 @@ def bus_punctuality(bus_trips: DataFrame) -> DataFrame:
     )
 
 
+def bus_delay_hotspots(bus_trips: DataFrame) -> DataFrame:
+    """The delay that buses gain between each two stops, and the passenger time that it costs.
+
+    This points to where a bus lane or signal priority would help most, whatever the route.
+    """
+    delays = F.zip_with("stops.sched_time", "stops.actual_time", clock_difference)
+    timed = bus_trips.withColumn("delays", computed_once(delays))
+    gained = F.col("delay") - F.col("delay_before")
+    return (
+        legs(timed, delay=F.col("delays"), delay_before=preceding(F.col("delays")))
+        .where((F.col("from_stop") != F.col("to_stop")) & gained.isNotNull())
+        .groupBy("from_stop", "to_stop")
+        .agg(
+            F.count("*").alias("traversals"),
+            F.avg(gained).alias("mean_seconds_gained"),
+            F.sum(gained / HOUR * F.coalesce("load", F.lit(0))).alias("passenger_hours_lost"),
+        )
+    )
+
+
 def bus_bunching(bus_trips: DataFrame, within: int = 2 * MINUTE) -> DataFrame:
     """Buses that reach a stop at most ``within`` seconds behind another of the same route."""
     timed = F.filter("stops", lambda entry: clock_seconds(entry["actual_time"]).isNotNull())
@@ -85,11 +107,11 @@ def station_headways(trips: DataFrame) -> DataFrame:
     length of a day bounds each window.
     """
     platform = (*STATION_BOARD, "line", "direction")
-    timed = trips.withColumn("stops", F.filter("stops", lambda entry: entry["call_time"].isNotNull()))
+    timed = F.filter("stops", lambda entry: entry["call_time"].isNotNull())
     in_order = Window.partitionBy(*platform).orderBy("second")
     gap, calls = F.col("gap"), F.sum("count")
     return (
-        first_visits(timed, "call_time")
+        first_visits(trips.withColumn("stops", timed), "call_time")
         .withColumnRenamed("stop", "station")
         .groupBy(*platform, to_seconds(F.col("call_time")).alias("second"))
         .count()

@@ -15,7 +15,7 @@ SKETCH_BITS = 13
 
 
 def approx_delay_quantiles(bus_trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Delay quantiles per bus route. Each is off by at most 1 / ``accuracy`` of the calls in rank."""
+    """Delay quantiles per bus route, each off in rank by at most 1 / ``accuracy`` of the calls."""
     quantiles = F.percentile_approx("delay", list(DELAY_QUANTILES.values()), accuracy)
     return (
         bus_delays(bus_trips)
@@ -55,7 +55,11 @@ def frequent_bus_corridors(bus_trips: DataFrame, one_in: int = 1000) -> DataFram
     small as a sketch would be.
     """
     stops = F.col("stops.stop")
-    corridor = {"first_stop": preceding(stops), "second_stop": stops, "third_stop": following(stops)}
+    corridor = {
+        "first_stop": preceding(stops),
+        "second_stop": stops,
+        "third_stop": following(stops),
+    }
     counts = (
         explode_entries(bus_trips, **corridor)
         .dropna(subset=list(corridor))

@@ -57,7 +57,8 @@ def _periods(args: Arguments) -> Periods:
 
 def _trip_build(spark: SparkSession, args: Arguments) -> TripBuild:
     rules = CleaningRules(card_total=None if args.totals_only else CARD_TOTAL)
-    return TripBuild.from_folders(spark, args.input, args.store, args.lookups, dict(args.feed), rules)
+    feed_names = dict(args.feed)
+    return TripBuild.from_folders(spark, args.input, args.store, args.lookups, feed_names, rules)
 
 
 def _deliver(result: DataFrame, args: Arguments) -> None:
@@ -109,7 +110,8 @@ def _snapshot(spark: SparkSession, args: Arguments) -> None:
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Write the JSON datasets, lookups and catalog that the web viewer loads."""
-    for job in (publishing.export_trips_json, publishing.stop_list_upsert, publishing.route_dimension):
+    jobs = (publishing.export_trips_json, publishing.stop_list_upsert, publishing.route_dimension)
+    for job in jobs:
         job(spark, args.tables, output_dir=args.output)
 
 
@@ -161,8 +163,8 @@ def build_parser() -> argparse.ArgumentParser:
     results.add_argument("--rows", type=int, default=50, help="rows to print when not saving")
 
     def command(run: Callable, folders: Sequence[str], *parents) -> argparse.ArgumentParser:
-        name = run.__name__.lstrip("_")
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+        name, summary = run.__name__.lstrip("_"), run.__doc__
+        added = commands.add_parser(name, help=summary, description=summary, parents=parents)
         for folder in folders:
             added.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
         added.set_defaults(run=run)
@@ -201,7 +203,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Spark's own settings come from ``spark-submit`` or ``spark-defaults.conf``."""
+    """Run one command. Spark's settings come from ``spark-submit`` or ``spark-defaults.conf``."""
     parser = build_parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")

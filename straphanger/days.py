@@ -44,7 +44,8 @@ class DateRange:
 
     def days(self) -> list[date]:
         """Every day of the range, in order."""
-        return [self.start + timedelta(offset) for offset in range((self.end - self.start).days + 1)]
+        count = (self.end - self.start).days + 1
+        return [self.start + timedelta(offset) for offset in range(count)]
 
 
 # The days that are requested for each mode.

@@ -66,7 +66,8 @@ class Ledger:
     def report(self) -> DataFrame:
         """Each completed dataset with ``written_by_run``, and the totals of what is stored."""
         runs = [(*dataset, run_no) for dataset, run_no in self.read().items()]
-        completed = small_table(self._store.spark, DATASET_COLUMNS | {"written_by_run": "int"}, runs)
+        columns = DATASET_COLUMNS | {"written_by_run": "int"}
+        completed = small_table(self._store.spark, columns, runs)
         totals = self._store.totals(*DATASET_COLUMNS)
         return completed.join(totals, list(DATASET_COLUMNS), "left").fillna(0)
 
@@ -157,7 +158,7 @@ class TripBuild:
         return remaining
 
     def store_stop_events(self, periods: Periods = ALL_DAYS) -> DataFrame:
-        """Write the calls of all modes as one flat table beside the trips, and return that table."""
+        """Write the calls of all modes as one flat table beside the trips, and return it."""
         datasets = self._available(periods)
         requested = days_by_mode(datasets)
         calls = {mode: self.calls(mode, requested.get(mode, ())) for mode in periods}

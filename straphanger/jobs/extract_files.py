@@ -1,6 +1,5 @@
 """Jobs on raw extracts: shrinking the rail files, and quarantining what is damaged."""
 
-import re
 from collections.abc import Mapping
 from functools import partial, reduce
 
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 
 from straphanger.days import days_in
 from straphanger.formats import PIPE_SEPARATED
+from straphanger.landing_layout import extract_digits
 from straphanger.operators import cleaning
 from straphanger.operators.assembly import with_line_codes
 from straphanger.operators.quality import faulty_rows
@@ -44,10 +44,9 @@ def prefilter_rail_extracts(
     Lines are not parsed, and keep their order. Files keep their path, so the output folder can be
     built from like the input. Returns the paths written.
     """
-    name = re.compile(rf"(?:.*/)?{re.escape(feed)}_[0-9]{{8}}\.txt")
-    found = find_files(spark, input_dir)
-    files = TextFiles(spark, {path: uris for path, uris in found.items() if name.fullmatch(path)})
-    # A header that contains the marker is kept as a match. The others, lacking a position, sort first.
+    found = find_files(spark, input_dir).items()
+    files = TextFiles(spark, {path: uris for path, uris in found if extract_digits(path, feed)})
+    # A header with the marker in it is kept as a match. The others lack a position, so sort first.
     headers = [(path, header) for path, header in files.headers.items() if marker not in header]
     matches = files.lines().where(F.col("line_text").contains(marker)).drop("header")
     kept = matches.unionByName(

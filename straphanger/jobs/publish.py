@@ -31,7 +31,9 @@ def export_trips(trips: DataFrame, bus_trips: DataFrame, output_dir: str) -> Dat
     return records.union(bus_records)
 
 
-def publish_daily_stop_lists(stops_by_day: DataFrame, days: Collection[date], output_dir: str) -> None:
+def publish_daily_stop_lists(
+    stops_by_day: DataFrame, days: Collection[date], output_dir: str
+) -> None:
     """Write ``{yyyy-MM-dd}/stoplist.json`` for each of ``days``, replacing an earlier one."""
     path = F.concat_ws("/", F.col("service_date").cast("string"), F.lit(STOP_LIST_FILE))
     expected = [f"{day}/{STOP_LIST_FILE}" for day in days]
@@ -42,7 +44,8 @@ class StopList:
     """The undated list of all bus stops ever seen, kept as a table under ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = UpsertTable(spark, folder, ddl(_STOP_LIST_COLUMNS), dimensions.merge_stop_lists)
+        schema = ddl(_STOP_LIST_COLUMNS)
+        self._table = UpsertTable(spark, folder, schema, dimensions.merge_stop_lists)
 
     def read(self) -> DataFrame:
         """One row per stop, with its latest values and the days it was first and last seen."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from straphanger.days import Periods, days_by_mode
 from straphanger.operators.ordering import Order, number_rows
+from straphanger.scratch import materialise
 from straphanger.sinks.partitioned import PartitionedTable
 from straphanger.sinks.trip_store import TripStore
 from straphanger.sources.extracts import Extracts
@@ -33,11 +34,12 @@ def archive_extracts(extracts: Extracts, periods: Periods, tables: Tables) -> No
 
 
 def archive_lookups(lookups: Lookups, tables: Tables) -> None:
-    """Keep the line codes and the route list as tables."""
+    """Keep the line codes and the route list as tables, even if they are read from those."""
     routes = lookups.gtfs_routes.withColumn("listing", F.lit("routes"))
     routes = number_rows(routes, ["listing"], ["src_pos"], "src_pos", "bigint")
     for name, rows in (("line_codes", lookups.line_codes), ("gtfs_routes", routes)):
-        PartitionedTable(tables.spark, tables.path(name)).overwrite(rows.select(*TABLE_COLUMNS[name]))
+        table = PartitionedTable(tables.spark, tables.path(name))
+        table.overwrite(materialise(rows.select(*TABLE_COLUMNS[name])))
 
 
 def snapshot_store(store: TripStore, tables: Tables) -> None:

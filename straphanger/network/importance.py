@@ -70,7 +70,7 @@ def station_importance(
     tolerance: float = 1e-10,
     stations_per_block: int = STATIONS_PER_BLOCK,
 ) -> DataFrame:
-    """The ``score`` of each ``station``, iterated until scores move by under ``tolerance`` in all."""
+    """The ``score`` of each ``station``, iterated until they move by under ``tolerance`` in all."""
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     with scratch_space(trips.sparkSession) as scratch:
@@ -105,9 +105,10 @@ def station_importance(
                 .groupBy(F.col("target").alias("station"))
                 .agg(F.sum(F.col("share") * F.col("score")).alias("inflow"))
             )
-            blocks = scores.join(inflows, "station", "left").fillna({"inflow": 0.0}).groupBy("block")
+            blocks = scores.join(inflows, "station", "left").fillna(0.0, "inflow").groupBy("block")
             settled = blocks.cogroup(internal.groupBy("target_block"))
             scores = scratch.save(settled.applyInPandas(settle, _SCORE_SCHEMA))
             total, change = scores.agg(F.sum("score"), F.sum("change")).first()
             if not blocks_are_coupled or change <= tolerance * total:
-                return materialise(scores.select("station", (F.col("score") / total).alias("score")))
+                share = (F.col("score") / total).alias("score")
+                return materialise(scores.select("station", share))

@@ -74,10 +74,12 @@ def _changes(rides: DataFrame, changing_share: float) -> DataFrame:
         ).where(F.col("slot").isNotNull())
 
     ready_slot = F.floor((to_seconds(F.col("to_call_time")) + MIN_CONNECTION) / _SLOT)
-    alighting = queue(rides.where(wants_to_change & runs_forwards), "to_stop", ready_slot + 1, False)
+    changing = rides.where(wants_to_change & runs_forwards)
+    alighting = queue(changing, "to_stop", ready_slot + 1, False)
     boarding = queue(rides, "from_stop", F.floor(to_seconds(F.col("from_call_time")) / _SLOT), True)
     drawn = [F.xxhash64("party.ride"), "party.ride"]
-    turns = number_rows(alighting.union(boarding), ["station", "slot", "is_boarding"], drawn, "turn")
+    queues = alighting.union(boarding)
+    turns = number_rows(queues, ["station", "slot", "is_boarding"], drawn, "turn")
     pairs = turns.groupBy("station", "slot", "turn").agg(
         F.max(F.when(~F.col("is_boarding"), F.col("party"))).alias("off"),
         F.max(F.when(F.col("is_boarding"), F.col("party"))).alias("on"),

@@ -76,7 +76,8 @@ def _stand_ins(sightings: DataFrame) -> DataFrame:
         F.min_by("key", F.struct(-F.col("calls"), "key")).alias("usual_key")
     )
     is_alike = F.levenshtein("key", "usual_key", MAX_TYPING_ERRORS) >= 0
-    stands_for = F.when((F.col("mode") == BUS) | is_alike, F.col("usual_key")).otherwise(F.col("key"))
+    is_variant = (F.col("mode") == BUS) | is_alike
+    stands_for = F.when(is_variant, F.col("usual_key")).otherwise(F.col("key"))
     return (
         anchored.join(usual, "anchor")
         .groupBy("key", stands_for.alias("other"))

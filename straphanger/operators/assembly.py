@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from straphanger.functions.arrays import first_of, last_of
 from straphanger.functions.names import shorten_ferry_trip, shorten_metro_trip
 from straphanger.functions.times import anchor_time_of_day
-from straphanger.operators.ordering import Order, SlicedWindow, nulls_last, sort_key
+from straphanger.operators.ordering import Order, SlicedWindow, hash_first, nulls_last, sort_key
 from straphanger.settings import BUS, FERRY, LIGHT_RAIL, RAIL
 
 TRIP = ("service_date", "trip_key")
 
+RAIL_FAMILY_HEADER = ("line_name", "direction", "capacity")
 BUS_HEADER = ("route", "direction", "capacity", "depot", "bus_type")
 
 _TRIP_NAMERS = {
@@ -72,10 +73,10 @@ def rail_family_trips(mode: str, calls: DataFrame, line_codes: DataFrame) -> Dat
     modes the ends follow from the stops, and the first call describes the trip.
     """
     if mode == RAIL:
-        header = first_row(["src_pos"], "line_name", "direction", "capacity", "origin", "destination")
+        header = first_row(["src_pos"], *RAIL_FAMILY_HEADER, "origin", "destination")
     else:
-        header = first_row(stop_order(), "line_name", "direction", "capacity")
-    trips = calls.groupBy(*TRIP).agg(
+        header = first_row(stop_order(), *RAIL_FAMILY_HEADER)
+    trips = calls.groupBy(*hash_first(TRIP)).agg(
         header.alias("header"),
         F.min("call_time").alias("start_time"),
         peak_load().alias("peak_load"),
@@ -100,7 +101,7 @@ def rail_family_trips(mode: str, calls: DataFrame, line_codes: DataFrame) -> Dat
 
 def bus_trips(calls: DataFrame) -> DataFrame:
     """Nest bus calls into trips. Times stay clock texts, and compare as text."""
-    trips = calls.groupBy(*TRIP).agg(
+    trips = calls.groupBy(*hash_first(TRIP)).agg(
         *[first_valid(name).alias(name) for name in BUS_HEADER],
         F.min("actual_time").alias("start_time"),
         peak_load().alias("peak_load"),
@@ -151,7 +152,7 @@ def rail_family_events(calls_by_mode: Mapping[str, DataFrame], line_codes: DataF
 def bus_events(calls: DataFrame) -> DataFrame:
     """As :func:`rail_family_events` for buses, with clock texts anchored to the service day."""
     # Calls are one per sequence number, so the length of the route bounds this window.
-    along = Window.partitionBy(*TRIP).orderBy(*stop_order())
+    along = Window.partitionBy(*hash_first(TRIP)).orderBy(*stop_order())
     whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     day = F.col("service_date")
     events = calls.withColumns(

@@ -19,7 +19,7 @@ from straphanger.operators.entries import (
     with_graded_capacity,
     with_peak_load,
 )
-from straphanger.operators.ordering import Order, nulls_last, number_rows
+from straphanger.operators.ordering import Order, hash_first, nulls_last, number_rows
 
 STATION_BOARD = ("mode", "service_date", "station")
 ROUTE_BOARD = ("service_date", "route")
@@ -113,19 +113,34 @@ def route_board(bus_trips: DataFrame, stops: DataFrame, route: str | None = None
     )
 
 
-def route_peak_series(bus_trips: DataFrame, route: str | None = None) -> DataFrame:
-    """The peak load of each trip through the day, as one series per route and direction."""
+def _peak_points(bus_trips: DataFrame, route: str | None, series: Sequence[str]) -> DataFrame:
+    """Inbound and outbound trips, numbered by their start within each of ``series``."""
     trips = (
         with_peak_load(trips_on_route(bus_trips, route))
         .where(F.col("direction").isin(*CHARTED_DIRECTIONS))
         .withColumn("start_at", anchor_time_of_day(F.col("service_date"), F.col("start_time")))
     )
-    series = [*ROUTE_BOARD, "direction"]
     order = [*nulls_last("start_at"), "trip_no"]
-    points = number_rows(trips, series, order, "point_no", sample_by="trip_no")
+    return number_rows(trips, series, order, "point_no", sample_by="trip_no")
+
+
+def route_peak_series(bus_trips: DataFrame, route: str | None = None) -> DataFrame:
+    """The peak load of each trip through the day, as one series per route and direction."""
+    series = [*ROUTE_BOARD, "direction"]
+    points = _peak_points(bus_trips, route, series)
     return points.select("trip_no", *series, "point_no", "trip_id", "start_at", "peak_load")
 
 
+def peak_load_chart(bus_trips: DataFrame, route: str | None = None) -> DataFrame:
+    """Both series of a route on one time axis, as the columns ``inbound`` and ``outbound``."""
+    traces = [
+        F.when(F.col("direction") == direction, F.col("peak_load")).alias(direction.lower())
+        for direction in CHARTED_DIRECTIONS
+    ]
+    points = _peak_points(bus_trips, route, ROUTE_BOARD)
+    return points.select(*ROUTE_BOARD, "point_no", "start_at", *traces)
+
+
 def trip_summary(
     trips: DataFrame,
     bus_trips: DataFrame,
@@ -193,12 +208,12 @@ def page_board(
     page_size: int = PAGE_SIZE,
     keys: Sequence[str] = STATION_BOARD,
 ) -> DataFrame:
-    """One page of every board in ascending ``order``, with ``row_no`` for the place on the board."""
+    """One page of every board in ascending ``order``. ``row_no`` is the place on the board."""
     if page < 1 or page_size < 1:
         raise ValueError("page and page_size count from 1")
     last = page * page_size
     if last <= _TRIMMED_RANKS:
-        row_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        row_no = F.row_number().over(Window.partitionBy(*hash_first(keys)).orderBy(*order))
         numbered = board.withColumn("row_no", row_no)
     else:
         numbered = number_rows(board, keys, order, "row_no")

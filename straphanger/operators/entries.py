@@ -35,7 +35,7 @@ def explode_entries(trips: DataFrame, *fields: str, **aligned: Column) -> DataFr
 
 
 def first_visits(trips: DataFrame, *fields: str) -> DataFrame:
-    """The entries at which a trip calls at a stop for the first time, with ``stop`` and ``fields``."""
+    """The entries at which a trip first calls at each stop, with ``stop`` and ``fields``."""
     entries = explode_entries(trips.withColumn("visited", F.col("stops.stop")), "stop", *fields)
     is_first = F.array_position("visited", F.col("stop")) == F.col("position")
     return entries.where(is_first).drop("visited")

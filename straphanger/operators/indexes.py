@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from straphanger.operators.boards import ROUTE_BOARD, trips_on_route
 from straphanger.operators.entries import explode_entries
-from straphanger.operators.ordering import SLICE, number_rows, slice_groups
+from straphanger.operators.ordering import SLICE, hash_first, number_rows, slice_groups
 
 STOP_DAY = ("mode", "service_date", "stop")
 
@@ -15,8 +15,9 @@ STOP_DAY = ("mode", "service_date", "stop")
 def _pages(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Each key's values of ``name`` in ``trip_no`` order, in numbered pages of bounded length."""
     listed = F.sort_array(F.collect_list(F.struct("trip_no", name)))[name]
-    sliced = slice_groups(rows.select(*keys, "trip_no", name), keys, ["trip_no"], sample_by="trip_no")
-    return sliced.groupBy(*keys, (F.col(SLICE) + 1).alias("page_no")).agg(listed.alias("trips"))
+    sliced = slice_groups(rows, keys, ["trip_no"], sample_by="trip_no")
+    pages = sliced.groupBy(*hash_first([*keys, SLICE])).agg(listed.alias("trips"))
+    return pages.select(*keys, (F.col(SLICE) + 1).alias("page_no"), "trips")
 
 
 def _whole_lists(pages: DataFrame, keys: Sequence[str], length: str, name: str) -> DataFrame:

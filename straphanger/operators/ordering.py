@@ -38,10 +38,18 @@ def sort_key(order: Order) -> Column:
     return F.struct(*[column.alias(f"key_{index}") for index, column in enumerate(columns)])
 
 
+def hash_first(keys: Sequence[str]) -> list[Column | str]:
+    """Grouping keys behind their hash, for windows and aggregates that sort their input.
+
+    A sort compares just the first key as a number, and the others one by one where that ties.
+    """
+    return [F.xxhash64(*keys), *keys]
+
+
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Order, *columns: str) -> DataFrame:
     """``columns`` of each group's first row, nulls included. Groups shrink before the shuffle."""
     first = F.min_by(F.struct(*columns), sort_key(order))
-    return rows.groupBy(*keys).agg(first.alias("first")).select(*keys, "first.*")
+    return rows.groupBy(*hash_first(keys)).agg(first.alias("first")).select(*keys, "first.*")
 
 
 def _find_cuts(keyed: DataFrame, rows_per_slice: int) -> tuple[DataFrame | None, int]:
@@ -117,8 +125,7 @@ class SlicedWindow:
         self._rows, self._keys, self._order = rows, keys, order
         self._sliced = _slice_if_large(rows, keys, order, ROWS_PER_SLICE, sample_by)
         slice_keys = keys if self._sliced is None else [*keys, SLICE]
-        # Sorting compares the first key as a number, so a hash there spares comparing the others.
-        self._in_slice = Window.partitionBy(F.xxhash64(*slice_keys), *slice_keys).orderBy(*order)
+        self._in_slice = Window.partitionBy(*hash_first(slice_keys)).orderBy(*order)
         self._slices = Window.partitionBy(*keys).orderBy(SLICE)
         self._summaries: dict[str, Column] = {}
 

@@ -29,9 +29,11 @@ def load_deltas(trips: DataFrame, *fields: str, next_by: NextBy = "sequence") ->
     """
     if next_by not in ("sequence", "position"):
         raise ValueError(f"next_by must be 'sequence' or 'position', not {next_by!r}")
-    entries = explode_entries(trips.withColumn("loads", F.col("stops.load")), "seq", "load", *fields)
+    trips = trips.withColumn("loads", F.col("stops.load"))
+    entries = explode_entries(trips, "seq", "load", *fields)
     next_load = F.get("loads", F.col("seq" if next_by == "sequence" else "position"))
-    return entries.withColumn("delta", F.coalesce(next_load, F.lit(0)) - F.col("load")).drop("loads")
+    delta = F.coalesce(next_load, F.lit(0)) - F.col("load")
+    return entries.withColumn("delta", delta).drop("loads")
 
 
 def departing_loads(trips: DataFrame, *fields: str) -> DataFrame:

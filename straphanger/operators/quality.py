@@ -10,10 +10,10 @@ from straphanger.days import DateRange
 from straphanger.functions.arrays import preceding
 from straphanger.functions.loads import is_well_formed_band
 from straphanger.functions.times import clock_seconds, parse_date, parse_timestamp
+from straphanger.landing_layout import landing_path
 from straphanger.operators import cleaning
 from straphanger.operators.ordering import first_rows
 from straphanger.settings import BUS, DEFAULT_RULES, MODES, RAIL, CleaningRules
-from straphanger.sources.extracts import landing_path
 
 KEPT = "kept"
 
@@ -32,7 +32,7 @@ def _fails(rule: Column) -> Column:
 
 
 def faulty_rows(mode: str, extract: DataFrame) -> DataFrame:
-    """The raw rows that would break or distort a trip, unchanged, with a list of their ``faults``."""
+    """The raw rows that would break or distort a trip, unchanged, with their ``faults``."""
     raw = {name: F.col(column) for name, column in cleaning.SOURCE_COLUMNS[mode].items()}
     bad_times = [
         raw[name].isNotNull() & parse(raw[name]).isNull()

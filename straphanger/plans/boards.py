@@ -16,7 +16,6 @@ from straphanger.sources.tables import Tables
 Selection = Mapping[str, Collection[str]]
 
 MAIN_HUB = "Velmora Central"
-TRUNK_ROUTE = "V7"
 CITY_BOUND_TRUNK_LINES = {
     "line": ("M1", "T2", "L2", "F1"),
     "direction": ("Up", "Inbound"),
@@ -59,12 +58,12 @@ FROM {_VISITS}
 """
 
 
-def trips_at_station(spark: SparkSession, data_dir: str, station: str = MAIN_HUB) -> DataFrame:
-    """Look up the trips that call at one station, once per call."""
+def trips_at_station(spark: SparkSession, data_dir: str, station: str | None = None) -> DataFrame:
+    """The trips that call at each station, or at one, listed once per call."""
     return _visits(spark, data_dir, station)
 
 
-TRIPS_AT_STATION_SQL = f"{_SHOWN_VISITS} WHERE station = 'Velmora Central'"
+TRIPS_AT_STATION_SQL = _SHOWN_VISITS
 
 
 def first_visit_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,13 +89,13 @@ FROM {_PLACED_BUS_TRIPS}
 """
 
 
-def trips_on_route(spark: SparkSession, data_dir: str, route: str = TRUNK_ROUTE) -> DataFrame:
-    """Look up the trips of one bus route, in whichever case it is typed or stored."""
+def trips_on_route(spark: SparkSession, data_dir: str, route: str | None = None) -> DataFrame:
+    """The trips of each bus route, or of one, in whichever case it is typed or stored."""
     return boards.trips_on_route(Tables(spark, data_dir).bus_trips, route).drop("stops")
 
 
 TRIPS_ON_ROUTE_SQL = """
-SELECT * EXCLUDE (stops) REPLACE ('V7' AS route) FROM stored_bus_trips WHERE upper(route) = 'V7'
+SELECT * EXCLUDE (stops) REPLACE (upper(route) AS route) FROM stored_bus_trips
 """
 
 
@@ -126,15 +125,17 @@ FROM (SELECT * REPLACE (upper(route) AS route), {sql.anchored("start_time")} AS
 """
 
 
-def one_route_peak_series(
-    spark: SparkSession, data_dir: str, route: str = TRUNK_ROUTE
-) -> DataFrame:
-    """The inbound and outbound series that are charted when one route is looked up."""
-    return route_peak_series(spark, data_dir, route).drop("route")
+def peak_load_chart(spark: SparkSession, data_dir: str, route: str | None = None) -> DataFrame:
+    """Each route's peak loads on one time axis, with a column per direction, as they are drawn."""
+    return boards.peak_load_chart(Tables(spark, data_dir).bus_trips, route)
 
 
-ONE_ROUTE_PEAK_SERIES_SQL = f"""
-SELECT * EXCLUDE (route) FROM ({ROUTE_PEAK_SERIES_SQL}) WHERE route = 'V7'
+PEAK_LOAD_CHART_SQL = f"""
+SELECT service_date, route, row_number() OVER (
+        PARTITION BY service_date, route ORDER BY start_at NULLS LAST, trip_no)::INT AS point_no,
+    start_at, if(direction = 'Inbound', peak_load, NULL) AS inbound,
+    if(direction = 'Outbound', peak_load, NULL) AS outbound
+FROM ({ROUTE_PEAK_SERIES_SQL})
 """
 
 

@@ -1,8 +1,8 @@
-"""Queries on headways, punctuality and connections."""
+"""Queries on headways, punctuality, connections and what did not run."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from straphanger.analytics import reliability
+from straphanger.analytics import reliability, service_gaps
 from straphanger.plans import sql_terms as sql
 from straphanger.settings import RAIL
 from straphanger.sources.tables import Tables
@@ -112,3 +112,62 @@ SELECT trip_no, position, stop AS station, mode, call_time AS arrival_time, next
     next_mode, next_line, wait_seconds
 FROM arrivals LEFT JOIN connections USING (trip_no, position)
 """
+
+
+def bus_delay_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where buses lose time between two stops, and how many passenger hours that costs."""
+    return reliability.bus_delay_hotspots(Tables(spark, data_dir).bus_trips)
+
+
+BUS_DELAY_HOTSPOTS_SQL = f"""
+SELECT from_stop, stop AS to_stop, count(*) AS traversals, avg(gained) AS mean_seconds_gained,
+    sum(gained::BIGINT * coalesce(load, 0)) / 3600 AS passenger_hours_lost
+FROM (
+    SELECT *, lag(stop) OVER along AS from_stop, delay - lag(delay) OVER along AS gained
+    FROM (SELECT *, {sql.DELAY} AS delay FROM {sql.BUS_ENTRIES})
+    WINDOW along AS (PARTITION BY trip_no ORDER BY position))
+WHERE from_stop <> stop AND gained IS NOT NULL GROUP BY ALL
+"""
+
+
+def missed_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a regular service of any mode did not run."""
+    return service_gaps.missed_services(Tables(spark, data_dir).all_trips)
+
+
+MISSED_SERVICES_SQL = f"""
+WITH runs AS (SELECT * EXCLUDE (stops), {sql.DAY_TYPE} AS day_type FROM {sql.ALL_TRIPS}),
+services AS (
+    SELECT mode, line, trip_name, day_type, count(DISTINCT service_date)::INT AS days_run,
+        avg(peak_load) AS usual_peak_load
+    FROM runs GROUP BY ALL
+), calendar AS (
+    SELECT mode, day_type, service_date, count(*) OVER (PARTITION BY mode, day_type) AS days
+    FROM runs GROUP BY mode, day_type, service_date
+)
+SELECT mode, line, trip_name, service_date, days_run, usual_peak_load
+FROM services JOIN calendar USING (mode, day_type)
+ANTI JOIN runs USING (mode, line, trip_name, service_date)
+WHERE days >= 5 AND 5 * days_run >= 4 * days
+"""
+
+
+def skipped_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stops that a trip of any mode left out, although its service usually calls there."""
+    return service_gaps.skipped_stops(Tables(spark, data_dir).all_trips)
+
+
+SKIPPED_STOPS_SQL = f"""
+WITH runs AS (
+    SELECT * EXCLUDE (stops), count(*) OVER (PARTITION BY mode, line, trip_name) AS runs
+    FROM {sql.ALL_TRIPS}
+), calls AS (
+    SELECT DISTINCT mode, line, trip_name, trip_no, stop FROM {sql.ALL_ENTRIES}
+    WHERE stop IS NOT NULL
+)
+SELECT mode, line, trip_name, service_date, trip_no, stop
+FROM runs JOIN (SELECT mode, line, trip_name, stop, count(*) AS visits FROM calls GROUP BY ALL)
+    USING (mode, line, trip_name)
+ANTI JOIN (SELECT mode, trip_no, stop FROM calls) USING (mode, trip_no, stop)
+WHERE runs >= 5 AND 5 * visits >= 4 * runs
+"""

@@ -23,7 +23,8 @@ SESSION_DEFAULTS = {
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("straphanger").config(map=SESSION_DEFAULTS | (conf or {}))
+    settings = SESSION_DEFAULTS | (conf or {})
+    builder = SparkSession.builder.appName("straphanger").config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -34,6 +34,44 @@ EXCLUDED_ROUTES = ("SW1", "SW2", "SW3")
 # Lines whose crowding is graded against twice the reported capacity.
 DOUBLE_CAPACITY_LINES = ("M1", "L2", "L3")
 
+# The short code of each line name in the extracts, for when no lookup of line codes is supplied.
+DEFAULT_LINE_CODES = {
+    "Metro North West & Bankstown Line": "M1",
+    "T1 North Shore Line": "T1 North Shore",
+    "T1 Western Line": "T1 Western",
+    "T2 Inner West & Leppington Line & T2 Leppington & Inner West Line": "T2",
+    "T3 Bankstown Line & T3 Liverpool & Inner West Line": "T3",
+    "T4 Eastern Suburbs & Illawarra Line": "T4",
+    "T5 Cumberland Line": "T5",
+    "T6 Lidcombe & Bankstown Line": "T6",
+    "T7 Olympic Park Line": "T7",
+    "T8 Airport & South Line": "T8",
+    "T9 Northern Line": "T9",
+    "Blue Mountains Line": "BMT",
+    "Central Coast & Newcastle Line": "CCN",
+    "Hunter Line": "HUN",
+    "South Coast Line": "SCO",
+    "Southern Highlands Line": "SHL",
+    "IWLR-191": "L1",
+    "1001_L2": "L2",
+    "1001_L3": "L3",
+    "ISD-17-6720_L4": "L4",
+    "1001_LX": "LX",
+    "NT_NLR": "NLR",
+    "F1 Manly": "F1",
+    "F2 Taronga Zoo": "F2",
+    "F3 Parramatta River": "F3",
+    "F4 Pyrmont Bay": "F4",
+    "F5 Neutral Bay": "F5",
+    "F6 Mosman Bay": "F6",
+    "F7 Double Bay": "F7",
+    "F8 Cockatoo Island": "F8",
+    "F9 Watsons Bay": "F9",
+    "F10 Blackwattle Bay": "F10",
+    "MFF Manly Fast Ferry": "MFF",
+    "Stkn Stockton Ferry": "Stockton Ferry",
+}
+
 
 @dataclass(frozen=True)
 class CleaningRules:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from straphanger.formats import PARQUET, FileFormat
-from straphanger.storage import Storage, literal_path
+from straphanger.storage import Storage, concurrently, literal_path
 
 
 @dataclass(frozen=True)
@@ -37,14 +37,12 @@ class PartitionedTable:
         new extract yields nothing does not keep its old rows.
         """
         storage = Storage(self.spark)
-        folders = {self._partition_folder(values) for values in covered}
-        existing = storage.list_files(self.folder) if folders else {}
-        old_files = {path.rpartition("/")[0]: path for path in existing}
+        folders = list(map(self._partition_folder, covered)) if storage.exists(self.folder) else []
+        old_parts = concurrently(storage.any_part_in, folders)
         self._save(rows, "dynamic")
-        for folder in folders & old_files.keys():
-            if storage.exists(f"{self.folder}/{old_files[folder]}"):
-                nothing = rows.drop(*self.partition_by).limit(0)
-                self._writer(nothing).save(f"{self.folder}/{folder}")
+        for folder, old_part in zip(folders, old_parts):
+            if old_part and storage.exists(old_part):
+                self._writer(rows.drop(*self.partition_by).limit(0)).save(folder)
 
     def _save(self, rows: DataFrame, overwrite_mode: str) -> None:
         # Rebalancing gathers a small partition into one file and splits a large one over tasks.
@@ -57,4 +55,5 @@ class PartitionedTable:
         return writer.options(**self.file_format.write_options)
 
     def _partition_folder(self, values: tuple) -> str:
-        return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, values))
+        levels = [f"{name}={value}" for name, value in zip(self.partition_by, values, strict=True)]
+        return "/".join([self.folder, *levels])

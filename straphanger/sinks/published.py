@@ -67,7 +67,8 @@ def _write_empty(
 ) -> None:
     if paths:
         blanks = small_table(spark, {"file_path": "string"}, [(path,) for path in paths])
-        write_enclosed(blanks.withColumn("item", F.lit("")), folder, ["item"], brackets, compression)
+        blanks = blanks.withColumn("item", F.lit(""))
+        write_enclosed(blanks, folder, ["item"], brackets, compression)
 
 
 def write_datasets(
@@ -123,7 +124,9 @@ def _write_objects(
     _write_empty(rows.sparkSession, folder, set(expected) - set(written), OBJECT)
 
 
-def write_stop_lists(stops: DataFrame, folder: str, path: Column, expected: Collection[str]) -> None:
+def write_stop_lists(
+    stops: DataFrame, folder: str, path: Column, expected: Collection[str]
+) -> None:
     """Write objects from stop id to ``[name, suburb, [latitude, longitude]]``, one per ``path``.
 
     A list has one member per stop, so its size is that of the network, not of the data.

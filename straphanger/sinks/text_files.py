@@ -46,6 +46,9 @@ def _publish(
         for draft in storage.list_files(f"{drafts}/parts"):
             path, _, number = unquote(re.match("part=([^/]*)/", draft)[1]).rpartition("/")
             parts[_checked(path)][int(number)] = f"{drafts}/parts/{draft}"
+        for path, numbered in parts.items():
+            if len(numbered) > 1 and storage.exists(f"{folder}/{path}"):
+                raise FileExistsError(f"{path} is in parts, which cannot replace it in {folder}")
 
         def put_in_place(path: str) -> None:
             finished = next(iter(parts[path].values()))
@@ -65,10 +68,12 @@ def write_lines(
     """Write each ``line_text`` to its ``file_path`` under ``folder``, and return those paths.
 
     A file much longer than ``lines_per_part`` is written by several tasks, and becomes a folder
-    of numbered parts that the readers take as one file. Such a folder is never overwritten.
+    of numbered parts that the readers take as one file. Folders cannot be swapped in one step, so
+    such a file neither replaces another nor is replaced; write it to a new ``folder`` instead.
     """
     sliced = slice_groups(lines, ["file_path"], order, lines_per_part)
-    return _publish(sliced.withColumn("part", _part(F.col(SLICE))).repartition("part"), folder, order)
+    parts = sliced.withColumn("part", _part(F.col(SLICE)))
+    return _publish(parts.repartition("part"), folder, order)
 
 
 def write_enclosed(

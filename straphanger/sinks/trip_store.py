@@ -56,7 +56,8 @@ class TripStore:
         ]
         writes = []
         if rail_family:
-            writes.append(partial(self.replace_trips, reduce(DataFrame.union, rail_family), covered))
+            pooled = reduce(DataFrame.unionByName, rail_family)
+            writes.append(partial(self.replace_trips, pooled, covered))
         if BUS in trips_by_mode:
             writes.append(partial(self.replace_bus_trips, trips_by_mode[BUS], covered))
         run_together(self.spark, *writes)

@@ -35,7 +35,8 @@ class UpsertTable:
         self._schema = schema
         self._merge = merge
         self._day_column = day_column
-        self._table = PartitionedTable(spark, f"{folder}/current", [day_column] if day_column else [])
+        partition_by = [day_column] if day_column else []
+        self._table = PartitionedTable(spark, f"{folder}/current", partition_by)
         self._pending = f"{folder}/pending"
         self._journal = f"{folder}/journal.json"
         self._storage = Storage(spark)
@@ -66,7 +67,8 @@ class UpsertTable:
         return self.read().where(F.col(self._day_column).isin(days_in(changes, self._day_column)))
 
     def _publish(self, batch_id: int | None) -> None:
-        self._table.replace(self._spark.read.schema(self._schema).parquet(literal_path(self._pending)))
+        pending = self._spark.read.schema(self._schema).parquet(literal_path(self._pending))
+        self._table.replace(pending)
         self._note(batch_id, is_pending=False)
 
     def _note(self, batch_id: int | None, is_pending: bool) -> None:

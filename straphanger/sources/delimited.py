@@ -40,22 +40,24 @@ def _bind(
     lines: DataFrame, fields: Column, columns: Columns, null_tokens: Sequence[str]
 ) -> DataFrame:
     """Turn lines into the typed columns that their ``fields`` hold at the file's ``places``."""
-
-    def value_at(place: Column) -> Column:
-        text = F.get("fields", place)
-        return F.when(~text.isin(*null_tokens), text)
-
-    values = F.col("values")
-    typed = {
-        name: parse_int(values[index]) if data_type == "int" else values[index]
-        for index, (name, data_type) in enumerate(columns.items())
-    }
-    return (
-        lines.withColumn("fields", computed_once(fields))
-        .withColumn("values", computed_once(F.transform("places", value_at)))
-        .withColumns(typed)
-        .drop("header", "line_text", "fields", "places", "values")
+    texts = {name: F.get("fields", F.get("places", index)) for index, name in enumerate(columns)}
+    tokens = F.lit(list(null_tokens)).cast("array<string>")
+
+    def typed(name: str) -> Column:
+        text = F.col(name)
+        if columns[name] == "int":
+            return parse_int(text)
+        return F.when(~F.array_contains(tokens, text), text)
+
+    rows = (
+        lines.withColumn("fields", fields)
+        .withColumns(texts)
+        .withColumns({name: typed(name) for name in columns})
+        .drop("header", "line_text", "fields", "places")
     )
+    # Otherwise every later filter would split the line again, and the generated method would
+    # outgrow what the JVM compiles.
+    return rows.select(computed_once(F.struct("*")).alias("row")).select("row.*")
 
 
 def _split_at_pipes(text: Column) -> Column:

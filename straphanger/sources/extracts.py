@@ -4,18 +4,18 @@ Both kinds of source give a mode's columns with ``file_date`` and ``src_pos``, s
 build trips take either.
 """
 
-import re
+import os
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from straphanger.days import Dataset, DateRange, parse_day
-from straphanger.functions.times import parse_compact_date
+from straphanger.days import Dataset, DateRange
+from straphanger.landing_layout import extract_day, file_date
 from straphanger.settings import MODES
 from straphanger.sources.delimited import NULL_TOKENS, Scan, read_pipe_separated, rejected_lines
 from straphanger.sources.schemas import EXTRACT_COLUMNS
@@ -23,31 +23,13 @@ from straphanger.sources.tables import Tables, small_table
 from straphanger.sources.text_files import FileParts, TextFiles, find_files
 
 
-def extract_day(path: str, feed: str) -> date | None:
-    """The day of a file named ``{feed}_{yyyyMMdd}.txt``. ``None`` for any other name."""
-    match = re.fullmatch(rf"(?:.*/)?{re.escape(feed)}_([0-9]{{8}})\.txt", path)
-    try:
-        return parse_day(match[1]) if match else None
-    except ValueError:
-        return None
-
-
-def landing_path(sender: Column, feed: Column, day: Column) -> Column:
-    """Where an extract is delivered: ``{sender}/{feed}/{yyyy-MM}/{feed}_{yyyyMMdd}.txt``."""
-    name = F.concat(feed, F.date_format(day, "'_'yyyyMMdd'.txt'"))
-    return F.concat_ws("/", sender, feed, F.date_format(day, "yyyy-MM"), name)
-
-
-def _file_date() -> Column:
-    return parse_compact_date(F.regexp_extract("file_path", r"_([0-9]{8})\.txt$", 1))
-
-
 def scan_extracts(spark: SparkSession, folder: str, mode: str, numbered: bool = False) -> Scan:
     """Read every extract of ``mode`` under ``folder``, whichever subfolder it lies in."""
     found = find_files(spark, folder).items()
-    files = TextFiles(spark, {path: uris for path, uris in found if extract_day(path, mode)}, numbered)
-    rows = read_pipe_separated(files, EXTRACT_COLUMNS[mode], file_date=_file_date())
-    return Scan(rows, rejected_lines(files, file_date=_file_date()))
+    extracts = {path: uris for path, uris in found if extract_day(path, mode)}
+    files = TextFiles(spark, extracts, numbered)
+    rows = read_pipe_separated(files, EXTRACT_COLUMNS[mode], file_date=file_date())
+    return Scan(rows, rejected_lines(files, file_date=file_date()))
 
 
 class Extracts(Protocol):
@@ -115,31 +97,31 @@ class LandedExtracts:
         return {
             Dataset(mode, day)
             for mode, period in periods.items()
-            for day in self._deliveries(mode, "*")
-            if day in period
+            for day in self._deliveries(mode, period)
         }
 
     def read(self, mode: str, days: Collection[date], containing: str | None = None) -> DataFrame:
         files, columns = self._open(mode, days), EXTRACT_COLUMNS[mode]
         return read_pipe_separated(
-            files, columns, self._null_tokens, containing, file_date=_file_date()
+            files, columns, self._null_tokens, containing, file_date=file_date()
         ).drop("file_path")
 
     def rejects(self, mode: str, days: Collection[date]) -> DataFrame:
-        return rejected_lines(self._open(mode, days), file_date=_file_date())
+        return rejected_lines(self._open(mode, days), file_date=file_date())
 
     def file_paths(self) -> DataFrame:
         """The ``file_path`` of everything that has landed, extract or not."""
         paths = [(path,) for path in find_files(self._spark, self._folder)]
         return small_table(self._spark, {"file_path": "string"}, paths)
 
-    def _deliveries(self, mode: str, months: str) -> dict[date, FileParts]:
-        """The correctly filed extracts in the month folders that match the pattern ``months``."""
+    def _deliveries(self, mode: str, period: DateRange) -> dict[date, FileParts]:
+        """The correctly filed extracts of a period. Only months that may hold any are listed."""
         feed = self._feed_names[mode]
+        months = os.path.commonprefix([f"{period.start:%Y-%m}", f"{period.end:%Y-%m}"]) + "*"
         deliveries: dict[date, dict] = {}
         for path, uris in find_files(self._spark, self._folder, f"*/{feed}/{months}").items():
             day = extract_day(path, feed)
-            if day and path.split("/")[2:-1] == [f"{day:%Y-%m}"]:
+            if day and day in period and path.split("/")[2:-1] == [f"{day:%Y-%m}"]:
                 deliveries.setdefault(day, {})[path] = uris
         return deliveries
 
@@ -147,8 +129,7 @@ class LandedExtracts:
         """Open the files once, so that rows and rejects come from the same listing."""
         request = (mode, frozenset(days))
         if request not in self._opened:
-            months = ",".join(sorted({f"{day:%Y-%m}" for day in days}))
-            deliveries = self._deliveries(mode, f"{{{months}}}") if days else {}
+            deliveries = self._deliveries(mode, DateRange(min(days), max(days))) if days else {}
             found = {path: uris for day in days for path, uris in deliveries.get(day, {}).items()}
             in_order = {path: found[path] for path in sorted(found, key=self._rank)}
             self._opened[request] = TextFiles(self._spark, in_order)

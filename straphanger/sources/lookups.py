@@ -4,10 +4,12 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from straphanger.settings import DEFAULT_LINE_CODES
 from straphanger.sources.gtfs import ROUTES_FILE, scan_gtfs_routes
 from straphanger.sources.schemas import TABLE_COLUMNS, ddl
-from straphanger.sources.tables import Tables
+from straphanger.sources.tables import Tables, small_table
 from straphanger.storage import Storage, literal_path
 
 LINE_CODES_FILE = "line_codes.csv"
@@ -26,27 +28,24 @@ class Lookups:
 
     @cached_property
     def line_codes(self) -> DataFrame:
-        """``line_name`` and ``line_code``, from ``line_codes.parquet`` or ``line_codes.csv``."""
-        if self._tables.has("line_codes"):
-            return self._tables.line_codes
-        path = literal_path(self._require(LINE_CODES_FILE))
-        schema = ddl(TABLE_COLUMNS["line_codes"])
-        return self.spark.read.csv(path, schema, header=True, escape='"', enforceSchema=False)
+        """The line codes of ``line_codes.parquet`` or ``line_codes.csv``, else the default ones."""
+        tables, columns = Tables(self.spark, self.folder), TABLE_COLUMNS["line_codes"]
+        if tables.has("line_codes"):
+            return tables.line_codes
+        path = f"{self.folder}/{LINE_CODES_FILE}"
+        if not Storage(self.spark).exists(path):
+            return small_table(self.spark, columns, list(DEFAULT_LINE_CODES.items()))
+        reader = self.spark.read.options(header=True, escape='"', enforceSchema=False)
+        # A name listed twice would double its trips in the join, so one of its codes is chosen.
+        codes = reader.csv(literal_path(path), ddl(columns)).groupBy("line_name")
+        return codes.agg(F.min("line_code").alias("line_code"))
 
     @cached_property
     def gtfs_routes(self) -> DataFrame:
         """The route list, from ``gtfs_routes.parquet`` or the timetable's ``routes.txt``."""
-        if self._tables.has("gtfs_routes"):
-            return self._tables.gtfs_routes
-        self._require(ROUTES_FILE)
+        tables = Tables(self.spark, self.folder)
+        if tables.has("gtfs_routes"):
+            return tables.gtfs_routes
+        if not Storage(self.spark).exists(f"{self.folder}/{ROUTES_FILE}"):
+            raise FileNotFoundError(f"buses need a {ROUTES_FILE} or its table in {self.folder}")
         return scan_gtfs_routes(self.spark, self.folder, ROUTES_FILE)
-
-    @property
-    def _tables(self) -> Tables:
-        return Tables(self.spark, self.folder)
-
-    def _require(self, name: str) -> str:
-        path = f"{self.folder}/{name}"
-        if not Storage(self.spark).exists(path):
-            raise FileNotFoundError(f"{self.folder} has neither {name} nor that lookup as a table")
-        return path

@@ -57,7 +57,8 @@ class _JsonFiles:
         options = {"recursiveFileLookup": True, "pathGlobFilter": names, "ignoreCorruptFiles": True}
         self._texts = spark.read.options(**options).text(literal_path(folder), wholetext=True)
         listed = Storage(spark).by_path_within(folder, self._texts.inputFiles())
-        self.listing = small_table(spark, {"file_path": "string", "uri": "string"}, [*listed.items()])
+        columns = {"file_path": "string", "uri": "string"}
+        self.listing = small_table(spark, columns, list(listed.items()))
 
     def read(self, listing: DataFrame, data_type: str) -> Scan:
         """Add ``content`` to rows of the listing. The files that give none are the rejects."""
@@ -134,7 +135,7 @@ def scan_lookup_json(spark: SparkSession, folder: str) -> Scan:
     lookups = files.read(files.listing, "map<string, string>")
     is_stop = _file_name() == layout.STOP_LIST_FILE
     members = (
-        lookups.rows.select("file_path", F.posexplode("content").alias("index", "lookup_id", "value"))
+        lookups.rows.select("*", F.posexplode("content").alias("index", "lookup_id", "value"))
         .groupBy("file_path", "lookup_id")
         .agg(F.max_by("value", "index").alias("value"))
         .withColumn("stop", F.from_json(F.when(is_stop, F.col("value")), "array<string>"))

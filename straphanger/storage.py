@@ -61,6 +61,12 @@ class Storage:
         system, located = self._locate(path)
         system.mkdirs(located)
 
+    def any_part_in(self, folder: str) -> str | None:
+        """The path of one of the files that Spark wrote into ``folder``, if there is any."""
+        system, glob = self._locate(f"{literal_path(folder)}/part-*")
+        parts = system.globStatus(glob)
+        return parts[0].getPath().toString() if parts else None
+
     def list_files(self, folder: str, pattern: str = "*") -> dict[str, str]:
         """The files at or below the matches of ``pattern``, as path within ``folder`` to URI.
 
@@ -107,7 +113,7 @@ class Storage:
         self.move(draft, path)
 
     def move(self, source: str, target: str) -> None:
-        """Rename ``source`` to ``target``. A file there is replaced; a filled folder is an error."""
+        """Rename ``source`` to ``target``, replacing a file there but never a filled folder."""
         system, origin = self._locate(source)
         destination = self._path(target)
         if system.exists(destination):

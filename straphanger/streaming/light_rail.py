@@ -12,7 +12,7 @@ from straphanger.sinks.partitioned import PartitionedTable
 from straphanger.sources.schemas import TABLE_COLUMNS, ddl
 from straphanger.streaming.base import IncrementalJob
 
-_QUARANTINE_COLUMNS = {**TABLE_COLUMNS["light_rail_calls"], "reason": "string", "batch_id": "bigint"}
+_QUARANTINE_COLUMNS = TABLE_COLUMNS["light_rail_calls"] | {"reason": "string", "batch_id": "bigint"}
 
 
 class LateCallMerge(IncrementalJob):

@@ -20,8 +20,8 @@ BUS_STOPS = ["01"] * 3 + ["1", "02", "03", "04", "05", "06"]
 BUS_ROUTES = ["V7"] * 4 + ["v7", "42X", "007", "SW1", "N9"]
 DIRECTIONS = ["Up", "Up", "Down", "Inbound", "Inbound", "Outbound", "Loop"]
 BANDS = ["0-20", "0-20", "1-20", "21-40", "41-60", "61-80", "101-120", "100+", "-", "21-", " 1-2"]
-LINE_CODES = {"Metro Line": "M1", "T2 Line": "T2", "7204_L2": "L2", "F1 Bay": "F1", "F10 Bay": "F10"}
-TRIP_KEYS = ["0136-001-101-002:1000"] * 3 + ["0137-001-101-002:1000", "x:1000", "R7-x-1.2.08", "A.B"]
+LINE_CODES = {"Metro": "M1", "T2 Line": "T2", "7204_L2": "L2", "F1 Bay": "F1", "F10 Bay": "F10"}
+TRIP_KEYS = ["7000-001-204-003:1000"] * 3 + ["7001-001-204-003:1000", "x:1000", "R7-x-1.08", "A.B"]
 
 EXTRACT_DAYS = [date(2024, 3, day) for day in (10, 26, 27, 30, 31)] + [date(2024, 4, 1)]
 STORED_DAYS = [date(2024, 3, day) for day in (4, 5, 6, 8, 9, 10, 11, 12, 17, 18, 19, 26)]
@@ -36,7 +36,8 @@ _ARROW_TYPES = {
 
 
 def _entries_type(**times: pa.DataType) -> pa.DataType:
-    return pa.list_(pa.struct({"seq": pa.int32(), "stop": pa.string(), **times, "load": pa.int32()}))
+    fields = {"seq": pa.int32(), "stop": pa.string(), **times, "load": pa.int32()}
+    return pa.list_(pa.struct(fields))
 
 
 _ARROW_TYPES[TRIP_STOPS] = _entries_type(call_time=pa.timestamp("us"))
@@ -187,7 +188,8 @@ class _Draws(random.Random):
         header = "|".join(self.choice([name, name.upper()]) for name in names)
         lines = [header]
         for row in self.extract(mode, [day], 25):
-            texts = [self.choice(["", "N/A", "tbc"]) if row.get(n) is None else row[n] for n in names]
+            values = map(row.get, names)
+            texts = [self.choice(["", "N/A", "tbc"]) if it is None else it for it in values]
             line = "|".join(map(str, texts))
             lines.append(self.choice([line] * 12 + ["", header, line + "|", line[:20]]))
         return lines
@@ -224,7 +226,7 @@ def _landed_lines(draws: _Draws) -> list[dict]:
 
 
 def _published_files() -> list[dict]:
-    names = ["rail_20240202.json", "rail_20240202.json", "x_light_rail_20231231.json.gz", "bus_20240231.json"]
+    names = ["rail_20240202.json"] * 2 + ["x_light_rail_20231231.json.gz", "bus_20240231.json"]
     catalog = json.dumps({"./a/": names, "./ferry_20240101.json/": ["bus_20240105.json"], "e": []})
     trips = '[{"TRIP_NAME": "NaN", "LINE": NaN, "STOPS": [[1, "\\u00c9 \\"NaN", NaN, 20]]}, {}]'
     buses = '[\n {"TRIP_ID": "007", "CAPACITY": 60, "STOPS": [[NaN, "01", "08:00:00", null, 0]]}]'

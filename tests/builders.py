@@ -31,7 +31,8 @@ def trip(stops: Sequence, loads: Sequence | None = None, times=None, seqs=None,
     times = times or [at("08:00") + timedelta(minutes=5 * index) for index in range(count)]
     entries = zip(seqs or range(1, count + 1), stops, times, loads or [20] * count, strict=True)
     nested = [dict(zip(("seq", "stop", "call_time", "load"), entry)) for entry in entries]
-    return {"mode": "rail", "trip_name": "1A", "line": "T1", "capacity": 80, "stops": nested} | header
+    usual = {"mode": "rail", "trip_name": "1A", "line": "T1", "capacity": 80}
+    return usual | {"stops": nested} | header
 
 
 def bus_trip(loads: Sequence, **header) -> dict:
@@ -41,7 +42,8 @@ def bus_trip(loads: Sequence, **header) -> dict:
         {"seq": no, "stop": f"0{no}", "sched_time": clock, "actual_time": clock, "load": load}
         for no, (clock, load) in enumerate(zip(clocks, loads), 1)
     ]
-    return {"trip_id": "1", "route": "B1", "capacity": 100, "bus_type": "x", "stops": nested} | header
+    usual = {"trip_id": "1", "route": "B1", "capacity": 100, "bus_type": "Midi"}
+    return usual | {"stops": nested} | header
 
 
 def write_files(folder: Path, files: Mapping[str, str | bytes]) -> str:

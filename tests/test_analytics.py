@@ -19,11 +19,13 @@ def test_a_peak_hour_excludes_the_call_exactly_an_hour_later(spark):
 def test_a_vehicle_is_under_way_from_its_first_call_until_just_before_its_last(spark):
     rows = [trip("ABC", [0, 20, 40], [at("08:00"), at("08:15"), at("08:30")])]
     under_way = demand.vehicles_in_service(table(spark, "stored_trips", rows))
-    assert_same_rows(under_way.select("instant", "passengers"), [(at("08:00"), 20), (at("08:15"), 40)])
+    expected = [(at("08:00"), 20), (at("08:15"), 40)]
+    assert_same_rows(under_way.select("instant", "passengers"), expected)
 
 
 @pytest.mark.parametrize(
-    ("leaves", "wait"), [("08:01:59", None), ("08:02:00", 120), ("08:30:00", 1800), ("08:30:01", None)]
+    ("leaves", "wait"),
+    [("08:01:59", None), ("08:02:00", 120), ("08:30:00", 1800), ("08:30:01", None)],
 )
 def test_a_connection_lies_between_two_and_thirty_minutes(spark, leaves, wait):
     rows = [

@@ -115,7 +115,8 @@ def test_a_stop_that_returns_to_an_old_name_gets_a_new_version(spark):
         for offset, name in ((0, None), (1, None), (2, "New"), (5, "New"), (6, None))
     ]
     history = dimensions.stop_history(table(spark, "bus_calls", rows, transit_stop="01"))
-    assert column(history, "valid_to", "version_no") == [DAY + timedelta(2), DAY + timedelta(6), None]
+    ends = column(history, "valid_to", "version_no")
+    assert ends == [DAY + timedelta(2), DAY + timedelta(6), None]
 
 
 def test_trips_do_not_depend_on_how_rows_are_partitioned(spark, awkward_dir):

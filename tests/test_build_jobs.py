@@ -8,7 +8,9 @@ from straphanger import cli
 from straphanger.days import Dataset, DateRange
 from straphanger.jobs import build
 from straphanger.jobs.build import Ledger, TripBuild
+from straphanger.settings import DEFAULT_LINE_CODES
 from straphanger.sinks.trip_store import TripStore
+from straphanger.sources.lookups import Lookups
 from tests.builders import column, files_in, write_files
 from tests.compare import assert_same_rows
 
@@ -93,6 +95,13 @@ def test_a_bad_request_is_refused_before_anything_is_written(
     assert not (tmp_path / "store").exists()
 
 
+def test_line_codes_have_a_default_but_the_route_list_has_none(spark, tmp_path):
+    lookups = Lookups(spark, str(tmp_path))
+    assert dict(lookups.line_codes.collect()) == DEFAULT_LINE_CODES
+    with pytest.raises(FileNotFoundError, match="routes.txt"):
+        lookups.gtfs_routes.count()
+
+
 def test_the_quarantine_follows_the_latest_delivery(landing, store):
     write_files(landing, rail_file(1, "1A", "too|long"))
     job = new_job(landing, store)
@@ -144,7 +153,9 @@ def test_the_command_line_leads_from_landed_files_to_a_board_and_an_export(
 ):
     bus = "ROUTE|TRIP_ID|TRANSIT_STOP|TRANSIT_STOP_DESCRIPTION\n007|01|0042|0042 - A St, X"
     write_files(landing, {"sender/bus/2024-05/bus_20240501.txt": bus})
-    source, store, tables = ["--input", landing], ["--store", tmp_path / "s"], ["--tables", tmp_path / "t"]
+    source = ["--input", landing]
+    store = ["--store", tmp_path / "store"]
+    tables = ["--tables", tmp_path / "tables"]
     for command in (
         ["backfill", "--rail", "20240501", "20240504", "--resume", *source, *store],
         ["day", "20240501", "bus", *source, *store],

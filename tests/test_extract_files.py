@@ -48,7 +48,7 @@ def test_damaged_lines_are_quarantined_with_file_and_reason(spark, tmp_path):
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 2**20])
-def test_line_order_survives_a_file_being_split_over_tasks(spark, tmp_path, monkeypatch, broadcast_limit):
+def test_line_order_survives_splitting_files(spark, tmp_path, monkeypatch, broadcast_limit):
     monkeypatch.setattr(text_files, "MAX_BROADCAST_LISTING_BYTES", broadcast_limit)
     texts = [f"line {number}" for number in range(3000)]
     write_files(tmp_path, {"a.txt": "\n".join(texts[:2000]), "b.txt": "\n".join(texts[2000:])})
@@ -60,7 +60,8 @@ def test_line_order_survives_a_file_being_split_over_tasks(spark, tmp_path, monk
 
 
 def test_route_files_are_read_with_their_quoting(spark, tmp_path):
-    lines = ['route_type,"route_long_name",route_short_name', '700,"A, ""B""", 007', "", 'x,"",9,y', "2"]
+    header = 'route_type,"route_long_name",route_short_name'
+    lines = [header, '700,"A, ""B""", 007', "", 'x,"",9,y', "2"]
     folder = write_files(tmp_path, {"gtfs/routes.txt": "\n".join(lines)})
     assert_same_rows(
         scan_gtfs_routes(spark, folder).select("route_short_name", "route_type", "route_long_name"),
@@ -117,13 +118,16 @@ def test_a_large_file_is_written_in_parts_that_read_back_as_one(spark, tmp_path)
         lines.select("file_path", "header", "line_no", "line_text"),
         [("big.txt", "0", number + 1, str(number)) for number in range(2000)],
     )
+    with pytest.raises(FileExistsError, match="big.txt"):
+        write_lines(numbered_lines(spark, 2000), str(tmp_path), ["id"], 160)
 
 
 def test_a_failed_write_leaves_the_earlier_file_as_it_was(spark, tmp_path):
     write_lines(numbered_lines(spark, 2), str(tmp_path), ["id"])
     breaks = F.when(F.col("id") == 90, F.raise_error("disk full")).otherwise(F.col("line_text"))
     with pytest.raises(Exception, match="disk full"):
-        write_lines(numbered_lines(spark, 100).withColumn("line_text", breaks), str(tmp_path), ["id"])
+        lines = numbered_lines(spark, 100).withColumn("line_text", breaks)
+        write_lines(lines, str(tmp_path), ["id"])
     assert files_in(tmp_path) == {"big.txt": b"0\n1\n"}
     assert not list(tmp_path.glob("_*"))
 

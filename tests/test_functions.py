@@ -45,7 +45,10 @@ EXAMPLES = {
         ["int", "int"],
         [(60, 80, False), (80, 80, True), (20, 0, False), (None, 80, False)],
     ),
-    loads.load_percentage: (["int", "int"], [(120, 100, 120), (20, 30, 66), (0, 0, 0), (20, 0, None)]),
+    loads.load_percentage: (
+        ["int", "int"],
+        [(120, 100, 120), (20, 30, 66), (0, 0, 0), (20, 0, None)],
+    ),
     loads.load_label: (["int"], [(0, "0-20"), (40, "40"), (None, None)]),
     loads.delta_label: (["int"], [(20, "+20"), (0, "0"), (-20, "-20"), (None, None)]),
     names.shorten_metro_trip: (
@@ -58,13 +61,13 @@ EXAMPLES = {
     ),
     names.shorten_ferry_trip: (
         ["string", "string"],
-        [("F1", "R7-x-1.2.0830", "R7-0830"), ("F10", "R7-x-1.2", "R7-x-1.2"), ("F1", "A.B", "A.B-B")],
+        [("F1", "R7-x-1.2.0830", "R7-0830"), ("F10", "R7-1.2", "R7-1.2"), ("F1", "A.B", "A.B-B")],
     ),
     names.clean_light_rail_stop: (
         ["string"],
         [("Ash Light Rail Light Rail ", "Ash "), ("ASH LIGHT RAIL", "ASH LIGHT RAIL")],
     ),
-    names.clean_ferry_stop: (["string"], [("Quay Wharf 3, Side B", "Quay"), ("A wharf", "A wharf")]),
+    names.clean_ferry_stop: (["string"], [("Bay Wharf 3, Side B", "Bay"), ("A wharf", "A wharf")]),
     names.base_route: (["string"], [("007-1-2", "007"), ("V7", "V7")]),
     names.parse_stop_name: (
         ["string"],
@@ -108,7 +111,10 @@ EXAMPLES = {
             ("no fix", "08:00:00", None),
         ],
     ),
-    times.clock_label: (["timestamp_ntz"], [(SKIPPED_HOUR, "02:30"), (datetime(2024, 1, 1), "00:00")]),
+    times.clock_label: (
+        ["timestamp_ntz"],
+        [(SKIPPED_HOUR, "02:30"), (datetime(2024, 1, 1), "00:00")],
+    ),
     times.service_date_label: (["date"], [(date(2024, 2, 2), "Fri 02 Feb 2024")]),
     times.week_start: (["date"], [(date(2024, 3, 10), date(2024, 3, 4)), (date(2024, 3, 4),) * 2]),
     arrays.following: (["array<int>"], [([1, None, 3], [None, 3, None]), ([], [])]),

@@ -88,7 +88,8 @@ def test_the_delay_forecast_beats_the_midway_delay(spark, data_dir):
 
 def test_the_delay_forecast_ignores_the_second_half_of_its_trip(spark, awkward_dir, tmp_path):
     forecasts.bus_delay_forecast(spark, awkward_dir, output_dir=str(tmp_path))
-    punctual, held_up = bus_trip([0] * 6, route="unseen"), bus_trip([0] * 3 + [99] * 3, route="unseen")
+    punctual = bus_trip([0] * 6, route="unseen")
+    held_up = bus_trip([0] * 3 + [100] * 3, route="unseen")
     for entry in held_up["stops"][3:]:
         entry["actual_time"] = "09:00:00"
     trips = table(spark, "stored_bus_trips", [punctual, held_up])

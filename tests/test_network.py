@@ -5,7 +5,6 @@ from datetime import datetime, time
 from itertools import combinations, pairwise
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from straphanger.network import components, importance, journeys, places, reach
@@ -38,7 +37,8 @@ def test_components_match_merging_sets(spark, any_dir):
 
 
 def test_a_long_chain_is_one_component(spark):
-    links = spark.range(300).where("id != 200").select(F.array("id", F.col("id") + 1).alias("members"))
+    neighbours = F.array("id", F.col("id") + 1).alias("members")
+    links = spark.range(300).where("id != 200").select(neighbours)
     sizes = components.connected_components(links).groupBy("root").count()
     assert column(sizes, "count") == [100, 201]
 
@@ -62,7 +62,8 @@ def relax(trips, start, cost_of_ride):
 
 
 def test_fewest_rides_match_trying_every_ride(spark, any_dir):
-    best = relax(table_rows(any_dir, "stored_trips"), lambda day: 0, lambda rides, on, off: rides + 1)
+    trips = table_rows(any_dir, "stored_trips")
+    best = relax(trips, lambda day: 0, lambda rides, on, off: rides + 1)
     assert_same_rows(network.fewest_rides(spark, any_dir), [(*key, it) for key, it in best.items()])
 
 

@@ -25,7 +25,8 @@ def json_in(folder):
 
 def daily_stops(spark, *rows):
     texts = dict.fromkeys(["stop_id", "stop_name", "suburb", "latitude", "longitude"], "string")
-    return small_table(spark, {"service_date": "date", **texts}, [(*row, None, "1.50", "2") for row in rows])
+    placed = [(*row, None, "1.50", "2") for row in rows]
+    return small_table(spark, {"service_date": "date", **texts}, placed)
 
 
 def test_trips_are_published_in_the_tuple_layout_with_a_catalog(spark, tmp_path):
@@ -34,7 +35,8 @@ def test_trips_are_published_in_the_tuple_layout_with_a_catalog(spark, tmp_path)
     publish.export_trips(table(spark, "stored_trips", rows), buses, str(tmp_path))
 
     files = json_in(tmp_path)
-    assert files["directory.json"] == {"./processed/": ["bus_20240327.json.gz", "rail_20240327.json"]}
+    datasets = ["bus_20240327.json.gz", "rail_20240327.json"]
+    assert files["directory.json"] == {"./processed/": datasets}
     first, second = files["processed/rail_20240327.json"]
     assert (first["TRIP_NAME"], first["STOPS"]) == ("first", [])
     assert second == {
@@ -114,7 +116,8 @@ def test_the_last_value_of_a_repeated_lookup_key_wins(spark, tmp_path):
 
 
 def test_a_rerun_replaces_the_route_list_even_by_an_empty_one(spark, tmp_path):
-    routes = small_table(spark, {"route": "string", "long_name": "string"}, [("07", None), ("7", "X")])
+    columns = {"route": "string", "long_name": "string"}
+    routes = small_table(spark, columns, [("07", None), ("7", "X")])
     writers.write_route_list(routes, str(tmp_path))
     assert json_in(tmp_path) == {"busroutes.json": {"07": None, "7": "X"}}
     writers.write_route_list(routes.where(F.lit(False)), str(tmp_path))

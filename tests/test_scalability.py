@@ -7,10 +7,12 @@ from types import SimpleNamespace
 import pytest
 
 from straphanger import scratch
-from straphanger.jobs.build import import_trips
+from straphanger.jobs.build import TripBuild, import_trips
 from straphanger.plans import boards, crowding, demand, flows, profiles, quality, trips
+from straphanger.settings import MODES
 from straphanger.sinks.trip_store import TripStore
 from straphanger.sources.tables import Tables
+from tests.builders import DAY, write_files
 
 
 @pytest.fixture
@@ -91,3 +93,17 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("mode", MODES)
+def test_the_code_generated_for_reading_extracts_is_small_enough_to_be_compiled(
+    spark, awkward_dir, tmp_path, capsys, mode
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    folder = write_files(tmp_path, {f"sender/{mode}/2024-03/{mode}_20240327.txt": "HEADER"})
+    job = TripBuild.from_folders(session, folder, folder, awkward_dir)
+    job.trips(mode, [DAY]).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # HotSpot leaves methods of more than 8,000 bytes to its interpreter.
+    assert max(sizes) < 8000

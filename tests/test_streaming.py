@@ -46,12 +46,13 @@ def test_a_late_row_revises_its_trip_and_no_other_day(spark, deliver, tmp_path):
 
     late = [rail_row(1, "08:00:00", "100+", trip_zone="Hills Line")]
     trips = deliver(RailTripHeaders, late, codes, file_format=PIPE_SEPARATED)
-    assert tuple(trips.orderBy("service_date").first()) == (DAY, "1A", "T1", None, at("08:00"), 2, 40)
+    revised = trips.orderBy("service_date").first()
+    assert tuple(revised) == (DAY, "1A", "T1", None, at("08:00"), 2, 40)
     assert before and files_in(other_day) == before
 
 
 def test_a_line_sent_again_in_a_later_batch_counts_once(deliver):
-    deliver(StationLoadWindows, [rail_row(1, "08:14:59", "41-60"), rail_row(2, "08:14:59", "41-60")])
+    deliver(StationLoadWindows, [rail_row(src_pos, "08:14:59", "41-60") for src_pos in (1, 2)])
     later = [
         rail_row(3, "08:14:59", "41-60"),
         rail_row(4, "08:14:59", "41-60", orig_stn=""),
@@ -102,7 +103,8 @@ def crash_before_spark_commits_the_batch(patch):
 )
 def test_a_crash_neither_loses_nor_doubles_rows(deliver, monkeypatch, crash):
     deliver(StationLoadWindows, [rail_row(1, "08:00:00", "21-40")])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="cluster lost"):
+    fails = pytest.raises(StreamingQueryException, match="cluster lost")
+    with monkeypatch.context() as patch, fails:
         crash(patch)
         deliver(StationLoadWindows, [rail_row(2, "08:01:00", "41-60")])
     totals = deliver(StationLoadWindows, [rail_row(3, "08:02:00", "81-100")])
@@ -131,7 +133,8 @@ def test_the_newest_delivery_of_a_call_wins_and_replays_change_nothing(spark, de
 def test_a_late_row_completes_a_run_of_crowded_stops(deliver):
     def crowded_at(*seqs):
         rows = [{"transit_stop_sequence": seq} for seq in seqs]
-        return deliver(CrowdingAlerts, rows, trip_id="01", total_capacity=70, occupancy_range="61-80")
+        crowded = {"total_capacity": 70, "occupancy_range": "61-80"}
+        return deliver(CrowdingAlerts, rows, trip_id="01", **crowded)
 
     assert crowded_at(1, 3, 5, 5, 6).isEmpty()
     assert_same_rows(crowded_at(4, 3), [(DAY, "01", 3, 5, 60)])
