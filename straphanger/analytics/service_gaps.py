@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from straphanger.analytics.crowding import SERVICE
 from straphanger.functions.times import day_type
+from straphanger.scratch import materialise
 
 # Something is usual if it happens in at least this per cent of at least this many cases.
 USUAL_PERCENT = 80
@@ -53,4 +54,5 @@ def skipped_stops(all_trips: DataFrame) -> DataFrame:
         .agg(F.collect_list("stop").alias("usual"))
     )
     skipped = F.explode(F.array_except("usual", "called")).alias("stop")
-    return trips.join(usual, list(SERVICE)).select(*SERVICE, "service_date", "trip_no", skipped)
+    compared = trips.join(materialise(usual), list(SERVICE))
+    return compared.select(*SERVICE, "service_date", "trip_no", skipped)

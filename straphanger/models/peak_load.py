@@ -7,6 +7,7 @@ from straphanger.functions.loads import is_crowded
 from straphanger.functions.times import HOUR, clock_seconds, day_type
 from straphanger.models.history import HistoryModel, ModelSpec
 from straphanger.operators.entries import with_peak_load
+from straphanger.scratch import materialise
 
 PEAK_LOAD = ModelSpec(
     label="peak_load",
@@ -59,10 +60,12 @@ def forecast_peak_load(trips: DataFrame, model_dir: str) -> DataFrame:
 
 def with_baseline_peak(trips: DataFrame, training_trips: DataFrame) -> DataFrame:
     """Add the ``baseline_peak`` to beat: the line's mean training peak, else the overall one."""
-    peaks = with_peak_load(training_trips)
-    line_means = peaks.groupBy("mode", "line").agg(F.avg("peak_load").alias("baseline_peak"))
-    baseline = F.coalesce("baseline_peak", peaks.agg(F.avg("peak_load")).scalar(), F.lit(0.0))
-    return trips.join(line_means, ["mode", "line"], "left").withColumn("baseline_peak", baseline)
+    by_line = with_peak_load(training_trips).groupBy("mode", "line")
+    lines = materialise(by_line.agg(F.sum("peak_load").alias("total"), F.count("*").alias("rows")))
+    overall = lines.agg(F.sum("total") / F.sum("rows")).scalar()
+    baseline = F.coalesce(F.col("total") / F.col("rows"), overall, F.lit(0.0))
+    joined = trips.join(lines, ["mode", "line"], "left")
+    return joined.select(*trips.columns, baseline.alias("baseline_peak"))
 
 
 def with_crowded(bus_trips: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from straphanger.functions.names import parse_stop_name
 from straphanger.functions.parsing import parse_decimal
 from straphanger.operators.cleaning import conform, filter_route_type
 from straphanger.operators.ordering import first_rows
+from straphanger.scratch import materialise
 from straphanger.settings import BUS, PUBLIC_BUS_ROUTE_TYPE
 
 STOP_ATTRIBUTES = ("stop_name", "suburb", "latitude", "longitude")
@@ -40,8 +41,12 @@ def daily_stops(bus_rows: DataFrame) -> DataFrame:
 
 
 def stop_directory(bus_extract: DataFrame) -> DataFrame:
-    """One undated record per stop, as the raw bus extracts first reported it."""
-    return _with_stop_name(_first_reports(conform(BUS, bus_extract)))
+    """One undated record per stop, as the raw bus extracts first reported it.
+
+    It is materialised so that joins see its true size. Going by that of the extracts, Spark would
+    shuffle all trips before it found that it could have broadcast the stops.
+    """
+    return materialise(_with_stop_name(_first_reports(conform(BUS, bus_extract))))
 
 
 def stop_locations(bus_extract: DataFrame) -> DataFrame:
@@ -49,7 +54,7 @@ def stop_locations(bus_extract: DataFrame) -> DataFrame:
     degrees = {name: parse_decimal(F.col(name)) for name in ("latitude", "longitude")}
     rows = _distinct_reports(conform(BUS, bus_extract), *degrees).withColumns(degrees)
     is_plausible = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
-    return first_rows(rows.where(is_plausible), ["stop_id"], ["src_pos"], *degrees)
+    return materialise(first_rows(rows.where(is_plausible), ["stop_id"], ["src_pos"], *degrees))
 
 
 def as_stop_list(stops_by_day: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from straphanger.functions.loads import is_well_formed_band
 from straphanger.functions.times import clock_seconds, parse_date, parse_timestamp
 from straphanger.landing_layout import landing_path
 from straphanger.operators import cleaning
-from straphanger.operators.ordering import first_rows
+from straphanger.operators.ordering import first_rows, hash_first
 from straphanger.settings import BUS, DEFAULT_RULES, MODES, RAIL, CleaningRules
 
 KEPT = "kept"
@@ -141,11 +141,13 @@ def off_date_rows(mode: str, extract: DataFrame) -> DataFrame:
     """
     rows = cleaning.conform(mode, extract)
     call = ["row_date", "trip_key", "seq"]
+    # Grouped by more than the join's keys, this side gets its own shuffle for the join. Spark needs
+    # that before it will split a hot key of the other side.
     delivered = (
         rows.where(cleaning.is_on_file_date())
         .select(F.col("file_date").alias("row_date"), "trip_key", "seq")
-        .distinct()
-        .withColumn("is_delivered", F.lit(True))
+        .groupBy(*hash_first(call))
+        .agg(F.lit(True).alias("is_delivered"))
     )
     status = (
         F.when(F.col("row_date").isNull(), "unreadable")

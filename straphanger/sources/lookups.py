@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from straphanger.scratch import materialise
 from straphanger.settings import DEFAULT_LINE_CODES
 from straphanger.sources.gtfs import ROUTES_FILE, scan_gtfs_routes
 from straphanger.sources.schemas import TABLE_COLUMNS, ddl
@@ -48,4 +49,5 @@ class Lookups:
             return tables.gtfs_routes
         if not Storage(self.spark).exists(f"{self.folder}/{ROUTES_FILE}"):
             raise FileNotFoundError(f"buses need a {ROUTES_FILE} or its table in {self.folder}")
-        return scan_gtfs_routes(self.spark, self.folder, ROUTES_FILE)
+        # Once written, the list has a measured size, and can be broadcast without a shuffle first.
+        return materialise(scan_gtfs_routes(self.spark, self.folder, ROUTES_FILE))
