@@ -220,5 +220,9 @@ def backfill(spark: SparkSession, periods: Periods, input_dir: str, output_dir:
 
 def import_trips(trips: DataFrame, bus_trips: DataFrame, store: TripStore) -> None:
     """Put trips that another system built into the store. Their display name serves as key."""
-    store.replace_trips(with_peak_load(trips).withColumn("trip_key", F.col("trip_name")))
-    store.replace_bus_trips(with_peak_load(bus_trips))
+    keyed = with_peak_load(trips).withColumn("trip_key", F.col("trip_name"))
+    run_together(
+        store.spark,
+        partial(store.replace_trips, keyed),
+        partial(store.replace_bus_trips, with_peak_load(bus_trips)),
+    )

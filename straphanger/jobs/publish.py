@@ -2,12 +2,14 @@
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from straphanger.operators import dimensions
 from straphanger.published_layout import STOP_LIST_FILE
+from straphanger.session import run_together
 from straphanger.sinks import published
 from straphanger.sinks.upsert import UpsertTable
 from straphanger.sources.schemas import ddl
@@ -26,8 +28,12 @@ def export_trips(trips: DataFrame, bus_trips: DataFrame, output_dir: str) -> Dat
     Bus datasets, by far the longest, are compressed.
     """
     records, bus_records = published.trip_records(trips), published.bus_trip_records(bus_trips)
-    published.write_datasets(records, output_dir)
-    published.write_datasets(bus_records, output_dir, compression="gzip")
+    plain, compressed = run_together(
+        trips.sparkSession,
+        partial(published.write_datasets, records, output_dir),
+        partial(published.write_datasets, bus_records, output_dir, compression="gzip"),
+    )
+    published.update_catalog(trips.sparkSession, output_dir, plain + compressed)
     return records.union(bus_records)
 
 

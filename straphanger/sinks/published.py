@@ -1,6 +1,8 @@
 """The JSON files that the web viewer loads: trip datasets, lookups and the catalog."""
 
 import json
+import posixpath
+import re
 from collections import defaultdict
 from collections.abc import Collection, Mapping
 
@@ -16,6 +18,7 @@ from straphanger.storage import Storage
 
 # A reader parses a file in one piece, so a busier day is published as several volumes.
 TRIPS_PER_VOLUME = 100_000
+_VOLUME_PREFIX = "volume-"
 
 ARRAY = ("[", "]")
 OBJECT = ("{", "}")
@@ -76,42 +79,42 @@ def write_datasets(
     folder: str,
     compression: str | None = None,
     trips_per_volume: int = TRIPS_PER_VOLUME,
-) -> None:
-    """Write each dataset as JSON arrays in ``trip_no`` order, and enter it in the catalog.
+) -> list[str]:
+    """Write each dataset as JSON arrays in ``trip_no`` order, and return the paths written.
 
     The first volume is ``processed/{dataset}`` and later ones lie in numbered folders below that.
-    Volumes that an earlier run needed for a dataset, and this run does not, are emptied.
     """
-    spark = records.sparkSession
-    volume = F.when(F.col(SLICE) > 0, F.format_string("volume-%05d", F.col(SLICE) + 1))
+    volume = F.when(F.col(SLICE) > 0, F.format_string(f"{_VOLUME_PREFIX}%05d", F.col(SLICE) + 1))
     items = slice_groups(records, ["dataset"], ["trip_no"], trips_per_volume).select(
         F.concat_ws("/", F.lit(layout.DATASET_FOLDER), volume, "dataset").alias("file_path"),
         "trip_no",
         F.col("record").alias("item"),
     )
-    written = set(write_enclosed(items, folder, ["trip_no"], ARRAY, compression))
-
-    listed = read_catalog(spark, folder)
-    replaced = {path.rpartition("/")[2] for path in written}
-    outdated = {path for path in listed - written if path.rpartition("/")[2] in replaced}
-    spare = {path for path in outdated if path.startswith(f"{layout.DATASET_FOLDER}/volume-")}
-    _write_empty(spark, folder, spare, ARRAY, compression)
-    write_catalog(spark, folder, (listed - outdated) | written)
+    return write_enclosed(items, folder, ["trip_no"], ARRAY, compression)
 
 
-def read_catalog(spark: SparkSession, folder: str) -> set[str]:
-    """The paths that an export's catalog lists, relative to the export."""
-    catalog = json.loads(Storage(spark).read_text(f"{folder}/{layout.CATALOG_FILE}") or "{}")
-    return {f"{home}{name}".removeprefix("./") for home, names in catalog.items() for name in names}
+def update_catalog(spark: SparkSession, folder: str, written: Collection[str]) -> None:
+    """List the ``written`` paths in an export's catalog, in place of those datasets' old ones.
 
+    Volumes that an earlier run needed for such a dataset, and this run did not, are emptied.
+    """
+    storage, catalog_path = Storage(spark), f"{folder}/{layout.CATALOG_FILE}"
+    old = json.loads(storage.read_text(catalog_path) or "{}")
+    listed = {f"{home}{name}".removeprefix("./") for home, names in old.items() for name in names}
+    replaced = set(map(posixpath.basename, written))
+    outdated = {path for path in listed - set(written) if posixpath.basename(path) in replaced}
+
+    volumes = f"{layout.DATASET_FOLDER}/{_VOLUME_PREFIX}[0-9]+"
+    spare = {path for path in outdated if re.fullmatch(volumes, posixpath.dirname(path))}
+    compressed = {path for path in spare if path.endswith(".gz")}
+    _write_empty(spark, folder, compressed, ARRAY, "gzip")
+    _write_empty(spark, folder, spare - compressed, ARRAY)
 
-def write_catalog(spark: SparkSession, folder: str, paths: Collection[str]) -> None:
-    """Write an export's catalog, an object from folder to dataset names."""
     catalog = defaultdict(list)
-    for path in sorted(paths):
+    for path in sorted((listed - outdated).union(written)):
         home, slash, name = path.rpartition("/")
         catalog[f"./{home}{slash}"].append(name)
-    Storage(spark).write_text(f"{folder}/{layout.CATALOG_FILE}", json.dumps(catalog, indent=1))
+    storage.write_text(catalog_path, json.dumps(catalog, indent=1))
 
 
 def _write_objects(

@@ -24,13 +24,18 @@ def _checked(path: str) -> str:
     return path
 
 
-def _part(number: Column) -> Column:
-    """A file's path and a part number, as one value.
+def _by_part(lines: DataFrame, number: Column) -> DataFrame:
+    """Bring the lines of each ``part`` together: a file's path and a number, as one value.
 
     With two partition columns of which one is constant, Spark's writer would replace the sort of
-    the lines by a sort of its own.
+    the lines by a sort of its own. The number of tasks is fixed because creating many small files
+    is slow, however few bytes they hold.
     """
-    return F.concat("file_path", F.lit("/"), number.cast("string"))
+    spark = lines.sparkSession
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(shuffle_tasks, spark.sparkContext.defaultParallelism)
+    part = F.concat("file_path", F.lit("/"), number.cast("string"))
+    return lines.withColumn("part", part).repartition(tasks, "part")
 
 
 def _publish(
@@ -72,8 +77,7 @@ def write_lines(
     such a file neither replaces another nor is replaced; write it to a new ``folder`` instead.
     """
     sliced = slice_groups(lines, ["file_path"], order, lines_per_part)
-    parts = sliced.withColumn("part", _part(F.col(SLICE)))
-    return _publish(parts.repartition("part"), folder, order)
+    return _publish(_by_part(sliced, F.col(SLICE)), folder, order)
 
 
 def write_enclosed(
@@ -92,6 +96,5 @@ def write_enclosed(
     in_file = Window.partitionBy("part").orderBy(*order)
     before = F.when(F.row_number().over(in_file) == 1, opening).otherwise("")
     behind = F.when(F.lead("part").over(in_file).isNull(), closing).otherwise(",")
-    lines = items.withColumn("part", _part(F.lit(0)))
-    lines = lines.withColumn("line_text", F.concat(before, "item", behind))
+    lines = _by_part(items, F.lit(0)).withColumn("line_text", F.concat(before, "item", behind))
     return _publish(lines, folder, order, compression)

@@ -58,7 +58,8 @@ def test_a_busy_day_is_split_into_volumes_that_a_rerun_replaces(spark, tmp_path)
     def export(names, day):
         rows = [trip("A", trip_name=name, service_date=day) for name in names]
         records = writers.trip_records(table(spark, "stored_trips", rows))
-        writers.write_datasets(records, str(tmp_path), trips_per_volume=10)
+        written = writers.write_datasets(records, str(tmp_path), trips_per_volume=10)
+        writers.update_catalog(spark, str(tmp_path), written)
         return readers.scan_trips_json(spark, str(tmp_path)).rows
 
     names = [f"trip {number}" for number in range(25)]
