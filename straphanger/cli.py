@@ -12,6 +12,7 @@ from straphanger.formats import PARQUET, PIPE_SEPARATED
 from straphanger.jobs import warehouse
 from straphanger.jobs.build import TripBuild
 from straphanger.jobs.extract_files import prefilter_rail_extracts
+from straphanger.landing_layout import LandingLayout
 from straphanger.operators.quality import missing_days
 from straphanger.plans import publishing
 from straphanger.plans.catalog import all_queries
@@ -55,10 +56,13 @@ def _periods(args: Arguments) -> Periods:
     return {mode: DateRange(*getattr(args, mode)) for mode in MODES if getattr(args, mode)}
 
 
+def _layout(args: Arguments) -> LandingLayout:
+    return LandingLayout(dict(args.feed), args.flat)
+
+
 def _trip_build(spark: SparkSession, args: Arguments) -> TripBuild:
     rules = CleaningRules(card_total=None if args.totals_only else CARD_TOTAL)
-    feed_names = dict(args.feed)
-    return TripBuild.from_folders(spark, args.input, args.store, args.lookups, feed_names, rules)
+    return TripBuild.from_folders(spark, args.input, args.store, args.lookups, _layout(args), rules)
 
 
 def _deliver(result: DataFrame, args: Arguments) -> None:
@@ -83,13 +87,13 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 
 def _prefilter(spark: SparkSession, args: Arguments) -> None:
     """Reduce rail extracts to their header and all-card lines."""
-    feed = dict(args.feed).get(RAIL, RAIL)
+    feed = LandingLayout(dict(args.feed)).feed(RAIL)
     print(f"wrote {len(prefilter_rail_extracts(spark, args.input, args.output, feed=feed))} files")
 
 
 def _missing(spark: SparkSession, args: Arguments) -> None:
     """List the extracts that each sender owes."""
-    feeds = [dict(args.feed).get(mode, mode) for mode in MODES]
+    feeds = [LandingLayout(dict(args.feed)).feed(mode) for mode in MODES]
     files = LandedExtracts(spark, args.input).file_paths()
     _deliver(missing_days(files, DateRange(args.start, args.end), feeds), args)
 
@@ -97,7 +101,7 @@ def _missing(spark: SparkSession, args: Arguments) -> None:
 def _archive(spark: SparkSession, args: Arguments) -> None:
     """Load landed extracts, all of them unless ranges are given, into the tables."""
     tables = Tables(spark, args.tables)
-    extracts = LandedExtracts(spark, args.input, dict(args.feed))
+    extracts = LandedExtracts(spark, args.input, _layout(args))
     warehouse.archive_extracts(extracts, _periods(args) or ALL_DAYS, tables)
     if args.lookups:
         warehouse.archive_lookups(Lookups(spark, args.lookups), tables)
@@ -150,7 +154,9 @@ def build_parser() -> argparse.ArgumentParser:
     )
     lookups = argparse.ArgumentParser(add_help=False)
     lookups.add_argument("--lookups", help="folder with line_codes.csv and routes.txt")
-    building = argparse.ArgumentParser(add_help=False, parents=[feeds, lookups])
+    landing = argparse.ArgumentParser(add_help=False, parents=[feeds, lookups])
+    landing.add_argument("--flat", action="store_true", help="extracts lie in the folder itself")
+    building = argparse.ArgumentParser(add_help=False, parents=[landing])
     building.add_argument(
         "--totals-only", action="store_true", help="rail files hold nothing but all-card rows"
     )
@@ -183,7 +189,7 @@ def build_parser() -> argparse.ArgumentParser:
     missing.add_argument("start", type=parse_day, help="yyyyMMdd")
     missing.add_argument("end", type=parse_day, help="yyyyMMdd")
 
-    command(_archive, ["input", "tables"], feeds, lookups, ranges)
+    command(_archive, ["input", "tables"], landing, ranges)
     command(_snapshot, ["store", "tables"])
     command(_publish, ["tables", "output"])
 

@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from straphanger.days import ALL_DAYS, Dataset, DateRange, Periods, days_by_mode, parse_day
+from straphanger.landing_layout import DEFAULT_LAYOUT, LandingLayout
 from straphanger.operators import assembly, cleaning
 from straphanger.operators.entries import with_peak_load
 from straphanger.session import run_together
 from straphanger.settings import BUS, DEFAULT_RULES, MODES, RAIL, CleaningRules
 from straphanger.sinks.partitioned import PartitionedTable
 from straphanger.sinks.trip_store import DATASET_COLUMNS, TripStore
+from straphanger.sources.delimited import Scan
 from straphanger.sources.extracts import Extracts, open_extracts
 from straphanger.sources.lookups import Lookups
 from straphanger.sources.schemas import ddl
@@ -36,6 +38,25 @@ _REJECT_COLUMNS = {
 }
 
 
+def clean_calls(
+    mode: str, extract: DataFrame, lookups: Lookups, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """The calls in the raw rows of any mode."""
+    if mode == BUS:
+        return cleaning.bus_calls(extract, lookups.gtfs_routes, rules)
+    return cleaning.rail_family_calls(mode, extract, rules)
+
+
+def build_trips(
+    mode: str, extract: DataFrame, lookups: Lookups, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """The nested trips in the raw rows of any mode."""
+    calls = clean_calls(mode, extract, lookups, rules)
+    if mode == BUS:
+        return assembly.bus_trips(calls)
+    return assembly.rail_family_trips(mode, calls, lookups.line_codes)
+
+
 @dataclass(frozen=True)
 class BuildReport:
     """The datasets that a run ``built``, and those it was asked for that are ``missing``."""
@@ -88,27 +109,17 @@ class TripBuild:
         input_dir: str,
         output_dir: str,
         lookup_dir: str | None = None,
-        feed_names: Mapping[str, str] | None = None,
+        layout: LandingLayout = DEFAULT_LAYOUT,
         rules: CleaningRules = DEFAULT_RULES,
     ) -> "TripBuild":
         """Read landed files or archived tables. The lookups lie beside them unless given apart."""
-        extracts = open_extracts(spark, input_dir, feed_names)
+        extracts = open_extracts(spark, input_dir, layout)
         lookups = Lookups(spark, lookup_dir or input_dir)
         return cls(extracts, lookups, TripStore(spark, output_dir), rules)
 
-    def calls(self, mode: str, days: Collection[date]) -> DataFrame:
-        """The cleaned calls of a mode on ``days``."""
-        extract = self.extracts.read(mode, days, self.rules.card_total if mode == RAIL else None)
-        if mode == BUS:
-            return cleaning.bus_calls(extract, self.lookups.gtfs_routes, self.rules)
-        return cleaning.rail_family_calls(mode, extract, self.rules)
-
     def trips(self, mode: str, days: Collection[date]) -> DataFrame:
         """The nested trips of a mode on ``days``, without storing them."""
-        calls = self.calls(mode, days)
-        if mode == BUS:
-            return assembly.bus_trips(calls)
-        return assembly.rail_family_trips(mode, calls, self.lookups.line_codes)
+        return build_trips(mode, self._read(mode, days).rows, self.lookups, self.rules)
 
     def process_day(self, day: date, modes: Collection[str]) -> BuildReport:
         """Build one day. Nothing is written unless every chosen mode has an extract for it."""
@@ -161,7 +172,8 @@ class TripBuild:
         """Write the calls of all modes as one flat table beside the trips, and return it."""
         datasets = self._available(periods)
         requested = days_by_mode(datasets)
-        calls = {mode: self.calls(mode, requested.get(mode, ())) for mode in periods}
+        rows = {mode: self._read(mode, requested.get(mode, ())).rows for mode in periods}
+        calls = {mode: clean_calls(mode, rows[mode], self.lookups, self.rules) for mode in periods}
         parts = [assembly.bus_events(calls.pop(BUS))] if BUS in calls else []
         if calls:
             parts.append(assembly.rail_family_events(calls, self.lookups.line_codes))
@@ -184,22 +196,30 @@ class TripBuild:
         wanted = {Dataset(mode, day) for mode, period in periods.items() for day in period.days()}
         return BuildReport(built=sorted(available), missing=sorted(wanted - available))
 
+    def _read(self, mode: str, days: Collection[date]) -> Scan:
+        return self.extracts.read(mode, days, self.rules.card_total if mode == RAIL else None)
+
     def _store(self, datasets: Collection[Dataset]) -> None:
-        trips = {mode: self.trips(mode, days) for mode, days in days_by_mode(datasets).items()}
+        scans = {mode: self._read(mode, days) for mode, days in days_by_mode(datasets).items()}
+        trips = {
+            mode: build_trips(mode, scan.rows, self.lookups, self.rules)
+            for mode, scan in scans.items()
+        }
         run_together(
             self.store.spark,
             partial(self.store.replace, trips, datasets),
-            partial(self._quarantine, datasets),
+            partial(self._quarantine, scans, datasets),
         )
 
-    def _quarantine(self, datasets: Collection[Dataset]) -> None:
+    def _quarantine(self, scans: Mapping[str, Scan], datasets: Collection[Dataset]) -> None:
         rejects = [
-            lines.withColumn("mode", F.lit(mode)).withColumnRenamed("file_date", "service_date")
-            for mode, days in days_by_mode(datasets).items()
-            if (lines := self.extracts.rejects(mode, days)) is not None
+            scan.rejects.withColumn("mode", F.lit(mode))
+            for mode, scan in scans.items()
+            if scan.rejects is not None
         ]
         if rejects:
-            self._side_table("rejected_lines").replace(reduce(DataFrame.union, rejects), datasets)
+            lines = reduce(DataFrame.union, rejects).withColumnRenamed("file_date", "service_date")
+            self._side_table("rejected_lines").replace(lines, datasets)
 
     def _side_table(self, name: str) -> PartitionedTable:
         folder = f"{self.store.folder}/{name}"

@@ -28,7 +28,7 @@ def archive_extracts(extracts: Extracts, periods: Periods, tables: Tables) -> No
     """Keep extracts as one typed table per mode, replacing the days that are loaded again."""
     for mode, days in days_by_mode(extracts.available(periods)).items():
         name = f"{mode}_calls"
-        rows = _numbered(extracts.read(mode, days), "file_date", ["src_pos"], "src_pos")
+        rows = _numbered(extracts.read(mode, days).rows, "file_date", ["src_pos"], "src_pos")
         table = PartitionedTable(tables.spark, tables.path(name), ["file_date"])
         table.replace(rows.select(*TABLE_COLUMNS[name]), [(day,) for day in days])
 

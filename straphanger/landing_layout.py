@@ -1,12 +1,15 @@
 """How senders name and file their daily extracts. A *feed* is what a mode is called there."""
 
+import os
 import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from straphanger.days import parse_day
+from straphanger.days import DateRange, parse_day
 from straphanger.functions.times import parse_compact_date
 
 
@@ -33,3 +36,45 @@ def extract_day(path: str, feed: str) -> date | None:
 def file_date() -> Column:
     """The day in an extract's ``file_path``."""
     return parse_compact_date(F.regexp_extract("file_path", r"_([0-9]{8})\.txt$", 1))
+
+
+@dataclass(frozen=True)
+class LandingLayout:
+    """How one landing folder is arranged.
+
+    ``feed_names`` gives the feed of each mode that does not go by its own name. With ``is_flat``
+    the extracts lie in the folder itself, not in dated folders by sender. Where senders disagree
+    about a trip, ``senders_first`` take precedence in the order given, and then the rest by name.
+    """
+
+    feed_names: Mapping[str, str] = field(default_factory=dict)
+    is_flat: bool = False
+    senders_first: Sequence[str] = ()
+
+    def feed(self, mode: str) -> str:
+        """What a mode is called in folder and file names."""
+        return self.feed_names.get(mode, mode)
+
+    def search_pattern(self, mode: str, period: DateRange) -> str:
+        """A glob that takes in a period's extracts, and spares listing most other months."""
+        if self.is_flat:
+            return f"{self.feed(mode)}_*"
+        months = os.path.commonprefix([f"{period.start:%Y-%m}", f"{period.end:%Y-%m}"])
+        return f"*/{self.feed(mode)}/{months}*"
+
+    def filed_day(self, path: str, mode: str) -> date | None:
+        """The day of a mode's extract that lies where it should. ``None`` for any other file."""
+        day = extract_day(path, self.feed(mode))
+        if day is None:
+            return None
+        folders = path.split("/")[:-1]
+        is_filed = not folders if self.is_flat else folders[1:] == [self.feed(mode), f"{day:%Y-%m}"]
+        return day if is_filed else None
+
+    def precedence(self, path: str) -> tuple[int, str]:
+        """A sort key that puts first the files whose rows count first."""
+        sender, first = path.partition("/")[0], self.senders_first
+        return first.index(sender) if sender in first else len(first), path
+
+
+DEFAULT_LAYOUT = LandingLayout()

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from straphanger.days import DateRange, Periods
 from straphanger.jobs import build, extract_files
 from straphanger.jobs.build import TripBuild
-from straphanger.operators import assembly, boards, cleaning
+from straphanger.operators import boards
 from straphanger.plans import sql_terms as sql
 from straphanger.scratch import materialise, new_folder
-from straphanger.settings import BUS, MODES, RAIL, RAIL_FAMILY
+from straphanger.settings import MODES, RAIL, RAIL_FAMILY
 from straphanger.sinks.trip_store import DATASET_COLUMNS, TripStore
+from straphanger.sources.lookups import Lookups
 from straphanger.sources.tables import Tables, small_table
 
 BACKFILL_PERIODS = dict.fromkeys(MODES, DateRange.parse("20240324", "20240408"))
@@ -20,11 +21,7 @@ BACKFILL_PERIODS = dict.fromkeys(MODES, DateRange.parse("20240324", "20240408"))
 
 def built_trips(spark: SparkSession, data_dir: str, mode: str = RAIL) -> DataFrame:
     """The nested trips of one mode, over all of its extracts, without storing them."""
-    tables = Tables(spark, data_dir)
-    if mode == BUS:
-        return assembly.bus_trips(cleaning.bus_calls(tables.calls(BUS), tables.gtfs_routes))
-    calls = cleaning.rail_family_calls(mode, tables.calls(mode))
-    return assembly.rail_family_trips(mode, calls, tables.line_codes)
+    return build.build_trips(mode, Tables(spark, data_dir).calls(mode), Lookups(spark, data_dir))
 
 
 def _nested_sql(calls: str, trip_name: str, header_order: str, ends: str) -> str:

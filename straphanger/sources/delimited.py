@@ -24,10 +24,10 @@ REPEATED_HEADER = "repeated_header"
 
 @dataclass(frozen=True)
 class Scan:
-    """What reading some files gave: the usable ``rows``, and ``rejects`` with a ``reason``."""
+    """The usable ``rows`` of a source and, if it can be damaged, ``rejects`` with a ``reason``."""
 
     rows: DataFrame
-    rejects: DataFrame
+    rejects: DataFrame | None = None
 
 
 def _places(names: Column, columns: Columns) -> Column:

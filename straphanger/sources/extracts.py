@@ -4,8 +4,7 @@ Both kinds of source give a mode's columns with ``file_date`` and ``src_pos``, s
 build trips take either.
 """
 
-import os
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -14,8 +13,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from straphanger.days import Dataset, DateRange
-from straphanger.landing_layout import extract_day, file_date
+from straphanger.days import Dataset, DateRange, Periods
+from straphanger.landing_layout import DEFAULT_LAYOUT, LandingLayout, extract_day, file_date
 from straphanger.settings import MODES
 from straphanger.sources.delimited import NULL_TOKENS, Scan, read_pipe_separated, rejected_lines
 from straphanger.sources.schemas import EXTRACT_COLUMNS
@@ -35,18 +34,15 @@ def scan_extracts(spark: SparkSession, folder: str, mode: str, numbered: bool =
 class Extracts(Protocol):
     """A source of daily extracts."""
 
-    def available(self, periods: Mapping[str, DateRange]) -> set[Dataset]:
+    def available(self, periods: Periods) -> set[Dataset]:
         """The datasets that have an extract, among the days requested for each mode."""
 
-    def read(self, mode: str, days: Collection[date], containing: str | None = None) -> DataFrame:
-        """The rows of a mode's extracts for ``days``.
+    def read(self, mode: str, days: Collection[date], containing: str | None = None) -> Scan:
+        """A mode's extracts for ``days``, as they are now.
 
         Rows in which the text ``containing`` does not occur may be left out, if that saves work.
         """
 
-    def rejects(self, mode: str, days: Collection[date]) -> DataFrame | None:
-        """The lines of those extracts that gave no row, if this kind of source can have any."""
-
 
 @dataclass(frozen=True)
 class ArchivedExtracts:
@@ -54,96 +50,67 @@ class ArchivedExtracts:
 
     tables: Tables
 
-    def available(self, periods: Mapping[str, DateRange]) -> set[Dataset]:
+    def available(self, periods: Periods) -> set[Dataset]:
         days = [
             self.tables.calls(mode)
             .where(F.col("file_date").between(period.start, period.end))
             .select(F.lit(mode).alias("mode"), "file_date")
             for mode, period in periods.items()
+            if self.tables.has(f"{mode}_calls")
         ]
-        return {Dataset(*row) for row in reduce(DataFrame.union, days).distinct().collect()}
-
-    def read(self, mode: str, days: Collection[date], containing: str | None = None) -> DataFrame:
-        return self.tables.calls(mode).where(F.col("file_date").isin(sorted(days)))
+        found = reduce(DataFrame.union, days).distinct().collect() if days else []
+        return {Dataset(*row) for row in found}
 
-    def rejects(self, mode: str, days: Collection[date]) -> None:
-        return None
+    def read(self, mode: str, days: Collection[date], containing: str | None = None) -> Scan:
+        return Scan(self.tables.calls(mode).where(F.col("file_date").isin(sorted(days))))
 
 
+@dataclass(frozen=True)
 class LandedExtracts:
-    """Pipe-separated extracts in the dated folders of one or more senders.
-
-    The rows of all senders are pooled. Where they disagree about a trip, the earliest row counts:
-    ``senders_first`` take precedence in the order given, and the others by name. ``feed_names``
-    says what a mode is called in folder and file names, if not by its own name.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        feed_names: Mapping[str, str] | None = None,
-        senders_first: Sequence[str] = (),
-        null_tokens: Sequence[str] = NULL_TOKENS,
-    ):
-        self._spark = spark
-        self._folder = folder
-        self._feed_names = {mode: mode for mode in MODES} | dict(feed_names or {})
-        self._precedence = {sender: rank for rank, sender in enumerate(senders_first)}
-        self._null_tokens = null_tokens
-        self._opened: dict[tuple[str, frozenset[date]], TextFiles] = {}
-
-    def available(self, periods: Mapping[str, DateRange]) -> set[Dataset]:
+    """Pipe-separated extracts under ``folder``. The rows of all senders are pooled."""
+
+    spark: SparkSession
+    folder: str
+    layout: LandingLayout = DEFAULT_LAYOUT
+    null_tokens: tuple[str, ...] = NULL_TOKENS
+
+    def available(self, periods: Periods) -> set[Dataset]:
         return {
             Dataset(mode, day)
             for mode, period in periods.items()
             for day in self._deliveries(mode, period)
         }
 
-    def read(self, mode: str, days: Collection[date], containing: str | None = None) -> DataFrame:
-        files, columns = self._open(mode, days), EXTRACT_COLUMNS[mode]
-        return read_pipe_separated(
-            files, columns, self._null_tokens, containing, file_date=file_date()
-        ).drop("file_path")
-
-    def rejects(self, mode: str, days: Collection[date]) -> DataFrame:
-        return rejected_lines(self._open(mode, days), file_date=file_date())
+    def read(self, mode: str, days: Collection[date], containing: str | None = None) -> Scan:
+        deliveries = self._deliveries(mode, DateRange(min(days), max(days))) if days else {}
+        found = {path: uris for day in days for path, uris in deliveries.get(day, {}).items()}
+        in_order = sorted(found, key=self.layout.precedence)
+        files = TextFiles(self.spark, {path: found[path] for path in in_order})
+        rows = read_pipe_separated(
+            files, EXTRACT_COLUMNS[mode], self.null_tokens, containing, file_date=file_date()
+        )
+        return Scan(rows, rejected_lines(files, file_date=file_date()))
 
     def file_paths(self) -> DataFrame:
         """The ``file_path`` of everything that has landed, extract or not."""
-        paths = [(path,) for path in find_files(self._spark, self._folder)]
-        return small_table(self._spark, {"file_path": "string"}, paths)
+        paths = [(path,) for path in find_files(self.spark, self.folder)]
+        return small_table(self.spark, {"file_path": "string"}, paths)
 
     def _deliveries(self, mode: str, period: DateRange) -> dict[date, FileParts]:
-        """The correctly filed extracts of a period. Only months that may hold any are listed."""
-        feed = self._feed_names[mode]
-        months = os.path.commonprefix([f"{period.start:%Y-%m}", f"{period.end:%Y-%m}"]) + "*"
         deliveries: dict[date, dict] = {}
-        for path, uris in find_files(self._spark, self._folder, f"*/{feed}/{months}").items():
-            day = extract_day(path, feed)
-            if day and day in period and path.split("/")[2:-1] == [f"{day:%Y-%m}"]:
+        pattern = self.layout.search_pattern(mode, period)
+        for path, uris in find_files(self.spark, self.folder, pattern).items():
+            day = self.layout.filed_day(path, mode)
+            if day and day in period:
                 deliveries.setdefault(day, {})[path] = uris
         return deliveries
 
-    def _open(self, mode: str, days: Collection[date]) -> TextFiles:
-        """Open the files once, so that rows and rejects come from the same listing."""
-        request = (mode, frozenset(days))
-        if request not in self._opened:
-            deliveries = self._deliveries(mode, DateRange(min(days), max(days))) if days else {}
-            found = {path: uris for day in days for path, uris in deliveries.get(day, {}).items()}
-            in_order = {path: found[path] for path in sorted(found, key=self._rank)}
-            self._opened[request] = TextFiles(self._spark, in_order)
-        return self._opened[request]
-
-    def _rank(self, path: str) -> tuple[int, str]:
-        return self._precedence.get(path.partition("/")[0], len(self._precedence)), path
-
 
 def open_extracts(
-    spark: SparkSession, folder: str, feed_names: Mapping[str, str] | None = None
+    spark: SparkSession, folder: str, layout: LandingLayout = DEFAULT_LAYOUT
 ) -> Extracts:
     """The extracts in ``folder``: its Parquet tables if it has any, else its landed files."""
     tables = Tables(spark, folder)
     if any(tables.has(f"{mode}_calls") for mode in MODES):
         return ArchivedExtracts(tables)
-    return LandedExtracts(spark, folder, feed_names)
+    return LandedExtracts(spark, folder, layout)

@@ -113,6 +113,15 @@ def test_the_quarantine_follows_the_latest_delivery(landing, store):
     assert job.rejected_lines().isEmpty()
 
 
+def test_a_redelivered_file_is_read_by_its_new_header(landing, store):
+    job = new_job(landing, store)
+    job.process_day(date(2024, 5, 1), ["rail"])
+    (path,) = rail_file(1)
+    write_files(landing, {path: "CARD_TYPE|TRIP_NAME\nAll card types|1C"})
+    job.process_day(date(2024, 5, 1), ["rail"])
+    assert column(store.trips(), "trip_key") == ["1C"]
+
+
 def test_an_interrupted_backfill_resumes_without_redoing_finished_days(
     landing, store, tmp_path, monkeypatch
 ):
@@ -176,6 +185,16 @@ def test_the_command_line_leads_from_landed_files_to_a_board_and_an_export(
     assert len(export) == 7
 
 
+def test_flat_files_without_a_card_type_column_are_built_after_prefiltering(store, tmp_path):
+    extract = "TRIP_NAME|FARE_GROUP\n1A|All card types\n1B|Child"
+    raw = write_files(tmp_path / "raw", {"TRAIN_20240501.txt": extract})
+    reduced, feed = str(tmp_path / "reduced"), ["--feed", "rail=TRAIN"]
+    cli.main(["prefilter", "--input", raw, "--output", reduced, *feed])
+    folders = ["--input", reduced, "--store", store.folder]
+    cli.main(["day", "20240501", "rail", "--flat", "--totals-only", *folders, *feed])
+    assert column(store.trips(), "trip_key") == ["1A"]
+
+
 def test_the_command_line_explains_a_missing_extract(spark, landing, store, capsys):
     with pytest.raises(SystemExit):
         cli.main(["day", "20240503", "rail", "--input", str(landing), "--store", store.folder])

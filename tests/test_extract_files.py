@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from straphanger.days import Dataset, DateRange
 from straphanger.jobs import extract_files
+from straphanger.landing_layout import LandingLayout
 from straphanger.operators.quality import missing_days
 from straphanger.sinks.text_files import write_lines
 from straphanger.sources import text_files
@@ -76,12 +77,13 @@ def test_only_correctly_filed_extracts_of_the_range_are_used(spark, tmp_path):
         "a/BOAT/2024-04/BOAT_20240502.txt",
         "a/BOAT/2024-05/old/BOAT_20240503.txt",
         "a/BOAT/2024-05/BOAT_20240504.txt",
+        "BOAT_20240502.txt",
     ]
     folder = write_files(tmp_path, {path: f"RUN_NUMBER\n{path[0]}" for path in paths})
-    extracts = LandedExtracts(spark, folder, {"ferry": "BOAT"}, senders_first=["b"])
+    extracts = LandedExtracts(spark, folder, LandingLayout({"ferry": "BOAT"}, senders_first=["b"]))
     assert extracts.available({"ferry": MAY, "bus": MAY}) == {Dataset("ferry", MAY.start)}
-    assert column(extracts.read("ferry", MAY.days()), "run_number", "src_pos") == ["b", "a"]
-    assert extracts.read("bus", MAY.days()).isEmpty()
+    assert column(extracts.read("ferry", MAY.days()).rows, "run_number", "src_pos") == ["b", "a"]
+    assert extracts.read("bus", MAY.days()).rows.isEmpty()
 
     owed = missing_days(extracts.file_paths(), MAY, ["BOAT"])
     assert_same_rows(owed.select("sender", F.day("missing_date")), zip("aabb", [2, 3, 2, 3]))
