@@ -12,9 +12,9 @@ from straphanger.formats import PARQUET, PIPE_SEPARATED
 from straphanger.jobs import warehouse
 from straphanger.jobs.build import TripBuild
 from straphanger.jobs.extract_files import prefilter_rail_extracts
+from straphanger.jobs.publish import publish_export
 from straphanger.landing_layout import LandingLayout
 from straphanger.operators.quality import missing_days
-from straphanger.plans import publishing
 from straphanger.plans.catalog import all_queries
 from straphanger.session import build_session
 from straphanger.settings import CARD_TOTAL, MODES, RAIL, CleaningRules
@@ -114,9 +114,7 @@ def _snapshot(spark: SparkSession, args: Arguments) -> None:
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Write the JSON datasets, lookups and catalog that the web viewer loads."""
-    jobs = (publishing.export_trips_json, publishing.stop_list_upsert, publishing.route_dimension)
-    for job in jobs:
-        job(spark, args.tables, output_dir=args.output)
+    publish_export(Tables(spark, args.tables), args.output, dict(args.feed))
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -191,7 +189,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(_archive, ["input", "tables"], landing, ranges)
     command(_snapshot, ["store", "tables"])
-    command(_publish, ["tables", "output"])
+    command(_publish, ["tables", "output"], feeds)
 
     stream = command(_stream, ["input", "output"], lookups)
     stream.add_argument("job", choices=_STREAMS)

@@ -1,12 +1,19 @@
 """Names of trips, stops, routes, suburbs and directions, as riders know them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from straphanger.functions.parsing import matches
 
-# How the extracts spell the two directions of travel, by display label.
-DIRECTION_LABELS = {"Towards City": ("Up", "Inbound"), "Away from City": ("Down", "Outbound")}
+# The display label of each direction that the extracts name.
+DIRECTION_LABELS = {
+    "Up": "Towards City",
+    "Inbound": "Towards City",
+    "Down": "Away from City",
+    "Outbound": "Away from City",
+}
 
 # The metro line, and the ending of its trip keys that hold a run number in characters 10 to 16.
 METRO_LINE = "M1"
@@ -61,10 +68,14 @@ def title_case(text: Column) -> Column:
     return F.array_join(F.transform(words, capitalise), "")
 
 
+def renamed(name: Column, new_names: Mapping[str, str]) -> Column:
+    """What a name is called in ``new_names``, or the name itself if that does not list it."""
+    return F.coalesce(*[F.when(name == old, new) for old, new in new_names.items()], name)
+
+
 def direction_label(direction: Column) -> Column:
     """A direction relative to the city. Unknown directions are shown as they are."""
-    labels = [F.when(direction.isin(*names), label) for label, names in DIRECTION_LABELS.items()]
-    return F.coalesce(*labels, direction)
+    return renamed(direction, DIRECTION_LABELS)
 
 
 def joined_label(*pieces: Column) -> Column:

@@ -7,12 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from straphanger.operators import dimensions
+from straphanger.operators import cleaning, dimensions
 from straphanger.published_layout import STOP_LIST_FILE
+from straphanger.scratch import new_folder
 from straphanger.session import run_together
+from straphanger.settings import BUS, FEED_NAMES, FeedNames
 from straphanger.sinks import published
 from straphanger.sinks.upsert import UpsertTable
 from straphanger.sources.schemas import ddl
+from straphanger.sources.tables import Tables
 
 _STOP_LIST_COLUMNS = {
     "stop_id": "string",
@@ -22,12 +25,15 @@ _STOP_LIST_COLUMNS = {
 }
 
 
-def export_trips(trips: DataFrame, bus_trips: DataFrame, output_dir: str) -> DataFrame:
+def export_trips(
+    trips: DataFrame, bus_trips: DataFrame, output_dir: str, feed_names: FeedNames = FEED_NAMES
+) -> DataFrame:
     """Publish trips as one JSON dataset per mode and day, with a catalog. Returns the records.
 
     Bus datasets, by far the longest, are compressed.
     """
-    records, bus_records = published.trip_records(trips), published.bus_trip_records(bus_trips)
+    records = published.trip_records(trips, feed_names)
+    bus_records = published.bus_trip_records(bus_trips, feed_names)
     plain, compressed = run_together(
         trips.sparkSession,
         partial(published.write_datasets, records, output_dir),
@@ -64,3 +70,14 @@ class StopList:
     def publish(self, output_dir: str) -> None:
         """Write the list as the JSON object that the viewer loads."""
         published.write_stop_lists(self.read(), output_dir, F.lit(STOP_LIST_FILE), [STOP_LIST_FILE])
+
+
+def publish_export(tables: Tables, output_dir: str, feed_names: FeedNames = FEED_NAMES) -> None:
+    """Write everything that the viewer loads. A network without buses gets no bus lookups."""
+    if tables.has(f"{BUS}_calls"):
+        bus_rows = cleaning.public_bus_rows(tables.calls(BUS), tables.gtfs_routes)
+        stop_list = StopList(tables.spark, new_folder(tables.spark, "stop-table"))
+        stop_list.merge(dimensions.daily_stops(bus_rows))
+        stop_list.publish(output_dir)
+        published.write_route_list(dimensions.route_dimension(tables.gtfs_routes), output_dir)
+    export_trips(tables.trips, tables.bus_trips, output_dir, feed_names)

@@ -2,7 +2,7 @@
 
 import os
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from straphanger.days import DateRange, parse_day
 from straphanger.functions.times import parse_compact_date
+from straphanger.settings import FeedNames
 
 
 def landing_path(sender: Column, feed: Column, day: Column) -> Column:
@@ -47,7 +48,7 @@ class LandingLayout:
     about a trip, ``senders_first`` take precedence in the order given, and then the rest by name.
     """
 
-    feed_names: Mapping[str, str] = field(default_factory=dict)
+    feed_names: FeedNames = field(default_factory=dict)
     is_flat: bool = False
     senders_first: Sequence[str] = ()
 

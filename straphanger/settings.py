@@ -1,5 +1,6 @@
 """The transport modes, and the business rules that differ from one network to another."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 RAIL = "rail"
@@ -11,6 +12,10 @@ BUS = "bus"
 RAIL_FAMILY = (RAIL, LIGHT_RAIL, FERRY)
 MODES = (*RAIL_FAMILY, BUS)
 
+# What each mode is called in the names of files and folders. Senders may use other names.
+FeedNames = Mapping[str, str]
+FEED_NAMES = {mode: mode for mode in MODES}
+
 # Display name of each mode.
 MODE_LABELS = {RAIL: "Trains", LIGHT_RAIL: "Light Rail", FERRY: "Ferries", BUS: "Buses"}
 

@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from straphanger import published_layout as layout
+from straphanger.functions.names import renamed
 from straphanger.operators.entries import as_common_trips, with_peak_load
 from straphanger.operators.ordering import SLICE, slice_groups
+from straphanger.settings import FEED_NAMES, FeedNames
 from straphanger.sinks.text_files import write_enclosed
 from straphanger.sources.tables import small_table
 from straphanger.storage import Storage
@@ -39,26 +41,32 @@ def _stop_tuples(*middle_fields: str) -> Column:
     return F.regexp_replace(text, ',"load":([^}]*)}', ",$1]")
 
 
-def _records(trips: DataFrame, keys: Mapping[str, str], stops: Column, ending: str) -> DataFrame:
-    header = F.struct(*[F.col(name).alias(key) for name, key in keys.items()])
+def _dataset(feed_names: FeedNames, ending: str) -> Column:
+    dated_ending = F.date_format("service_date", f"'_'yyyyMMdd'{ending}'")
+    return F.concat(renamed(F.col("mode"), feed_names), dated_ending)
+
+
+def _records(trips: DataFrame, keys: Mapping[str, str], stops: Column, name: Column) -> DataFrame:
+    header = F.struct(*[F.col(column).alias(key) for column, key in keys.items()])
     unclosed = F.regexp_replace(F.to_json(header, _JSON_OPTIONS), r"}\z", "")
     return trips.select(
-        F.concat("mode", F.date_format("service_date", f"'_'yyyyMMdd'{ending}'")).alias("dataset"),
+        name.alias("dataset"),
         "trip_no",
         F.concat(unclosed, F.lit(f',"{layout.STOPS_KEY}":'), stops, F.lit("}")).alias("record"),
     )
 
 
-def trip_records(trips: DataFrame) -> DataFrame:
+def trip_records(trips: DataFrame, feed_names: FeedNames = FEED_NAMES) -> DataFrame:
     """Each rail-family trip as a JSON ``record``, with the name of its ``dataset``."""
-    return _records(trips, layout.TRIP_KEYS, _stop_tuples("stop", "call_time"), ".json")
+    stops = _stop_tuples("stop", "call_time")
+    return _records(trips, layout.TRIP_KEYS, stops, _dataset(feed_names, ".json"))
 
 
-def bus_trip_records(bus_trips: DataFrame) -> DataFrame:
+def bus_trip_records(bus_trips: DataFrame, feed_names: FeedNames = FEED_NAMES) -> DataFrame:
     """Each bus trip as a JSON ``record``, with the name of its ``dataset``."""
     trips = as_common_trips(with_peak_load(bus_trips))
     stops = _stop_tuples("stop", "sched_time", "actual_time")
-    return _records(trips, layout.BUS_TRIP_KEYS, stops, ".json.gz")
+    return _records(trips, layout.BUS_TRIP_KEYS, stops, _dataset(feed_names, ".json.gz"))
 
 
 def _write_empty(

@@ -5,6 +5,7 @@ and it cannot say why a line was bad. Here every line is split, and its fields a
 places that their names have in that file's header. Any mix of layouts is read in one scan.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ from straphanger.functions.parsing import parse_int
 from straphanger.sources.schemas import Columns
 from straphanger.sources.text_files import TextFiles
 
+logger = logging.getLogger(__name__)
+
 # What senders write in a pipe-separated field that has no value.
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
 
@@ -73,6 +76,12 @@ def _is_sound() -> Column:
     return (F.col("line_text") != F.col("header")) & (_pipes("line_text") == F.col("pipes"))
 
 
+def _warn_of_absent_columns(files: TextFiles, columns: Columns) -> None:
+    for header, path in {header: path for path, header in files.headers.items()}.items():
+        if absent := sorted(columns.keys() - header.lower().split("|")):
+            logger.warning("%s lacks %s, which will be null", path, ", ".join(absent))
+
+
 def read_pipe_separated(
     files: TextFiles,
     columns: Columns,
@@ -85,6 +94,7 @@ def read_pipe_separated(
     A line gives no row if it repeats the header or has another number of fields. With
     ``containing``, lines that lack that text are passed over before they are split.
     """
+    _warn_of_absent_columns(files, columns)
     places = _places(_split_at_pipes(F.lower("header")), columns)
     lines = files.lines(places=places, pipes=_pipes("header"), **per_file)
     if containing is not None:

@@ -4,19 +4,21 @@ A file is valid or not as a whole, so each is parsed in one piece and the files
 the tasks. The writers keep files small enough for that.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from straphanger import published_layout as layout
 from straphanger.functions.arrays import computed_once
+from straphanger.functions.names import renamed
 from straphanger.functions.parsing import parse_int
 from straphanger.functions.times import parse_compact_date, service_date_label
-from straphanger.settings import BUS, MODE_LABELS, MODES
+from straphanger.settings import BUS, FEED_NAMES, MODE_LABELS, FeedNames
 from straphanger.sources.delimited import Scan
 from straphanger.sources.tables import small_table
 from straphanger.storage import Storage, literal_path
 
-_DATASET_NAME = rf"({'|'.join(MODES)})_([0-9]{{8}})\.json"
 _CATALOG_TYPE = "map<string, array<string>>"
 
 # Everything up to the next NaN that stands outside a string. Old exports wrote that for null.
@@ -72,11 +74,19 @@ class _JsonFiles:
         return Scan(parsed.join(listing, "uri"), rejects.dropna())
 
 
-def _with_dataset(rows: DataFrame, name: Column, pattern: str) -> DataFrame:
-    """Add the ``mode`` and ``service_date`` that ``name`` holds, dropping rows without them."""
-    day = parse_compact_date(F.regexp_extract(name, pattern, 2))
-    dated = rows.withColumns({"mode": F.regexp_extract(name, pattern, 1), "service_date": day})
-    return dated.where(F.col("service_date").isNotNull())
+def _with_dataset(rows: DataFrame, name: Column, feed_names: FeedNames, whole: bool) -> DataFrame:
+    """Add the ``mode`` and ``service_date`` that ``name`` holds, dropping rows without them.
+
+    Unless the ``whole`` of it must be a dataset's name, other text may surround that.
+    """
+    modes = {feed: mode for mode, feed in (FEED_NAMES | dict(feed_names)).items()}
+    dataset = rf"({'|'.join(map(re.escape, modes))})_([0-9]{{8}})\.json"
+    pattern = rf"\A{dataset}(?:\.gz)?\z" if whole else dataset
+    return (
+        rows.withColumn("mode", renamed(F.regexp_extract(name, pattern, 1), modes))
+        .withColumn("service_date", parse_compact_date(F.regexp_extract(name, pattern, 2)))
+        .where(F.col("service_date").isNotNull())
+    )
 
 
 def _whole_number(text: Column) -> Column:
@@ -84,13 +94,13 @@ def _whole_number(text: Column) -> Column:
     return parse_int(F.regexp_replace(text, r"\.0+$", ""))
 
 
-def scan_trips_json(spark: SparkSession, folder: str) -> Scan:
-    """Typed, nested trips from the ``{mode}_{yyyyMMdd}.json`` and ``.json.gz`` under ``folder``."""
+def scan_trips_json(spark: SparkSession, folder: str, feed_names: FeedNames = FEED_NAMES) -> Scan:
+    """Typed, nested trips from the ``{feed}_{yyyyMMdd}.json`` and ``.json.gz`` under ``folder``."""
     files = _JsonFiles(spark, folder, "*_????????.{json,json.gz}")
     keys = dict.fromkeys([*layout.TRIP_KEYS.values(), *layout.BUS_TRIP_KEYS.values()])
     members = ", ".join(f"{key}: string" for key in keys)
     datasets = files.read(
-        _with_dataset(files.listing, _file_name(), rf"\A{_DATASET_NAME}(?:\.gz)?\z"),
+        _with_dataset(files.listing, _file_name(), feed_names, whole=True),
         f"array<struct<{members}, {layout.STOPS_KEY}: array<array<string>>>>",
     )
     trip, is_bus = F.col("trip"), F.col("mode") == BUS
@@ -153,7 +163,7 @@ def scan_lookup_json(spark: SparkSession, folder: str) -> Scan:
     return Scan(members, lookups.rejects)
 
 
-def _listed_datasets(catalogs: DataFrame) -> DataFrame:
+def _listed_datasets(catalogs: DataFrame, feed_names: FeedNames) -> DataFrame:
     listings = (
         catalogs.select("file_path", F.explode("content").alias("folder", "names"))
         .select("file_path", "folder", F.explode("names").alias("name"))
@@ -163,29 +173,30 @@ def _listed_datasets(catalogs: DataFrame) -> DataFrame:
     newest_first = Window.partitionBy("file_path", "mode").orderBy(
         F.desc("service_date"), "dataset_path"
     )
-    mode_labels = F.create_map(*[F.lit(text) for pair in MODE_LABELS.items() for text in pair])
-    return _with_dataset(listings, F.col("dataset_path"), _DATASET_NAME).select(
+    return _with_dataset(listings, F.col("dataset_path"), feed_names, whole=False).select(
         F.col("file_path").alias("catalog_path"),
         "mode",
         F.row_number().over(newest_first).alias("date_rank"),
         "dataset_path",
         "service_date",
-        mode_labels[F.col("mode")].alias("mode_label"),
+        renamed(F.col("mode"), MODE_LABELS).alias("mode_label"),
         service_date_label(F.col("service_date")).alias("date_label"),
     )
 
 
-def scan_catalogs(spark: SparkSession, folder: str) -> DataFrame:
+def scan_catalogs(
+    spark: SparkSession, folder: str, feed_names: FeedNames = FEED_NAMES
+) -> DataFrame:
     """The datasets that each catalog under ``folder`` lists, newest first by mode, with labels."""
     files = _JsonFiles(spark, folder, layout.CATALOG_FILE)
-    return _listed_datasets(files.read(files.listing, _CATALOG_TYPE).rows)
+    return _listed_datasets(files.read(files.listing, _CATALOG_TYPE).rows, feed_names)
 
 
-def parse_catalogs(documents: DataFrame) -> DataFrame:
+def parse_catalogs(documents: DataFrame, feed_names: FeedNames = FEED_NAMES) -> DataFrame:
     """As :func:`scan_catalogs`, for files that a table holds as ``file_path`` and ``body``."""
     catalogs = documents.where(_file_name() == layout.CATALOG_FILE)
     content = computed_once(_parse(F.col("body"), _CATALOG_TYPE))
-    return _listed_datasets(catalogs.withColumn("content", content))
+    return _listed_datasets(catalogs.withColumn("content", content), feed_names)
 
 
 def service_date_menu(catalogs: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from tests.compare import assert_same_rows
 MAY = DateRange.parse("20240501", "20240503")
 
 
-def test_columns_are_bound_by_each_files_own_header(spark, tmp_path):
+def test_columns_are_bound_by_each_files_own_header(spark, tmp_path, caplog):
     files = {
         "a [1]/ferry_20240501.txt": "﻿RUN_NUMBER|STOP_SEQ|LOCATION\r\n007|1| Quay \r\n",
         "b/ferry_20240502.txt": 'remark|stop_seq|Run_Number\nx|tbc|"R\n|2|NA',
@@ -33,6 +33,7 @@ def test_columns_are_bound_by_each_files_own_header(spark, tmp_path):
         rows.select(F.day("file_date"), "run_number", "stop_seq", "location"),
         [(1, "007", 1, " Quay "), (2, '"R', None, None), (2, None, 2, None)],
     )
+    assert "b/ferry_20240502.txt lacks capacity, deprt_actual, direction, location" in caplog.text
 
 
 def test_damaged_lines_are_quarantined_with_file_and_reason(spark, tmp_path):

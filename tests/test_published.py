@@ -54,6 +54,16 @@ def test_trips_are_published_in_the_tuple_layout_with_a_catalog(spark, tmp_path)
     assert bus["STOPS"] == [[1, "01", "08:00:00", "08:00:00", 40]]
 
 
+def test_datasets_can_go_by_the_senders_own_names_for_the_modes(spark, tmp_path):
+    trips, buses = table(spark, "stored_trips", [trip("A")]), table(spark, "stored_bus_trips", [])
+    feed_names = {"rail": "TRAIN"}
+    publish.export_trips(trips, buses, str(tmp_path), feed_names)
+    assert "processed/TRAIN_20240327.json" in files_in(tmp_path)
+    read_back = readers.scan_trips_json(spark, str(tmp_path), feed_names).rows
+    assert column(read_back, "mode") == ["rail"]
+    assert column(readers.scan_catalogs(spark, str(tmp_path), feed_names), "mode") == ["rail"]
+
+
 def test_a_busy_day_is_split_into_volumes_that_a_rerun_replaces(spark, tmp_path):
     def export(names, day):
         rows = [trip("A", trip_name=name, service_date=day) for name in names]
