@@ -45,12 +45,14 @@ def _publish(
     storage = Storage(grouped.sparkSession)
     with storage.temporary_folder(folder) as drafts:
         lines = grouped.sortWithinPartitions("part", *order).select("part", "line_text")
-        lines.write.partitionBy("part").text(f"{drafts}/parts", compression)
+        # Whatever the cluster's defaults, a part must be one file, compressed only on request.
+        writer = lines.write.options(maxRecordsPerFile=0, compression=compression or "none")
+        writer.partitionBy("part").text(f"{drafts}/parts")
 
         parts = defaultdict(dict)
-        for draft in storage.list_files(f"{drafts}/parts"):
-            path, _, number = unquote(re.match("part=([^/]*)/", draft)[1]).rpartition("/")
-            parts[_checked(path)][int(number)] = f"{drafts}/parts/{draft}"
+        for draft in storage.list_files(drafts, "parts"):
+            path, _, number = unquote(re.search("/part=([^/]*)/", draft)[1]).rpartition("/")
+            parts[_checked(path)][int(number)] = f"{drafts}/{draft}"
         for path, numbered in parts.items():
             if len(numbered) > 1 and storage.exists(f"{folder}/{path}"):
                 raise FileExistsError(f"{path} is in parts, which cannot replace it in {folder}")

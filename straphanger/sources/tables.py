@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -38,7 +39,12 @@ class Tables:
         """A table under its declared schema."""
         columns = TABLE_COLUMNS[name]
         reader = self.spark.read.schema(ddl(columns))
-        return reader.parquet(literal_path(self.path(name))).select(*columns)
+        try:
+            return reader.parquet(literal_path(self.path(name))).select(*columns)
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                raise FileNotFoundError(f"there is no table {name} in {self.folder}") from error
+            raise
 
     def calls(self, mode: str) -> DataFrame:
         """The raw extract rows of one mode."""

@@ -199,3 +199,9 @@ def test_the_command_line_explains_a_missing_extract(spark, landing, store, caps
     with pytest.raises(SystemExit):
         cli.main(["day", "20240503", "rail", "--input", str(landing), "--store", store.folder])
     assert "no extract found for rail_20240503" in capsys.readouterr().err
+
+
+def test_the_command_line_explains_a_missing_table(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "list_stations", "--tables", str(tmp_path)])
+    assert "there is no table stored_trips" in capsys.readouterr().err

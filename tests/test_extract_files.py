@@ -125,6 +125,13 @@ def test_a_large_file_is_written_in_parts_that_read_back_as_one(spark, tmp_path)
         write_lines(numbered_lines(spark, 2000), str(tmp_path), ["id"], 160)
 
 
+def test_a_session_limit_on_records_per_file_loses_no_lines(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", 2)
+    write_lines(numbered_lines(session, 5), str(tmp_path), ["id"])
+    assert files_in(tmp_path) == {"big.txt": b"0\n1\n2\n3\n4\n"}
+
+
 def test_a_failed_write_leaves_the_earlier_file_as_it_was(spark, tmp_path):
     write_lines(numbered_lines(spark, 2), str(tmp_path), ["id"])
     breaks = F.when(F.col("id") == 90, F.raise_error("disk full")).otherwise(F.col("line_text"))
