@@ -8,7 +8,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from straphanger.days import ALL_DAYS, DateRange, Periods, parse_day
-from straphanger.formats import PARQUET, PIPE_SEPARATED
 from straphanger.jobs import warehouse
 from straphanger.jobs.build import TripBuild
 from straphanger.jobs.extract_files import prefilter_rail_extracts
@@ -22,7 +21,7 @@ from straphanger.sinks.trip_store import TripStore
 from straphanger.sources.extracts import LandedExtracts
 from straphanger.sources.lookups import Lookups
 from straphanger.sources.tables import Tables
-from straphanger.streaming.base import Arrivals
+from straphanger.streaming.arrivals import LandedFiles, RowFiles
 from straphanger.streaming.bus import BusCallDedupe, CrowdingAlerts
 from straphanger.streaming.light_rail import LateCallMerge
 from straphanger.streaming.rail import RailTripHeaders, StationLoadWindows
@@ -118,11 +117,11 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
-    """Keep a table current as files of extract rows arrive."""
+    """Keep a table current as extracts arrive."""
     job = _STREAMS[args.job]
     lookups = Lookups(spark, args.lookups or args.input)
     needs = [lookups.line_codes] if job is RailTripHeaders else []
-    arrivals = Arrivals(args.input, PIPE_SEPARATED if args.text else PARQUET)
+    arrivals = RowFiles(args.input) if args.parquet else LandedFiles(args.input, _layout(args))
     job(spark, args.output, *needs).start(arrivals, args.every).awaitTermination()
 
 
@@ -150,9 +149,8 @@ def build_parser() -> argparse.ArgumentParser:
         metavar="MODE=NAME",
         help="what a mode is called in folder and file names",
     )
-    lookups = argparse.ArgumentParser(add_help=False)
-    lookups.add_argument("--lookups", help="folder with line_codes.csv and routes.txt")
-    landing = argparse.ArgumentParser(add_help=False, parents=[feeds, lookups])
+    landing = argparse.ArgumentParser(add_help=False, parents=[feeds])
+    landing.add_argument("--lookups", help="folder with line_codes.csv and routes.txt")
     landing.add_argument("--flat", action="store_true", help="extracts lie in the folder itself")
     building = argparse.ArgumentParser(add_help=False, parents=[landing])
     building.add_argument(
@@ -191,9 +189,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(_snapshot, ["store", "tables"])
     command(_publish, ["tables", "output"], feeds)
 
-    stream = command(_stream, ["input", "output"], lookups)
+    stream = command(_stream, ["input", "output"], landing)
     stream.add_argument("job", choices=_STREAMS)
-    stream.add_argument("--text", action="store_true", help="pipe-separated files, not Parquet")
+    stream.add_argument("--parquet", action="store_true", help="typed rows, not raw extracts")
     stream.add_argument("--every", help="keep running, and look for files at this interval")
 
     queries = all_queries()

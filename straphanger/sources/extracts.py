@@ -4,7 +4,7 @@ Both kinds of source give a mode's columns with ``file_date`` and ``src_pos``, s
 build trips take either.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -22,13 +22,23 @@ from straphanger.sources.tables import Tables, small_table
 from straphanger.sources.text_files import FileParts, TextFiles, find_files
 
 
+def scan_files(
+    files: TextFiles,
+    mode: str,
+    null_tokens: Sequence[str] = NULL_TOKENS,
+    containing: str | None = None,
+) -> Scan:
+    """Read extracts of one mode. Rows and rejects get the ``file_date`` in their file's name."""
+    columns, day = EXTRACT_COLUMNS[mode], file_date()
+    rows = read_pipe_separated(files, columns, null_tokens, containing, file_date=day)
+    return Scan(rows, rejected_lines(files, file_date=day))
+
+
 def scan_extracts(spark: SparkSession, folder: str, mode: str, numbered: bool = False) -> Scan:
     """Read every extract of ``mode`` under ``folder``, whichever subfolder it lies in."""
     found = find_files(spark, folder).items()
     extracts = {path: uris for path, uris in found if extract_day(path, mode)}
-    files = TextFiles(spark, extracts, numbered)
-    rows = read_pipe_separated(files, EXTRACT_COLUMNS[mode], file_date=file_date())
-    return Scan(rows, rejected_lines(files, file_date=file_date()))
+    return scan_files(TextFiles(spark, extracts, numbered), mode)
 
 
 class Extracts(Protocol):
@@ -86,10 +96,7 @@ class LandedExtracts:
         found = {path: uris for day in days for path, uris in deliveries.get(day, {}).items()}
         in_order = sorted(found, key=self.layout.precedence)
         files = TextFiles(self.spark, {path: found[path] for path in in_order})
-        rows = read_pipe_separated(
-            files, EXTRACT_COLUMNS[mode], self.null_tokens, containing, file_date=file_date()
-        )
-        return Scan(rows, rejected_lines(files, file_date=file_date()))
+        return scan_files(files, mode, self.null_tokens, containing)
 
     def file_paths(self) -> DataFrame:
         """The ``file_path`` of everything that has landed, extract or not."""

@@ -1,4 +1,4 @@
-"""What the streaming jobs share: the file source, and a table that each batch is merged into.
+"""What the streaming jobs share: a stored table into which each batch is merged.
 
 Extract rows may come days late and must still count, so no watermark could ever let Spark drop
 state. The jobs therefore keep none on the executors. Each batch is reduced to summaries that can
@@ -6,45 +6,24 @@ be combined in any order, and these are merged into the stored days that they be
 """
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from straphanger.formats import PARQUET, FileFormat
+from straphanger.sinks.partitioned import PartitionedTable
 from straphanger.sinks.upsert import UpsertTable
-from straphanger.sources.schemas import TABLE_COLUMNS, ddl
+from straphanger.sources.schemas import TABLE_COLUMNS
 from straphanger.sources.tables import small_table
-from straphanger.storage import literal_path
-
-
-@dataclass(frozen=True)
-class Arrivals:
-    """A folder in which files of extract rows appear, with their ``src_pos`` and ``file_date``."""
-
-    folder: str
-    file_format: FileFormat = PARQUET
-    files_per_batch: int = 1000
-
-    def stream(self, spark: SparkSession, mode: str) -> DataFrame:
-        """The rows of one mode as a stream, under the declared schema."""
-        return spark.readStream.load(
-            literal_path(self.folder),
-            self.file_format.name,
-            ddl(TABLE_COLUMNS[f"{mode}_calls"]),
-            maxFilesPerTrigger=self.files_per_batch,
-            # By default Spark passes over files dated a week before the newest it has seen.
-            maxFileAge="36500d",
-            **self.file_format.read_options,
-        )
+from straphanger.streaming.arrivals import Arrivals
 
 
 class IncrementalJob(ABC):
     """A stream of one mode's extract rows, summarised into a table under ``folder``.
 
-    The folder also holds the stream's checkpoint. Starting a job on the same folder again resumes
-    it, and neither loses nor doubles a row.
+    The folder also holds the stream's checkpoint, and any ``rejected_lines`` of raw files.
+    Starting a job on the same folder again resumes it, and neither loses nor doubles a row.
     """
 
     mode: ClassVar[str]
@@ -76,10 +55,18 @@ class IncrementalJob(ABC):
 
     def start(self, arrivals: Arrivals, every: str | None = None) -> StreamingQuery:
         """Look for new files ``every`` interval, such as ``1 minute``, or else only once."""
+        quarantine = PartitionedTable(self.spark, f"{self.folder}/rejected_lines", ["batch_id"])
+
+        def take_in(batch: DataFrame, batch_id: int) -> None:
+            scan = arrivals.scan(batch, batch_id, self.mode)
+            if scan.rejects is not None:
+                quarantine.replace(scan.rejects.withColumn("batch_id", F.lit(batch_id)))
+            self.process(scan.rows, batch_id)
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             arrivals.stream(self.spark, self.mode)
-            .writeStream.foreachBatch(self.process)
+            .writeStream.foreachBatch(take_in)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()

@@ -50,5 +50,13 @@ def test_slices_grow_when_the_cuts_would_exceed_their_bound(rows, monkeypatch):
     assert sliced.count() == 6000
 
 
+def test_the_deepest_search_can_be_planned_and_joined(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 1)
+    rows = spark.range(ordering.MAX_CUTS).withColumn("key", F.lit("hot"))
+    numbered = ordering.number_rows(rows, ["key"], ["id"], "place")
+    places = spark.range(1, ordering.MAX_CUTS + 1).selectExpr("id AS place", "id - 1 AS id")
+    assert numbered.join(places, ["place", "id"]).count() == ordering.MAX_CUTS
+
+
 def test_no_rows_need_no_slices(rows):
     assert ordering.number_rows(rows.where("id < 0"), ["key"], ["id"], "place").count() == 0

@@ -3,14 +3,15 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from straphanger import cli
 from straphanger.formats import PARQUET, PIPE_SEPARATED
 from straphanger.sinks.partitioned import PartitionedTable
 from straphanger.sinks.upsert import UpsertTable
-from straphanger.streaming.base import Arrivals
+from straphanger.streaming.arrivals import LandedFiles, RowFiles
 from straphanger.streaming.bus import BusCallDedupe, CrowdingAlerts
 from straphanger.streaming.light_rail import LateCallMerge
 from straphanger.streaming.rail import RailTripHeaders, StationLoadWindows
-from tests.builders import DAY, at, column, files_in, table
+from tests.builders import DAY, at, column, files_in, table, write_files
 from tests.compare import assert_same_rows
 
 TOTAL = {"card_type": "All card types", "trip_name": "1A", "act_stop_stn": "Ash"}
@@ -21,7 +22,7 @@ def deliver(spark, tmp_path):
     """Add a file of rows, then run the job from its checkpoint as a new process would."""
 
     def run(job_class, rows, *arguments, file_format=PARQUET, **shared):
-        arrivals = Arrivals(str(tmp_path / "arrivals"), file_format)
+        arrivals = RowFiles(str(tmp_path / "arrivals"), file_format)
         file = table(spark, f"{job_class.mode}_calls", rows, **shared).coalesce(1)
         file.write.save(arrivals.folder, file_format.name, "append", **file_format.write_options)
         return job_class(spark, str(tmp_path / "job"), *arguments).catch_up(arrivals)
@@ -138,3 +139,35 @@ def test_a_late_row_completes_a_run_of_crowded_stops(deliver):
 
     assert crowded_at(1, 3, 5, 5, 6).isEmpty()
     assert_same_rows(crowded_at(4, 3), [(DAY, "01", 3, 5, 60)])
+
+
+def test_raw_extracts_are_streamed_from_the_landing_folder(spark, tmp_path):
+    # The cut line and the misfiled extract are made up for the test.
+    landing, job_dir = tmp_path / "landing zone", str(tmp_path / "job")
+    first = "TRIP_ID|TRANSIT_STOP_SEQUENCE|TRANSIT_STOP\ncut\n01|1|first\n01|1|repeat"
+    second = "TRANSIT_STOP|TRIP_ID|TRANSIT_STOP_SEQUENCE\nlate|01|1\nnext|01|2"
+    for files in (
+        {"b/bus/2024-03/bus_20240327.txt": first, "b/bus/2024-04/bus_20240328.txt": first},
+        {"a/bus/2024-03/bus_20240327.txt": second},
+    ):
+        folders = ["--input", write_files(landing, files), "--output", job_dir]
+        cli.main(["stream", "bus-calls", *folders])
+
+    winners = BusCallDedupe(spark, job_dir).read().select("file_date", "transit_stop", "rows_seen")
+    assert_same_rows(winners, [(DAY, "first", 3), (DAY, "next", 1)])
+    assert column(spark.read.parquet(f"{job_dir}/rejected_lines"), "line_text") == ["cut"]
+
+
+def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    job = BusCallDedupe(spark, str(tmp_path / "job"))
+    query = job.start(LandedFiles(str(landing)), every="200 milliseconds")
+    try:
+        extract = {"bus/2024-03/bus_20240327.txt": "TRIP_ID|TRANSIT_STOP_SEQUENCE\n01|1"}
+        write_files(tmp_path / "upload", extract)
+        (tmp_path / "upload").rename(landing / "sender")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert column(job.read(), "trip_id") == ["01"]
