@@ -28,17 +28,16 @@ OBJECT = ("{", "}")
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
 
-def _stop_tuples(*middle_fields: str) -> Column:
-    """The JSON of a trip's entries, each as the tuple ``[seq, *middle_fields, load]``.
+def _stop_tuples(*fields: str) -> Column:
+    """The JSON of a trip's entries, each as a tuple of ``fields``.
 
     Spark's arrays hold one type, so entries are written as objects, whose keys are then taken out.
     No value can be mistaken for a key, because the quotes inside values are escaped.
     """
-    entries = F.arrays_zip(*[f"stops.{field}" for field in ("seq", *middle_fields, "load")])
-    text = F.replace(F.to_json(entries, _JSON_OPTIONS), F.lit('{"seq":'), F.lit("["))
-    for field in middle_fields:
-        text = F.replace(text, F.lit(f',"{field}":'), F.lit(","))
-    return F.regexp_replace(text, ',"load":([^}]*)}', ",$1]")
+    objects = F.to_json(F.arrays_zip(*[f"stops.{field}" for field in fields]), _JSON_OPTIONS)
+    members = ",".join(f'"{field}":(.*?)' for field in fields)
+    values = ",".join(f"${group}" for group in range(1, len(fields) + 1))
+    return F.regexp_replace(objects, rf"(?s)\{{{members}\}}", f"[{values}]")
 
 
 def _dataset(feed_names: FeedNames, ending: str) -> Column:
@@ -58,14 +57,14 @@ def _records(trips: DataFrame, keys: Mapping[str, str], stops: Column, name: Col
 
 def trip_records(trips: DataFrame, feed_names: FeedNames = FEED_NAMES) -> DataFrame:
     """Each rail-family trip as a JSON ``record``, with the name of its ``dataset``."""
-    stops = _stop_tuples("stop", "call_time")
+    stops = _stop_tuples("seq", "stop", "call_time", "load")
     return _records(trips, layout.TRIP_KEYS, stops, _dataset(feed_names, ".json"))
 
 
 def bus_trip_records(bus_trips: DataFrame, feed_names: FeedNames = FEED_NAMES) -> DataFrame:
     """Each bus trip as a JSON ``record``, with the name of its ``dataset``."""
     trips = as_common_trips(with_peak_load(bus_trips))
-    stops = _stop_tuples("stop", "sched_time", "actual_time")
+    stops = _stop_tuples("seq", "stop", "sched_time", "actual_time", "load")
     return _records(trips, layout.BUS_TRIP_KEYS, stops, _dataset(feed_names, ".json.gz"))
 
 

@@ -54,6 +54,12 @@ def test_trips_are_published_in_the_tuple_layout_with_a_catalog(spark, tmp_path)
     assert bus["STOPS"] == [[1, "01", "08:00:00", "08:00:00", 40]]
 
 
+def test_stop_names_that_look_like_json_are_published_unharmed(spark):
+    names = ['","load":1},{"seq":2', "}", "ends with,", "$1\\", "line\nbreaks\u2028"]
+    (row,) = writers.trip_records(table(spark, "stored_trips", [trip(names)])).collect()
+    assert [stop[1] for stop in json.loads(row.record)["STOPS"]] == names
+
+
 def test_datasets_can_go_by_the_senders_own_names_for_the_modes(spark, tmp_path):
     trips, buses = table(spark, "stored_trips", [trip("A")]), table(spark, "stored_bus_trips", [])
     feed_names = {"rail": "TRAIN"}
