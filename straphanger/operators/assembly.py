@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from straphanger.functions.arrays import first_of, last_of
 from straphanger.functions.names import shorten_ferry_trip, shorten_metro_trip
 from straphanger.functions.times import anchor_time_of_day
-from straphanger.operators.ordering import Order, SlicedWindow, hash_first, nulls_last, sort_key
+from straphanger.operators.ordering import Order, SlicedWindow, hash_first, sort_key
 from straphanger.settings import BUS, FERRY, LIGHT_RAIL, RAIL
 
 TRIP = ("service_date", "trip_key")
@@ -28,9 +28,14 @@ _TRIP_NAMERS = {
 }
 
 
+def _seq_rank() -> Column:
+    """The sequence number, or for a null one a number above every other."""
+    return F.coalesce("seq", F.lit(2**31))
+
+
 def stop_order() -> Order:
     """The order of a trip's calls: by sequence number with nulls last, then as listed."""
-    return [*nulls_last("seq"), "src_pos"]
+    return [_seq_rank(), "src_pos"]
 
 
 def nested_stops(*fields: str) -> Column:
@@ -45,8 +50,8 @@ def first_row(order: Order, *columns: str) -> Column:
 
 
 def first_valid(column: str) -> Column:
-    """Aggregate: the first non-null value of ``column`` in stop order."""
-    return F.min_by(column, F.when(F.col(column).isNotNull(), sort_key(stop_order())))
+    """Aggregate: the first non-null ``column`` of calls that are one per sequence number."""
+    return F.min_by(column, F.when(F.col(column).isNotNull(), _seq_rank()))
 
 
 def peak_load() -> Column:
