@@ -1,5 +1,7 @@
 """Expressions over arrays such as a trip's entries. They run within the row, with no shuffle."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,13 +31,30 @@ def after(values: Column, position: Column) -> Column:
     return F.slice(values, position + 1, F.size(values))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, even if ``body`` uses it for every element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def running_totals(values: Column, element_type: str = "bigint") -> Column:
-    """For each element the sum of the array up to and including it."""
-    return F.aggregate(
-        values,
-        F.array().cast(f"array<{element_type}>"),
-        lambda totals, value: F.array_append(totals, F.coalesce(last_of(totals), F.lit(0)) + value),
-    )
+    """For each element the sum of the array up to and including it.
+
+    Each pass adds the total that lies twice as far back as in the pass before, which takes
+    n log n steps. Appending one total at a time would copy the array n times.
+    """
+
+    def add_earlier(totals: Column, distance: Column) -> Column:
+        def extended(total: Column, index: Column) -> Column:
+            return F.when(index < distance, total).otherwise(total + totals[index - distance])
+
+        return F.transform(totals, extended)
+
+    def scan(terms: Column) -> Column:
+        passes = F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.size(terms), F.lit(1)))))
+        distances = F.transform(passes, lambda power: F.pow(F.lit(2), power).cast("int"))
+        return F.aggregate(distances, terms, add_earlier)
+
+    return let(values.cast(f"array<{element_type}>"), scan)
 
 
 def mean_of(values: Column) -> Column:

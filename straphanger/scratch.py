@@ -4,6 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,14 @@ from straphanger.storage import Storage, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A property of the calling thread, which ``session.run_together`` hands on to its jobs.
+_SCOPE_PROPERTY = "straphanger.scratch.scope"
+
+
+@cache
+def _single_machine_folder() -> str:
+    return f"file:{Path(tempfile.mkdtemp(prefix='straphanger-')).resolve()}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -20,13 +30,29 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="straphanger-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, within the innermost ``released_afterwards`` if any."""
+    parent = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or shared_folder(spark)
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def released_afterwards(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, the intermediate tables of the queries that were built in this block.
+
+    Their DataFrames read those tables, so save or show the results before the block ends.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    with Storage(spark).temporary_folder(shared_folder(spark)) as folder:
+        context.setLocalProperty(_SCOPE_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE_PROPERTY, outer)
 
 
 def materialise(rows: DataFrame, folder: str | None = None) -> DataFrame:

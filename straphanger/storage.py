@@ -56,6 +56,11 @@ class Storage:
         system, located = self._locate(path)
         return system.exists(located)
 
+    def qualified(self, path: str) -> str:
+        """``path`` with its scheme and authority, so that it means the same on every machine."""
+        system, located = self._locate(path)
+        return system.makeQualified(located).toString()
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless they exist."""
         system, located = self._locate(path)
@@ -105,11 +110,15 @@ class Storage:
 
     def write_text(self, path: str, text: str) -> None:
         """Write a small control file, so that readers see the old text or the new, never part."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a small file under another name, and then move it into place."""
         folder, _, name = path.rpartition("/")
         draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
         system, located = self._locate(draft)
         with closing(system.create(located)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         self.move(draft, path)
 
     def move(self, source: str, target: str) -> None:
