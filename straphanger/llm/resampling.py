@@ -24,10 +24,10 @@ from straphanger.llm.workers import blocks, by_blocks, ship_package
 from straphanger.scratch import scratch_space
 
 # Weights are those of an excerpt of this many tokens, so that length does not pass for quality.
-EXCERPT_TOKENS = 512
+EXCERPT_TOKENS = 128
 
 # Both models mix in as much of the uniform distribution as adds this to each target bucket.
-_PSEUDO_COUNT = 1.0
+_PSEUDO_COUNT = 10.0
 # Log ratios are summed as integers, so that a text gets the same weight in every pass.
 _SCALE = 1 << 20
 # One labelled document in so many is kept out of the target model, to size the sample with.
@@ -183,7 +183,7 @@ def fit_sampler(
     text_column: str = "text",
     label_column: str = "is_target",
     max_labels: int = 250_000,
-    bucket_bits: int = 17,
+    bucket_bits: int = 16,
     seed: int = 0,
 ) -> ImportanceSampler:
     """Fit both models, and find the key that admits the top ``sample_size`` documents.
