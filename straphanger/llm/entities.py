@@ -35,7 +35,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _EMAIL = rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:[{_LETTER}0-9-]++\.){{1,16}}\p{{L}}{{2,}}+"
 _NUMBERS = {
     IP: rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
-    CARD: r"(?<!\d\.)(?:[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5})",
+    CARD: r"(?<!\d\.)(?:\d{16}|[2-6]\d{12,18}|\d{4}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5})",
     NATIONAL_ID: r"\d{3}-\d\d-\d{4}",
     PHONE: (
         r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}"
