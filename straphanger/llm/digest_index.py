@@ -69,11 +69,11 @@ class DigestIndex:
     def _append(self, groups: DataFrame, batch: str) -> DataFrame:
         """Store the digests that are new, and give every group the index's entry for it."""
         layout = self._layout(groups.schema["best"].dataType["id"].dataType.simpleString())
-        groups = groups.hint("merge")
+        # Given more partitions than the index has buckets, Spark would shuffle the index to match.
+        groups = groups.repartition(layout["buckets"], "digest").hint("merge")
         with self._table(**layout) as table:
             unseen = groups.join(self._spark.table(table), "digest", "left_anti")
-            entries = unseen.select("digest", "best.id", F.lit(batch))
-            entries.repartition(layout["buckets"], "digest").write.insertInto(table)
+            unseen.select("digest", "best.id", F.lit(batch)).write.insertInto(table)
 
             is_new = (F.col("batch") == batch) & F.col("keep_id").eqNullSafe(F.col("best.id"))
             kept_serial = F.when(is_new, F.col("best.serial")).alias("kept_serial")
