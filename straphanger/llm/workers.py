@@ -4,15 +4,15 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache
 from importlib import resources
-from importlib.resources.abc import Traversable
 from itertools import pairwise
+from pathlib import Path
+from threading import Lock
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +22,11 @@ from straphanger.storage import Storage
 # Blocks of about this much text keep the working arrays within a processor's cache.
 BLOCK_BYTES = 1 << 18
 
+_supplied_contexts = WeakSet()
+_supplying = Lock()
 
-def _add_sources(archive: zipfile.ZipFile, folder: Traversable, path: str) -> None:
+
+def _add_sources(archive: zipfile.ZipFile, folder: Path | zipfile.Path, path: str) -> None:
     for item in folder.iterdir():
         if item.is_dir():
             _add_sources(archive, item, f"{path}/{item.name}")
@@ -31,21 +34,23 @@ def _add_sources(archive: zipfile.ZipFile, folder: Traversable, path: str) -> No
             archive.writestr(f"{path}/{item.name}", item.read_bytes())
 
 
-@cache
-def _ship(context: SparkContext, folder: str) -> None:
-    package = __name__.partition(".")[0]
+def _zipped(package: str) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         _add_sources(archive, resources.files(package), package)
-    storage = Storage(SparkSession.active())
-    path = storage.qualified(f"{folder}/{package}-{uuid.uuid4().hex}.zip")
-    storage.write_bytes(path, content.getvalue())
-    context.addPyFile(path)
+    return content.getvalue()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Let the workers import this package, also where it is not installed on their machines."""
-    _ship(spark.sparkContext, shared_folder(spark))
+    context, package = spark.sparkContext, __name__.partition(".")[0]
+    with _supplying:
+        if context not in _supplied_contexts:
+            storage = Storage(spark)
+            path = storage.qualified(f"{shared_folder(spark)}/{package}-{uuid.uuid4().hex}.zip")
+            storage.write_bytes(path, _zipped(package))
+            context.addPyFile(path)
+            _supplied_contexts.add(context)
 
 
 def blocks(values: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
