@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from straphanger.functions.arrays import after, fingerprint, following, preceding, running_totals
+from straphanger.functions.arrays import (
+    after,
+    fingerprint,
+    following,
+    maxima_table,
+    maximum_between,
+    preceding,
+    running_totals,
+)
 from straphanger.functions.times import seconds_between, to_seconds
 from straphanger.operators.entries import explode_entries, with_peak_load
 from straphanger.operators.ordering import number_rows
@@ -56,13 +64,13 @@ def segment_loads(trips: DataFrame) -> DataFrame:
 def direct_journey_crowding(trips: DataFrame) -> DataFrame:
     """Travel time and the worst load met, for each pair of stations joined by a direct trip.
 
-    The rides that a trip offers are walked within its row and summed on the spot. There is no
-    self-join, and only one row per station pair leaves each task.
+    The rides that a trip offers are walked within its row and summed on the spot, each in a
+    fixed number of steps. There is no self-join, and one row per station pair leaves each task.
     """
     calls = trips.withColumns(
         {
             "stations": F.col("stops.stop"),
-            "loads": F.col("stops.load"),
+            "maxima": maxima_table(F.col("stops.load")),
             "seconds": F.transform("stops.call_time", lambda time: to_seconds(time)),
         }
     )
@@ -70,7 +78,8 @@ def direct_journey_crowding(trips: DataFrame) -> DataFrame:
     rides = explode_entries(calls, from_stop=F.col("stations"), left_at=F.col("seconds")).select(
         "*", F.posexplode(after(F.col("stations"), position)).alias("stops_passed", "to_stop")
     )
-    worst_load = F.coalesce(F.array_max(F.slice("loads", position + 1, stops_ridden)), F.lit(0))
+    highest = maximum_between(F.col("maxima"), position + 1, position + stops_ridden)
+    worst_load = F.coalesce(highest, F.lit(0))
     duration = F.element_at("seconds", position + stops_ridden) - F.col("left_at")
     return (
         rides.where(F.col("from_stop") != F.col("to_stop"))

@@ -3,11 +3,12 @@
 Extracts only say what ran, so a service's own history stands in for its timetable.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from straphanger.analytics.crowding import SERVICE
 from straphanger.functions.times import day_type
+from straphanger.operators.entries import first_visits
 from straphanger.scratch import materialise
 
 # Something is usual if it happens in at least this per cent of at least this many cases.
@@ -40,19 +41,33 @@ def missed_services(all_trips: DataFrame) -> DataFrame:
 
 
 def skipped_stops(all_trips: DataFrame) -> DataFrame:
-    """The stops at which a trip did not call, although its service usually does."""
-    trips = all_trips.withColumn("called", F.array_distinct(F.array_compact("stops.stop")))
+    """The stops at which a trip did not call, although its service usually does.
+
+    Names are compared without regard to padding and case. ``has_unnamed_call`` marks a trip that
+    called somewhere without a name, which may have been that very stop.
+    """
+
+    def folded(name: Column) -> Column:
+        spelling = F.when(F.trim(name) != "", F.trim(name))
+        return F.struct(F.lower(spelling).alias("stop"), spelling.alias("spelling"))
+
+    trips = all_trips.withColumn("stops", F.transform("stops.stop", folded))
     runs = trips.groupBy(*SERVICE).agg(F.count("*").alias("runs")).where(F.col("runs") >= MIN_CASES)
-    # A service has hardly more usual stops than its longest trip has entries.
+    # A service has hardly more usual stops than its longest trip has entries. The greatest
+    # spelling is one that is not in capitals, if there is such a one.
     usual = (
-        trips.select(*SERVICE, F.explode("called").alias("stop"))
+        first_visits(trips, "spelling")
         .groupBy(*SERVICE, "stop")
-        .count()
+        .agg(F.count("*").alias("visits"), F.max("spelling").alias("spelling"))
         .join(runs, list(SERVICE))
-        .where(100 * F.col("count") >= USUAL_PERCENT * F.col("runs"))
+        .where(100 * F.col("visits") >= USUAL_PERCENT * F.col("runs"))
         .groupBy(*SERVICE)
-        .agg(F.collect_list("stop").alias("usual"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("stop", "spelling"))).alias("usual"))
+    )
+    return (
+        trips.join(materialise(usual), list(SERVICE))
+        .withColumn("has_unnamed_call", F.size(F.array_compact("stops.stop")) < F.size("stops"))
+        .withColumn("skipped", F.explode(F.array_except(F.map_keys("usual"), "stops.stop")))
+        .withColumn("stop", F.element_at("usual", F.col("skipped")))
+        .select(*SERVICE, "service_date", "trip_no", "stop", "has_unnamed_call")
     )
-    skipped = F.explode(F.array_except("usual", "called")).alias("stop")
-    compared = trips.join(materialise(usual), list(SERVICE))
-    return compared.select(*SERVICE, "service_date", "trip_no", skipped)

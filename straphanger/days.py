@@ -8,8 +8,9 @@ from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from straphanger.settings import MODES
+from straphanger.settings import BUS, MODES
 
 
 def parse_day(text: str) -> date:
@@ -72,3 +73,28 @@ def days_by_mode(datasets: Iterable[Dataset]) -> dict[str, list[date]]:
     for mode, day in sorted(datasets):
         days[mode].append(day)
     return dict(days)
+
+
+@dataclass(frozen=True)
+class TripChoice:
+    """The mode, service day and trip name that a user asks for. ``None`` stands for all."""
+
+    mode: str | None = None
+    day: date | None = None
+    trip_name: str | None = None
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The chosen rows. A table by mode or day is read only in the chosen partitions.
+
+        Rows without a ``mode`` are those of buses, which are named by their ``trip_id``.
+        """
+        mode = F.col("mode") if "mode" in rows.columns else F.lit(BUS)
+        name = F.col("trip_id" if "trip_id" in rows.columns else "trip_name")
+        wanted = (mode, self.mode), (F.col("service_date"), self.day), (name, self.trip_name)
+        for column, value in wanted:
+            if value is not None:
+                rows = rows.where(column == value)
+        return rows
+
+
+EVERY_TRIP = TripChoice()

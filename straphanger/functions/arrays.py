@@ -1,10 +1,13 @@
 """Expressions over arrays such as a trip's entries. They run within the row, with no shuffle."""
 
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Combine = Callable[[Column, Column], Column]
+
 
 def following(values: Column, after_last: float | None = None) -> Column:
     """For each element the one after it, and ``after_last`` for the last."""
@@ -36,25 +39,75 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def running_totals(values: Column, element_type: str = "bigint") -> Column:
-    """For each element the sum of the array up to and including it.
+def _doublings(values: Column) -> Column:
+    """The powers of two up to the length of an array."""
+    powers = F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.size(values), F.lit(1)))))
+    return F.transform(powers, lambda power: F.pow(F.lit(2), power).cast("int"))
 
-    Each pass adds the total that lies twice as far back as in the pass before, which takes
-    n log n steps. Appending one total at a time would copy the array n times.
-    """
 
-    def add_earlier(totals: Column, distance: Column) -> Column:
-        def extended(total: Column, index: Column) -> Column:
-            return F.when(index < distance, total).otherwise(total + totals[index - distance])
+def _with_earlier(values: Column, distance: Column, combine: Combine) -> Column:
+    """Combine each element with the one that lies ``distance`` before it, where there is one."""
+
+    def combined(value: Column, index: Column) -> Column:
+        return F.when(index < distance, value).otherwise(combine(values[index - distance], value))
+
+    return F.transform(values, combined)
+
 
-        return F.transform(totals, extended)
+def running(values: Column, combine: Combine) -> Column:
+    """For each element the associative ``combine`` of the array up to and including it.
+
+    Each pass reaches twice as far back as the one before, which takes n log n steps. Appending one
+    result at a time would copy the array n times.
+    """
 
     def scan(terms: Column) -> Column:
-        passes = F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.size(terms), F.lit(1)))))
-        distances = F.transform(passes, lambda power: F.pow(F.lit(2), power).cast("int"))
-        return F.aggregate(distances, terms, add_earlier)
+        return F.aggregate(
+            _doublings(terms), terms, lambda so_far, back: _with_earlier(so_far, back, combine)
+        )
+
+    return let(values, scan)
+
+
+def running_totals(values: Column, element_type: str = "bigint") -> Column:
+    """For each element the sum of the array up to and including it."""
+    return running(values.cast(f"array<{element_type}>"), operator.add)
+
+
+def maxima_table(values: Column) -> Column:
+    """Rows 0, 1, 2 and so on, with the maximum of the 1, 2, 4 ... elements that end at each one."""
+
+    def extended(rows: Column, distance: Column) -> Column:
+        wider = let(last_of(rows), lambda row: _with_earlier(row, distance, F.greatest))
+        return F.concat(rows, F.array(wider))
+
+    return F.aggregate(_doublings(values), F.array(values), extended)
+
+
+def maximum_between(table: Column, first: Column, last: Column) -> Column:
+    """The maximum from one position to another, in two looks into a :func:`maxima_table`."""
+    # The half keeps the logarithm of a power of two from being rounded down to the one before.
+    level = F.floor(F.log2(last - first + 1.5)).cast("int")
+    width = F.call_function("shiftleft", F.lit(1), level)
+    return F.greatest(table[level][first + width - 2], table[level][last - 1])
+
+
+def first_positions(values: Column) -> Column:
+    """For each element the position of the first that equals it. Repeats are found by sorting."""
+    positions = F.slice(F.sequence(F.lit(1), F.size(values)), 1, F.size(values))
+
+    def regroup(ordered: Column) -> Column:
+        def if_new(it: Column, index: Column) -> Column:
+            is_repeat = (index > 0) & it["value"].eqNullSafe(F.get(ordered, index - 1)["value"])
+            return F.when(~is_repeat, it["position"])
+
+        openers = F.transform(ordered, if_new)
+        firsts = running(openers, lambda earlier, own: F.coalesce(own, earlier))
+        return F.sort_array(F.arrays_zip(ordered["position"], firsts.alias("first")))["first"]
 
-    return let(values.cast(f"array<{element_type}>"), scan)
+    pairs = F.sort_array(F.arrays_zip(values.alias("value"), positions.alias("position")))
+    has_repeats = F.size(F.array_distinct(values)) < F.size(values)
+    return F.when(has_repeats, let(pairs, regroup)).otherwise(positions)
 
 
 def mean_of(values: Column) -> Column:

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from straphanger.functions.arrays import after
+from straphanger.functions.arrays import after, let, running
 from straphanger.functions.times import HOUR, add_seconds, seconds_between
 from straphanger.operators.entries import explode_entries
 from straphanger.scratch import Scratch, materialise, scratch_space
@@ -60,6 +60,24 @@ def fewest_rides(trips: DataFrame, hub: str) -> DataFrame:
         return _lowest_costs(patterns, hub, ride_on, scratch).withColumnRenamed("cost", "rides")
 
 
+def _calls_reached(calls: Column, boardings: Column) -> Column:
+    """The calls of a trip that come after one of its boardings, both in position and in time."""
+
+    def as_event(position: Column, leaves: Column) -> Column:
+        return F.struct(position.alias("position"), leaves.alias("leaves"))
+
+    def reached(events: Column) -> Column:
+        def if_reached(event: Column, earliest: Column) -> Column:
+            call = F.element_at(calls, event["position"])
+            return F.when(event["leaves"].isNull() & (earliest <= call["cost"]), call)
+
+        return F.array_compact(F.zip_with(events, running(events["leaves"], F.least), if_reached))
+
+    # An arrival leaves at no time, so it sorts before the boarding at its own position.
+    arrivals = F.transform(calls, lambda _, index: as_event(index + 1, F.lit(None).cast("bigint")))
+    return let(F.sort_array(F.concat(arrivals, boardings)), reached)
+
+
 def earliest_arrival(trips: DataFrame, hub: str, start_second: int = 7 * HOUR) -> DataFrame:
     """The earliest arrival at each station, leaving ``hub`` at ``start_second`` of each day.
 
@@ -78,11 +96,6 @@ def earliest_arrival(trips: DataFrame, hub: str, start_second: int = 7 * HOUR) -
         runs = scratch.save(trips.select("service_date", "trip_no", usable.alias("stops")))
         calls = explode_entries(runs, "station", leaves=F.col("stops.cost")).drop("stops")
 
-        def is_reached(call: Column, index: Column) -> Column:
-            return F.exists(
-                "boardings", lambda it: (it["position"] <= index) & (it["leaves"] <= call["cost"])
-            )
-
         def ride_on(frontier: DataFrame) -> DataFrame:
             boarded = (
                 calls.join(frontier, STATION_DAY)
@@ -90,7 +103,7 @@ def earliest_arrival(trips: DataFrame, hub: str, start_second: int = 7 * HOUR) -
                 .groupBy("trip_no")
                 .agg(F.collect_list(F.struct("position", "leaves")).alias("boardings"))
             )
-            reached = F.inline(F.filter("stops", is_reached))
+            reached = F.inline(_calls_reached(F.col("stops"), F.col("boardings")))
             return runs.join(boarded, "trip_no").select("service_date", reached)
 
         return _lowest_costs(runs, hub, ride_on, scratch).select(

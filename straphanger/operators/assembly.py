@@ -154,6 +154,26 @@ def rail_family_events(calls_by_mode: Mapping[str, DataFrame], line_codes: DataF
     return _as_events(with_line_codes(events, line_codes))
 
 
+def rail_visits(calls: DataFrame, line_codes: DataFrame) -> DataFrame:
+    """Each rail call at a named ``station``, with its ``position`` and its trip's header and peak.
+
+    ``at_time`` is the time of the trip's first call there. No trip is gathered in one place.
+    """
+    header = F.struct("src_pos", *RAIL_FAMILY_HEADER, "origin", "destination")
+    call = F.struct(sort_key(stop_order()), "call_time")
+    trip = SlicedWindow(calls, TRIP, stop_order(), "src_pos")
+    visits = trip.with_columns(
+        position=trip.row_number().cast("int"),
+        header=trip.minimum(header),
+        peak_load=F.coalesce(-trip.minimum(-F.col("load")), F.lit(0)),
+        at_time=trip.minimum_per("stop", call)["call_time"],
+    )
+    visit = ("position", F.col("stop").alias("station"), "at_time", "peak_load", "header.*")
+    named = visits.where(F.col("stop").isNotNull()).select(F.lit(RAIL).alias("mode"), *TRIP, *visit)
+    trip_name = shorten_metro_trip(F.col("line"), F.col("trip_key"))
+    return with_line_codes(named.drop("src_pos"), line_codes).withColumn("trip_name", trip_name)
+
+
 def bus_events(calls: DataFrame) -> DataFrame:
     """As :func:`rail_family_events` for buses, with clock texts anchored to the service day."""
     # Calls are one per sequence number, so the length of the route bounds this window.

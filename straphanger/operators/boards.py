@@ -9,17 +9,18 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from straphanger.functions.arrays import computed_once, first_of, last_of
+from straphanger.functions.arrays import computed_once, first_of, first_positions, last_of
 from straphanger.functions.loads import load_band, load_percentage
 from straphanger.functions.names import direction_label, joined_label, title_case
 from straphanger.functions.times import anchor_time_of_day, clock_label, short_clock, time_text
 from straphanger.operators.entries import (
     as_common_trips,
     explode_entries,
+    identity_of,
     with_graded_capacity,
     with_peak_load,
 )
-from straphanger.operators.ordering import Order, hash_first, nulls_last, number_rows
+from straphanger.operators.ordering import hash_first, nulls_last, number_rows, sorted_by
 
 STATION_BOARD = ("mode", "service_date", "station")
 ROUTE_BOARD = ("service_date", "route")
@@ -30,7 +31,8 @@ CHARTED_DIRECTIONS = ("Inbound", "Outbound")
 
 PAGE_SIZE = 10
 
-# Up to this rank, Spark trims every board to its leading rows before the shuffle.
+# Up to this rank, Spark trims every board to its leading rows before the shuffle. Deeper pages
+# come from the same sort keys, with long boards cut into slices instead.
 _TRIMMED_RANKS = 1000
 
 
@@ -42,9 +44,9 @@ def station_visits(trips: DataFrame, station: str | None = None) -> DataFrame:
     """
     if station is not None:
         trips = trips.where(F.array_contains("stops.stop", station))
-    calls = {"stations": F.col("stops.stop"), "times": F.col("stops.call_time")}
+    calls = {"firsts": first_positions(F.col("stops.stop")), "times": F.col("stops.call_time")}
     entries = explode_entries(with_peak_load(trips).withColumns(calls), "stop", "call_time")
-    first_call = F.array_position("stations", F.col("station")).cast("int") - 1
+    first_call = F.element_at("firsts", F.col("position")) - 1
     return (
         entries.withColumnRenamed("stop", "station")
         .where(F.col("station").isNotNull() if station is None else F.col("station") == station)
@@ -54,14 +56,14 @@ def station_visits(trips: DataFrame, station: str | None = None) -> DataFrame:
     )
 
 
-def station_board(
-    trips: DataFrame, station: str | None = None, trip_id: str = "trip_no"
-) -> DataFrame:
-    """The trips that call at each station and day, ranked by time, with their crowding band.
+def station_board(trips: DataFrame, station: str | None = None) -> DataFrame:
+    """The trips that call at each station and day, ranked by time, with their crowding band."""
+    trip_id = "trip_no" if "trip_no" in trips.columns else "trip_key"
+    return rank_visits(station_visits(with_graded_capacity(trips), station), trip_id)
 
-    ``trip_id`` names the column that tells a day's trips apart, and that breaks ties.
-    """
-    visits = station_visits(with_graded_capacity(trips), station)
+
+def rank_visits(visits: DataFrame, trip_id: str) -> DataFrame:
+    """Visits as the rows of station boards. ``trip_id`` tells a day's trips apart, and ties."""
     order = [*nulls_last("at_time"), trip_id, "position"]
     return number_rows(visits, STATION_BOARD, order, "board_rank", sample_by=trip_id).select(
         trip_id,
@@ -87,12 +89,18 @@ def trips_on_route(bus_trips: DataFrame, route: str | None = None) -> DataFrame:
     return trips if route is None else trips.where(F.col("route") == F.upper(F.lit(route)))
 
 
-def with_terminal_suburbs(bus_trips: DataFrame, stops: DataFrame) -> DataFrame:
-    """Add ``origin`` and ``destination``: the suburbs of a bus trip's first and last entry."""
-    suburbs = stops.select("stop_id", title_case(F.col("suburb")).alias("suburb"))
+def with_terminal_suburbs(
+    bus_trips: DataFrame, stops: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``origin`` and ``destination``: the suburbs of a bus trip's first and last entry.
+
+    ``scope`` names the columns that say which of several lists of stops applies to a trip.
+    """
+    suburbs = stops.select(*scope, "stop_id", title_case(F.col("suburb")).alias("suburb"))
     for end, pick in (("origin", first_of), ("destination", last_of)):
         located = bus_trips.withColumn("stop_id", pick(F.col("stops.stop")))
-        bus_trips = located.join(suburbs, "stop_id", "left").withColumnRenamed("suburb", end)
+        located = located.join(suburbs, [*scope, "stop_id"], "left")
+        bus_trips = located.withColumnRenamed("suburb", end)
     return bus_trips.drop("stop_id")
 
 
@@ -101,9 +109,7 @@ def route_board(bus_trips: DataFrame, stops: DataFrame, route: str | None = None
     trips = with_terminal_suburbs(with_peak_load(trips_on_route(bus_trips, route)), stops)
     peak, capacity = F.col("peak_load"), F.col("capacity")
     return trips.select(
-        "trip_no",
-        *ROUTE_BOARD,
-        "trip_id",
+        *dict.fromkeys([*identity_of(bus_trips), *ROUTE_BOARD, "trip_id"]),
         direction_label(F.col("direction")).alias("direction_label"),
         "origin",
         "destination",
@@ -203,15 +209,20 @@ def facet_counts(
 
 def page_board(
     board: DataFrame,
-    order: Order,
+    sort_by: str,
+    ascending: bool = True,
     page: int = 1,
     page_size: int = PAGE_SIZE,
     keys: Sequence[str] = STATION_BOARD,
+    ties: Sequence[str] = ("trip_no", "position"),
 ) -> DataFrame:
-    """One page of every board in ascending ``order``. ``row_no`` is the place on the board."""
+    """One page of every board, sorted by one column. ``row_no`` is the place on the board.
+
+    In either direction nulls come last, and equal values go by the rising columns of ``ties``.
+    """
     if page < 1 or page_size < 1:
         raise ValueError("page and page_size count from 1")
-    last = page * page_size
+    last, order = page * page_size, [*sorted_by(board, sort_by, ascending), *ties]
     if last <= _TRIMMED_RANKS:
         row_no = F.row_number().over(Window.partitionBy(*hash_first(keys)).orderBy(*order))
         numbered = board.withColumn("row_no", row_no)

@@ -4,7 +4,7 @@ Each rule is a predicate that says which rows stay. Text is compared exactly, an
 values to drop keeps nulls.
 """
 
-from collections.abc import Sequence
+from collections.abc import Sequence, Set
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,6 +101,14 @@ def has_trip_key() -> Column:
     return F.col("trip_key").isNotNull()
 
 
+def drops_all_rows(mode: str, absent: Set[str], rules: CleaningRules = DEFAULT_RULES) -> bool:
+    """Whether no row of an extract can reach a trip when it lacks the ``absent`` columns."""
+    essential = {SOURCE_COLUMNS[mode].get(name) for name in ("trip_key", "row_date")}
+    if rules.card_total is not None and not rules.card_total_in_any_field:
+        essential.add("card_type")
+    return bool(essential & absent) or {"route", "route_variant"} <= absent
+
+
 def is_informative_bus_row() -> Column:
     """Bus rows other than those of a near-empty bus from no known depot."""
     is_unknown = F.col("depot").eqNullSafe(UNKNOWN_DEPOT)
@@ -155,7 +163,9 @@ def _as_calls(mode: str, rows: DataFrame) -> DataFrame:
 
 def rail_total_rows(extract: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The conformed all-card rows of the urban rail lines."""
-    is_kept = is_card_total(rules.card_total) & is_urban_line(rules.regional_lines)
+    # Only the source sees every field of a line, so it has applied that form of the rule.
+    marker = None if rules.card_total_in_any_field else rules.card_total
+    is_kept = is_card_total(marker) & is_urban_line(rules.regional_lines)
     return conform(RAIL, extract).where(is_kept)
 
 

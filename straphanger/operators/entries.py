@@ -7,7 +7,7 @@ its ``seq``, the sequence number that the extract reported.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from straphanger.functions.arrays import peak_of
+from straphanger.functions.arrays import first_positions, peak_of
 from straphanger.functions.loads import effective_capacity
 from straphanger.settings import BUS
 
@@ -36,9 +36,18 @@ def explode_entries(trips: DataFrame, *fields: str, **aligned: Column) -> DataFr
 
 def first_visits(trips: DataFrame, *fields: str) -> DataFrame:
     """The entries at which a trip first calls at each stop, with ``stop`` and ``fields``."""
-    entries = explode_entries(trips.withColumn("visited", F.col("stops.stop")), "stop", *fields)
-    is_first = F.array_position("visited", F.col("stop")) == F.col("position")
-    return entries.where(is_first).drop("visited")
+    trips = trips.withColumn("firsts", first_positions(F.col("stops.stop")))
+    is_first = F.element_at("firsts", F.col("position")) == F.col("position")
+    entries = explode_entries(trips, "stop", *fields)
+    return entries.where(F.col("stop").isNotNull() & is_first).drop("firsts")
+
+
+def identity_of(trips: DataFrame) -> list[str]:
+    """The columns that tell trips apart: their number, or for built trips their day and key."""
+    if "trip_no" in trips.columns:
+        return ["trip_no"]
+    names = ("mode", "service_date", "trip_key", "trip_name", "trip_id")
+    return [name for name in names if name in trips.columns]
 
 
 def as_common_trips(bus_trips: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from straphanger.operators.boards import ROUTE_BOARD, trips_on_route
@@ -11,39 +11,51 @@ from straphanger.operators.ordering import SLICE, hash_first, number_rows, slice
 
 STOP_DAY = ("mode", "service_date", "stop")
 
+TRIPS_PER_PAGE = 100
 
-def _pages(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Each key's values of ``name`` in ``trip_no`` order, in numbered pages of bounded length."""
-    listed = F.sort_array(F.collect_list(F.struct("trip_no", name)))[name]
+
+def _in_order(order: str, name: str) -> Column:
+    """Aggregate: the values of ``name``, sorted by ``order``."""
+    return F.sort_array(F.collect_list(F.struct(order, name)))[name]
+
+
+def _whole_lists(rows: DataFrame, keys: Sequence[str], name: str, *columns: str) -> DataFrame:
+    """Each key's count and list of ``name`` in ``trip_no`` order, sorted a slice at a time."""
     sliced = slice_groups(rows, keys, ["trip_no"], sample_by="trip_no")
-    pages = sliced.groupBy(*hash_first([*keys, SLICE])).agg(listed.alias("trips"))
-    return pages.select(*keys, (F.col(SLICE) + 1).alias("page_no"), "trips")
+    slices = sliced.groupBy(*hash_first([*keys, SLICE]))
+    parts = slices.agg(_in_order("trip_no", name).alias("part"))
+    whole = parts.groupBy(*keys).agg(F.sum(F.size("part")), F.flatten(_in_order(SLICE, "part")))
+    return whole.toDF(*keys, *columns)
 
 
-def _whole_lists(pages: DataFrame, keys: Sequence[str], length: str, name: str) -> DataFrame:
-    """Join each key's sorted pages end to end."""
-    joined = F.flatten(F.sort_array(F.collect_list(F.struct("page_no", "trips")))["trips"])
-    return pages.groupBy(*keys).agg(F.sum(F.size("trips")).alias(length), joined.alias(name))
+def _calls(all_trips: DataFrame) -> DataFrame:
+    return explode_entries(all_trips, "stop").where(F.col("stop").isNotNull())
 
 
-def stop_trip_pages(all_trips: DataFrame) -> DataFrame:
+def stop_trip_pages(all_trips: DataFrame, page_size: int = TRIPS_PER_PAGE) -> DataFrame:
     """The names of the trips that call at each stop, once per call, a page to a row.
 
-    This is the form to store: no row and no task grows with how busy a stop is.
+    Every page but a stop's last has exactly ``page_size`` names. This is the form to store: no row
+    and no task grows with how busy a stop is.
     """
-    calls = explode_entries(all_trips, "stop").where(F.col("stop").isNotNull())
-    return _pages(calls, STOP_DAY, "trip_name")
+    if page_size < 1:
+        raise ValueError("page_size counts from 1")
+    order = ["trip_no", "position"]
+    calls = number_rows(_calls(all_trips), STOP_DAY, order, "call_no", "bigint", "trip_no")
+    page_no = (F.floor((F.col("call_no") - 1) / page_size) + 1).cast("int")
+    pages = calls.withColumn("page_no", page_no).groupBy(*hash_first([*STOP_DAY, "page_no"]))
+    listed = pages.agg(_in_order("call_no", "trip_name").alias("trips"))
+    return listed.select(*STOP_DAY, "page_no", "trips")
 
 
 def stop_trip_index(all_trips: DataFrame) -> DataFrame:
     """As :func:`stop_trip_pages`, with the whole list of a stop and day in one row."""
-    return _whole_lists(stop_trip_pages(all_trips), STOP_DAY, "visits", "trips")
+    return _whole_lists(_calls(all_trips), STOP_DAY, "trip_name", "visits", "trips")
 
 
 def route_trip_index(bus_trips: DataFrame) -> DataFrame:
     """The ids of each route's trips of a day, whichever case the route is spelt in."""
-    pages = _pages(trips_on_route(bus_trips), ROUTE_BOARD, "trip_id")
-    return _whole_lists(pages, ROUTE_BOARD, "trips", "trip_ids")
+    return _whole_lists(trips_on_route(bus_trips), ROUTE_BOARD, "trip_id", "trips", "trip_ids")
 
 
 def dedupe_trips_by_name(all_trips: DataFrame) -> DataFrame:

@@ -12,8 +12,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, NumericType
 
 from straphanger.functions.arrays import computed_once
+from straphanger.scratch import materialise
 
 SLICE = "slice"
 ROWS_PER_SLICE = 100_000
@@ -32,6 +34,23 @@ def nulls_last(name: str) -> list[Column]:
     return [F.col(name).isNull(), F.col(name)]
 
 
+def sorted_by(rows: DataFrame, name: str, ascending: bool = True) -> list[Column]:
+    """Ascending sort keys that put a column in either direction, with its nulls at the end.
+
+    Slices are cut by comparing whole keys, so a falling order is made of reversed values.
+    """
+    value, data_type = F.col(name), rows.schema[name].dataType
+    if ascending:
+        return nulls_last(name)
+    if isinstance(data_type, NumericType):
+        reverse = F.bitwise_not(value) if isinstance(data_type, IntegralType) else -value
+    else:
+        digits = F.translate(F.hex(value.cast("string")), "0123456789ABCDEF", "FEDCBA9876543210")
+        # The last mark puts a text after all those that begin with it.
+        reverse = F.concat(digits, F.lit("Z"))
+    return [value.isNull(), reverse]
+
+
 def sort_key(order: Order) -> Column:
     """One value that compares as the ascending columns of ``order`` do."""
     columns = [F.col(column) if isinstance(column, str) else column for column in order]
@@ -104,6 +123,7 @@ def slice_groups(
     """Add ``slice``, which counts from 0 and rises with ``order`` within each group.
 
     Cuts come from a hash of the rows, so a retried task puts each row in the same slice again.
+    Slices are only about ``rows_per_slice`` long. Where sizes show, use :func:`number_rows`.
     """
     sliced = _slice_if_large(rows, keys, order, rows_per_slice or ROWS_PER_SLICE, sample_by)
     return rows.withColumn(SLICE, F.lit(0)) if sliced is None else sliced.fillna({SLICE: 0})
@@ -124,8 +144,8 @@ class SlicedWindow:
     ):
         self._rows, self._keys, self._order = rows, keys, order
         self._sliced = _slice_if_large(rows, keys, order, ROWS_PER_SLICE, sample_by)
-        slice_keys = keys if self._sliced is None else [*keys, SLICE]
-        self._in_slice = Window.partitionBy(*hash_first(slice_keys)).orderBy(*order)
+        self._slice_keys = hash_first(keys if self._sliced is None else [*keys, SLICE])
+        self._in_slice = Window.partitionBy(*self._slice_keys).orderBy(*order)
         self._slices = Window.partitionBy(*keys).orderBy(SLICE)
         self._summaries: dict[str, Column] = {}
 
@@ -150,6 +170,27 @@ class SlicedWindow:
         before_slice = self._from_other_slices(F.lag(last_in_slice).over(self._slices))
         return F.coalesce(F.lag(row).over(self._in_slice), before_slice)
 
+    def latest(self, value: Column) -> Column:
+        """The last non-null ``value`` up to and including the row."""
+        earlier = self._slices.rowsBetween(Window.unboundedPreceding, -1)
+        last_in_slice = F.max_by(value, F.when(value.isNotNull(), sort_key(self._order)))
+        before_slice = self._from_other_slices(F.last(last_in_slice, True).over(earlier))
+        so_far = self._in_slice.rowsBetween(Window.unboundedPreceding, 0)
+        return F.coalesce(F.last(value, True).over(so_far), before_slice)
+
+    def minimum_per(self, name: str, value: Column) -> Column:
+        """The smallest non-null ``value`` among the group's rows that agree in column ``name``."""
+        in_slice = F.min(value).over(Window.partitionBy(*self._slice_keys, name))
+        if self._sliced is None:
+            return in_slice
+        subgroup = F.struct(*self._keys, name).alias("_subgroup")
+        label = f"_minimum_{len(self._sliced.columns)}"
+        cut = self._sliced.where(F.col(SLICE).isNotNull())
+        minima = materialise(cut.groupBy(subgroup).agg(F.min(value).alias(label)))
+        joined = self._sliced.select("*", subgroup).join(minima, "_subgroup", "left")
+        self._sliced = joined.drop("_subgroup")
+        return F.coalesce(label, in_slice)
+
     def minimum(self, value: Column) -> Column:
         """The smallest non-null ``value`` in the whole group."""
         whole = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -174,7 +215,7 @@ class SlicedWindow:
             self._sliced.select("*", slice_id)
             .join(F.broadcast(summaries), "_slice_id", "left")
             .withColumns(columns)
-            .drop("_slice_id", SLICE, *self._summaries)
+            .select(*dict.fromkeys([*self._rows.columns, *columns]))
         )
 
 

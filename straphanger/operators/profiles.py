@@ -3,6 +3,7 @@
 A load is the number of passengers on arrival at a stop.
 """
 
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,12 @@ from straphanger.functions.arrays import after, following, mean_of, peak_of
 from straphanger.functions.loads import delta_band, delta_label, load_band, load_label
 from straphanger.functions.names import joined_label
 from straphanger.functions.times import clock_label, short_clock
-from straphanger.operators.entries import explode_entries, with_graded_capacity
+from straphanger.operators.entries import (
+    as_common_trips,
+    explode_entries,
+    identity_of,
+    with_graded_capacity,
+)
 from straphanger.settings import BUS
 
 CHART_POINTS = 12
@@ -42,16 +48,25 @@ def departing_loads(trips: DataFrame, *fields: str) -> DataFrame:
 
 
 def with_stop_names(rows: DataFrame, stops: DataFrame) -> DataFrame:
-    """Add the ``stop_name`` of each row's ``stop_id``. Rows of unknown stops stay."""
-    return rows.join(stops.select("stop_id", "stop_name"), "stop_id", "left")
+    """Add the ``stop_name`` of each row's ``stop_id``, that of its day if ``stops`` are dated.
 
+    Rows of unknown stops stay.
+    """
+    keys = [name for name in ("service_date", "stop_id") if name in stops.columns]
+    return rows.join(stops.select(*keys, "stop_name"), keys, "left")
+
+
+def rail_trip_profile(
+    trips: DataFrame, next_by: NextBy = "sequence", leading: Sequence[Column | str] = ()
+) -> DataFrame:
+    """Rail-family trips stop by stop: load and net change, each with its label and band.
 
-def rail_trip_profile(trips: DataFrame, next_by: NextBy = "sequence") -> DataFrame:
-    """Rail-family trips stop by stop: load and net change, each with its label and band."""
+    Rows begin with ``leading``, by default with the columns that tell the trips apart.
+    """
     entries = load_deltas(with_graded_capacity(trips), "stop", "call_time", next_by=next_by)
     load, delta, capacity = F.col("load"), F.col("delta"), F.col("graded_capacity")
     return entries.select(
-        "trip_no",
+        *(leading or identity_of(trips)),
         "position",
         "seq",
         F.col("stop").alias("station"),
@@ -66,12 +81,15 @@ def rail_trip_profile(trips: DataFrame, next_by: NextBy = "sequence") -> DataFra
 
 
 def bus_trip_profile(
-    bus_trips: DataFrame, stops: DataFrame, next_by: NextBy = "sequence"
+    bus_trips: DataFrame,
+    stops: DataFrame,
+    next_by: NextBy = "sequence",
+    leading: Sequence[Column | str] = (),
 ) -> DataFrame:
-    """Bus trips stop by stop: stop name, load and net change, and their bands."""
+    """As :func:`rail_trip_profile` for buses, with the names of their stops."""
     entries = load_deltas(bus_trips, "stop", "actual_time", next_by=next_by)
     return with_stop_names(entries.withColumnRenamed("stop", "stop_id"), stops).select(
-        "trip_no",
+        *(leading or identity_of(bus_trips)),
         "position",
         "seq",
         "stop_id",
@@ -106,7 +124,7 @@ def rail_load_chart(trips: DataFrame) -> DataFrame:
     """The labelled departing loads of each rail-family trip that has any to chart."""
     label = joined_label(F.col("stop"), clock_label(F.col("call_time")))
     points = departing_loads(trips.where(~_departs_empty()), "stop", "call_time")
-    return points.select("trip_no", "position", label.alias("label"), "departing_load")
+    return points.select(*identity_of(trips), "position", label.alias("label"), "departing_load")
 
 
 def downsample_loads(trips: DataFrame, points: int = CHART_POINTS) -> DataFrame:
@@ -139,4 +157,42 @@ def bus_load_chart(bus_trips: DataFrame, stops: DataFrame, points: int = CHART_P
     series = downsample_loads(bus_trips.where(~_arrives_empty()), points)
     named = with_stop_names(series.withColumn("stop_id", F.col("entry.stop")), stops)
     label = joined_label(F.col("stop_name"), short_clock(F.col("entry.actual_time")))
-    return named.select("trip_no", "point_no", label.alias("label"), "mean_load", "is_tail")
+    point = ("point_no", label.alias("label"), "mean_load", "is_tail")
+    return named.select(*identity_of(bus_trips), *point)
+
+
+def _last_of_each_name(trips: DataFrame) -> DataFrame:
+    last = F.max_by(F.struct("line", "capacity", "stops"), "trip_key").alias("last")
+    names = ("mode", "service_date", "trip_name")
+    return trips.groupBy(*names).agg(last).select(*names, "last.*")
+
+
+def _group_means() -> Column:
+    """For each entry of a trip, the mean load of the chart point that it begins, if it does."""
+    loads, step = F.col("stops.load"), F.ceil(F.size("stops") / CHART_POINTS).cast("int")
+    return F.transform(
+        loads, lambda _, index: F.when(index % step == 0, mean_of(F.slice(loads, index + 1, step)))
+    )
+
+
+def trip_view(trips: DataFrame, bus_trips: DataFrame, daily_stops: DataFrame) -> DataFrame:
+    """Built trips of any mode as their page shows them: header, stop table and ``chart_load``.
+
+    A page is opened by name, so of a day's trips that share one, that with the greatest key shows.
+    """
+    trip = ("mode", "service_date", "trip_name")
+    chart_load = F.try_element_at("chart", F.col("position")).cast("double").alias("chart_load")
+    leading = (*trip, "line", "capacity", chart_load)
+
+    departing = F.when(~_departs_empty(), following(F.col("stops.load"), 0))
+    named = _last_of_each_name(trips).withColumn("chart", departing)
+    rail_family = rail_trip_profile(named, leading=leading)
+    rail_family = rail_family.withColumnRenamed("station", "stop_name")
+
+    buses = as_common_trips(bus_trips).fillna({"capacity": 0})
+    buses = buses.withColumn("chart", F.when(~_arrives_empty(), _group_means()))
+    buses = bus_trip_profile(buses, daily_stops, leading=leading)
+
+    entry = ("seq", "stop_name", "time_label", "load", "load_band", "delta", "delta_band")
+    shown = (*trip, "position", "line", "capacity", *entry, "chart_load")
+    return rail_family.select(*shown).union(buses.select(*shown))

@@ -1,16 +1,19 @@
-"""Queries for the station and route boards, and for searching, filtering and paging them."""
+"""Queries for the station and route boards, and for searching, filtering and paging them.
+
+``choice`` narrows a query to a mode, day or trip before anything is read.
+"""
 
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from straphanger.days import EVERY_TRIP, TripChoice
 from straphanger.operators import boards, dimensions
 from straphanger.operators.boards import FACETS, ROUTE_BOARD, STATION_BOARD
-from straphanger.operators.ordering import Order, nulls_last
 from straphanger.plans import sql_terms as sql
 from straphanger.plans.publishing import ROUTE_DIMENSION_SQL
-from straphanger.settings import BUS
+from straphanger.sources.lookups import bus_stops
 from straphanger.sources.tables import Tables
 
 Selection = Mapping[str, Collection[str]]
@@ -39,13 +42,17 @@ _PLACED_BUS_TRIPS = f"""(
     LEFT JOIN {sql.BUS_STOPS} AS tail ON tail.stop_id = trip.stops[-1].stop)"""
 
 
-def _visits(spark: SparkSession, data_dir: str, station: str | None = None) -> DataFrame:
-    return boards.station_visits(Tables(spark, data_dir).trips, station).select(*_SHOWN)
+def _visits(
+    spark: SparkSession, data_dir: str, choice: TripChoice, station: str | None = None
+) -> DataFrame:
+    return boards.station_visits(Tables(spark, data_dir, choice).trips, station).select(*_SHOWN)
 
 
-def station_board(spark: SparkSession, data_dir: str, station: str | None = None) -> DataFrame:
+def station_board(
+    spark: SparkSession, data_dir: str, station: str | None = None, choice: TripChoice = EVERY_TRIP
+) -> DataFrame:
     """The trips that call at each station and day, with time, peak load and crowding band."""
-    return boards.station_board(Tables(spark, data_dir).trips, station).drop("direction")
+    return boards.station_board(Tables(spark, data_dir, choice).trips, station).drop("direction")
 
 
 STATION_BOARD_SQL = f"""
@@ -58,27 +65,33 @@ FROM {_VISITS}
 """
 
 
-def trips_at_station(spark: SparkSession, data_dir: str, station: str | None = None) -> DataFrame:
+def trips_at_station(
+    spark: SparkSession, data_dir: str, station: str | None = None, choice: TripChoice = EVERY_TRIP
+) -> DataFrame:
     """The trips that call at each station, or at one, listed once per call."""
-    return _visits(spark, data_dir, station)
+    return _visits(spark, data_dir, choice, station)
 
 
 TRIPS_AT_STATION_SQL = _SHOWN_VISITS
 
 
-def first_visit_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_visit_times(
+    spark: SparkSession, data_dir: str, choice: TripChoice = EVERY_TRIP
+) -> DataFrame:
     """Each call's own time, beside that of the trip's first call there, which boards show."""
-    visits = boards.station_visits(Tables(spark, data_dir).trips)
+    visits = boards.station_visits(Tables(spark, data_dir, choice).trips)
     return visits.select("trip_no", "position", "station", "call_time", "at_time")
 
 
 FIRST_VISIT_TIMES_SQL = f"SELECT trip_no, position, station, call_time, at_time FROM {_VISITS}"
 
 
-def route_board(spark: SparkSession, data_dir: str, route: str | None = None) -> DataFrame:
+def route_board(
+    spark: SparkSession, data_dir: str, route: str | None = None, choice: TripChoice = EVERY_TRIP
+) -> DataFrame:
     """The trips of each bus route and day, with end suburbs, peak percentage and band."""
-    tables = Tables(spark, data_dir)
-    return boards.route_board(tables.bus_trips, dimensions.stop_directory(tables.calls(BUS)), route)
+    tables = Tables(spark, data_dir, choice)
+    return boards.route_board(tables.bus_trips, bus_stops(tables), route)
 
 
 ROUTE_BOARD_SQL = f"""
@@ -89,9 +102,11 @@ FROM {_PLACED_BUS_TRIPS}
 """
 
 
-def trips_on_route(spark: SparkSession, data_dir: str, route: str | None = None) -> DataFrame:
+def trips_on_route(
+    spark: SparkSession, data_dir: str, route: str | None = None, choice: TripChoice = EVERY_TRIP
+) -> DataFrame:
     """The trips of each bus route, or of one, in whichever case it is typed or stored."""
-    return boards.trips_on_route(Tables(spark, data_dir).bus_trips, route).drop("stops")
+    return boards.trips_on_route(Tables(spark, data_dir, choice).bus_trips, route).drop("stops")
 
 
 TRIPS_ON_ROUTE_SQL = """
@@ -99,10 +114,12 @@ SELECT * EXCLUDE (stops) REPLACE (upper(route) AS route) FROM stored_bus_trips
 """
 
 
-def terminal_suburbs(spark: SparkSession, data_dir: str) -> DataFrame:
+def terminal_suburbs(
+    spark: SparkSession, data_dir: str, choice: TripChoice = EVERY_TRIP
+) -> DataFrame:
     """The suburbs in which each bus trip starts and ends."""
-    tables = Tables(spark, data_dir)
-    stops = dimensions.stop_directory(tables.calls(BUS))
+    tables = Tables(spark, data_dir, choice)
+    stops = bus_stops(tables)
     placed = boards.with_terminal_suburbs(tables.bus_trips, stops)
     return placed.select("trip_no", "origin", "destination")
 
@@ -110,9 +127,11 @@ def terminal_suburbs(spark: SparkSession, data_dir: str) -> DataFrame:
 TERMINAL_SUBURBS_SQL = f"SELECT trip_no, origin, destination FROM {_PLACED_BUS_TRIPS}"
 
 
-def route_peak_series(spark: SparkSession, data_dir: str, route: str | None = None) -> DataFrame:
+def route_peak_series(
+    spark: SparkSession, data_dir: str, route: str | None = None, choice: TripChoice = EVERY_TRIP
+) -> DataFrame:
     """How each bus route's peak load moves through the day, inbound and outbound."""
-    return boards.route_peak_series(Tables(spark, data_dir).bus_trips, route)
+    return boards.route_peak_series(Tables(spark, data_dir, choice).bus_trips, route)
 
 
 ROUTE_PEAK_SERIES_SQL = f"""
@@ -125,9 +144,11 @@ FROM (SELECT * REPLACE (upper(route) AS route), {sql.anchored("start_time")} AS
 """
 
 
-def peak_load_chart(spark: SparkSession, data_dir: str, route: str | None = None) -> DataFrame:
+def peak_load_chart(
+    spark: SparkSession, data_dir: str, route: str | None = None, choice: TripChoice = EVERY_TRIP
+) -> DataFrame:
     """Each route's peak loads on one time axis, with a column per direction, as they are drawn."""
-    return boards.peak_load_chart(Tables(spark, data_dir).bus_trips, route)
+    return boards.peak_load_chart(Tables(spark, data_dir, choice).bus_trips, route)
 
 
 PEAK_LOAD_CHART_SQL = f"""
@@ -140,11 +161,14 @@ FROM ({ROUTE_PEAK_SERIES_SQL})
 
 
 def trip_summary(
-    spark: SparkSession, data_dir: str, trip_names: Collection[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    trip_names: Collection[str] | None = None,
+    choice: TripChoice = EVERY_TRIP,
 ) -> DataFrame:
     """The header card of every trip of any mode, or of the trips with the given names."""
-    tables = Tables(spark, data_dir)
-    stops = dimensions.stop_directory(tables.calls(BUS))
+    tables = Tables(spark, data_dir, choice)
+    stops = bus_stops(tables)
     return boards.trip_summary(tables.trips, tables.bus_trips, stops, trip_names)
 
 
@@ -159,9 +183,9 @@ FROM {_PLACED_BUS_TRIPS}
 """
 
 
-def label_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_routes(spark: SparkSession, data_dir: str, choice: TripChoice = EVERY_TRIP) -> DataFrame:
     """The bus routes that ran each day, labelled with their long names."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, choice)
     return boards.label_routes(tables.bus_trips, dimensions.route_dimension(tables.gtfs_routes))
 
 
@@ -172,10 +196,13 @@ FROM stored_bus_trips LEFT JOIN ({ROUTE_DIMENSION_SQL}) USING (route)
 
 
 def search_routes(
-    spark: SparkSession, data_dir: str, searches: Collection[str] = ("", "CITY", "42x", "(express)")
+    spark: SparkSession,
+    data_dir: str,
+    searches: Collection[str] = ("", "CITY", "42x", "(express)"),
+    choice: TripChoice = EVERY_TRIP,
 ) -> DataFrame:
     """For each typed text, the routes of each day whose label contains it."""
-    return boards.search_routes(label_routes(spark, data_dir), searches)
+    return boards.search_routes(label_routes(spark, data_dir, choice), searches)
 
 
 SEARCH_ROUTES_SQL = f"""
@@ -186,10 +213,13 @@ WHERE contains(lower(label), lower(search_text))
 
 
 def filter_board_facets(
-    spark: SparkSession, data_dir: str, selection: Selection = CITY_BOUND_TRUNK_LINES
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = CITY_BOUND_TRUNK_LINES,
+    choice: TripChoice = EVERY_TRIP,
 ) -> DataFrame:
     """Narrow all station boards to the chosen lines, directions, origins and destinations."""
-    return boards.filter_facets(_visits(spark, data_dir), selection)
+    return boards.filter_facets(_visits(spark, data_dir, choice), selection)
 
 
 FILTER_BOARD_FACETS_SQL = f"""
@@ -200,10 +230,13 @@ WHERE line IN ('M1', 'T2', 'L2', 'F1') AND direction IN ('Up', 'Inbound')
 
 
 def filter_route_boards(
-    spark: SparkSession, data_dir: str, selection: Selection = BUSY_CITY_BOUND_BUSES
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = BUSY_CITY_BOUND_BUSES,
+    choice: TripChoice = EVERY_TRIP,
 ) -> DataFrame:
     """Narrow all bus route boards to the chosen values of any of their columns."""
-    return boards.filter_facets(route_board(spark, data_dir), selection)
+    return boards.filter_facets(route_board(spark, data_dir, choice=choice), selection)
 
 
 FILTER_ROUTE_BOARDS_SQL = f"""
@@ -212,9 +245,14 @@ WHERE direction_label = 'Towards City' AND band IN ('red', 'maroon')
 """
 
 
-def search_board(spark: SparkSession, data_dir: str, search: str = "CENTRAL t2 up") -> DataFrame:
+def search_board(
+    spark: SparkSession,
+    data_dir: str,
+    search: str = "CENTRAL t2 up",
+    choice: TripChoice = EVERY_TRIP,
+) -> DataFrame:
     """Search all station boards. Every word must occur in the row."""
-    return boards.search_board(_visits(spark, data_dir), search)
+    return boards.search_board(_visits(spark, data_dir, choice), search)
 
 
 SEARCH_BOARD_SQL = f"""
@@ -225,9 +263,9 @@ WHERE list_bool_and(list_transform(['central', 't2', 'up'], lambda word: list_bo
 """
 
 
-def facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def facet_counts(spark: SparkSession, data_dir: str, choice: TripChoice = EVERY_TRIP) -> DataFrame:
     """Count each station board's rows by line, direction, origin and destination."""
-    return boards.facet_counts(_visits(spark, data_dir))
+    return boards.facet_counts(_visits(spark, data_dir, choice))
 
 
 FACET_COUNTS_SQL = f"""
@@ -241,18 +279,23 @@ GROUP BY ALL
 
 
 def page_board(
-    spark: SparkSession, data_dir: str, at_page: int = 1, peak_page: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    at_page: int = 1,
+    peak_page: int = 2,
+    station: str | None = None,
+    choice: TripChoice = EVERY_TRIP,
 ) -> DataFrame:
     """Two pages of every station board: one in order of clock label, one by falling peak load."""
-    visits = _visits(spark, data_dir)
+    visits = _visits(spark, data_dir, choice, station)
 
-    def page(sort_by: str, order: Order, number: int) -> DataFrame:
-        rows = boards.page_board(visits, [*order, "trip_no", "position"], number)
+    def page(label: str, column: str, ascending: bool, number: int) -> DataFrame:
+        rows = boards.page_board(visits, column, ascending, number)
         shown = ("row_no", "trip_no", "position", "trip_name", "at_label", "peak_load")
-        return rows.select(F.lit(sort_by).alias("sort_by"), *STATION_BOARD, *shown)
+        return rows.select(F.lit(label).alias("sort_by"), *STATION_BOARD, *shown)
 
-    by_time = page("at", nulls_last("at_label"), at_page)
-    return by_time.union(page("peak", [-F.col("peak_load")], peak_page))
+    by_time = page("at", "at_label", True, at_page)
+    return by_time.union(page("peak", "peak_load", False, peak_page))
 
 
 def _page_sql(sort_by: str, order: str, first_row: int) -> str:
@@ -270,10 +313,18 @@ PAGE_BOARD_SQL = "UNION ALL".join(
 )
 
 
-def page_route_boards(spark: SparkSession, data_dir: str, page: int = 1) -> DataFrame:
-    """One page of every bus route board, in order of the start time's text."""
-    order = [*nulls_last("start_time"), "trip_no"]
-    return boards.page_board(route_board(spark, data_dir), order, page, keys=ROUTE_BOARD)
+def page_route_boards(
+    spark: SparkSession,
+    data_dir: str,
+    sort_by: str = "start_time",
+    ascending: bool = True,
+    page: int = 1,
+    route: str | None = None,
+    choice: TripChoice = EVERY_TRIP,
+) -> DataFrame:
+    """One page of every bus route board, sorted by any of its columns in either direction."""
+    board = route_board(spark, data_dir, route, choice)
+    return boards.page_board(board, sort_by, ascending, page, keys=ROUTE_BOARD, ties=["trip_no"])
 
 
 PAGE_ROUTE_BOARDS_SQL = f"""

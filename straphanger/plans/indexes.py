@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from straphanger.days import EVERY_TRIP, TripChoice
 from straphanger.operators import indexes
 from straphanger.plans import sql_terms as sql
 from straphanger.sources.tables import Tables
 
 
-def stop_trip_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def stop_trip_index(
+    spark: SparkSession, data_dir: str, choice: TripChoice = EVERY_TRIP
+) -> DataFrame:
     """The trips that call at each station or bus stop each day, as one list."""
-    return indexes.stop_trip_index(Tables(spark, data_dir).all_trips)
+    return indexes.stop_trip_index(Tables(spark, data_dir, choice).all_trips)
 
 
 STOP_TRIP_INDEX_SQL = f"""
@@ -18,14 +21,31 @@ FROM {sql.ALL_ENTRIES} WHERE stop IS NOT NULL GROUP BY ALL
 """
 
 
-def stop_trip_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same index in pages of bounded length, for stops too busy for one list."""
-    return indexes.stop_trip_pages(Tables(spark, data_dir).all_trips)
+def stop_trip_pages(
+    spark: SparkSession,
+    data_dir: str,
+    page_size: int = indexes.TRIPS_PER_PAGE,
+    choice: TripChoice = EVERY_TRIP,
+) -> DataFrame:
+    """The same index in pages of a fixed length, for stops too busy for one list."""
+    return indexes.stop_trip_pages(Tables(spark, data_dir, choice).all_trips, page_size)
 
 
-def route_trip_index(spark: SparkSession, data_dir: str) -> DataFrame:
+STOP_TRIP_PAGES_SQL = f"""
+SELECT mode, service_date, stop, ((call_no - 1) // 100 + 1)::INT AS page_no,
+    list(trip_name ORDER BY call_no) AS trips
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY mode, service_date, stop ORDER BY trip_no) AS call_no
+    FROM {sql.ALL_ENTRIES} WHERE stop IS NOT NULL)
+GROUP BY ALL
+"""
+
+
+def route_trip_index(
+    spark: SparkSession, data_dir: str, choice: TripChoice = EVERY_TRIP
+) -> DataFrame:
     """The trips of each bus route each day, as one list."""
-    return indexes.route_trip_index(Tables(spark, data_dir).bus_trips)
+    return indexes.route_trip_index(Tables(spark, data_dir, choice).bus_trips)
 
 
 ROUTE_TRIP_INDEX_SQL = """
@@ -35,9 +55,11 @@ FROM stored_bus_trips GROUP BY ALL
 """
 
 
-def dedupe_trips_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_trips_by_name(
+    spark: SparkSession, data_dir: str, choice: TripChoice = EVERY_TRIP
+) -> DataFrame:
     """Each day's trips keyed by display name, the last one winning."""
-    return indexes.dedupe_trips_by_name(Tables(spark, data_dir).all_trips)
+    return indexes.dedupe_trips_by_name(Tables(spark, data_dir, choice).all_trips)
 
 
 DEDUPE_TRIPS_BY_NAME_SQL = f"""
@@ -48,9 +70,9 @@ QUALIFY trip_no = max(trip_no) OVER same_name
 """
 
 
-def list_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_stations(spark: SparkSession, data_dir: str, choice: TripChoice = EVERY_TRIP) -> DataFrame:
     """Each day's stations per mode, in display order."""
-    return indexes.list_stations(Tables(spark, data_dir).trips)
+    return indexes.list_stations(Tables(spark, data_dir, choice).trips)
 
 
 LIST_STATIONS_SQL = f"""

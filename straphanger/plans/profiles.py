@@ -1,19 +1,24 @@
-"""Queries for the stop-by-stop profile and the load chart of every trip."""
+"""Queries for the stop-by-stop profile and the load chart of every trip.
+
+``choice`` narrows a query to a mode, day or trip before anything is read.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from straphanger.days import EVERY_TRIP, TripChoice
 from straphanger.operators import profiles
-from straphanger.operators.dimensions import stop_directory
 from straphanger.operators.entries import explode_entries
 from straphanger.operators.profiles import CHART_POINTS, NextBy
 from straphanger.plans import sql_terms as sql
-from straphanger.settings import BUS
+from straphanger.sources.lookups import bus_stops
 from straphanger.sources.tables import Tables
 
 
-def rail_trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def rail_trip_profile(
+    spark: SparkSession, data_dir: str, choice: TripChoice = EVERY_TRIP
+) -> DataFrame:
     """Every rail, light rail and ferry trip stop by stop: load, net change and their bands."""
-    return profiles.rail_trip_profile(Tables(spark, data_dir).trips)
+    return profiles.rail_trip_profile(Tables(spark, data_dir, choice).trips)
 
 
 RAIL_TRIP_PROFILE_SQL = f"""
@@ -25,10 +30,12 @@ FROM (SELECT *, {sql.DELTA} AS delta FROM {sql.ENTRIES})
 """
 
 
-def bus_trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def bus_trip_profile(
+    spark: SparkSession, data_dir: str, choice: TripChoice = EVERY_TRIP
+) -> DataFrame:
     """Every bus trip stop by stop: stop name, load, net change and their bands."""
-    tables = Tables(spark, data_dir)
-    return profiles.bus_trip_profile(tables.bus_trips, stop_directory(tables.calls(BUS)))
+    tables = Tables(spark, data_dir, choice)
+    return profiles.bus_trip_profile(tables.bus_trips, bus_stops(tables))
 
 
 BUS_TRIP_PROFILE_SQL = f"""
@@ -40,20 +47,27 @@ LEFT JOIN {sql.BUS_STOPS} AS known ON known.stop_id = stop
 """
 
 
-def named_bus_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+def named_bus_stops(
+    spark: SparkSession, data_dir: str, choice: TripChoice = EVERY_TRIP
+) -> DataFrame:
     """The name of the stop at each entry of every bus trip."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, choice)
     entries = explode_entries(tables.bus_trips, "stop").withColumnRenamed("stop", "stop_id")
-    named = profiles.with_stop_names(entries, stop_directory(tables.calls(BUS)))
+    named = profiles.with_stop_names(entries, bus_stops(tables))
     return named.select("trip_no", "position", "stop_id", "stop_name")
 
 
 NAMED_BUS_STOPS_SQL = f"SELECT trip_no, position, stop_id, stop_name FROM ({BUS_TRIP_PROFILE_SQL})"
 
 
-def load_deltas(spark: SparkSession, data_dir: str, next_by: NextBy = "position") -> DataFrame:
+def load_deltas(
+    spark: SparkSession,
+    data_dir: str,
+    next_by: NextBy = "position",
+    choice: TripChoice = EVERY_TRIP,
+) -> DataFrame:
     """Net boardings at each rail-family entry, by default against its true neighbour."""
-    entries = profiles.load_deltas(Tables(spark, data_dir).trips, next_by=next_by)
+    entries = profiles.load_deltas(Tables(spark, data_dir, choice).trips, next_by=next_by)
     return entries.select("trip_no", "position", "seq", "load", "delta")
 
 
@@ -64,9 +78,11 @@ FROM {sql.ENTRIES}
 """
 
 
-def departing_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+def departing_loads(
+    spark: SparkSession, data_dir: str, choice: TripChoice = EVERY_TRIP
+) -> DataFrame:
     """The passengers with whom each rail-family trip leaves each of its stops."""
-    entries = profiles.departing_loads(Tables(spark, data_dir).trips, "stop", "call_time")
+    entries = profiles.departing_loads(Tables(spark, data_dir, choice).trips, "stop", "call_time")
     return entries.select("trip_no", "position", "stop", "call_time", "departing_load")
 
 
@@ -77,9 +93,11 @@ FROM {sql.ENTRIES}
 """
 
 
-def rail_load_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+def rail_load_chart(
+    spark: SparkSession, data_dir: str, choice: TripChoice = EVERY_TRIP
+) -> DataFrame:
     """The labelled series of departing loads that is charted for each rail-family trip."""
-    return profiles.rail_load_chart(Tables(spark, data_dir).trips)
+    return profiles.rail_load_chart(Tables(spark, data_dir, choice).trips)
 
 
 RAIL_LOAD_CHART_SQL = f"""
@@ -89,9 +107,11 @@ FROM ({DEPARTING_LOADS_SQL}) QUALIFY max(departing_load) OVER (PARTITION BY trip
 """
 
 
-def downsampled_loads(spark: SparkSession, data_dir: str, points: int = CHART_POINTS) -> DataFrame:
+def downsampled_loads(
+    spark: SparkSession, data_dir: str, points: int = CHART_POINTS, choice: TripChoice = EVERY_TRIP
+) -> DataFrame:
     """The load series of every bus trip reduced to ``points`` means, flat ones included."""
-    series = profiles.downsample_loads(Tables(spark, data_dir).bus_trips, points)
+    series = profiles.downsample_loads(Tables(spark, data_dir, choice).bus_trips, points)
     point = ("entry.stop", "entry.actual_time", "mean_load", "is_tail")
     return series.select("trip_no", "point_no", *point)
 
@@ -110,10 +130,12 @@ WHERE position = len(stops) AND len(stops) % step <> 1
 """
 
 
-def bus_load_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+def bus_load_chart(
+    spark: SparkSession, data_dir: str, choice: TripChoice = EVERY_TRIP
+) -> DataFrame:
     """About twelve labelled mean loads for each bus trip that has any load to chart."""
-    tables = Tables(spark, data_dir)
-    return profiles.bus_load_chart(tables.bus_trips, stop_directory(tables.calls(BUS)))
+    tables = Tables(spark, data_dir, choice)
+    return profiles.bus_load_chart(tables.bus_trips, bus_stops(tables))
 
 
 BUS_LOAD_CHART_SQL = f"""
@@ -123,9 +145,11 @@ QUALIFY max(mean_load) OVER (PARTITION BY trip_no) > 0
 """
 
 
-def flag_low_patronage(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_low_patronage(
+    spark: SparkSession, data_dir: str, choice: TripChoice = EVERY_TRIP
+) -> DataFrame:
     """Flag the trips of all modes that carry too few passengers to chart."""
-    return profiles.flag_low_patronage(Tables(spark, data_dir).all_trips)
+    return profiles.flag_low_patronage(Tables(spark, data_dir, choice).all_trips)
 
 
 FLAG_LOW_PATRONAGE_SQL = f"""

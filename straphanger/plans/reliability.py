@@ -159,15 +159,20 @@ def skipped_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SKIPPED_STOPS_SQL = f"""
 WITH runs AS (
-    SELECT * EXCLUDE (stops), count(*) OVER (PARTITION BY mode, line, trip_name) AS runs
+    SELECT * EXCLUDE (stops), count(*) OVER (PARTITION BY mode, line, trip_name) AS runs,
+        len(list_filter(stops, lambda s: coalesce(trim(s.stop, ' '), '') = '')) > 0
+            AS has_unnamed_call
     FROM {sql.ALL_TRIPS}
 ), calls AS (
-    SELECT DISTINCT mode, line, trip_name, trip_no, stop FROM {sql.ALL_ENTRIES}
-    WHERE stop IS NOT NULL
+    SELECT mode, line, trip_name, trip_no, lower(trim(stop, ' ')) AS place,
+        first(trim(stop, ' ') ORDER BY position) AS spelling
+    FROM {sql.ALL_ENTRIES} WHERE trim(stop, ' ') <> '' GROUP BY ALL
+), usual AS (
+    SELECT mode, line, trip_name, place, max(spelling) AS stop, count(*) AS visits
+    FROM calls GROUP BY ALL
 )
-SELECT mode, line, trip_name, service_date, trip_no, stop
-FROM runs JOIN (SELECT mode, line, trip_name, stop, count(*) AS visits FROM calls GROUP BY ALL)
-    USING (mode, line, trip_name)
-ANTI JOIN (SELECT mode, trip_no, stop FROM calls) USING (mode, trip_no, stop)
+SELECT mode, line, trip_name, service_date, trip_no, stop, has_unnamed_call
+FROM runs JOIN usual USING (mode, line, trip_name)
+ANTI JOIN (SELECT mode, trip_no, place FROM calls) USING (mode, trip_no, place)
 WHERE runs >= 5 AND 5 * visits >= 4 * runs
 """

@@ -82,10 +82,12 @@ DEFAULT_LINE_CODES = {
 class CleaningRules:
     """Which extract rows count towards trips.
 
-    Set ``card_total`` to ``None`` for rail extracts that hold nothing but total rows.
+    Set ``card_total`` to ``None`` for rail extracts that hold nothing but total rows. Set
+    ``card_total_in_any_field`` for those that name their fare card column otherwise.
     """
 
     card_total: str | None = CARD_TOTAL
+    card_total_in_any_field: bool = False
     regional_lines: tuple[str, ...] = REGIONAL_LINES
     public_route_type: int = PUBLIC_BUS_ROUTE_TYPE
     excluded_routes: tuple[str, ...] = EXCLUDED_ROUTES

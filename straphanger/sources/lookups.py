@@ -1,4 +1,4 @@
-"""The two lookups that trip building needs besides the extracts."""
+"""The lookups that trip building and the bus boards need besides their own rows."""
 
 from dataclasses import dataclass
 from functools import cached_property
@@ -6,8 +6,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from straphanger.operators.dimensions import stop_directory
 from straphanger.scratch import materialise
-from straphanger.settings import DEFAULT_LINE_CODES
+from straphanger.settings import BUS, DEFAULT_LINE_CODES
 from straphanger.sources.gtfs import ROUTES_FILE, scan_gtfs_routes
 from straphanger.sources.schemas import TABLE_COLUMNS, ddl
 from straphanger.sources.tables import Tables, small_table
@@ -51,3 +52,10 @@ class Lookups:
             raise FileNotFoundError(f"buses need a {ROUTES_FILE} or its table in {self.folder}")
         # Once written, the list has a measured size, and can be broadcast without a shuffle first.
         return materialise(scan_gtfs_routes(self.spark, self.folder, ROUTES_FILE))
+
+
+def bus_stops(tables: Tables) -> DataFrame:
+    """The stop directory that archiving stored, or else one derived from all bus extracts."""
+    if tables.has("bus_stops"):
+        return tables.read("bus_stops")
+    return stop_directory(tables.calls(BUS))

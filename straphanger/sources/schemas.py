@@ -116,6 +116,19 @@ TABLE_COLUMNS: dict[str, Columns] = {
         **BUS_TRIP_COLUMNS,
         "stops": BUS_TRIP_STOPS,
     },
+    "bus_stops": dict.fromkeys(
+        ("stop_id", "stop_name", "suburb", "latitude", "longitude"), "string"
+    ),
+    "card_rides": {
+        "ride_no": "bigint",
+        "card_id": "bigint",
+        "mode": "string",
+        "line": "string",
+        "on_stop": "string",
+        "on_time": "timestamp_ntz",
+        "off_stop": "string",
+        "off_time": "timestamp_ntz",
+    },
     "landed_lines": {"src_pos": "bigint", "file_path": "string", "line_text": "string"},
     "published_files": {"file_path": "string", "body": "string"},
 }

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from straphanger.days import EVERY_TRIP, TripChoice
 from straphanger.operators.entries import all_modes
 from straphanger.settings import MODES
 from straphanger.sources.schemas import TABLE_COLUMNS, Columns, ddl
@@ -22,10 +23,14 @@ def small_table(spark: SparkSession, columns: Columns, rows: Sequence[tuple] = (
 
 @dataclass(frozen=True)
 class Tables:
-    """The extracts, lookups and stored trips in ``folder``. A table is opened only when used."""
+    """The extracts, lookups and stored trips in ``folder``. A table is opened only when used.
+
+    ``choice`` narrows the stored trips before any query sees them.
+    """
 
     spark: SparkSession
     folder: str
+    choice: TripChoice = EVERY_TRIP
 
     def path(self, name: str) -> str:
         """Where a table lies: a Parquet file, or a folder of them."""
@@ -68,12 +73,12 @@ class Tables:
     @property
     def trips(self) -> DataFrame:
         """Stored rail, light rail and ferry trips."""
-        return self.read("stored_trips")
+        return self.choice.of(self.read("stored_trips"))
 
     @property
     def bus_trips(self) -> DataFrame:
         """Stored bus trips."""
-        return self.read("stored_bus_trips")
+        return self.choice.of(self.read("stored_bus_trips"))
 
     @property
     def all_trips(self) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from straphanger.operators import boards, dimensions, indexes, ordering, profiles
 from straphanger.operators.entries import all_modes
 from straphanger.plans import indexes as index_plans
-from tests.builders import at, bus_trip, column, table, trip
+from tests.builders import DAY, at, bus_trip, column, table, trip
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -60,11 +60,34 @@ def test_a_facet_without_a_choice_passes_nulls(spark):
     assert column(boards.filter_facets(visits, {"origin": [], "line": ["T1"]}), "trip_no") == [1]
 
 
-@pytest.mark.parametrize(("page", "size"), [(2, 10), (3, 500)])
-def test_any_page_of_a_board_can_be_fetched(spark, page, size):
-    board = spark.range(1, 1201).withColumn("station", F.lit("Hub"))
-    rows = boards.page_board(board, ["id"], page, size, keys=["station"])
-    assert column(rows, "id") == list(range(1, 1201))[(page - 1) * size : page * size]
+@pytest.mark.parametrize(("page", "size"), [(100, 10), (101, 10), (1, 1200)])
+@pytest.mark.parametrize(
+    ("sort_by", "ascending"), [("label", True), ("label", False), ("n", False)]
+)
+def test_any_page_can_be_fetched_in_either_direction(
+    spark, monkeypatch, page, size, sort_by, ascending
+):
+    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 200)
+    labels = F.lit(["", "08", "08:00", "08:01", "É", "z", None])
+    board = spark.range(1200).withColumns(
+        {"station": F.lit("Hub"), "label": labels[F.col("id") % 7], "n": F.hash("id") % 50}
+    )
+    rows = boards.page_board(board, sort_by, ascending, page, size, ["station"], ["id"])
+    direction = F.asc_nulls_last if ascending else F.desc_nulls_last
+    expected = column(board, "id", direction(sort_by), "id")[(page - 1) * size : page * size]
+    assert column(rows, "id", "row_no") == expected
+
+
+def test_a_very_long_loop_is_not_searched_once_per_call(spark):
+    times = [at("08:00")] * 100_000 + [at("09:00")] * 100_000
+    trips = table(spark, "stored_trips", [trip([*map(str, range(100_000))] * 2, times=times)])
+    assert_same_rows(boards.station_visits(trips).groupBy("at_label").count(), [("08:00", 200_000)])
+
+
+def test_built_trips_feed_the_profiles_under_their_day_and_name(spark):
+    built = table(spark, "stored_trips", [trip("AB")]).withColumnRenamed("trip_no", "trip_key")
+    for show in (profiles.rail_trip_profile, profiles.rail_load_chart):
+        assert_same_rows(show(built).select("service_date", "trip_name"), [(DAY, "1A")] * 2)
 
 
 @pytest.mark.parametrize(
@@ -110,11 +133,12 @@ def test_stations_are_listed_in_code_point_order(spark):
     assert column(indexes.list_stations(trips), "station", "station_rank") == ["Z", "a", "É"]
 
 
-def test_the_pages_of_a_busy_stop_are_short_and_add_up_to_its_list(spark, awkward_dir, monkeypatch):
+def test_the_pages_of_a_busy_stop_are_full_and_add_up_to_its_list(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 16)
     lists = {}
-    for page in index_plans.stop_trip_pages(spark, awkward_dir).orderBy("page_no").collect():
-        assert len(page.trips) < 40
-        lists.setdefault((page.mode, page.service_date, page.stop), []).extend(page.trips)
+    for page in index_plans.stop_trip_pages(spark, awkward_dir, 7).orderBy("page_no").collect():
+        listed = lists.setdefault((page.mode, page.service_date, page.stop), [])
+        assert len(listed) == 7 * (page.page_no - 1) and len(page.trips) <= 7
+        listed += page.trips
     _, expected = run_sql(index_plans.STOP_TRIP_INDEX_SQL, awkward_dir)
     assert_same_rows([(*key, len(trips), trips) for key, trips in lists.items()], expected)

@@ -120,6 +120,10 @@ EXAMPLES = {
     arrays.following: (["array<int>"], [([1, None, 3], [None, 3, None]), ([], [])]),
     arrays.preceding: (["array<int>"], [([1, None, 3], [None, 1, None]), ([], [])]),
     arrays.running_totals: (["array<int>"], [([1, 2, 3], [1, 3, 6]), ([], [])]),
+    arrays.first_positions: (
+        ["array<string>"],
+        [(["b", None, "a", "b", None], [1, 2, 3, 1, 2]), (["b", "a"], [1, 2]), ([], [])],
+    ),
     arrays.mean_of: (["array<int>"], [([20, None, 60], 40.0), ([None], None)]),
     arrays.peak_of: (["array<int>"], [([20, None], 20), ([None], 0), ([], 0)]),
 }

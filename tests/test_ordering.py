@@ -22,9 +22,14 @@ def rows(spark):
 def test_sliced_window_equals_a_plain_window(rows, monkeypatch, rows_per_slice):
     monkeypatch.setattr(ordering, "ROWS_PER_SLICE", rows_per_slice)
     order = [*nulls_last("time"), "id"]
+    rare = F.when(F.col("id") % 997 == 5, F.col("id"))
     sliced = SlicedWindow(rows, ["key"], order)
     actual = sliced.with_columns(
-        place=sliced.row_number(), before=sliced.previous("id"), least=sliced.minimum(F.hash("id"))
+        place=sliced.row_number(),
+        before=sliced.previous("id"),
+        least=sliced.minimum(F.hash("id")),
+        least_of_time=sliced.minimum_per("time", F.hash("id")),
+        latest=sliced.latest(rare),
     )
     plain = Window.partitionBy("key").orderBy(*order)
     expected = rows.select(
@@ -32,6 +37,8 @@ def test_sliced_window_equals_a_plain_window(rows, monkeypatch, rows_per_slice):
         F.row_number().over(plain),
         F.lag(F.struct("id")).over(plain),
         F.min(F.hash("id")).over(Window.partitionBy("key")),
+        F.min(F.hash("id")).over(Window.partitionBy("key", "time")),
+        F.last(rare, ignorenulls=True).over(plain),
     )
     assert_same_rows(actual, expected)
 
