@@ -1,6 +1,7 @@
 """A forecast, made halfway through a bus trip, of how late it will finish.
 
-The model learns the *drift*: the delay that is gained or made up over the second half.
+The model learns the *drift*: the delay that is gained or made up over the second half. Very large
+drifts come from incidents, which do not recur, so it is fitted under a robust loss.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +13,6 @@ from straphanger.models.history import HistoryModel, ModelSpec
 
 MIN_DELAYS = 4
 
-# Larger drifts come from incidents, which do not recur. They are learnt as if of this size.
-MAX_LEARNT_DRIFT = 4 * MINUTE
-
 DELAY_DRIFT = ModelSpec(
     label="drift",
     levels=(
@@ -24,13 +22,10 @@ DELAY_DRIFT = ModelSpec(
         ("route", "trip_id", "day_type"),
     ),
     features=("stops_ahead", "drift_so_far"),
+    is_robust=True,
 )
 
 
-def _bounded(drift: Column) -> Column:
-    return F.greatest(F.least(drift, F.lit(MAX_LEARNT_DRIFT)), F.lit(-MAX_LEARNT_DRIFT))
-
-
 def _at_midway(bus_trips: DataFrame) -> DataFrame:
     """What is known at each trip's middle delay, and the ``final_delay`` that followed."""
 
@@ -52,7 +47,7 @@ def _at_midway(bus_trips: DataFrame) -> DataFrame:
             day_type(F.col("service_date")).alias("day_type"),
             (F.floor(clock_seconds(midway["due"]) / HOUR) % 24).alias("hour"),
             (F.size("stops") - 1 - midway["index"]).alias("stops_ahead"),
-            _bounded(midway["delay"] - first_of(delays)["delay"]).alias("drift_so_far"),
+            F.asinh((midway["delay"] - first_of(delays)["delay"]) / MINUTE).alias("drift_so_far"),
             midway["delay"].alias("midway_delay"),
             last_of(delays)["delay"].alias("final_delay"),
         )
@@ -61,7 +56,7 @@ def _at_midway(bus_trips: DataFrame) -> DataFrame:
 
 def train_bus_delay(bus_trips: DataFrame, model_dir: str) -> None:
     """Learn how delays drift over the second half of a trip, and save the model."""
-    drift = _bounded(F.col("final_delay") - F.col("midway_delay"))
+    drift = F.col("final_delay") - F.col("midway_delay")
     examples = _at_midway(bus_trips).withColumn("drift", drift)
     HistoryModel(bus_trips.sparkSession, DELAY_DRIFT, model_dir).train(examples)
 

@@ -3,7 +3,8 @@
 Services run to a timetable, so their own past predicts them best. The model keeps the mean label
 of every group at several *levels*, from broad (a line) to narrow (one service on weekends). A
 group with little history leans on the level before it, which also covers names never seen. A
-regression then weighs those estimates together with any numeric features.
+regression then weighs those estimates together with any numeric features. It learns from all
+examples, each with the estimates of the other folds, so no label is used to predict itself.
 
 The group means grow with the network, so they are tables, and scoring is a join. Only the few
 regression weights are held in memory.
@@ -24,23 +25,28 @@ from straphanger.storage import Storage, literal_path
 # A group's mean counts as much as the broader estimate once it has this many examples.
 PRIOR_WEIGHT = 1.0
 
-# One trip in this many is kept out of the means while the regression learns to weigh them.
-BLENDING_SHARE = 4
+# Huber's loss turns linear at 1.345 standard deviations, which is so many median deviations.
+_HUBER_DEVIATIONS = 2.0
 
-# With fewer examples than this to learn weights from, the narrowest estimate is used as it is.
-MIN_BLENDING_EXAMPLES = 100
-
-_HISTORY_SCHEMA = "key bigint, total double, rows bigint, blend_total double, blend_rows bigint"
+_HISTORY_SCHEMA = (
+    "key bigint, total double, mass double, fold_totals array<double>, fold_masses array<double>"
+)
 
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """What to learn: ``label`` from the groups of ``levels`` and the numeric ``features``."""
+    """What to learn: ``label`` from the groups of ``levels`` and the numeric ``features``.
+
+    With ``is_robust``, the label must be a whole number, and is fitted under Huber's loss by one
+    reweighting step from its median. ``folds`` is the number of groups that trips are dealt into.
+    """
 
     label: str
     levels: Sequence[Sequence[str]]
     features: Sequence[str] = ()
     is_classifier: bool = False
+    is_robust: bool = False
+    folds: int = 10
 
     @property
     def estimates(self) -> list[str]:
@@ -53,6 +59,14 @@ def _group_key(columns: Sequence[str]) -> Column:
     return F.xxhash64(*columns, *[F.col(name).isNull() for name in columns])
 
 
+def _huber_weight(examples: DataFrame) -> Column:
+    """1 for a label near the median, and less in inverse proportion for one far from it."""
+    median = examples.agg(F.median("label")).first()[0] or 0.0
+    deviation = F.abs(F.col("label") - median)
+    bend = _HUBER_DEVIATIONS * (examples.agg(F.median(deviation)).first()[0] or 1.0)
+    return bend / F.greatest(deviation, F.lit(bend))
+
+
 class HistoryModel:
     """A model that is saved in ``folder``: train it once, and score later days at any time."""
 
@@ -67,17 +81,18 @@ class HistoryModel:
         spec = self._spec
         examples = examples.select(
             F.col(spec.label).cast("double").alias("label"),
-            (F.pmod(F.xxhash64("trip_no"), BLENDING_SHARE) == 0).alias("blends"),
+            F.pmod(F.hash("trip_no"), spec.folds).alias("fold"),
             *dict.fromkeys(name for columns in (*spec.levels, spec.features) for name in columns),
         ).persist()
         try:
-            summary = examples.agg(F.count("*"), F.avg("label"), F.count_if("blends"))
-            count, mean, blending = summary.first()
+            weight = _huber_weight(examples) if spec.is_robust else F.lit(1.0)
+            weighted = examples.withColumn("weight", weight)
+            mean = F.sum(F.col("weight") * F.col("label")) / F.sum("weight")
+            count, mean = weighted.agg(F.count("*"), mean).first()
             parameters = {"examples": count, "mean": mean or 0.0}
             if count:
-                self._write_history(examples)
-            if blending >= MIN_BLENDING_EXAMPLES:
-                unseen = self._with_estimates(examples.where("blends"), mean, use_all=False)
+                self._write_history(weighted)
+                unseen = self._with_estimates(weighted, mean, out_of_fold=True)
                 parameters |= self._fit_weights(unseen)
         finally:
             examples.unpersist()
@@ -91,33 +106,37 @@ class HistoryModel:
         parameters = json.loads(saved)
         if not parameters["examples"]:
             return rows.withColumn("prediction", F.lit(0.0))
-        prediction = F.col(self._spec.estimates[-1])
-        if "weights" in parameters:
-            terms = [weight * F.col(name) for name, weight in parameters["weights"].items()]
-            blend = sum(terms, F.lit(parameters["intercept"]))
-            prediction = 1 / (1 + F.exp(-blend)) if self._spec.is_classifier else blend
-        estimated = self._with_estimates(rows, parameters["mean"], use_all=True)
+        terms = [weight * F.col(name) for name, weight in parameters["weights"].items()]
+        blend = sum(terms, F.lit(parameters["intercept"]))
+        prediction = 1 / (1 + F.exp(-blend)) if self._spec.is_classifier else blend
+        estimated = self._with_estimates(rows, parameters["mean"], out_of_fold=False)
         return estimated.select(*rows.columns, prediction.alias("prediction"))
 
     def _write_history(self, examples: DataFrame) -> None:
+        def by_fold(value: Column) -> Column:
+            is_own = [F.col("fold") == fold for fold in range(self._spec.folds)]
+            return F.array(*[F.sum(F.when(it, value).otherwise(0.0)) for it in is_own])
+
         keys = F.array(*[_group_key(columns) for columns in self._spec.levels])
+        weight, weighted_label = F.col("weight"), F.col("weight") * F.col("label")
         history = (
-            examples.select("label", "blends", F.posexplode(keys).alias("level", "key"))
+            examples.select("label", "weight", "fold", F.posexplode(keys).alias("level", "key"))
             .groupBy("level", "key")
             .agg(
-                F.sum("label").alias("total"),
-                F.count("*").alias("rows"),
-                F.sum(F.when(F.col("blends"), F.col("label")).otherwise(0)).alias("blend_total"),
-                F.count_if("blends").alias("blend_rows"),
+                F.sum(weighted_label).alias("total"),
+                F.sum(weight).alias("mass"),
+                by_fold(weighted_label).alias("fold_totals"),
+                by_fold(weight).alias("fold_masses"),
             )
         )
         history.write.partitionBy("level").parquet(self._history, mode="overwrite")
 
-    def _with_estimates(self, rows: DataFrame, mean: float, use_all: bool) -> DataFrame:
-        """Add each level's estimate, from all history or from all but the blending examples."""
-        total, count = F.col("total"), F.col("rows")
-        if not use_all:
-            total, count = total - F.col("blend_total"), count - F.col("blend_rows")
+    def _with_estimates(self, rows: DataFrame, mean: float, out_of_fold: bool) -> DataFrame:
+        """Add each level's estimate, from all history or from all but the row's own fold."""
+        total, count = F.col("total"), F.col("mass")
+        if out_of_fold:
+            total -= F.get("fold_totals", F.col("fold"))
+            count -= F.get("fold_masses", F.col("fold"))
         estimate = F.lit(mean)
         for level, (columns, name) in enumerate(zip(self._spec.levels, self._spec.estimates)):
             # Read by itself, a level has its own size, so Spark broadcasts just the small ones.
@@ -135,11 +154,12 @@ class HistoryModel:
 
     def _fit_weights(self, examples: DataFrame) -> dict:
         inputs = [*self._spec.estimates, *self._spec.features]
-        vectors = examples.select(array_to_vector(F.array(*inputs)).alias("features"), "label")
+        features = array_to_vector(F.array(*inputs)).alias("features")
+        vectors = examples.select(features, "label", "weight")
         if self._spec.is_classifier:
-            learner = LogisticRegression(regParam=0.01, maxIter=20)
+            learner = LogisticRegression(regParam=0.01, maxIter=20, weightCol="weight")
         else:
-            learner = LinearRegression(regParam=1.0, solver="normal")
+            learner = LinearRegression(regParam=1.0, solver="normal", weightCol="weight")
         try:
             fitted = learner.fit(vectors.persist())
         finally:

@@ -8,7 +8,7 @@ before an interchange.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from straphanger.functions.arrays import after
+from straphanger.functions.arrays import following, preceding, running
 from straphanger.functions.times import day_type
 from straphanger.models.history import HistoryModel, ModelSpec
 from straphanger.operators.entries import explode_entries
@@ -26,23 +26,19 @@ LOAD_RESIDUAL = ModelSpec(
 
 def _bridged_entries(trips: DataFrame) -> DataFrame:
     """Each entry with what the other known loads of its trip say about it, ignoring its own."""
+    known = F.transform("stops.load", lambda load, index: F.when(load.isNotNull(), index + 1))
     arrays = {
         "loads": F.col("stops.load"),
-        "is_known": F.transform("stops.load", lambda load: load.isNotNull()),
+        "last_known": running(preceding(known), F.greatest),
+        "next_known": F.reverse(running(F.reverse(following(known)), F.least)),
     }
-    position, back, forward = F.col("position"), F.col("back"), F.col("forward")
-
-    def steps_to_known(flags: Column) -> Column:
-        return F.nullif(F.array_position(flags, True).cast("int"), F.lit(0))
-
+    position = F.col("position")
+    start, end = F.element_at("last_known", position), F.element_at("next_known", position)
     behind, ahead = F.col("behind"), F.col("ahead")
-    on_line = behind + (ahead - behind) * (back / (back + forward))
+    on_line = behind + (ahead - behind) * ((position - start) / (end - start))
     return (
         explode_entries(trips.withColumns(arrays), "stop", "load")
-        .withColumn("back", steps_to_known(F.reverse(F.slice("is_known", 1, position - 1))))
-        .withColumn("forward", steps_to_known(after(F.col("is_known"), position)))
-        .withColumn("behind", F.element_at("loads", position - back))
-        .withColumn("ahead", F.element_at("loads", position + forward))
+        .withColumns({"behind": F.element_at("loads", start), "ahead": F.element_at("loads", end)})
         .withColumns(
             {
                 "bridged": F.coalesce(on_line, behind, ahead, F.lit(0.0)),

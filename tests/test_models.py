@@ -1,5 +1,6 @@
 """Accuracy on held-out data, and that no model sees what it is meant to predict."""
 
+import json
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -131,6 +132,27 @@ def test_a_classifier_that_saw_one_outcome_predicts_it(spark, tmp_path, load, pr
     assert set(column(forecast, "probability")) == {probability}
 
 
+@pytest.mark.parametrize("count", [1, 12])
+def test_a_few_examples_are_all_used_and_fitted_like_many(spark, tmp_path, count):
+    rows = [trip("A", [20 + 200 * (no % 2)], line=f"T{no % 2}") for no in range(count)]
+    trips = table(spark, "stored_trips", rows)
+    peak_load.train_peak_load(trips, str(tmp_path))
+    saved = json.loads((tmp_path / "parameters.json").read_text())
+    assert saved["examples"] == count and len(saved["weights"]) == 4
+    predicted = column(peak_load.forecast_peak_load(trips, str(tmp_path)), "predicted_peak")
+    assert predicted == pytest.approx(sorted(row["stops"][0]["load"] for row in rows), abs=15)
+
+
+def test_a_large_regular_drift_is_learnt_and_an_incident_is_not(spark, tmp_path):
+    rows = [bus_trip([0] * 4) for _ in range(40)]
+    for no, row in enumerate(rows):
+        row["stops"][-1]["actual_time"] = f"08:13:{no:02}" if no else "14:00:00"
+    trips = table(spark, "stored_bus_trips", rows)
+    bus_delay.train_bus_delay(trips, str(tmp_path))
+    predicted = column(bus_delay.forecast_bus_delay(trips, str(tmp_path)), "predicted_delay")
+    assert predicted == pytest.approx([620] * 40, abs=10)
+
+
 def test_scoring_needs_a_trained_model(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no trained model"):
         peak_load.forecast_peak_load(table(spark, "stored_trips", []), str(tmp_path))
