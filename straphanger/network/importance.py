@@ -1,28 +1,19 @@
 """Weighted PageRank of stations in the network of passenger flows.
 
 When both the random jump and the stations without outflow spread their score evenly, PageRank is
-the solution of ``score = 1 + damping * inflow``, scaled to sum to 1. That system is solved by
-block Jacobi iteration. Stations are dealt into blocks of bounded size that keep a line together.
-Within a pass each block settles in its own task, and between passes a join carries the flows that
-cross blocks. Most flow stays on its line, so this takes far fewer shuffles than power iteration.
+the solution of ``score = 1 + damping * inflow``, scaled to sum to 1. The trips are reduced to a
+table of links once, and each step of the iteration is a join with that table and a sum.
 """
 
-import math
-from collections.abc import Callable
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from straphanger.functions.arrays import following
 from straphanger.operators.entries import explode_entries
-from straphanger.operators.ordering import SLICE, slice_groups
 from straphanger.scratch import materialise, scratch_space
 
-STATIONS_PER_BLOCK = 100_000
-
-_SCORE_SCHEMA = "station string, block int, score double, change double"
+# Steps that run as one job, before the scores are stored and convergence is tested.
+STEPS_PER_TABLE = 10
 
 
 def _flows(trips: DataFrame) -> DataFrame:
@@ -34,81 +25,39 @@ def _flows(trips: DataFrame) -> DataFrame:
     return (
         entries.where(F.col("stop").isNotNull())
         .groupBy(F.col("stop").alias("station"), "target")
-        .agg(F.sum(carried).alias("weight"), F.min(F.xxhash64("mode", "line")).alias("home_line"))
+        .agg(F.sum(carried).alias("weight"))
     )
 
 
-def _with_blocks(stations: DataFrame, count: int, per_block: int) -> DataFrame:
-    """Add ``block``. A line's stations share one, unless the line alone would overfill it."""
-    blocks = math.ceil(count / per_block)
-    if blocks <= 1:
-        return stations.withColumn("block", F.lit(0))
-    pieces = slice_groups(stations, ["home_line"], ["station"], per_block)
-    return pieces.withColumn("block", F.pmod(F.hash("home_line", SLICE), blocks))
+def _links(flows: DataFrame) -> DataFrame:
+    """The ``share`` of a station's outflow that goes to each ``target``.
 
-
-def _block_solver(damping: float, tolerance: float) -> Callable[..., pd.DataFrame]:
-    """A function that settles the scores of one block, given the ``inflow`` from the others."""
-
-    def settle(stations: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-        names = pd.Index(stations["station"])
-        sources, targets = names.get_indexer(links["source"]), names.get_indexer(links["target"])
-        shares = damping * links["share"].to_numpy(float)
-        base = 1 + damping * stations["inflow"].to_numpy(float)
-        score = start = stations["score"].to_numpy(float)
-        while True:
-            before, score = score, base + np.bincount(targets, shares * score[sources], len(names))
-            if np.abs(score - before).sum() <= tolerance * score.sum():
-                return stations[["station", "block"]].assign(score=score, change=abs(score - start))
-
-    return settle
+    Every station also has an empty link to itself, so that a step gives it a score without inflow.
+    """
+    stations = flows.groupBy("station").agg(F.sum("weight").alias("outflow"))
+    share = (F.col("weight") / F.col("outflow")).alias("share")
+    moves = flows.where(F.col("weight") > 0).join(stations, "station")
+    stays = stations.select("station", "station", F.lit(0.0))
+    return moves.select("station", "target", share).union(stays)
 
 
 def station_importance(
-    trips: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    stations_per_block: int = STATIONS_PER_BLOCK,
+    trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:
-    """The ``score`` of each ``station``, iterated until they move by under ``tolerance`` in all."""
+    """The ``score`` of each ``station``, iterated until all lack under ``tolerance`` together."""
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
+    score = (1 + damping * F.sum(F.col("share") * F.col("score"))).alias("score")
+    # Scores only rise, and each table adds at most this share of what the one before it added.
+    decay = damping**STEPS_PER_TABLE
     with scratch_space(trips.sparkSession) as scratch:
-        flows = scratch.save(_flows(trips))
-        stations = scratch.save(
-            flows.groupBy("station").agg(
-                F.sum("weight").alias("outflow"), F.min("home_line").alias("home_line")
-            )
-        )
-        stations = _with_blocks(stations, stations.count(), stations_per_block)
-        target_blocks = stations.selectExpr("station AS target", "block AS target_block")
-        links = scratch.save(
-            flows.where(F.col("weight") > 0)
-            .join(stations.select("station", "block", "outflow"), "station")
-            .join(target_blocks, "target")
-            .select(
-                F.col("station").alias("source"),
-                "target",
-                "target_block",
-                (F.col("weight") / F.col("outflow")).alias("share"),
-                (F.col("block") == F.col("target_block")).alias("is_internal"),
-            )
-        )
-        internal, crossing = links.where("is_internal"), links.where("NOT is_internal")
-        blocks_are_coupled = not crossing.isEmpty()
-        settle = _block_solver(damping, max(tolerance / 1000, 1e-14))
-
-        scores = stations.select("station", "block", F.lit(1.0).alias("score"))
+        links = scratch.save(_links(scratch.save(_flows(trips))))
+        scores, total = links.select("station", F.lit(0.0).alias("score")).distinct(), 0.0
         while True:
-            inflows = (
-                crossing.join(scores.withColumnRenamed("station", "source"), "source")
-                .groupBy(F.col("target").alias("station"))
-                .agg(F.sum(F.col("share") * F.col("score")).alias("inflow"))
-            )
-            blocks = scores.join(inflows, "station", "left").fillna(0.0, "inflow").groupBy("block")
-            settled = blocks.cogroup(internal.groupBy("target_block"))
-            scores = scratch.save(settled.applyInPandas(settle, _SCORE_SCHEMA))
-            total, change = scores.agg(F.sum("score"), F.sum("change")).first()
-            if not blocks_are_coupled or change <= tolerance * total:
-                share = (F.col("score") / total).alias("score")
-                return materialise(scores.select("station", share))
+            for _ in range(STEPS_PER_TABLE):
+                passed = scores.join(links, "station")
+                scores = passed.groupBy(F.col("target").alias("station")).agg(score)
+            scores, earlier = scratch.save(scores), total
+            total = scores.agg(F.sum("score")).first()[0] or 0.0
+            if (total - earlier) * decay / (1 - decay) <= tolerance * total:
+                return materialise(scores.withColumn("score", F.col("score") / total))

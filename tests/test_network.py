@@ -105,10 +105,10 @@ def test_importance_matches_solving_the_linear_system(spark, any_dir):
     assert_same_rows(network.station_importance(spark, any_dir), expected)
 
 
-def test_importance_is_the_same_when_flows_cross_blocks(spark):
+def test_importance_handles_cycles_dead_ends_and_lone_stations(spark):
     rows = [trip("ABCA", [0, 20, 60, 20]), trip("CDEF", line="T2"), trip("EGB"), trip("Z")]
     trips = table(spark, "stored_trips", rows)
-    scores = importance.station_importance(trips, damping=0.3, stations_per_block=3)
+    scores = importance.station_importance(trips, damping=0.3)
     assert_same_rows(scores, solved_pagerank(rows, damping=0.3))
 
 
