@@ -5,20 +5,19 @@ and it cannot say why a line was bad. Here every line is split, and its fields a
 places that their names have in that file's header. Any mix of layouts is read in one scan.
 """
 
-import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from straphanger.functions.arrays import computed_once
 from straphanger.functions.parsing import parse_int
+from straphanger.scratch import materialise
 from straphanger.sources.schemas import Columns
 from straphanger.sources.text_files import TextFiles
 
-logger = logging.getLogger(__name__)
-
 # What senders write in a pipe-separated field that has no value.
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
 
@@ -27,10 +26,14 @@ REPEATED_HEADER = "repeated_header"
 
 @dataclass(frozen=True)
 class Scan:
-    """The usable ``rows`` of a source and, if it can be damaged, ``rejects`` with a ``reason``."""
+    """The usable ``rows`` of a source and, if it can be damaged, ``rejects`` with a ``reason``.
+
+    For daily files, ``absent_columns`` holds each day's sets of columns that some file lacks.
+    """
 
     rows: DataFrame
     rejects: DataFrame | None = None
+    absent_columns: Mapping[date, Sequence[frozenset[str]]] = field(default_factory=dict)
 
 
 def _places(names: Column, columns: Columns) -> Column:
@@ -52,15 +55,12 @@ def _bind(
             return parse_int(text)
         return F.when(~F.array_contains(tokens, text), text)
 
-    rows = (
+    return (
         lines.withColumn("fields", fields)
         .withColumns(texts)
         .withColumns({name: typed(name) for name in columns})
         .drop("header", "line_text", "fields", "places")
     )
-    # Otherwise every later filter would split the line again, and the generated method would
-    # outgrow what the JVM compiles.
-    return rows.select(computed_once(F.struct("*")).alias("row")).select("row.*")
 
 
 def _split_at_pipes(text: Column) -> Column:
@@ -72,56 +72,63 @@ def _pipes(name: str) -> Column:
     return F.octet_length(name) - F.octet_length(F.replace(name, F.lit("|")))
 
 
-def _is_sound() -> Column:
-    return (F.col("line_text") != F.col("header")) & (_pipes("line_text") == F.col("pipes"))
+def _header_names() -> Column:
+    return _split_at_pipes(F.lower("header"))
 
 
-def _warn_of_absent_columns(files: TextFiles, columns: Columns) -> None:
-    for header, path in {header: path for path, header in files.headers.items()}.items():
-        if absent := sorted(columns.keys() - header.lower().split("|")):
-            logger.warning("%s lacks %s, which will be null", path, ", ".join(absent))
+def absent_columns(columns: Columns) -> Column:
+    """The names among ``columns`` that a pipe-separated ``header`` lacks, in order."""
+    return F.array_except(F.lit(sorted(columns)), _header_names())
 
 
-def read_pipe_separated(
+def classify_lines(
     files: TextFiles,
     columns: Columns,
     null_tokens: Sequence[str] = NULL_TOKENS,
     containing: str | None = None,
     **per_file: Column,
 ) -> DataFrame:
-    """The rows of unquoted, pipe-separated files. Header names match whatever their case.
-
-    A line gives no row if it repeats the header or has another number of fields. With
-    ``containing``, lines that lack that text are passed over before they are split.
-    """
-    _warn_of_absent_columns(files, columns)
-    places = _places(_split_at_pipes(F.lower("header")), columns)
-    lines = files.lines(places=places, pipes=_pipes("header"), **per_file)
-    if containing is not None:
-        lines = lines.where(F.col("line_text").contains(containing))
-    sound = lines.where(_is_sound()).drop("pipes")
-    return _bind(sound, _split_at_pipes(F.col("line_text")), columns, null_tokens)
-
-
-def rejected_lines(files: TextFiles, **per_file: Column) -> DataFrame:
-    """The pipe-separated lines that give no row, with the ``reason`` and their ``occurrences``."""
-    text = F.col("line_text")
+    """Each pipe-separated line as typed columns, or else as ``rejected_text`` with a ``reason``."""
+    text, is_sound = F.col("line_text"), F.col("reason").isNull()
+    surplus = _pipes("line_text") - F.col("pipes")
     reason = (
         F.when(text == F.col("header"), REPEATED_HEADER)
+        .when(surplus == 0, None)
         .when(text == "", "blank_line")
-        .when(_pipes("line_text") < F.col("pipes"), "too_few_fields")
+        .when(surplus < 0, "too_few_fields")
         .otherwise("too_many_fields")
     )
+    layout = {"places": _places(_header_names(), columns), "pipes": _pipes("header")}
+    lines = files.lines(layout, **per_file).withColumn("reason", computed_once(reason))
+    if containing is not None:
+        lines = lines.where(~is_sound | text.contains(containing))
+    lines = lines.withColumn("rejected_text", F.when(~is_sound, text)).drop("pipes")
+    return _bind(lines, F.when(is_sound, _split_at_pipes(text)), columns, null_tokens)
+
+
+def read_pipe_separated(
+    files: TextFiles,
+    columns: Columns,
+    null_tokens: Sequence[str] = NULL_TOKENS,
+    containing: str | None = None,
+    **per_file: Column,
+) -> Scan:
+    """Read unquoted, pipe-separated files in one scan. Header names match whatever their case.
+
+    A line that repeats the header or has another number of fields is a reject, counted in
+    ``occurrences``. With ``containing``, sound lines that lack that text are not even split.
+    """
+    lines = materialise(classify_lines(files, columns, null_tokens, containing, **per_file))
+    reason = F.col("reason")
     # A file's own first line equals its header too, and is no fault.
-    occurrences = F.count("*") - (F.col("reason") == REPEATED_HEADER).cast("int")
-    return (
-        files.lines(pipes=_pipes("header"), **per_file)
-        .where(~_is_sound())
-        .withColumn("reason", reason)
-        .groupBy("file_path", *per_file, "reason", "line_text")
+    occurrences = F.count("*") - (reason == REPEATED_HEADER).cast("int")
+    rejects = (
+        lines.where(reason.isNotNull())
+        .groupBy("file_path", *per_file, reason, F.col("rejected_text").alias("line_text"))
         .agg(occurrences.alias("occurrences"))
         .where(F.col("occurrences") > 0)
     )
+    return Scan(lines.where(reason.isNull()).drop("reason", "rejected_text"), rejects)
 
 
 def read_comma_separated(files: TextFiles, columns: Columns) -> DataFrame:
@@ -129,7 +136,7 @@ def read_comma_separated(files: TextFiles, columns: Columns) -> DataFrame:
 
     Empty lines are skipped, missing and empty fields are null, and surplus fields are ignored.
     """
-    widest = max((header.count(",") + 1 for header in files.headers.values()), default=1)
+    widest = files.headers.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
     names = [f"field_{index}" for index in range(widest)]
     layout = ", ".join(f"{name} string" for name in names)
 
@@ -138,7 +145,7 @@ def read_comma_separated(files: TextFiles, columns: Columns) -> DataFrame:
         return F.array(*[record[name] for name in names])
 
     text = F.col("line_text")
-    lines = files.lines(places=_places(split(F.lower("header")), columns))
+    lines = files.lines({"places": _places(split(F.lower("header")), columns)})
     header_lines = (
         lines.where(text == F.col("header"))
         .groupBy("file_path")

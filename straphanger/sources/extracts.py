@@ -4,10 +4,12 @@ Both kinds of source give a mode's columns with ``file_date`` and ``src_pos``, s
 build trips take either.
 """
 
+import logging
+from collections import defaultdict
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +17,31 @@ from pyspark.sql import functions as F
 
 from straphanger.days import Dataset, DateRange, Periods
 from straphanger.landing_layout import DEFAULT_LAYOUT, LandingLayout, extract_day, file_date
-from straphanger.settings import MODES
-from straphanger.sources.delimited import NULL_TOKENS, Scan, read_pipe_separated, rejected_lines
+from straphanger.operators.ordering import nulls_last, sort_key
+from straphanger.session import run_together
+from straphanger.settings import MODES, RAIL, CleaningRules
+from straphanger.sources.delimited import NULL_TOKENS, Scan, absent_columns, read_pipe_separated
 from straphanger.sources.schemas import EXTRACT_COLUMNS
 from straphanger.sources.tables import Tables, small_table
 from straphanger.sources.text_files import FileParts, TextFiles, find_files
 
+logger = logging.getLogger(__name__)
+
+
+def _absent_by_day(files: TextFiles, mode: str) -> dict[date, list[frozenset[str]]]:
+    """Each day's distinct sets of absent columns, which the calendar and the schema bound."""
+    gaps = (
+        files.headers.withColumn("absent", absent_columns(EXTRACT_COLUMNS[mode]))
+        .where(F.size("absent") > 0)
+        .groupBy(file_date(), "absent")
+        .agg(F.min("file_path"))
+    )
+    by_day = defaultdict(list)
+    for day, absent, path in gaps.collect():
+        logger.warning("%s lacks %s, which will be null", path, ", ".join(absent))
+        by_day[day].append(frozenset(absent))
+    return dict(by_day)
+
 
 def scan_files(
     files: TextFiles,
@@ -29,9 +50,13 @@ def scan_files(
     containing: str | None = None,
 ) -> Scan:
     """Read extracts of one mode. Rows and rejects get the ``file_date`` in their file's name."""
-    columns, day = EXTRACT_COLUMNS[mode], file_date()
-    rows = read_pipe_separated(files, columns, null_tokens, containing, file_date=day)
-    return Scan(rows, rejected_lines(files, file_date=day))
+    read = partial(read_pipe_separated, files, EXTRACT_COLUMNS[mode], null_tokens, containing)
+    scan, absent = run_together(
+        files.headers.sparkSession,
+        partial(read, file_date=file_date()),
+        partial(_absent_by_day, files, mode),
+    )
+    return replace(scan, absent_columns=absent)
 
 
 def scan_extracts(spark: SparkSession, folder: str, mode: str, numbered: bool = False) -> Scan:
@@ -47,10 +72,11 @@ class Extracts(Protocol):
     def available(self, periods: Periods) -> set[Dataset]:
         """The datasets that have an extract, among the days requested for each mode."""
 
-    def read(self, mode: str, days: Collection[date], containing: str | None = None) -> Scan:
+    def read(self, mode: str, days: Collection[date], rules: CleaningRules | None = None) -> Scan:
         """A mode's extracts for ``days``, as they are now.
 
-        Rows in which the text ``containing`` does not occur may be left out, if that saves work.
+        Rail rows in which the card total of ``rules`` occurs nowhere may be left out. They must be
+        if the rules accept it in any field.
         """
 
 
@@ -71,18 +97,27 @@ class ArchivedExtracts:
         found = reduce(DataFrame.union, days).distinct().collect() if days else []
         return {Dataset(*row) for row in found}
 
-    def read(self, mode: str, days: Collection[date], containing: str | None = None) -> Scan:
-        return Scan(self.tables.calls(mode).where(F.col("file_date").isin(sorted(days))))
+    def read(self, mode: str, days: Collection[date], rules: CleaningRules | None = None) -> Scan:
+        rows = self.tables.calls(mode).where(F.col("file_date").isin(sorted(days)))
+        if mode == RAIL and rules and rules.card_total_in_any_field:
+            rows = rows.where(F.concat_ws("|", *EXTRACT_COLUMNS[RAIL]).contains(rules.card_total))
+        return Scan(rows)
 
 
 @dataclass(frozen=True)
 class LandedExtracts:
-    """Pipe-separated extracts under ``folder``. The rows of all senders are pooled."""
+    """Pipe-separated extracts under ``folder``. The rows of all senders are pooled.
+
+    Where senders disagree, the layout says whose rows count first. A table of ``ranks``, such as
+    a log of arrivals, overrides that. It has one ``rank`` per ``file_path``, or per ``file_path``
+    and ``line_no`` if deliveries overlapped. Rows without a rank come last.
+    """
 
     spark: SparkSession
     folder: str
     layout: LandingLayout = DEFAULT_LAYOUT
     null_tokens: tuple[str, ...] = NULL_TOKENS
+    ranks: DataFrame | None = None
 
     def available(self, periods: Periods) -> set[Dataset]:
         return {
@@ -91,12 +126,19 @@ class LandedExtracts:
             for day in self._deliveries(mode, period)
         }
 
-    def read(self, mode: str, days: Collection[date], containing: str | None = None) -> Scan:
+    def read(self, mode: str, days: Collection[date], rules: CleaningRules | None = None) -> Scan:
         deliveries = self._deliveries(mode, DateRange(min(days), max(days))) if days else {}
         found = {path: uris for day in days for path, uris in deliveries.get(day, {}).items()}
-        in_order = sorted(found, key=self.layout.precedence)
-        files = TextFiles(self.spark, {path: found[path] for path in in_order})
-        return scan_files(files, mode, self.null_tokens, containing)
+        in_order = {path: found[path] for path in sorted(found, key=self.layout.precedence)}
+        ranked_by = [] if self.ranks is None else self.ranks.drop("rank").columns
+        files = TextFiles(self.spark, in_order, numbered="line_no" in ranked_by)
+        marker = rules.card_total if rules and mode == RAIL else None
+        scan = scan_files(files, mode, self.null_tokens, marker)
+        if not ranked_by:
+            return scan
+        src_pos = sort_key([*nulls_last("rank"), "src_pos"])
+        ranked = scan.rows.join(self.ranks, ranked_by, "left").withColumn("src_pos", src_pos)
+        return replace(scan, rows=ranked.drop("rank"))
 
     def file_paths(self) -> DataFrame:
         """The ``file_path`` of everything that has landed, extract or not."""

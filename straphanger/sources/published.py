@@ -1,87 +1,53 @@
-"""Published JSON: daily trip arrays, keyed stop and route lookups, and their catalogs.
-
-A file is valid or not as a whole, so each is parsed in one piece and the files are spread over
-the tasks. The writers keep files small enough for that.
-"""
+"""Published JSON: daily trip arrays, keyed stop and route lookups, and their catalogs."""
 
+import posixpath
 import re
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from straphanger import published_layout as layout
-from straphanger.functions.arrays import computed_once
+from straphanger.days import parse_day
+from straphanger.functions.arrays import computed_once, last_of
 from straphanger.functions.names import renamed
 from straphanger.functions.parsing import parse_int
 from straphanger.functions.times import parse_compact_date, service_date_label
 from straphanger.settings import BUS, FEED_NAMES, MODE_LABELS, FeedNames
 from straphanger.sources.delimited import Scan
+from straphanger.sources.json_files import JSON_ARRAY, JSON_OBJECT, parse_whole, read_json_files
 from straphanger.sources.tables import small_table
-from straphanger.storage import Storage, literal_path
-
-_CATALOG_TYPE = "map<string, array<string>>"
-
-# Everything up to the next NaN that stands outside a string. Old exports wrote that for null.
-_UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
-
-_STRICT_JSON = {
-    "allowNonNumericNumbers": "false",
-    "allowSingleQuotes": "false",
-    "columnNameOfCorruptRecord": "damage",
-}
+from straphanger.storage import Storage
 
 
 def _file_name() -> Column:
     return F.substring_index("file_path", "/", -1)
 
 
-def _parse(body: Column, data_type: str) -> Column:
-    """The value that a body holds, or null unless all of it is valid JSON of that type.
-
-    ``from_json`` overlooks text after the first value and returns what it could save of a damaged
-    one. Making the body a member of an object, with another member after it, exposes both.
-    """
-    enclosed = F.concat(F.lit('{"value":'), body, F.lit(',"is_whole":true}'))
-    schema = f"value {data_type}, is_whole boolean, damage string"
-    parsed = F.array(F.from_json(enclosed, schema, _STRICT_JSON))
-    return F.get(F.filter(parsed, lambda it: it["is_whole"] & it["damage"].isNull()), 0)["value"]
-
+def beside_catalog(path: Column) -> Column:
+    """The file that ``path`` names when it is followed from the folder of ``catalog_path``."""
 
-def _without_nan(body: Column) -> Column:
-    replaced = F.regexp_replace(body, _UP_TO_BARE_NAN, "$1null")
-    return F.when(body.contains("NaN"), replaced).otherwise(body)
+    def follow(so_far: Column, step: Column) -> Column:
+        goes_up = (step == "..") & (last_of(so_far) != "..")
+        parent = F.slice(so_far, 1, F.size(so_far) - 1)
+        return F.when(goes_up, parent).otherwise(F.array_append(so_far, step))
 
+    steps = F.split(F.concat(F.regexp_replace("catalog_path", "[^/]+$", ""), path), "/")
+    moves = F.filter(steps, lambda step: ~step.isin("", "."))
+    return F.array_join(F.aggregate(moves, F.array().cast("array<string>"), follow), "/")
 
-class _JsonFiles:
-    """The files under a folder whose names match a glob. Gzip files are unpacked."""
 
-    def __init__(self, spark: SparkSession, folder: str, names: str):
-        options = {"recursiveFileLookup": True, "pathGlobFilter": names, "ignoreCorruptFiles": True}
-        self._texts = spark.read.options(**options).text(literal_path(folder), wholetext=True)
-        listed = Storage(spark).by_path_within(folder, self._texts.inputFiles())
-        columns = {"file_path": "string", "uri": "string"}
-        self.listing = small_table(spark, columns, list(listed.items()))
+def _modes_by_feed(feed_names: FeedNames) -> dict[str, str]:
+    return {feed: mode for mode, feed in (FEED_NAMES | dict(feed_names)).items()}
 
-    def read(self, listing: DataFrame, data_type: str) -> Scan:
-        """Add ``content`` to rows of the listing. The files that give none are the rejects."""
-        content = _parse(_without_nan(F.col("value")), data_type)
-        parsed = self._texts.select(F.input_file_name().alias("uri"), content.alias("content"))
-        verdicts = parsed.select("uri", F.col("content").isNotNull().alias("is_valid"))
-        # A file that is empty, or cannot be unpacked, gives no text and so no verdict.
-        is_valid = F.col("is_valid")
-        reason = F.when(is_valid.isNull(), "unreadable_file").when(~is_valid, "invalid_json")
-        rejects = listing.join(verdicts, "uri", "left").select("file_path", reason.alias("reason"))
-        return Scan(parsed.join(listing, "uri"), rejects.dropna())
 
+def _dataset_pattern(feed_names: FeedNames) -> str:
+    return rf"({'|'.join(map(re.escape, _modes_by_feed(feed_names)))})_([0-9]{{8}})\.json"
 
-def _with_dataset(rows: DataFrame, name: Column, feed_names: FeedNames, whole: bool) -> DataFrame:
-    """Add the ``mode`` and ``service_date`` that ``name`` holds, dropping rows without them.
 
-    Unless the ``whole`` of it must be a dataset's name, other text may surround that.
-    """
-    modes = {feed: mode for mode, feed in (FEED_NAMES | dict(feed_names)).items()}
-    dataset = rf"({'|'.join(map(re.escape, modes))})_([0-9]{{8}})\.json"
-    pattern = rf"\A{dataset}(?:\.gz)?\z" if whole else dataset
+def _with_dataset(rows: DataFrame, name: Column, feed_names: FeedNames) -> DataFrame:
+    """Add the first ``mode`` and ``service_date`` in ``name``, dropping rows without them."""
+    modes, pattern = _modes_by_feed(feed_names), _dataset_pattern(feed_names)
     return (
         rows.withColumn("mode", renamed(F.regexp_extract(name, pattern, 1), modes))
         .withColumn("service_date", parse_compact_date(F.regexp_extract(name, pattern, 2)))
@@ -94,15 +60,10 @@ def _whole_number(text: Column) -> Column:
     return parse_int(F.regexp_replace(text, r"\.0+$", ""))
 
 
-def scan_trips_json(spark: SparkSession, folder: str, feed_names: FeedNames = FEED_NAMES) -> Scan:
-    """Typed, nested trips from the ``{feed}_{yyyyMMdd}.json`` and ``.json.gz`` under ``folder``."""
-    files = _JsonFiles(spark, folder, "*_????????.{json,json.gz}")
-    keys = dict.fromkeys([*layout.TRIP_KEYS.values(), *layout.BUS_TRIP_KEYS.values()])
-    members = ", ".join(f"{key}: string" for key in keys)
-    datasets = files.read(
-        _with_dataset(files.listing, _file_name(), feed_names, whole=True),
-        f"array<struct<{members}, {layout.STOPS_KEY}: array<array<string>>>>",
-    )
+def _typed_trips(members: DataFrame) -> DataFrame:
+    """Nested trips from the JSON ``value`` of each. A part of the wrong type becomes null."""
+    keys = {*layout.TRIP_KEYS.values(), *layout.BUS_TRIP_KEYS.values(), layout.STOPS_KEY}
+    parsed = F.from_json("value", ", ".join(f"{key} string" for key in sorted(keys)))
     trip, is_bus = F.col("trip"), F.col("mode") == BUS
 
     def member(name: str) -> Column:
@@ -123,8 +84,11 @@ def scan_trips_json(spark: SparkSession, folder: str, feed_names: FeedNames = FE
             _whole_number(F.get(values, shift + 3)).alias("load"),
         )
 
+    stops = trip[layout.STOPS_KEY]
+    one_by_one = F.transform(F.from_json(stops, JSON_ARRAY), lambda it: F.from_json(it, JSON_ARRAY))
+    tuples = F.coalesce(F.from_json(stops, f"array<{JSON_ARRAY}>"), one_by_one)
     texts = ("trip_name", "line", "direction", "origin", "destination", "start_time")
-    trips = datasets.rows.select("*", F.posexplode("content").alias("index", "trip")).select(
+    return members.withColumn("trip", computed_once(parsed)).select(
         "file_path",
         (F.col("index") + 1).alias("trip_index"),
         "mode",
@@ -133,20 +97,14 @@ def scan_trips_json(spark: SparkSession, folder: str, feed_names: FeedNames = FE
         _whole_number(member("capacity")).alias("capacity"),
         member("depot").alias("depot"),
         member("bus_type").alias("bus_type"),
-        F.transform(trip[layout.STOPS_KEY], entry).alias("stops"),
+        F.transform(tuples, entry).alias("stops"),
     )
-    return Scan(trips, datasets.rejects)
 
 
-def scan_lookup_json(spark: SparkSession, folder: str) -> Scan:
-    """One row per key of the stop and route lists under ``folder``. A repeated key's last wins."""
-    files = _JsonFiles(spark, folder, f"{{{layout.STOP_LIST_FILE},{layout.ROUTE_LIST_FILE}}}")
-    # Read as text, a nested array comes back as its JSON, which is then parsed a level at a time.
-    lookups = files.read(files.listing, "map<string, string>")
+def _typed_lookups(members: DataFrame) -> DataFrame:
     is_stop = _file_name() == layout.STOP_LIST_FILE
-    members = (
-        lookups.rows.select("*", F.posexplode("content").alias("index", "lookup_id", "value"))
-        .groupBy("file_path", "lookup_id")
+    return (
+        members.groupBy("file_path", F.col("key").alias("lookup_id"))
         .agg(F.max_by("value", "index").alias("value"))
         .withColumn("stop", F.from_json(F.when(is_stop, F.col("value")), "array<string>"))
         .withColumn("place", F.from_json(F.get("stop", 2), "array<string>"))
@@ -160,20 +118,16 @@ def scan_lookup_json(spark: SparkSession, folder: str) -> Scan:
             F.get("place", 1).alias("longitude"),
         )
     )
-    return Scan(members, lookups.rejects)
 
 
-def _listed_datasets(catalogs: DataFrame, feed_names: FeedNames) -> DataFrame:
-    listings = (
-        catalogs.select("file_path", F.explode("content").alias("folder", "names"))
-        .select("file_path", "folder", F.explode("names").alias("name"))
-        .withColumn("dataset_path", F.concat("folder", "name"))
-    )
-    # A window is part of one catalog file, so it is never larger than the row that it came from.
+def _listed_datasets(folders: DataFrame, feed_names: FeedNames) -> DataFrame:
+    names = F.explode(F.from_json("value", JSON_ARRAY))
+    listings = folders.withColumn("name", names).withColumn("dataset_path", F.concat("key", "name"))
+    # A window is part of one catalog file, which was parsed in one piece as well.
     newest_first = Window.partitionBy("file_path", "mode").orderBy(
         F.desc("service_date"), "dataset_path"
     )
-    return _with_dataset(listings, F.col("dataset_path"), feed_names, whole=False).select(
+    return _with_dataset(listings, F.col("dataset_path"), feed_names).select(
         F.col("file_path").alias("catalog_path"),
         "mode",
         F.row_number().over(newest_first).alias("date_rank"),
@@ -184,19 +138,61 @@ def _listed_datasets(catalogs: DataFrame, feed_names: FeedNames) -> DataFrame:
     )
 
 
-def scan_catalogs(
-    spark: SparkSession, folder: str, feed_names: FeedNames = FEED_NAMES
-) -> DataFrame:
-    """The datasets that each catalog under ``folder`` lists, newest first by mode, with labels."""
-    files = _JsonFiles(spark, folder, layout.CATALOG_FILE)
-    return _listed_datasets(files.read(files.listing, _CATALOG_TYPE).rows, feed_names)
+class Exports:
+    """The published files under ``folder``, which may hold one export or many.
+
+    Each read reports the files that it cannot use as rejects, and carries on. ``only`` limits a
+    read to some paths, and no other file is then opened.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, feed_names: FeedNames = FEED_NAMES):
+        self.spark = spark
+        self._feed_names = feed_names
+        self._files = Storage(spark).list_files(folder)
+
+    def file_paths(self) -> DataFrame:
+        """The ``file_path`` of everything there, and whether by its name it ``is_dataset``."""
+        rows = [(path, self._is_dataset(posixpath.basename(path))) for path in self._files]
+        return small_table(self.spark, {"file_path": "string", "is_dataset": "boolean"}, rows)
+
+    def catalogs(self) -> Scan:
+        """The datasets that each catalog lists, newest first by mode, with labels."""
+        files = self._named(lambda name: name == layout.CATALOG_FILE)
+        scan = read_json_files(self.spark, files, JSON_OBJECT, nan_is_null=False)
+        return Scan(_listed_datasets(scan.rows, self._feed_names), scan.rejects)
+
+    def trips(self, only: Collection[str] | None = None) -> Scan:
+        """Typed, nested trips from the files named ``{feed}_{yyyyMMdd}.json`` or ``.json.gz``."""
+        scan = read_json_files(self.spark, self._named(self._is_dataset, only), JSON_ARRAY)
+        members = _with_dataset(scan.rows, _file_name(), self._feed_names)
+        return Scan(_typed_trips(members), scan.rejects)
+
+    def lookups(self, only: Collection[str] | None = None) -> Scan:
+        """One row per key of the stop and route lists. A repeated key's last value wins."""
+        names = (layout.STOP_LIST_FILE, layout.ROUTE_LIST_FILE)
+        files = self._named(lambda name: name in names, only)
+        scan = read_json_files(self.spark, files, JSON_OBJECT)
+        return Scan(_typed_lookups(scan.rows), scan.rejects)
+
+    def _named(
+        self, is_wanted: Callable[[str], bool], only: Collection[str] | None = None
+    ) -> dict[str, str]:
+        paths = self._files if only is None else sorted(self._files.keys() & only)
+        return {path: self._files[path] for path in paths if is_wanted(posixpath.basename(path))}
+
+    def _is_dataset(self, name: str) -> bool:
+        match = re.fullmatch(rf"{_dataset_pattern(self._feed_names)}(\.gz)?", name)
+        try:
+            return bool(match and parse_day(match[2]))
+        except ValueError:
+            return False
 
 
 def parse_catalogs(documents: DataFrame, feed_names: FeedNames = FEED_NAMES) -> DataFrame:
-    """As :func:`scan_catalogs`, for files that a table holds as ``file_path`` and ``body``."""
+    """As :meth:`Exports.catalogs`, for files that a table holds as ``file_path`` and ``body``."""
     catalogs = documents.where(_file_name() == layout.CATALOG_FILE)
-    content = computed_once(_parse(F.col("body"), _CATALOG_TYPE))
-    return _listed_datasets(catalogs.withColumn("content", content), feed_names)
+    folders = F.explode(parse_whole(F.col("body"), JSON_OBJECT))
+    return _listed_datasets(catalogs.select("file_path", folders), feed_names)
 
 
 def service_date_menu(catalogs: DataFrame) -> DataFrame:

@@ -2,33 +2,66 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from itertools import islice
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from straphanger.operators.ordering import number_rows
+from straphanger.scratch import materialise
+from straphanger.sources.schemas import ddl
 from straphanger.sources.tables import small_table
-from straphanger.storage import Storage, concurrently, literal_path, path_of_uri
+from straphanger.storage import Storage, literal_path, path_of_uri
 
-# The list of files is broadcast to the scan while it is below this size, and shuffled beyond it.
-MAX_BROADCAST_LISTING_BYTES = 512 * 2**20
-
-_LISTING_COLUMNS = {"uri": "string", "file_no": "int", "file_path": "string", "header": "string"}
+_PART_COLUMNS = {"uri": "string", "file_no": "int", "file_path": "string", "first_uri": "string"}
+_HEADER_COLUMNS = {"first_uri": "string", "header": "string"}
 _SCAN_COLUMNS = {"uri": "string", "block": "bigint", "row": "bigint", "line_text": "string"}
 
+# How the folder of a file from ``write_lines`` begins. The file's escaped path follows.
+_WRITTEN = "file_path="
+
+# With a split as large as the cost of opening a file, Spark gives every file a task of its own.
+_TASK_PER_FILE = dict.fromkeys(
+    ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"), str(2**40)
+) | {"spark.sql.files.maxPartitionNum": str(2**31 - 1)}
+
 FileParts = Mapping[str, Sequence[str]]
 
 
+def _part_order(uri: str) -> list[int]:
+    return [int(digits) for digits in re.findall("[0-9]+", uri.rpartition("/")[2])]
+
+
 def find_files(spark: SparkSession, folder: str, pattern: str = "*") -> dict[str, list[str]]:
     """The files under ``folder``, by their path within it, each with the URIs of its parts.
 
-    A large file may be delivered as a folder of that name, holding ``part-*`` files in order.
+    A file may be a folder of that name that holds numbered ``part-*`` files. Those that
+    ``write_lines`` made are found under the path they were given, whatever the ``pattern``.
     """
     files = defaultdict(list)
-    for path, uri in Storage(spark).list_files(folder, pattern).items():
-        files[re.sub("/part-[^/]*$", "", path)].append(uri)
-    return dict(files)
+    for path, uri in Storage(spark).list_files(folder, f"{{{pattern},{_WRITTEN}*}}").items():
+        name = re.sub("/part-[^/]*$", "", path)
+        files[unquote(name[len(_WRITTEN) :]) if name.startswith(_WRITTEN) else name].append(uri)
+    return {path: sorted(files[path], key=_part_order) for path in sorted(files)}
+
+
+def _read_text(spark: SparkSession, uris: Collection[str]) -> DataFrame:
+    return spark.read.text([literal_path(path_of_uri(uri)) for uri in uris])
+
+
+def _first_lines(spark: SparkSession, uris: Collection[str]) -> DataFrame:
+    """The first line of each file that has one. Each task opens one file and stops after it."""
+    if not uris:
+        return small_table(spark, _HEADER_COLUMNS)
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in _TASK_PER_FILE.items():
+        session.conf.set(key, value)
+    # DataFrames have no limit per partition, so this one step is taken on the RDD.
+    lines = _read_text(session, uris).select(F.input_file_name(), "value").rdd
+    firsts = lines.mapPartitions(lambda rows: map(tuple, islice(rows, 1)))
+    return spark.createDataFrame(firsts, ddl(_HEADER_COLUMNS))
 
 
 class TextFiles:
@@ -38,50 +71,51 @@ class TextFiles:
     is made of the file's number, the split's offset and the row's place in its task. A true
     ``line_no`` does cost one, so it is added only when ``numbered`` is set.
 
-    Headers are fetched when the files are opened, which spares a second scan of their bodies.
+    Tasks fetch the headers when this is created, so that the bodies need just one scan.
     """
 
     def __init__(self, spark: SparkSession, files: FileParts, numbered: bool = False):
-        storage = Storage(spark)
-        headers = concurrently(lambda parts: storage.first_line(parts[0]), files.values())
+        parts = [(uri, path, uris[0]) for path, uris in files.items() for uri in uris]
+        rows = [(uri, no, path, first) for no, (uri, path, first) in enumerate(parts)]
+        headers = _first_lines(spark, [uris[0] for uris in files.values()]).hint("rebalance")
+        listing = small_table(spark, _PART_COLUMNS, rows)
         self._spark = spark
         self._numbered = numbered
-        self._headers = dict(zip(files, headers))
-        self._parts = [(uri, path) for path, parts in files.items() for uri in parts]
+        self._uris = [uri for uri, *_ in parts]
+        self._parts = materialise(headers.join(listing, "first_uri"))
 
     @property
-    def headers(self) -> Mapping[str, str]:
-        """The first line of every file that has one."""
-        return {path: header for path, header in self._headers.items() if header is not None}
+    def headers(self) -> DataFrame:
+        """The ``file_path`` and ``header`` of every file that has a line."""
+        return self._parts.where(F.col("uri") == F.col("first_uri")).select("file_path", "header")
 
-    def lines(self, **per_file: Column) -> DataFrame:
+    def lines(
+        self, per_header: Mapping[str, Column] | None = None, **per_file: Column
+    ) -> DataFrame:
         """Every line, headers too: ``file_path``, ``header``, ``src_pos`` and ``line_text``.
 
-        ``per_file`` adds columns that are computed once per file, from its path and header.
+        Further columns are computed once ``per_header``, or once ``per_file`` from its path.
         """
+        per_header, layout = dict(per_header or {}), F.xxhash64("header").alias("layout")
+        parts = self._parts.select("uri", "file_no", "file_path", layout).withColumns(per_file)
+        layouts = self._parts.select("header", layout).distinct().withColumns(per_header)
         lines = (
             self._scan()
-            .join(self._listing(per_file), "uri")
+            .join(parts, "uri")
+            .join(layouts, "layout")
             .withColumn("src_pos", F.struct("file_no", "block", "row"))
-            .select("file_path", "header", "src_pos", "line_text", *per_file)
+            .select("file_path", "header", "src_pos", "line_text", *per_header, *per_file)
         )
         if self._numbered:
-            return number_rows(lines, ["file_path"], ["src_pos"], "line_no", "bigint")
+            return number_rows(materialise(lines), ["file_path"], ["src_pos"], "line_no", "bigint")
         return lines
 
     def _scan(self) -> DataFrame:
-        if not self._parts:
+        if not self._uris:
             return small_table(self._spark, _SCAN_COLUMNS)
-        paths = [literal_path(path_of_uri(uri)) for uri, _ in self._parts]
-        return self._spark.read.text(paths).select(
+        return _read_text(self._spark, self._uris).select(
             F.input_file_name().alias("uri"),
             F.input_file_block_start().alias("block"),
             F.monotonically_increasing_id().alias("row"),
             F.col("value").alias("line_text"),
         )
-
-    def _listing(self, per_file: Mapping[str, Column]) -> DataFrame:
-        rows = [(uri, no, path, self._headers[path]) for no, (uri, path) in enumerate(self._parts)]
-        listing = small_table(self._spark, _LISTING_COLUMNS, rows).withColumns(dict(per_file))
-        size = sum(len(uri) + len(path) + len(header or "") for uri, _, path, header in rows)
-        return F.broadcast(listing) if size <= MAX_BROADCAST_LISTING_BYTES else listing

@@ -1,6 +1,6 @@
 """File housekeeping through the session's Hadoop file systems, so any shared storage works.
 
-Only names, headers and small control files are handled here. Data moves through Spark tasks.
+Only names and small control files are handled here. Data moves through Spark tasks.
 """
 
 import re
@@ -17,6 +17,9 @@ from pyspark.sql import SparkSession
 # Calls to remote storage mostly wait, so several are kept in flight.
 CONCURRENT_CALLS = 16
 
+# The folders in which this library and Spark keep output that is not finished.
+_DRAFTS = re.compile(r".*/(_work-[0-9a-f]{32}|_temporary|\.spark-staging-[^/]*)")
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -37,12 +40,16 @@ def path_of_uri(uri: str) -> str:
     return unquote(uri)
 
 
+def _is_hidden(path: str) -> bool:
+    """Whether Spark's scans pass over a name."""
+    return path.rpartition("/")[2].startswith(("_", "."))
+
+
 class Storage:
     """The file systems that a session can reach."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._io = spark.sparkContext._jvm.java.io
         self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
         self._path = self._hadoop.Path
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
@@ -66,25 +73,52 @@ class Storage:
         system, located = self._locate(path)
         system.mkdirs(located)
 
+    def _paths(self, statuses: JavaObject | None) -> list[str]:
+        """The paths of a listing, fetched from the JVM in one call."""
+        if not statuses:
+            return []
+        arrays = getattr(self._spark.sparkContext._jvm, "org.apache.commons.lang3.ArrayUtils")
+        listed = arrays.toString(self._hadoop.FileUtil.stat2Paths(statuses))[1:-1]
+        # A name may hold a comma, but only a whole path begins with the scheme.
+        return re.split(f",(?={re.escape(listed.partition(':')[0])}:/)", listed)
+
+    def glob(self, folder: str, pattern: str = "*") -> list[str]:
+        """The files and folders within ``folder`` that match ``pattern``."""
+        system, located = self._locate(f"{literal_path(folder)}/{pattern}")
+        return sorted(set(self._paths(system.globStatus(located))))
+
     def any_part_in(self, folder: str) -> str | None:
         """The path of one of the files that Spark wrote into ``folder``, if there is any."""
-        system, glob = self._locate(f"{literal_path(folder)}/part-*")
-        parts = system.globStatus(glob)
-        return parts[0].getPath().toString() if parts else None
+        return next(iter(self.glob(folder, "part-*")), None)
+
+    def _may_hold_data(self, path: str) -> bool:
+        if not _is_hidden(path):
+            return True
+        system, located = self._locate(path)
+        return not _DRAFTS.fullmatch(path) and system.getFileStatus(located).isDirectory()
+
+    def _hidden_below(self, paths: list[str], listed: list[str]) -> Iterator[str]:
+        """The outermost hidden names under ``paths``. The ``listed`` files need no looking into."""
+        files = {path_of_uri(uri).replace(":///", ":/", 1) for uri in listed}
+        while folders := [path for path in paths if path not in files]:
+            entries = [entry for found in concurrently(self.glob, folders) for entry in found]
+            yield from filter(_is_hidden, entries)
+            paths = [entry for entry in entries if not _is_hidden(entry)]
 
     def list_files(self, folder: str, pattern: str = "*") -> dict[str, str]:
         """The files at or below the matches of ``pattern``, as path within ``folder`` to URI.
 
-        Spark does the listing, on the executors when the tree is wide. As in any Spark scan,
-        names that start with ``_`` or ``.`` are passed over.
+        Spark does the listing, on the executors when the tree is wide. It passes over folders
+        whose names start with ``_`` or ``.``, so those are sought out and listed in turn. Only
+        unfinished output, and files that have such a name themselves, are left out.
         """
-        system, glob = self._locate(f"{literal_path(folder)}/{pattern}")
-        matches = [status.getPath().toString() for status in system.globStatus(glob) or ()]
-        roots = [literal_path(path) for path in matches if not re.search("/[_.][^/]*$", path)]
-        if not roots:
-            return {}
-        listing = self._spark.read.load(roots, "binaryFile", recursiveFileLookup=True)
-        return self.by_path_within(folder, listing.inputFiles())
+        uris, paths = [], self.glob(folder, pattern)
+        while roots := list(filter(self._may_hold_data, paths)):
+            reader = self._spark.read.options(recursiveFileLookup=True)
+            listed = reader.load(list(map(literal_path, roots)), "binaryFile").inputFiles()
+            uris += listed
+            paths = self._hidden_below(roots, listed)
+        return self.by_path_within(folder, uris)
 
     def by_path_within(self, folder: str, uris: Iterable[str]) -> dict[str, str]:
         """The URIs of files under ``folder``, keyed and ordered by their path within it."""
@@ -92,14 +126,6 @@ class Storage:
         start = len(system.makeQualified(located).toUri().getPath().rstrip("/")) + 1
         return dict(sorted((unquote(urlsplit(uri).path)[start:], uri) for uri in uris))
 
-    def first_line(self, uri: str) -> str | None:
-        """The first line of a listed file, as a text scan gives it. ``None`` if it is empty."""
-        system, located = self._locate(path_of_uri(uri))
-        stream = self._io.InputStreamReader(system.open(located), "UTF-8")
-        with closing(self._io.BufferedReader(stream)) as reader:
-            line = reader.readLine()
-        return None if line is None else line.removeprefix("\N{BYTE ORDER MARK}")
-
     def read_text(self, path: str) -> str | None:
         """The content of a small control file, or ``None`` if there is no such file."""
         system, located = self._locate(path)
