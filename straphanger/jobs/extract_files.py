@@ -18,7 +18,6 @@ from straphanger.settings import CARD_TOTAL, DEFAULT_RULES, RAIL, CleaningRules
 from straphanger.sinks.partitioned import PartitionedTable
 from straphanger.sinks.text_files import write_lines
 from straphanger.sources.delimited import Scan
-from straphanger.sources.tables import small_table
 from straphanger.sources.text_files import TextFiles, find_files
 
 # What a slim rail extract keeps, under the shared names of the columns and in written order.
@@ -41,20 +40,20 @@ def prefilter_rail_extracts(
 ) -> list[str]:
     """Copy each rail extract with only its header and the lines that contain ``marker``.
 
-    Lines are not parsed, and keep their order. Files keep their path, so the output folder can be
-    built from like the input. Returns the paths written.
+    Lines are not parsed, and keep their order. The output folder can be built from like the input,
+    and a rerun replaces its extracts. Returns the paths of the extracts that were read.
     """
     found = find_files(spark, input_dir).items()
-    files = TextFiles(spark, {path: uris for path, uris in found if extract_digits(path, feed)})
+    extracts = {path: uris for path, uris in found if extract_digits(path, feed)}
+    files = TextFiles(spark, extracts)
     # A header with the marker in it is kept as a match. The others lack a position, so sort first.
-    headers = [(path, header) for path, header in files.headers.items() if marker not in header]
-    matches = files.lines().where(F.col("line_text").contains(marker)).drop("header")
-    kept = matches.unionByName(
-        small_table(spark, {"file_path": "string", "line_text": "string"}, headers),
-        allowMissingColumns=True,
-    )
+    has_marker = F.col("line_text").contains(marker)
+    headers = files.headers.withColumnRenamed("header", "line_text").where(~has_marker)
+    matches = files.lines().where(has_marker).drop("header")
+    kept = matches.unionByName(headers, allowMissingColumns=True)
     with scratch_space(spark) as scratch:
-        return write_lines(scratch.save(kept), output_dir, ["src_pos"])
+        write_lines(scratch.save(kept), output_dir, ["src_pos"])
+    return list(extracts)
 
 
 def slim_rail_rows(

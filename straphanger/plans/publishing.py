@@ -124,7 +124,7 @@ def published_lookups(
     output_dir = output_dir or new_folder(spark, "lookups")
     bus_stop_dimension(spark, data_dir, output_dir)
     route_dimension(spark, data_dir, output_dir)
-    return published.scan_lookup_json(spark, output_dir).rows
+    return published.Exports(spark, output_dir).lookups().rows
 
 
 PUBLISHED_LOOKUPS_SQL = f"""
@@ -142,7 +142,7 @@ def export_trips_json(
     """Publish the stored trips as daily JSON datasets with a catalog, and return the records."""
     tables = Tables(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "export")
-    return publish.export_trips(tables.trips, tables.bus_trips, output_dir)
+    return publish.export_trips(tables.trips, tables.bus_trips, output_dir).drop("trip_index")
 
 
 EXPORT_TRIPS_JSON_SQL = f"""
@@ -168,7 +168,7 @@ def published_trips(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Publish the stored trips, and return the trips that a reader finds in the export."""
     output_dir = output_dir or new_folder(spark, "export")
     export_trips_json(spark, data_dir, output_dir)
-    return published.scan_trips_json(spark, output_dir).rows.drop("file_path", "trip_index")
+    return published.Exports(spark, output_dir).trips().rows.drop("file_path", "trip_index")
 
 
 PUBLISHED_TRIPS_SQL = """

@@ -1,6 +1,7 @@
 """The names in a published export, which the web viewer, the writers and the readers share."""
 
 CATALOG_FILE = "directory.json"
+VOLUME_LIST_FILE = "volumes.json"
 STOP_LIST_FILE = "stoplist.json"
 ROUTE_LIST_FILE = "busroutes.json"
 DATASET_FOLDER = "processed"

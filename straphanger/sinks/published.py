@@ -10,17 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from straphanger import published_layout as layout
+from straphanger.days import Dataset
 from straphanger.functions.names import renamed
 from straphanger.operators.entries import as_common_trips, with_peak_load
-from straphanger.operators.ordering import SLICE, slice_groups
-from straphanger.settings import FEED_NAMES, FeedNames
+from straphanger.operators.ordering import number_rows
+from straphanger.settings import BUS, FEED_NAMES, FeedNames
 from straphanger.sinks.text_files import write_enclosed
 from straphanger.sources.tables import small_table
 from straphanger.storage import Storage
 
-# A reader parses a file in one piece, so a busier day is published as several volumes.
+# A reader parses a file in one piece, so a day is published in volumes of so many trips.
 TRIPS_PER_VOLUME = 100_000
-_VOLUME_PREFIX = "volume-"
+_VOLUME_PREFIX = f"{layout.DATASET_FOLDER}/volume-"
+_VOLUME_PATH = f"{_VOLUME_PREFIX}%05d/%s"
 
 ARRAY = ("[", "]")
 OBJECT = ("{", "}")
@@ -45,27 +47,39 @@ def _dataset(feed_names: FeedNames, ending: str) -> Column:
     return F.concat(renamed(F.col("mode"), feed_names), dated_ending)
 
 
-def _records(trips: DataFrame, keys: Mapping[str, str], stops: Column, name: Column) -> DataFrame:
+def dataset_name(dataset: Dataset, feed_names: FeedNames = FEED_NAMES) -> str:
+    """The name under which a mode's day is published."""
+    stem = Dataset(feed_names.get(dataset.mode, dataset.mode), dataset.service_date).name
+    return f"{stem}.json.gz" if dataset.mode == BUS else f"{stem}.json"
+
+
+def _records(
+    trips: DataFrame, keys: Mapping[str, str], stops: Column, name: Column, order: str
+) -> DataFrame:
     header = F.struct(*[F.col(column).alias(key) for column, key in keys.items()])
     unclosed = F.regexp_replace(F.to_json(header, _JSON_OPTIONS), r"}\z", "")
     return trips.select(
         name.alias("dataset"),
-        "trip_no",
+        order,
         F.concat(unclosed, F.lit(f',"{layout.STOPS_KEY}":'), stops, F.lit("}")).alias("record"),
     )
 
 
-def trip_records(trips: DataFrame, feed_names: FeedNames = FEED_NAMES) -> DataFrame:
-    """Each rail-family trip as a JSON ``record``, with the name of its ``dataset``."""
+def trip_records(
+    trips: DataFrame, feed_names: FeedNames = FEED_NAMES, order: str = "trip_no"
+) -> DataFrame:
+    """Each rail-family trip as a JSON ``record``, with its ``dataset`` and column ``order``."""
     stops = _stop_tuples("seq", "stop", "call_time", "load")
-    return _records(trips, layout.TRIP_KEYS, stops, _dataset(feed_names, ".json"))
+    return _records(trips, layout.TRIP_KEYS, stops, _dataset(feed_names, ".json"), order)
 
 
-def bus_trip_records(bus_trips: DataFrame, feed_names: FeedNames = FEED_NAMES) -> DataFrame:
-    """Each bus trip as a JSON ``record``, with the name of its ``dataset``."""
+def bus_trip_records(
+    bus_trips: DataFrame, feed_names: FeedNames = FEED_NAMES, order: str = "trip_no"
+) -> DataFrame:
+    """Each bus trip as a JSON ``record``, with its ``dataset`` and column ``order``."""
     trips = as_common_trips(with_peak_load(bus_trips))
     stops = _stop_tuples("seq", "stop", "sched_time", "actual_time", "load")
-    return _records(trips, layout.BUS_TRIP_KEYS, stops, _dataset(feed_names, ".json.gz"))
+    return _records(trips, layout.BUS_TRIP_KEYS, stops, _dataset(feed_names, ".json.gz"), order)
 
 
 def _write_empty(
@@ -81,29 +95,37 @@ def _write_empty(
         write_enclosed(blanks, folder, ["item"], brackets, compression)
 
 
+def with_trip_index(records: DataFrame, order: str = "trip_no") -> DataFrame:
+    """Add ``trip_index``: a record's place in its dataset by the column ``order``, from 1."""
+    return number_rows(records, ["dataset"], [order], "trip_index", "bigint")
+
+
 def write_datasets(
     records: DataFrame,
     folder: str,
     compression: str | None = None,
+    expected: Collection[str] = (),
     trips_per_volume: int = TRIPS_PER_VOLUME,
 ) -> list[str]:
-    """Write each dataset as JSON arrays in ``trip_no`` order, and return the paths written.
+    """Write each dataset as JSON arrays in ``trip_index`` order, and return the paths written.
 
-    The first volume is ``processed/{dataset}`` and later ones lie in numbered folders below that.
+    Volume n is ``processed/volume-0000n/{dataset}``, and all but a dataset's last hold exactly
+    ``trips_per_volume`` trips. An ``expected`` dataset without records gets one empty volume.
     """
-    volume = F.when(F.col(SLICE) > 0, F.format_string(f"{_VOLUME_PREFIX}%05d", F.col(SLICE) + 1))
-    items = slice_groups(records, ["dataset"], ["trip_no"], trips_per_volume).select(
-        F.concat_ws("/", F.lit(layout.DATASET_FOLDER), volume, "dataset").alias("file_path"),
-        "trip_no",
-        F.col("record").alias("item"),
-    )
-    return write_enclosed(items, folder, ["trip_no"], ARRAY, compression)
+    volume = F.floor((F.col("trip_index") - 1) / trips_per_volume) + 1
+    path = F.format_string(_VOLUME_PATH, volume, "dataset").alias("file_path")
+    items = records.select(path, "trip_index", F.col("record").alias("item"))
+    written = write_enclosed(items, folder, ["trip_index"], ARRAY, compression)
+    empty = {_VOLUME_PATH % (1, name) for name in expected} - set(written)
+    _write_empty(records.sparkSession, folder, empty, ARRAY, compression)
+    return sorted([*written, *empty])
 
 
 def update_catalog(spark: SparkSession, folder: str, written: Collection[str]) -> None:
     """List the ``written`` paths in an export's catalog, in place of those datasets' old ones.
 
-    Volumes that an earlier run needed for such a dataset, and this run did not, are emptied.
+    The volume list beside it records which volumes make up each dataset. Those that an earlier run
+    needed for such a dataset, and this run did not, are emptied.
     """
     storage, catalog_path = Storage(spark), f"{folder}/{layout.CATALOG_FILE}"
     old = json.loads(storage.read_text(catalog_path) or "{}")
@@ -111,16 +133,18 @@ def update_catalog(spark: SparkSession, folder: str, written: Collection[str]) -
     replaced = set(map(posixpath.basename, written))
     outdated = {path for path in listed - set(written) if posixpath.basename(path) in replaced}
 
-    volumes = f"{layout.DATASET_FOLDER}/{_VOLUME_PREFIX}[0-9]+"
-    spare = {path for path in outdated if re.fullmatch(volumes, posixpath.dirname(path))}
+    volume = f"{_VOLUME_PREFIX}[0-9]+"
+    spare = {path for path in outdated if re.fullmatch(volume, posixpath.dirname(path))}
     compressed = {path for path in spare if path.endswith(".gz")}
     _write_empty(spark, folder, compressed, ARRAY, "gzip")
     _write_empty(spark, folder, spare - compressed, ARRAY)
 
-    catalog = defaultdict(list)
+    catalog, volumes = defaultdict(list), defaultdict(list)
     for path in sorted((listed - outdated).union(written)):
         home, slash, name = path.rpartition("/")
         catalog[f"./{home}{slash}"].append(name)
+        volumes[name].append(path)
+    storage.write_text(f"{folder}/{layout.VOLUME_LIST_FILE}", json.dumps(volumes, indent=1))
     storage.write_text(catalog_path, json.dumps(catalog, indent=1))
 
 

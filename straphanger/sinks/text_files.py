@@ -1,22 +1,41 @@
-"""Text files with exact names and line order, written by Spark tasks.
+"""Text files with exact line order, written by Spark tasks.
 
-Tasks write into a hidden folder, and each file is renamed into place only when all are complete.
-A failed run therefore leaves no half-written file, and a rerun replaces a file in one step.
+Tasks write into a hidden folder, and files are moved into place only when all are complete. A
+failed run therefore leaves no half-written file, and a rerun replaces the files that it writes.
 """
 
 import re
-from collections import defaultdict
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from straphanger.operators.ordering import SLICE, Order, slice_groups
+from straphanger.operators.ordering import Order
 from straphanger.storage import Storage, concurrently
 
 LINES_PER_PART = 1_000_000
 
 
+def write_lines(
+    lines: DataFrame, folder: str, order: Order, lines_per_part: int = LINES_PER_PART
+) -> None:
+    """Write each ``line_text`` to its ``file_path`` under ``folder``, for files of any length.
+
+    Every file becomes a folder, named after its escaped path, of parts with at most
+    ``lines_per_part`` lines. A long one is written by many tasks, and ``find_files`` takes the
+    parts as one file. ``lines`` is scanned twice, so materialise it if it is costly.
+    """
+    (
+        lines.repartitionByRange("file_path", *order)
+        .sortWithinPartitions("file_path", *order)
+        .select("file_path", "line_text")
+        .write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=lines_per_part)
+        .mode("overwrite")
+        .partitionBy("file_path")
+        .text(folder, compression="none")
+    )
+
+
 def _checked(path: str) -> str:
     """A path from the data, once it is known not to lead out of the output folder."""
     if {"", ".", ".."} & set(path.split("/")):
@@ -24,62 +43,37 @@ def _checked(path: str) -> str:
     return path
 
 
-def _by_part(lines: DataFrame, number: Column) -> DataFrame:
-    """Bring the lines of each ``part`` together: a file's path and a number, as one value.
-
-    With two partition columns of which one is constant, Spark's writer would replace the sort of
-    the lines by a sort of its own. The number of tasks is fixed because creating many small files
-    is slow, however few bytes they hold.
-    """
+def _by_file(lines: DataFrame) -> DataFrame:
+    """Bring each file's lines together, in many tasks, since creating even small files is slow."""
     spark = lines.sparkSession
     shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(shuffle_tasks, spark.sparkContext.defaultParallelism)
-    part = F.concat("file_path", F.lit("/"), number.cast("string"))
-    return lines.withColumn("part", part).repartition(tasks, "part")
+    return lines.repartition(max(shuffle_tasks, spark.sparkContext.defaultParallelism), "file_path")
 
 
 def _publish(
     grouped: DataFrame, folder: str, order: Order, compression: str | None = None
 ) -> list[str]:
-    """Write lines that are already partitioned by ``part``, and move the files into place."""
+    """Write lines that are already partitioned by file, and move the files into place."""
     storage = Storage(grouped.sparkSession)
     with storage.temporary_folder(folder) as drafts:
-        lines = grouped.sortWithinPartitions("part", *order).select("part", "line_text")
-        # Whatever the cluster's defaults, a part must be one file, compressed only on request.
+        lines = grouped.sortWithinPartitions("file_path", *order).select("file_path", "line_text")
+        # Whatever the cluster's defaults, this must be one file, compressed only on request.
         writer = lines.write.options(maxRecordsPerFile=0, compression=compression or "none")
-        writer.partitionBy("part").text(f"{drafts}/parts")
-
-        parts = defaultdict(dict)
-        for draft in storage.list_files(drafts, "parts"):
-            path, _, number = unquote(re.search("/part=([^/]*)/", draft)[1]).rpartition("/")
-            parts[_checked(path)][int(number)] = f"{drafts}/{draft}"
-        for path, numbered in parts.items():
-            if len(numbered) > 1 and storage.exists(f"{folder}/{path}"):
-                raise FileExistsError(f"{path} is in parts, which cannot replace it in {folder}")
-
-        def put_in_place(path: str) -> None:
-            finished = next(iter(parts[path].values()))
-            if len(parts[path]) > 1:
-                finished = f"{drafts}/gathered/{path}"
-                for number, part in parts[path].items():
-                    storage.move(part, f"{finished}/part-{number:05d}")
-            storage.move(finished, f"{folder}/{path}")
-
-        concurrently(put_in_place, parts)
-    return sorted(parts)
+        writer.partitionBy("file_path").text(f"{drafts}/files")
+        finished = {
+            _checked(unquote(re.search("/file_path=([^/]*)/[^/]*$", draft)[1])): draft
+            for draft in storage.glob(drafts, "files/*/part-*")
+        }
+        concurrently(lambda path: storage.move(finished[path], f"{folder}/{path}"), finished)
+    return sorted(finished)
 
 
-def write_lines(
-    lines: DataFrame, folder: str, order: Order, lines_per_part: int = LINES_PER_PART
-) -> list[str]:
-    """Write each ``line_text`` to its ``file_path`` under ``folder``, and return those paths.
+def write_named_files(lines: DataFrame, folder: str, order: Order) -> list[str]:
+    """Write each ``line_text`` to exactly its ``file_path``, and return those paths.
 
-    A file much longer than ``lines_per_part`` is written by several tasks, and becomes a folder
-    of numbered parts that the readers take as one file. Folders cannot be swapped in one step, so
-    such a file neither replaces another nor is replaced; write it to a new ``folder`` instead.
+    One task writes each file, so the caller keeps files to a bounded size.
     """
-    sliced = slice_groups(lines, ["file_path"], order, lines_per_part)
-    return _publish(_by_part(sliced, F.col(SLICE)), folder, order)
+    return _publish(_by_file(lines), folder, order)
 
 
 def write_enclosed(
@@ -89,14 +83,13 @@ def write_enclosed(
     brackets: tuple[str, str],
     compression: str | None = None,
 ) -> list[str]:
-    """Write the ``item`` texts of each ``file_path`` between brackets, with commas between them.
+    """As :func:`write_named_files`, for ``item`` texts between brackets and parted by commas.
 
-    This makes a JSON array or object without holding it in memory. One task writes each file, so
-    the caller keeps files to a bounded size.
+    This makes a JSON array or object without holding it in memory.
     """
     opening, closing = brackets
-    in_file = Window.partitionBy("part").orderBy(*order)
+    in_file = Window.partitionBy("file_path").orderBy(*order)
     before = F.when(F.row_number().over(in_file) == 1, opening).otherwise("")
-    behind = F.when(F.lead("part").over(in_file).isNull(), closing).otherwise(",")
-    lines = _by_part(items, F.lit(0)).withColumn("line_text", F.concat(before, "item", behind))
+    behind = F.when(F.lead("file_path").over(in_file).isNull(), closing).otherwise(",")
+    lines = _by_file(items).withColumn("line_text", F.concat(before, "item", behind))
     return _publish(lines, folder, order, compression)

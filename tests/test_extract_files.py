@@ -1,6 +1,7 @@
 """Reading and reducing raw extracts. The damaged files here are made up for the tests."""
 
 from datetime import date
+from urllib.request import urlopen
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,10 +10,10 @@ from straphanger.days import Dataset, DateRange
 from straphanger.jobs import extract_files
 from straphanger.landing_layout import LandingLayout
 from straphanger.operators.quality import missing_days
-from straphanger.sinks.text_files import write_lines
-from straphanger.sources import text_files
+from straphanger.sinks.text_files import write_lines, write_named_files
 from straphanger.sources.extracts import LandedExtracts, scan_extracts
 from straphanger.sources.gtfs import scan_gtfs_routes
+from straphanger.sources.tables import small_table
 from straphanger.sources.text_files import TextFiles, find_files
 from tests.builders import DAY, column, files_in, table, write_files
 from tests.compare import assert_same_rows
@@ -49,13 +50,13 @@ def test_damaged_lines_are_quarantined_with_file_and_reason(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 2**20])
-def test_line_order_survives_splitting_files(spark, tmp_path, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(text_files, "MAX_BROADCAST_LISTING_BYTES", broadcast_limit)
+@pytest.mark.parametrize("broadcast_limit", [-1, 2**20])
+def test_line_order_survives_splitting_files(spark, tmp_path, broadcast_limit):
     texts = [f"line {number}" for number in range(3000)]
     write_files(tmp_path, {"a.txt": "\n".join(texts[:2000]), "b.txt": "\n".join(texts[2000:])})
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     lines = TextFiles(session, find_files(session, str(tmp_path))).lines()
     assert lines.select("src_pos.block").distinct().count() > 10
     assert column(lines, "line_text", "src_pos") == texts
@@ -91,6 +92,45 @@ def test_only_correctly_filed_extracts_of_the_range_are_used(spark, tmp_path):
     assert missing_days(extracts.file_paths(), DateRange(MAY.end, MAY.start)).isEmpty()
 
 
+def test_folders_with_hidden_names_are_read_but_unfinished_output_is_not(spark, tmp_path):
+    wanted = ["a", "_late", "a/_old", "only/.hidden/_deeper"]
+    drafts = [f"_work-{'0' * 32}", "a/_temporary/0", ".spark-staging-1"]
+    files = {f"{home}/rail_20240501.txt": f"TRIP_NAME\n{home}" for home in wanted + drafts}
+    rows = scan_extracts(spark, write_files(tmp_path, files | {"a/_SUCCESS": ""}), "rail").rows
+    assert column(rows, "trip_name") == sorted(wanted)
+
+
+def test_ranks_order_the_rows_of_senders_by_file_or_by_line(spark, tmp_path):
+    a, b = (f"{sender}/ferry/2024-05/ferry_20240501.txt" for sender in "ab")
+    folder = write_files(tmp_path, {a: "RUN_NUMBER\na1\na2", b: "RUN_NUMBER\nb1\nb2"})
+
+    def in_order(columns, rows):
+        ranks = small_table(spark, {"file_path": "string", **dict.fromkeys(columns, "int")}, rows)
+        scan = LandedExtracts(spark, folder, ranks=ranks).read("ferry", MAY.days())
+        return column(scan.rows, "run_number", "src_pos")
+
+    assert in_order(["rank"], [(b, 7)]) == ["b1", "b2", "a1", "a2"]
+    overlapping = [(b, 2, 1), (a, 2, 2), (a, 3, 3), (b, 3, 4)]
+    assert in_order(["line_no", "rank"], overlapping) == ["b1", "a1", "a2", "b2"]
+
+
+def test_rows_and_rejects_come_from_one_reading_of_the_files(spark, tmp_path):
+    folder = write_files(tmp_path, {"bus_20240501.txt": "TRIP_ID|ROUTE\n1|A\ncut"})
+    scan = scan_extracts(spark, folder, "bus")
+    write_files(tmp_path, {"bus_20240501.txt": "overwritten"})
+    assert (column(scan.rows, "trip_id"), column(scan.rejects, "line_text")) == (["1"], ["cut"])
+
+
+def written_files(spark, folder):
+    """The parts of each file that ``write_lines`` made."""
+    found = find_files(spark, str(folder)).items()
+    return {path: [urlopen(uri).read() for uri in uris] for path, uris in found}
+
+
+def whole_files(spark, folder):
+    return {path: b"".join(parts) for path, parts in written_files(spark, folder).items()}
+
+
 def test_prefiltering_keeps_header_and_order_and_is_idempotent(spark, tmp_path):
     files = {
         "s/rail_20240501.txt": "H\nz|All card types\nChild\nall card types\nAll card types, cut\n",
@@ -101,7 +141,7 @@ def test_prefiltering_keeps_header_and_order_and_is_idempotent(spark, tmp_path):
     write_files(tmp_path / "raw", files)
     for source, target in (("raw", "once"), ("once", "twice")):
         extract_files.prefilter_rail_extracts(spark, str(tmp_path / source), str(tmp_path / target))
-        assert files_in(tmp_path / target) == {
+        assert whole_files(spark, tmp_path / target) == {
             "s/rail_20240501.txt": b"H\nz|All card types\nAll card types, cut\n",
             "s/rail_20240502.txt": b"H\n",
             "s/rail_20240503.txt": b"All card types\nAll card types\n",
@@ -115,37 +155,45 @@ def numbered_lines(spark, count, path="big.txt"):
 
 def test_a_large_file_is_written_in_parts_that_read_back_as_one(spark, tmp_path):
     write_lines(numbered_lines(spark, 2000).repartition(7), str(tmp_path), ["id"], 160)
-    assert len(files_in(tmp_path / "big.txt")) > 5
+    assert max(part.count(b"\n") for part in written_files(spark, tmp_path)["big.txt"]) == 160
     lines = TextFiles(spark, find_files(spark, str(tmp_path)), numbered=True).lines()
     assert_same_rows(
         lines.select("file_path", "header", "line_no", "line_text"),
         [("big.txt", "0", number + 1, str(number)) for number in range(2000)],
     )
-    with pytest.raises(FileExistsError, match="big.txt"):
-        write_lines(numbered_lines(spark, 2000), str(tmp_path), ["id"], 160)
+
+
+def test_small_and_large_files_have_one_layout_and_replace_each_other(spark, tmp_path):
+    write_lines(numbered_lines(spark, 1, "a/other.txt"), str(tmp_path), ["id"])
+    for count in (3, 50, 20, 2):
+        write_lines(numbered_lines(spark, count), str(tmp_path), ["id"], 8)
+        expected = "".join(f"{number}\n" for number in range(count)).encode()
+        assert whole_files(spark, tmp_path) == {"a/other.txt": b"0\n", "big.txt": expected}
+        assert all("/part-" in path for path in files_in(tmp_path))
 
 
 def test_a_session_limit_on_records_per_file_loses_no_lines(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxRecordsPerFile", 2)
-    write_lines(numbered_lines(session, 5), str(tmp_path), ["id"])
-    assert files_in(tmp_path) == {"big.txt": b"0\n1\n2\n3\n4\n"}
+    write_named_files(numbered_lines(session, 5), str(tmp_path), [-F.col("id")])
+    assert files_in(tmp_path) == {"big.txt": b"4\n3\n2\n1\n0\n"}
 
 
-def test_a_failed_write_leaves_the_earlier_file_as_it_was(spark, tmp_path):
-    write_lines(numbered_lines(spark, 2), str(tmp_path), ["id"])
+@pytest.mark.parametrize("write", [write_lines, write_named_files])
+def test_a_failed_write_leaves_the_earlier_file_as_it_was(spark, tmp_path, write):
+    write(numbered_lines(spark, 2), str(tmp_path), ["id"])
     breaks = F.when(F.col("id") == 90, F.raise_error("disk full")).otherwise(F.col("line_text"))
     with pytest.raises(Exception, match="disk full"):
         lines = numbered_lines(spark, 100).withColumn("line_text", breaks)
-        write_lines(lines, str(tmp_path), ["id"])
-    assert files_in(tmp_path) == {"big.txt": b"0\n1\n"}
+        write(lines, str(tmp_path), ["id"])
+    assert whole_files(spark, tmp_path) == {"big.txt": b"0\n1\n"}
     assert not list(tmp_path.glob("_*"))
 
 
 @pytest.mark.parametrize("path", ["../outside.txt", "/outside.txt"])
 def test_a_path_from_the_data_cannot_leave_the_output_folder(spark, tmp_path, path):
     with pytest.raises(ValueError, match="within the output folder"):
-        write_lines(numbered_lines(spark, 1, path), str(tmp_path / "out"), ["id"])
+        write_named_files(numbered_lines(spark, 1, path), str(tmp_path / "out"), ["id"])
     assert files_in(tmp_path) == {}
 
 

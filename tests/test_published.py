@@ -4,11 +4,12 @@ import gzip
 import json
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from straphanger.jobs import publish
 from straphanger.sinks import published as writers
-from straphanger.sources import published as readers
+from straphanger.sources.published import Exports
 from straphanger.sources.tables import small_table
 from tests.builders import DAY, at, bus_trip, column, files_in, table, trip, write_files
 from tests.compare import assert_same_rows
@@ -36,8 +37,8 @@ def test_trips_are_published_in_the_tuple_layout_with_a_catalog(spark, tmp_path)
 
     files = json_in(tmp_path)
     datasets = ["bus_20240327.json.gz", "rail_20240327.json"]
-    assert files["directory.json"] == {"./processed/": datasets}
-    first, second = files["processed/rail_20240327.json"]
+    assert files["directory.json"] == {"./processed/volume-00001/": datasets}
+    first, second = files["processed/volume-00001/rail_20240327.json"]
     assert (first["TRIP_NAME"], first["STOPS"]) == ("first", [])
     assert second == {
         "TRIP_NAME": "1A",
@@ -49,7 +50,7 @@ def test_trips_are_published_in_the_tuple_layout_with_a_catalog(spark, tmp_path)
         "SEGMENT_DIRECTION": None,
         "STOPS": [[1, 'É "x"', "2024-03-27 08:00:00", None]],
     }
-    (bus,) = files["processed/bus_20240327.json.gz"]
+    (bus,) = files["processed/volume-00001/bus_20240327.json.gz"]
     assert (bus["TRIP_ID"], bus["PEAK_LOAD"]) == ("007", 40)
     assert bus["STOPS"] == [[1, "01", "08:00:00", "08:00:00", 40]]
 
@@ -64,29 +65,31 @@ def test_datasets_can_go_by_the_senders_own_names_for_the_modes(spark, tmp_path)
     trips, buses = table(spark, "stored_trips", [trip("A")]), table(spark, "stored_bus_trips", [])
     feed_names = {"rail": "TRAIN"}
     publish.export_trips(trips, buses, str(tmp_path), feed_names)
-    assert "processed/TRAIN_20240327.json" in files_in(tmp_path)
-    read_back = readers.scan_trips_json(spark, str(tmp_path), feed_names).rows
-    assert column(read_back, "mode") == ["rail"]
-    assert column(readers.scan_catalogs(spark, str(tmp_path), feed_names), "mode") == ["rail"]
+    assert "processed/volume-00001/TRAIN_20240327.json" in files_in(tmp_path)
+    exports = Exports(spark, str(tmp_path), feed_names)
+    assert column(exports.trips().rows, "mode") == ["rail"]
+    assert column(exports.catalogs().rows, "mode") == ["rail"]
 
 
 def test_a_busy_day_is_split_into_volumes_that_a_rerun_replaces(spark, tmp_path):
     def export(names, day):
         rows = [trip("A", trip_name=name, service_date=day) for name in names]
-        records = writers.trip_records(table(spark, "stored_trips", rows))
+        records = writers.with_trip_index(writers.trip_records(table(spark, "stored_trips", rows)))
         written = writers.write_datasets(records, str(tmp_path), trips_per_volume=10)
         writers.update_catalog(spark, str(tmp_path), written)
-        return readers.scan_trips_json(spark, str(tmp_path)).rows
+        return Exports(spark, str(tmp_path)).trips().rows
 
     names = [f"trip {number}" for number in range(25)]
     assert column(export(names, DAY), "trip_name", "file_path", "trip_index") == names
-    assert readers.scan_catalogs(spark, str(tmp_path)).count() == 3
+    files = json_in(tmp_path)
+    assert [len(files[path]) for path in files["volumes.json"]["rail_20240327.json"]] == [10, 10, 5]
 
     export(["next day"], NEXT_DAY)
     assert column(export(["again"], DAY), "trip_name") == ["again", "next day"]
-    assert column(readers.scan_catalogs(spark, str(tmp_path)), "dataset_path", "date_rank") == [
-        "./processed/rail_20240328.json",
-        "./processed/rail_20240327.json",
+    assert len(json_in(tmp_path)["volumes.json"]["rail_20240327.json"]) == 1
+    assert column(Exports(spark, str(tmp_path)).catalogs().rows, "dataset_path", "date_rank") == [
+        "./processed/volume-00001/rail_20240328.json",
+        "./processed/volume-00001/rail_20240327.json",
     ]
 
 
@@ -101,7 +104,7 @@ def test_unreadable_trip_files_are_reported_and_the_rest_is_read(spark, tmp_path
         "a b/bus_20240206.json.gz": gzip.compress(good.encode())[:30],
         "a b/rail_20240230.json": good,
     }
-    scan = readers.scan_trips_json(spark, write_files(tmp_path, files))
+    scan = Exports(spark, write_files(tmp_path, files)).trips()
     expected = [("NaN", None, [(1, "É", None, None, 20)])]
     assert_same_rows(scan.rows.select("trip_name", "line", "stops"), expected)
     assert dict(scan.rejects.collect()) == {
@@ -112,9 +115,51 @@ def test_unreadable_trip_files_are_reported_and_the_rest_is_read(spark, tmp_path
     }
 
 
+def test_no_text_after_the_array_passes_as_valid(spark, tmp_path):
+    endings = [',"x":1', ',"x":[]', "}", "]", ",[]", '},"file":{"value":[{}]', " []", ","]
+    bodies = [f"[{{}}]{ending}" for ending in endings] + ['{"TRIP_NAME": "1A"}', "[{},]", "null"]
+    files = {f"{number}/rail_20240201.json": body for number, body in enumerate(bodies)}
+    scan = Exports(spark, write_files(tmp_path, files)).trips()
+    assert scan.rows.isEmpty()
+    assert dict(scan.rejects.collect()) == dict.fromkeys(files, "invalid_json")
+
+
+def test_a_mistyped_part_is_null_and_costs_no_trip(spark, tmp_path):
+    trips = [
+        {"STOPS": [5, [2, "B", None, 20]], "TRIP_NAME": "odd stop"},
+        {"SEAT_CAPACITY": {"a": 1}, "STOPS": "none", "TRIP_NAME": "odd header"},
+        7,
+        {"TRIP_NAME": "sound", "SEAT_CAPACITY": 80, "STOPS": []},
+    ]
+    folder = write_files(tmp_path, {"_old/rail_20240201.json": json.dumps(trips)})
+    assert_same_rows(
+        Exports(spark, folder).trips().rows.select("trip_index", "trip_name", "capacity", "stops"),
+        [
+            (1, "odd stop", None, [(None,) * 5, (2, "B", None, None, 20)]),
+            (2, "odd header", None, None),
+            (3, None, None, None),
+            (4, "sound", 80, []),
+        ],
+    )
+
+
+def test_a_failed_read_is_an_error_and_not_a_lost_day(spark, tmp_path):
+    trips, buses = table(spark, "stored_trips", [trip("A")]), table(spark, "stored_bus_trips", [])
+    publish.export_trips(trips, buses, str(tmp_path))
+    # The file no longer matches the checksum beside it, so the file system refuses to read it.
+    write_files(tmp_path, {"processed/volume-00001/rail_20240327.json": "[{}]"})
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        Exports(spark, str(tmp_path)).trips()
+
+
+def test_an_unreadable_catalog_is_reported(spark, tmp_path):
+    scan = Exports(spark, write_files(tmp_path, {"a/directory.json": '{"./": ['})).catalogs()
+    assert_same_rows(scan.rejects, [("a/directory.json", "invalid_json")])
+
+
 def test_a_bare_nan_is_found_at_the_end_of_a_very_long_file(spark, tmp_path):
     body = json.dumps([{"TRIP_NAME": 'N "NaN" \\'}] * 50_000 + [{"TRIP_NAME": float("nan")}])
-    rows = readers.scan_trips_json(spark, write_files(tmp_path, {"rail_20240201.json": body})).rows
+    rows = Exports(spark, write_files(tmp_path, {"rail_20240201.json": body})).trips().rows
     assert_same_rows(rows.groupBy("trip_name").count(), [('N "NaN" \\', 50_000), (None, 1)])
 
 
@@ -124,7 +169,7 @@ def test_the_last_value_of_a_repeated_lookup_key_wins(spark, tmp_path):
         "busroutes.json": '{"007": "To City"}',
         "cut/busroutes.json": '{"007": "To Ci',
     }
-    scan = readers.scan_lookup_json(spark, write_files(tmp_path, files))
+    scan = Exports(spark, write_files(tmp_path, files)).lookups()
     assert_same_rows(
         scan.rows.drop("file_path"),
         [("01", "stop", None, "B", "-3.50", None), ("007", "route", "To City", None, None, None)],
