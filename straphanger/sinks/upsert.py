@@ -1,76 +1,40 @@
-"""A Parquet table that takes in batches of changes exactly once, even across crashes."""
+"""A small Parquet table that takes in batches of changes, and survives a crash between them."""
 
 import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from straphanger.days import days_in
 from straphanger.sinks.partitioned import PartitionedTable
-from straphanger.storage import Storage, literal_path
+from straphanger.storage import Storage
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class UpsertTable:
-    """The table at ``{folder}/current``, kept up to date by ``merge(stored_rows, changes)``.
+    """The table under ``folder``, kept up to date by ``merge(stored_rows, changes)``.
 
-    With a ``day_column``, only the days that a batch touches are read and rewritten. The new
-    content is first written aside and noted in a journal, and only then copied over the old. After
-    a crash the next upsert finishes that copy, and a batch that the journal already names is not
-    merged again. One job at a time may write.
+    There are two copies, and a journal names the current one. An upsert rewrites the other and
+    then switches the journal, so readers never see half a table. One job at a time may write.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType | str,
-        merge: Merge,
-        day_column: str | None = None,
-    ):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, merge: Merge):
         self._schema = schema
         self._merge = merge
-        self._day_column = day_column
-        partition_by = [day_column] if day_column else []
-        self._table = PartitionedTable(spark, f"{folder}/current", partition_by)
-        self._pending = f"{folder}/pending"
+        self._copies = [PartitionedTable(spark, f"{folder}/copy-{number}") for number in (0, 1)]
         self._journal = f"{folder}/journal.json"
         self._storage = Storage(spark)
 
     def read(self) -> DataFrame:
         """The rows of the table."""
-        return self._table.read(self._schema)
+        return self._copies[self._current()].read(self._schema)
 
-    def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
-        """Merge ``changes`` into the table. Repeating the latest ``batch_id`` changes nothing."""
-        journal = json.loads(self._storage.read_text(self._journal) or "{}")
-        if journal.get("is_pending"):
-            self._publish(journal["batch_id"])
-        if batch_id is not None and batch_id == journal.get("batch_id"):
-            return
-        changes = changes.persist()
-        try:
-            merged = self._merge(self._touched_by(changes), changes)
-            merged.write.parquet(self._pending, mode="overwrite")
-        finally:
-            changes.unpersist()
-        self._note(batch_id, is_pending=True)
-        self._publish(batch_id)
+    def upsert(self, changes: DataFrame) -> None:
+        """Merge ``changes`` into the table."""
+        spare = 1 - self._current()
+        self._copies[spare].overwrite(self._merge(self.read(), changes))
+        self._storage.write_text(self._journal, json.dumps({"current": spare}))
 
-    def _touched_by(self, changes: DataFrame) -> DataFrame:
-        if self._day_column is None:
-            return self.read()
-        return self.read().where(F.col(self._day_column).isin(days_in(changes, self._day_column)))
-
-    def _publish(self, batch_id: int | None) -> None:
-        pending = self._spark.read.schema(self._schema).parquet(literal_path(self._pending))
-        self._table.replace(pending)
-        self._note(batch_id, is_pending=False)
-
-    def _note(self, batch_id: int | None, is_pending: bool) -> None:
-        entry = {"batch_id": batch_id, "is_pending": is_pending}
-        self._storage.write_text(self._journal, json.dumps(entry))
+    def _current(self) -> int:
+        return json.loads(self._storage.read_text(self._journal) or "{}").get("current", 0)

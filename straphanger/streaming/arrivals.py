@@ -1,4 +1,7 @@
-"""Where a streaming job's rows come from. Files must appear whole, and each name is read once."""
+"""Where a streaming job's rows come from. Files must appear whole, and each name is read once.
+
+Spark does not watch folders whose names start with ``_`` or ``.``, so uploads can be made there.
+"""
 
 from dataclasses import dataclass
 from typing import Protocol
@@ -26,7 +29,9 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 
 def _new_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     # By default Spark would pass over files dated a week before the newest that it has seen.
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return spark.readStream.options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", recursiveFileLookup=True
+    )
 
 
 class Arrivals(Protocol):
@@ -69,9 +74,8 @@ class LandedFiles:
     files_per_batch: int = FILES_PER_BATCH
 
     def stream(self, spark: SparkSession, mode: str) -> DataFrame:
-        reader = _new_files(spark, self.files_per_batch).options(
-            recursiveFileLookup=True, pathGlobFilter=f"{self.layout.feed(mode)}_????????.txt"
-        )
+        names = f"{self.layout.feed(mode)}_????????.txt"
+        reader = _new_files(spark, self.files_per_batch).options(pathGlobFilter=names)
         files = reader.load(literal_path(self.folder), "binaryFile", _FILE_SCHEMA)
         return files.select(F.input_file_name().alias("uri"))
 

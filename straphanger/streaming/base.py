@@ -1,8 +1,8 @@
-"""What the streaming jobs share: a stored table into which each batch is merged.
+"""What the streaming jobs share: a stored table to which each batch is added.
 
 Extract rows may come days late and must still count, so no watermark could ever let Spark drop
 state. The jobs therefore keep none on the executors. Each batch is reduced to summaries that can
-be combined in any order, and these are merged into the stored days that they belong to.
+be combined in any order. These are appended, and merged with the earlier ones on reading.
 """
 
 from abc import ABC, abstractmethod
@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from straphanger.scratch import released_afterwards
 from straphanger.sinks.partitioned import PartitionedTable
-from straphanger.sinks.upsert import UpsertTable
+from straphanger.sinks.summary_log import SummaryLog
 from straphanger.sources.schemas import TABLE_COLUMNS
 from straphanger.sources.tables import small_table
 from straphanger.streaming.arrivals import Arrivals
@@ -35,7 +36,7 @@ class IncrementalJob(ABC):
         self.folder = folder
         no_rows = small_table(spark, TABLE_COLUMNS[f"{self.mode}_calls"])
         schema = self._combine(self.summarise(no_rows)).schema
-        self._table = UpsertTable(spark, folder, schema, self._merge, self.keys[0])
+        self._table = SummaryLog(spark, folder, schema, self._combine, self.keys[0])
 
     @abstractmethod
     def summarise(self, rows: DataFrame) -> DataFrame:
@@ -51,17 +52,18 @@ class IncrementalJob(ABC):
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one batch. After a failure Spark calls this again with the same batch."""
-        self._store(self.summarise(rows), batch_id)
+        self._table.append(self.summarise(rows), batch_id)
 
     def start(self, arrivals: Arrivals, every: str | None = None) -> StreamingQuery:
         """Look for new files ``every`` interval, such as ``1 minute``, or else only once."""
         quarantine = PartitionedTable(self.spark, f"{self.folder}/rejected_lines", ["batch_id"])
 
         def take_in(batch: DataFrame, batch_id: int) -> None:
-            scan = arrivals.scan(batch, batch_id, self.mode)
-            if scan.rejects is not None:
-                quarantine.replace(scan.rejects.withColumn("batch_id", F.lit(batch_id)))
-            self.process(scan.rows, batch_id)
+            with released_afterwards(batch.sparkSession):
+                scan = arrivals.scan(batch, batch_id, self.mode)
+                if scan.rejects is not None:
+                    quarantine.replace(scan.rejects.withColumn("batch_id", F.lit(batch_id)))
+                self.process(scan.rows, batch_id)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
@@ -77,12 +79,6 @@ class IncrementalJob(ABC):
         self.start(arrivals).awaitTermination()
         return self.read()
 
-    def _store(self, summaries: DataFrame, batch_id: int) -> None:
-        self._table.upsert(self._combine(summaries), batch_id)
-
-    def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return self._combine(stored.unionByName(changes))
-
     def _combine(self, summaries: DataFrame) -> DataFrame:
         combined = [combiner.alias(name) for name, combiner in self.combiners().items()]
         return summaries.groupBy(*self.keys).agg(*combined)

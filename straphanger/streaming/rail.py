@@ -3,14 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from straphanger.days import days_in
 from straphanger.functions.arrays import fingerprint
 from straphanger.functions.loads import occupancy_floor
 from straphanger.functions.times import QUARTER_HOUR, parse_timestamp, period_start
 from straphanger.operators import cleaning
 from straphanger.operators.assembly import TRIP, with_line_codes
 from straphanger.settings import DEFAULT_RULES, RAIL, CleaningRules
-from straphanger.sinks.partitioned import PartitionedTable
 from straphanger.streaming.base import IncrementalJob
 
 
@@ -58,12 +56,12 @@ class RailTripHeaders(IncrementalJob):
 class StationLoadWindows(IncrementalJob):
     """Keeps quarter-hour totals of trains and arriving passengers per station.
 
-    A line that is sent again counts once, in whichever batch it comes. For that, each batch adds
-    the fingerprints of its new lines to a log, which later batches consult for the same days.
+    A line that is sent again counts once, in whichever batch it comes. For that, the table keeps
+    each window's share of every distinct line, under the line's fingerprint.
     """
 
     mode = RAIL
-    keys = ("day", "station", "window_start")
+    keys = ("day", "station", "window_start", "line")
 
     def summarise(self, rows: DataFrame) -> DataFrame:
         totals = cleaning.conform(RAIL, rows).where(cleaning.is_card_total()).drop("src_pos")
@@ -74,28 +72,13 @@ class StationLoadWindows(IncrementalJob):
             time.cast("date").alias("day"),
             F.col("stop").alias("station"),
             period_start(time, QUARTER_HOUR).alias("window_start"),
-            F.lit(1).alias("calls"),
-            load.alias("total_load"),
-            load.alias("peak_load"),
+            load.alias("load"),
         ).dropna(subset=["day", "station"])
 
     def combiners(self) -> dict[str, Column]:
-        return {
-            "calls": F.sum("calls"),
-            "total_load": F.sum("total_load"),
-            "peak_load": F.max("peak_load"),
-        }
-
-    def process(self, rows: DataFrame, batch_id: int) -> None:
-        log = PartitionedTable(self.spark, f"{self.folder}/lines", ["day", "batch_id"])
-        lines = self.summarise(rows).distinct().withColumn("batch_id", F.lit(batch_id)).persist()
-        try:
-            on_same_days = F.col("day").isin(days_in(lines, "day"))
-            earlier = log.read(lines.schema).where(on_same_days & (F.col("batch_id") < batch_id))
-            log.replace(lines.join(earlier, "line", "left_anti"))
-        finally:
-            lines.unpersist()
-        self._store(log.read(lines.schema).where(F.col("batch_id") == batch_id), batch_id)
+        return {"load": F.max("load")}
 
     def read(self) -> DataFrame:
-        return super().read().drop("day")
+        windows = super().read().groupBy("station", "window_start")
+        loads = F.sum("load").alias("total_load"), F.max("load").alias("peak_load")
+        return windows.agg(F.count("*").alias("calls"), *loads)

@@ -5,8 +5,9 @@ from pyspark.errors import StreamingQueryException
 
 from straphanger import cli
 from straphanger.formats import PARQUET, PIPE_SEPARATED
+from straphanger.sinks import summary_log
 from straphanger.sinks.partitioned import PartitionedTable
-from straphanger.sinks.upsert import UpsertTable
+from straphanger.sinks.summary_log import SummaryLog
 from straphanger.streaming.arrivals import LandedFiles, RowFiles
 from straphanger.streaming.bus import BusCallDedupe, CrowdingAlerts
 from straphanger.streaming.light_rail import LateCallMerge
@@ -35,21 +36,32 @@ def rail_row(src_pos, clock, band, **others):
     return {"src_pos": src_pos, "occupancy_range": band} | time | TOTAL | others
 
 
-def test_a_late_row_revises_its_trip_and_no_other_day(spark, deliver, tmp_path):
+def test_a_late_row_revises_its_trip_and_rewrites_no_file(spark, deliver, tmp_path):
     codes = table(spark, "line_codes", [{"line_name": "Hills Line", "line_code": "T1"}])
     first = [
         rail_row(5, "08:05:00", "41-60", segment_direction="Up"),
         rail_row(6, "09:00:00", "0-20", file_date=DAY + timedelta(1)),
     ]
     deliver(RailTripHeaders, first, codes, file_format=PIPE_SEPARATED)
-    other_day = tmp_path / "job/current/service_date=2024-03-28"
-    before = files_in(other_day)
+    before = files_in(tmp_path / "job/summaries")
 
     late = [rail_row(1, "08:00:00", "100+", trip_zone="Hills Line")]
     trips = deliver(RailTripHeaders, late, codes, file_format=PIPE_SEPARATED)
     revised = trips.orderBy("service_date").first()
     assert tuple(revised) == (DAY, "1A", "T1", None, at("08:00"), 2, 40)
-    assert before and files_in(other_day) == before
+    after = files_in(tmp_path / "job/summaries")
+    assert before.items() < after.items() and len(after) == len(before) + 1 == 3
+
+
+def test_compaction_keeps_the_segments_few_and_the_totals_right(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(summary_log, "SEGMENTS_PER_TIER", 2)
+    job = BusCallDedupe(spark, str(tmp_path))
+    assert job.read().isEmpty()
+    for batch_id, count in enumerate([1, 0, 2, 1, 1]):
+        rows = table(spark, "bus_calls", [{}] * count, trip_id="01", transit_stop_sequence=1)
+        job.process(rows, batch_id)
+    assert column(job.read(), "rows_seen") == [5]
+    assert len(job.read().inputFiles()) == 2
 
 
 def test_a_line_sent_again_in_a_later_batch_counts_once(deliver):
@@ -69,36 +81,34 @@ def crash_before_the_table_changes(patch):
     def crash(self, changes, batch_id):
         raise OSError("cluster lost")
 
-    patch.setattr(UpsertTable, "upsert", crash)
+    patch.setattr(SummaryLog, "append", crash)
 
 
-def crash_with_the_day_half_replaced(patch):
-    replace = PartitionedTable.replace
+def crash_with_the_batch_half_written(patch):
+    overwrite = PartitionedTable.overwrite
 
     def crash(self, rows):
-        if not self.folder.endswith("current"):
-            return replace(self, rows)
-        replace(self, rows.limit(0), [(DAY,)])
+        overwrite(self, rows.replace(40, 999, "load"))
         raise OSError("cluster lost")
 
-    patch.setattr(PartitionedTable, "replace", crash)
+    patch.setattr(PartitionedTable, "overwrite", crash)
 
 
 def crash_before_spark_commits_the_batch(patch):
-    upsert = UpsertTable.upsert
+    append = SummaryLog.append
 
     def crash(self, changes, batch_id):
-        upsert(self, changes, batch_id)
+        append(self, changes, batch_id)
         raise OSError("cluster lost")
 
-    patch.setattr(UpsertTable, "upsert", crash)
+    patch.setattr(SummaryLog, "append", crash)
 
 
 @pytest.mark.parametrize(
     "crash",
     [
         crash_before_the_table_changes,
-        crash_with_the_day_half_replaced,
+        crash_with_the_batch_half_written,
         crash_before_spark_commits_the_batch,
     ],
 )
