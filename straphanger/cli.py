@@ -7,19 +7,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from straphanger.days import ALL_DAYS, DateRange, Periods, parse_day
-from straphanger.jobs import warehouse
-from straphanger.jobs.build import TripBuild
+from straphanger.days import ALL_DAYS, EVERY_TRIP, DateRange, Periods, TripChoice, parse_day
+from straphanger.jobs import viewer, warehouse
+from straphanger.jobs.build import BuildReport, TripBuild
 from straphanger.jobs.extract_files import prefilter_rail_extracts
-from straphanger.jobs.publish import publish_export
+from straphanger.jobs.publish import publish_export, publish_landed_days
 from straphanger.landing_layout import LandingLayout
 from straphanger.operators.quality import missing_days
 from straphanger.plans.catalog import all_queries
+from straphanger.scratch import released_afterwards
 from straphanger.session import build_session
 from straphanger.settings import CARD_TOTAL, MODES, RAIL, CleaningRules
 from straphanger.sinks.trip_store import TripStore
 from straphanger.sources.extracts import LandedExtracts
 from straphanger.sources.lookups import Lookups
+from straphanger.sources.published import Exports
 from straphanger.sources.tables import Tables
 from straphanger.streaming.arrivals import LandedFiles, RowFiles
 from straphanger.streaming.bus import BusCallDedupe, CrowdingAlerts
@@ -40,6 +42,7 @@ _FOLDERS = {
     "input": "folder of landed extracts",
     "store": "folder of the trip store",
     "tables": "folder of Parquet tables",
+    "exports": "folder of published exports",
     "output": "folder to write to",
 }
 
@@ -60,8 +63,18 @@ def _layout(args: Arguments) -> LandingLayout:
 
 
 def _trip_build(spark: SparkSession, args: Arguments) -> TripBuild:
-    rules = CleaningRules(card_total=None if args.totals_only else CARD_TOTAL)
-    return TripBuild.from_folders(spark, args.input, args.store, args.lookups, _layout(args), rules)
+    rules = CleaningRules(None if args.totals_only else CARD_TOTAL, args.totals_in_any_field)
+    folders = args.input, args.store, args.lookups
+    options = {"may_empty_days": args.may_empty_days, "keeps_stops": True}
+    return TripBuild.from_folders(spark, *folders, _layout(args), rules, **options)
+
+
+def _print_report(verb: str, report: BuildReport) -> None:
+    print(verb, *[dataset.name for dataset in report.built])
+    if report.missing:
+        print("no extract for", *[dataset.name for dataset in report.missing])
+    for dataset, names in report.absent_columns.items():
+        print(f"{dataset.name} lacks {', '.join(names)}")
 
 
 def _deliver(result: DataFrame, args: Arguments) -> None:
@@ -73,8 +86,7 @@ def _deliver(result: DataFrame, args: Arguments) -> None:
 
 def _day(spark: SparkSession, args: Arguments) -> None:
     """Build and store one day's trips."""
-    report = _trip_build(spark, args).process_day(args.day, args.modes)
-    print("built", *[dataset.name for dataset in report.built])
+    _print_report("built", _trip_build(spark, args).process_day(args.day, args.modes))
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
@@ -107,13 +119,42 @@ def _archive(spark: SparkSession, args: Arguments) -> None:
 
 
 def _snapshot(spark: SparkSession, args: Arguments) -> None:
-    """Load the trips of a store into the tables."""
-    warehouse.snapshot_store(TripStore(spark, args.store), Tables(spark, args.tables))
+    """Load the trips of a store into the tables, all of them unless days are given."""
+    warehouse.snapshot_store(TripStore(spark, args.store), Tables(spark, args.tables), args.day)
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Write the JSON datasets, lookups and catalog that the web viewer loads."""
-    publish_export(Tables(spark, args.tables), args.output, dict(args.feed))
+    tables = Tables(spark, args.tables, TripChoice(args.mode, args.day))
+    publish_export(tables, args.output, dict(args.feed))
+
+
+def _publish_days(spark: SparkSession, args: Arguments) -> None:
+    """Publish some days straight from their raw extracts."""
+    days, folders = DateRange(args.start, args.end), (args.input, args.output, args.lookups)
+    published = publish_landed_days(spark, args.modes, days, *folders, _layout(args))
+    _print_report("published", published.report)
+
+
+def _board(spark: SparkSession, args: Arguments) -> None:
+    """Open and sort the station and route boards of published datasets."""
+    request = viewer.BoardRequest(args.mode, args.day, args.name, args.sort_by, args.ascending)
+    boards = viewer.open_boards(Exports(spark, args.exports, dict(args.feed)), {"board": request})
+    _deliver(boards.rows.drop("request").orderBy("file_path", "board", "row_no"), args)
+    for path, reason in boards.rejects.toLocalIterator():
+        print(f"passed over {path}: {reason}")
+
+
+def _trip(spark: SparkSession, args: Arguments) -> None:
+    """Show stored trips stop by stop."""
+    choice = TripChoice(args.mode, args.day, args.trip)
+    view = viewer.show_trips(TripStore(spark, args.store), choice)
+    _deliver(view.orderBy("mode", "service_date", "trip_name", "position"), args)
+
+
+def _audit(spark: SparkSession, args: Arguments) -> None:
+    """List what would break the web viewer in each export."""
+    _deliver(viewer.audit_exports(Exports(spark, args.exports, dict(args.feed))), args)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -128,8 +169,10 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over the tables."""
     query = all_queries()[args.name].run
-    options = {name: getattr(args, name) for name in ("station", "route", "search", "hub")}
-    given = {name: value for name, value in options.items() if value is not None}
+    names = ("station", "route", "search", "hub", "sort_by", "ascending", "page")
+    given = {name: getattr(args, name) for name in names if getattr(args, name) is not None}
+    if (choice := TripChoice(args.mode, args.day, args.trip)) != EVERY_TRIP:
+        given["choice"] = choice
     if unknown := given.keys() - inspect.signature(query).parameters.keys():
         raise ValueError(f"{args.name} takes no {' or '.join(sorted(unknown))}")
     _deliver(query(spark, args.tables, **given), args)
@@ -153,9 +196,21 @@ def build_parser() -> argparse.ArgumentParser:
     landing.add_argument("--lookups", help="folder with line_codes.csv and routes.txt")
     landing.add_argument("--flat", action="store_true", help="extracts lie in the folder itself")
     building = argparse.ArgumentParser(add_help=False, parents=[landing])
-    building.add_argument(
+    totals = building.add_mutually_exclusive_group()
+    totals.add_argument(
         "--totals-only", action="store_true", help="rail files hold nothing but all-card rows"
     )
+    totals.add_argument(
+        "--totals-in-any-field", action="store_true", help="know all-card rows by their whole line"
+    )
+    building.add_argument(
+        "--may-empty-days",
+        action="store_true",
+        help="replace a stored day even from a file that lacks an essential column",
+    )
+    choosing = argparse.ArgumentParser(add_help=False)
+    choosing.add_argument("--mode", choices=MODES, help="only this mode")
+    choosing.add_argument("--day", type=parse_day, help="only this day, as yyyyMMdd")
     ranges = argparse.ArgumentParser(add_help=False)
     for mode in MODES:
         flag = f"--{mode.replace('_', '-')}"
@@ -165,7 +220,7 @@ def build_parser() -> argparse.ArgumentParser:
     results.add_argument("--rows", type=int, default=50, help="rows to print when not saving")
 
     def command(run: Callable, folders: Sequence[str], *parents) -> argparse.ArgumentParser:
-        name, summary = run.__name__.lstrip("_"), run.__doc__
+        name, summary = run.__name__.lstrip("_").replace("_", "-"), run.__doc__
         added = commands.add_parser(name, help=summary, description=summary, parents=parents)
         for folder in folders:
             added.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
@@ -186,8 +241,22 @@ def build_parser() -> argparse.ArgumentParser:
     missing.add_argument("end", type=parse_day, help="yyyyMMdd")
 
     command(_archive, ["input", "tables"], landing, ranges)
-    command(_snapshot, ["store", "tables"])
-    command(_publish, ["tables", "output"], feeds)
+    snapshot = command(_snapshot, ["store", "tables"])
+    snapshot.add_argument("--day", type=parse_day, action="append", help="yyyyMMdd")
+    command(_publish, ["tables", "output"], feeds, choosing)
+
+    publish_days = command(_publish_days, ["input", "output"], landing)
+    publish_days.add_argument("start", type=parse_day, help="yyyyMMdd")
+    publish_days.add_argument("end", type=parse_day, help="yyyyMMdd")
+    publish_days.add_argument("modes", nargs="+", choices=MODES)
+
+    board = command(_board, ["exports"], feeds, choosing, results)
+    board.add_argument("name", nargs="?", help="only this station or bus route")
+    board.add_argument("--sort-by", default="at_label", help="a column of the board")
+    board.add_argument("--descending", dest="ascending", action="store_false")
+    trip = command(_trip, ["store"], choosing, results)
+    trip.add_argument("trip", nargs="?", help="only trips of this name")
+    command(_audit, ["exports"], feeds, results)
 
     stream = command(_stream, ["input", "output"], landing)
     stream.add_argument("job", choices=_STREAMS)
@@ -195,12 +264,14 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running, and look for files at this interval")
 
     queries = all_queries()
-    query = command(_query, ["tables"], results)
+    query = command(_query, ["tables"], choosing, results)
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}: {entry.summary}" for name, entry in queries.items())
     query.add_argument("name", choices=queries, metavar="NAME", help="one of those listed below")
-    for option in ("--station", "--route", "--search", "--hub"):
+    for option in ("--station", "--route", "--search", "--trip", "--hub", "--sort-by"):
         query.add_argument(option, help="for the queries that take one")
+    query.add_argument("--page", type=int, help="for the queries that take one")
+    query.add_argument("--descending", dest="ascending", action="store_false", default=None)
     return parser
 
 
@@ -209,7 +280,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        args.run(SparkSession.getActiveSession() or build_session(), args)
+        with released_afterwards(spark):
+            args.run(spark, args)
     except (FileNotFoundError, ValueError) as error:
         parser.error(str(error))

@@ -3,7 +3,7 @@
 import json
 import logging
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial, reduce
 
@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from straphanger.days import ALL_DAYS, Dataset, DateRange, Periods, days_by_mode, parse_day
 from straphanger.landing_layout import DEFAULT_LAYOUT, LandingLayout
-from straphanger.operators import assembly, cleaning
+from straphanger.operators import assembly, cleaning, dimensions
 from straphanger.operators.entries import with_peak_load
 from straphanger.session import run_together
-from straphanger.settings import BUS, DEFAULT_RULES, MODES, RAIL, CleaningRules
+from straphanger.settings import BUS, DEFAULT_RULES, MODES, CleaningRules
 from straphanger.sinks.partitioned import PartitionedTable
 from straphanger.sinks.trip_store import DATASET_COLUMNS, TripStore
 from straphanger.sources.delimited import Scan
@@ -59,10 +59,14 @@ def build_trips(
 
 @dataclass(frozen=True)
 class BuildReport:
-    """The datasets that a run ``built``, and those it was asked for that are ``missing``."""
+    """The datasets that a run ``built``, and those it was asked for that are ``missing``.
+
+    ``absent_columns`` names the columns that some file of a built dataset lacked.
+    """
 
     built: list[Dataset]
     missing: list[Dataset]
+    absent_columns: dict[Dataset, list[str]] = field(default_factory=dict)
 
 
 class Ledger:
@@ -95,12 +99,19 @@ class Ledger:
 
 @dataclass(frozen=True)
 class TripBuild:
-    """Builds trips from ``extracts`` into ``store``. Whatever is built replaces its days whole."""
+    """Builds trips from ``extracts`` into ``store``. Whatever is built replaces its days whole.
+
+    A file that lacks an essential column gives no trips. Rather than lose a stored day to such a
+    file, the build stops before it writes, unless ``may_empty_days`` is set. With ``keeps_stops``,
+    each day's bus stops are stored too.
+    """
 
     extracts: Extracts
     lookups: Lookups
     store: TripStore
     rules: CleaningRules = DEFAULT_RULES
+    may_empty_days: bool = False
+    keeps_stops: bool = False
 
     @classmethod
     def from_folders(
@@ -111,11 +122,12 @@ class TripBuild:
         lookup_dir: str | None = None,
         layout: LandingLayout = DEFAULT_LAYOUT,
         rules: CleaningRules = DEFAULT_RULES,
+        **options: bool,
     ) -> "TripBuild":
         """Read landed files or archived tables. The lookups lie beside them unless given apart."""
         extracts = open_extracts(spark, input_dir, layout)
         lookups = Lookups(spark, lookup_dir or input_dir)
-        return cls(extracts, lookups, TripStore(spark, output_dir), rules)
+        return cls(extracts, lookups, TripStore(spark, output_dir), rules, **options)
 
     def trips(self, mode: str, days: Collection[date]) -> DataFrame:
         """The nested trips of a mode on ``days``, without storing them."""
@@ -127,8 +139,7 @@ class TripBuild:
         if report.missing:
             names = ", ".join(dataset.name for dataset in report.missing)
             raise FileNotFoundError(f"no extract found for {names}")
-        self._store(report.built)
-        return report
+        return replace(report, absent_columns=self._store(report.built))
 
     def backfill(self, periods: Periods) -> BuildReport:
         """Build a range of days per mode in one job. Days without an extract are reported."""
@@ -136,8 +147,7 @@ class TripBuild:
         for dataset in report.missing:
             logger.warning("no extract found for %s", dataset.name)
         Storage(self.store.spark).make_folder(self.store.folder)
-        self._store(report.built)
-        return report
+        return replace(report, absent_columns=self._store(report.built))
 
     def rebuild_all(self) -> list[Dataset]:
         """Build every dataset that has an extract. Stored days without one stay as they are."""
@@ -197,19 +207,42 @@ class TripBuild:
         return BuildReport(built=sorted(available), missing=sorted(wanted - available))
 
     def _read(self, mode: str, days: Collection[date]) -> Scan:
-        return self.extracts.read(mode, days, self.rules.card_total if mode == RAIL else None)
-
-    def _store(self, datasets: Collection[Dataset]) -> None:
-        scans = {mode: self._read(mode, days) for mode, days in days_by_mode(datasets).items()}
+        return self.extracts.read(mode, days, self.rules)
+
+    def _store(self, datasets: Collection[Dataset]) -> dict[Dataset, list[str]]:
+        """Build and store datasets, and return the columns that their files lacked."""
+        spark, requested = self.store.spark, days_by_mode(datasets)
+        reads = [partial(self._read, mode, days) for mode, days in requested.items()]
+        scans = dict(zip(requested, run_together(spark, *reads)))
+        absent = self._check_columns(scans)
         trips = {
             mode: build_trips(mode, scan.rows, self.lookups, self.rules)
             for mode, scan in scans.items()
         }
         run_together(
-            self.store.spark,
+            spark,
             partial(self.store.replace, trips, datasets),
+            partial(self._store_stops, scans, datasets),
             partial(self._quarantine, scans, datasets),
         )
+        return absent
+
+    def _check_columns(self, scans: Mapping[str, Scan]) -> dict[Dataset, list[str]]:
+        absent = {}
+        for mode, scan in scans.items():
+            for day, gaps in scan.absent_columns.items():
+                dataset = Dataset(mode, day)
+                absent[dataset] = sorted(frozenset.union(*gaps))
+                is_lost = any(cleaning.drops_all_rows(mode, gap, self.rules) for gap in gaps)
+                if is_lost and not self.may_empty_days and self.store.has(dataset):
+                    names = ", ".join(absent[dataset])
+                    raise ValueError(f"{dataset.name} would lose its trips: a file lacks {names}")
+        return absent
+
+    def _store_stops(self, scans: Mapping[str, Scan], datasets: Collection[Dataset]) -> None:
+        if self.keeps_stops and BUS in scans:
+            rows = cleaning.public_bus_rows(scans[BUS].rows, self.lookups.gtfs_routes, self.rules)
+            self.store.replace_bus_stops(dimensions.daily_stops(rows), datasets)
 
     def _quarantine(self, scans: Mapping[str, Scan], datasets: Collection[Dataset]) -> None:
         rejects = [

@@ -1,22 +1,32 @@
 """Publishing trips and stop lists as the JSON files that the web viewer loads."""
 
 from collections.abc import Collection
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from straphanger.days import Dataset, DateRange, days_by_mode
+from straphanger.jobs.build import BuildReport, TripBuild
+from straphanger.landing_layout import DEFAULT_LAYOUT, LandingLayout
 from straphanger.operators import cleaning, dimensions
 from straphanger.published_layout import STOP_LIST_FILE
 from straphanger.scratch import new_folder
 from straphanger.session import run_together
-from straphanger.settings import BUS, FEED_NAMES, FeedNames
+from straphanger.settings import BUS, DEFAULT_RULES, FEED_NAMES, FeedNames
 from straphanger.sinks import published
+from straphanger.sinks.trip_store import TripStore
 from straphanger.sinks.upsert import UpsertTable
+from straphanger.sources.extracts import LandedExtracts
+from straphanger.sources.lookups import Lookups
 from straphanger.sources.schemas import ddl
 from straphanger.sources.tables import Tables
 
+# Where an export keeps the table behind its undated stop list.
+STOP_TABLE_FOLDER = "stop-table"
+
 _STOP_LIST_COLUMNS = {
     "stop_id": "string",
     **dict.fromkeys(dimensions.STOP_ATTRIBUTES, "string"),
@@ -26,18 +36,30 @@ _STOP_LIST_COLUMNS = {
 
 
 def export_trips(
-    trips: DataFrame, bus_trips: DataFrame, output_dir: str, feed_names: FeedNames = FEED_NAMES
+    trips: DataFrame,
+    bus_trips: DataFrame,
+    output_dir: str,
+    feed_names: FeedNames = FEED_NAMES,
+    order: str = "trip_no",
+    covered: Collection[Dataset] = (),
 ) -> DataFrame:
-    """Publish trips as one JSON dataset per mode and day, with a catalog. Returns the records.
+    """Publish trips as one JSON dataset per mode and day, in ``order``, and return the records.
 
-    Bus datasets, by far the longest, are compressed.
+    The ``covered`` datasets are published even without trips. All others that the catalog lists
+    stay as they are. Bus datasets, by far the longest, are compressed.
     """
-    records = published.trip_records(trips, feed_names)
-    bus_records = published.bus_trip_records(bus_trips, feed_names)
-    plain, compressed = run_together(
+
+    def write(records: DataFrame, is_bus: bool) -> tuple[DataFrame, list[str]]:
+        indexed = published.with_trip_index(records, order)
+        own = [dataset for dataset in covered if (dataset.mode == BUS) == is_bus]
+        expected = [published.dataset_name(dataset, feed_names) for dataset in own]
+        compression = "gzip" if is_bus else None
+        return indexed, published.write_datasets(indexed, output_dir, compression, expected)
+
+    (records, plain), (bus_records, compressed) = run_together(
         trips.sparkSession,
-        partial(published.write_datasets, records, output_dir),
-        partial(published.write_datasets, bus_records, output_dir, compression="gzip"),
+        partial(write, published.trip_records(trips, feed_names, order), is_bus=False),
+        partial(write, published.bus_trip_records(bus_trips, feed_names, order), is_bus=True),
     )
     published.update_catalog(trips.sparkSession, output_dir, plain + compressed)
     return records.union(bus_records)
@@ -72,12 +94,65 @@ class StopList:
         published.write_stop_lists(self.read(), output_dir, F.lit(STOP_LIST_FILE), [STOP_LIST_FILE])
 
 
+def _publish_bus_lookups(stops_by_day: DataFrame, gtfs_routes: DataFrame, output_dir: str) -> None:
+    """Write the route list, and the stop list of these days and all that were published before."""
+    stop_list = StopList(stops_by_day.sparkSession, f"{output_dir}/{STOP_TABLE_FOLDER}")
+    stop_list.merge(stops_by_day)
+    stop_list.publish(output_dir)
+    published.write_route_list(dimensions.route_dimension(gtfs_routes), output_dir)
+
+
 def publish_export(tables: Tables, output_dir: str, feed_names: FeedNames = FEED_NAMES) -> None:
-    """Write everything that the viewer loads. A network without buses gets no bus lookups."""
-    if tables.has(f"{BUS}_calls"):
-        bus_rows = cleaning.public_bus_rows(tables.calls(BUS), tables.gtfs_routes)
-        stop_list = StopList(tables.spark, new_folder(tables.spark, "stop-table"))
-        stop_list.merge(dimensions.daily_stops(bus_rows))
-        stop_list.publish(output_dir)
-        published.write_route_list(dimensions.route_dimension(tables.gtfs_routes), output_dir)
+    """Write what the viewer loads, for the mode and day that ``tables`` is narrowed to or for all.
+
+    The files of other days are not touched. A network without buses gets no bus lookups.
+    """
+    choice = tables.choice
+    if choice.trip_name is not None:
+        raise ValueError("days are published whole, so no trip can be chosen")
+    if choice.mode in (None, BUS) and tables.has(f"{BUS}_calls"):
+        rows = choice.of(cleaning.public_bus_rows(tables.calls(BUS), tables.gtfs_routes))
+        _publish_bus_lookups(dimensions.daily_stops(rows), tables.gtfs_routes, output_dir)
     export_trips(tables.trips, tables.bus_trips, output_dir, feed_names)
+
+
+@dataclass(frozen=True)
+class Publication:
+    """The ``report`` on a build, the ``records`` that it published, and the lines it rejected."""
+
+    report: BuildReport
+    records: DataFrame
+    rejected_lines: DataFrame
+
+
+def publish_landed_days(
+    spark: SparkSession,
+    modes: Collection[str],
+    days: DateRange,
+    input_dir: str,
+    output_dir: str,
+    lookup_dir: str | None = None,
+    layout: LandingLayout = DEFAULT_LAYOUT,
+    ranks: DataFrame | None = None,
+) -> Publication:
+    """Go from the raw files of some days straight to the viewer's datasets and lookups.
+
+    Rail total rows are known by their whole line, so the files need no prefiltering. A day without
+    an extract is reported, and one without trips is published empty. A rerun replaces its days and
+    leaves the files of all others alone.
+    """
+    job = TripBuild(
+        LandedExtracts(spark, input_dir, layout, ranks=ranks),
+        Lookups(spark, lookup_dir or input_dir),
+        TripStore(spark, new_folder(spark, "store")),
+        replace(DEFAULT_RULES, card_total_in_any_field=True),
+        keeps_stops=True,
+    )
+    report, store = job.backfill(dict.fromkeys(modes, days)), job.store
+    if bus_days := days_by_mode(report.built).get(BUS):
+        publish_daily_stop_lists(store.bus_stops(), bus_days, output_dir)
+        _publish_bus_lookups(store.bus_stops(), job.lookups.gtfs_routes, output_dir)
+    trips = store.trips(), store.bus_trips().withColumn("trip_key", F.col("trip_id"))
+    records = export_trips(*trips, output_dir, layout.feed_names, "trip_key", report.built)
+    shown = records.select("dataset", "trip_index", "trip_key", "record")
+    return Publication(report, shown, job.rejected_lines())

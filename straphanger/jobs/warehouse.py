@@ -1,11 +1,16 @@
 """Filling the folder of tables that the ready-made queries read, from landed files and a store."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from straphanger.days import Periods, days_by_mode
+from straphanger.operators.dimensions import stop_directory
 from straphanger.operators.ordering import Order, number_rows
 from straphanger.scratch import materialise
+from straphanger.settings import BUS
 from straphanger.sinks.partitioned import PartitionedTable
 from straphanger.sinks.trip_store import TripStore
 from straphanger.sources.extracts import Extracts
@@ -25,12 +30,18 @@ def _numbered(rows: DataFrame, day: str, order: Order, name: str) -> DataFrame:
 
 
 def archive_extracts(extracts: Extracts, periods: Periods, tables: Tables) -> None:
-    """Keep extracts as one typed table per mode, replacing the days that are loaded again."""
+    """Keep extracts as one typed table per mode, replacing the days that are loaded again.
+
+    Loading bus days also renews the stop directory, so that boards need not derive it each time.
+    """
     for mode, days in days_by_mode(extracts.available(periods)).items():
         name = f"{mode}_calls"
         rows = _numbered(extracts.read(mode, days).rows, "file_date", ["src_pos"], "src_pos")
         table = PartitionedTable(tables.spark, tables.path(name), ["file_date"])
         table.replace(rows.select(*TABLE_COLUMNS[name]), [(day,) for day in days])
+        if mode == BUS:
+            stops = stop_directory(tables.calls(BUS))
+            PartitionedTable(tables.spark, tables.path("bus_stops")).overwrite(stops)
 
 
 def archive_lookups(lookups: Lookups, tables: Tables) -> None:
@@ -42,11 +53,19 @@ def archive_lookups(lookups: Lookups, tables: Tables) -> None:
         table.overwrite(materialise(rows.select(*TABLE_COLUMNS[name])))
 
 
-def snapshot_store(store: TripStore, tables: Tables) -> None:
-    """Number the trips of a store, and write them as ``stored_trips`` and ``stored_bus_trips``."""
+def snapshot_store(store: TripStore, tables: Tables, days: Collection[date] | None = None) -> None:
+    """Number the trips of a store, and write them as ``stored_trips`` and ``stored_bus_trips``.
+
+    With ``days``, only those are read and replaced.
+    """
     for name, trips, order in (
         ("stored_trips", store.trips(), ["mode", "trip_key"]),
         ("stored_bus_trips", store.bus_trips(), ["trip_id"]),
     ):
-        rows = _numbered(trips, "service_date", order, "trip_no").select(*TABLE_COLUMNS[name])
-        PartitionedTable(tables.spark, tables.path(name), ["service_date"]).overwrite(rows)
+        chosen = trips if days is None else trips.where(F.col("service_date").isin(list(days)))
+        rows = _numbered(chosen, "service_date", order, "trip_no").select(*TABLE_COLUMNS[name])
+        table = PartitionedTable(tables.spark, tables.path(name), ["service_date"])
+        if days is None:
+            table.overwrite(rows)
+        else:
+            table.replace(rows, [(day,) for day in days])

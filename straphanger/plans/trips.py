@@ -1,14 +1,18 @@
 """Queries that build trips from the extract tables, and most of which store them."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Mapping
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from straphanger.days import DateRange, Periods
+from straphanger.days import EVERY_TRIP, DateRange, Periods, TripChoice
 from straphanger.jobs import build, extract_files
 from straphanger.jobs.build import TripBuild
-from straphanger.operators import boards
+from straphanger.jobs.viewer import show_trips
+from straphanger.operators import assembly, boards, cleaning
+from straphanger.operators.entries import with_graded_capacity
 from straphanger.plans import sql_terms as sql
 from straphanger.scratch import materialise, new_folder
 from straphanger.settings import MODES, RAIL, RAIL_FAMILY
@@ -17,6 +21,16 @@ from straphanger.sources.lookups import Lookups
 from straphanger.sources.tables import Tables, small_table
 
 BACKFILL_PERIODS = dict.fromkeys(MODES, DateRange.parse("20240324", "20240408"))
+TRIP_REQUESTS = {
+    "one_trip": TripChoice(RAIL, date(2024, 3, 27), "000-001"),
+    "everything": EVERY_TRIP,
+}
+
+
+def of_modes(modes: Collection[str], rows_of: Callable[[str], DataFrame]) -> DataFrame:
+    """The rows of several modes after their ``mode``. Columns that a mode lacks are null."""
+    tagged = [rows_of(mode).select(F.lit(mode).alias("mode"), "*") for mode in modes]
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
 
 
 def built_trips(spark: SparkSession, data_dir: str, mode: str = RAIL) -> DataFrame:
@@ -177,11 +191,15 @@ STOP_EVENTS_SQL = "UNION ALL".join(
 
 
 def extract_to_station_board(
-    spark: SparkSession, data_dir: str, station: str | None = None
+    spark: SparkSession, data_dir: str, station: str | None = None, choice: TripChoice = EVERY_TRIP
 ) -> DataFrame:
     """From raw rail extracts: which trains call at each station, when, and how full they get."""
-    trips = materialise(built_trips(spark, data_dir, RAIL)).withColumn("mode", F.lit(RAIL))
-    board = boards.station_board(trips, station, trip_id="trip_key")
+    tables = Tables(spark, data_dir)
+    calls = TripChoice(day=choice.day).of(cleaning.rail_family_calls(RAIL, tables.calls(RAIL)))
+    visits = choice.of(assembly.rail_visits(calls, tables.line_codes))
+    if station is not None:
+        visits = visits.where(F.col("station") == station)
+    board = boards.rank_visits(with_graded_capacity(materialise(visits)), "trip_key")
     trip = ("trip_name", "line", "direction", "origin", "destination")
     call = ("at_time", "peak_load", "band", "board_rank")
     return board.select("service_date", "trip_key", "position", "station", *trip, *call)
@@ -199,6 +217,60 @@ FROM (
 """
 
 
+def extract_to_trip_view(
+    spark: SparkSession,
+    data_dir: str,
+    requests: Mapping[str, TripChoice] = TRIP_REQUESTS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store the trips of all extracts, and show those of each named request stop by stop."""
+    store_dir = output_dir or new_folder(spark, "store")
+    job = TripBuild.from_folders(spark, data_dir, store_dir, keeps_stops=True)
+    job.rebuild_all()
+    views = [
+        show_trips(job.store, choice).select(F.lit(name).alias("request"), "*")
+        for name, choice in requests.items()
+    ]
+    return reduce(DataFrame.union, views)
+
+
+EXTRACT_TO_TRIP_VIEW_SQL = f"""
+WITH named AS (
+    SELECT * FROM (SELECT 'rail' AS mode, * FROM ({RAIL_TRIPS_SQL})
+        UNION ALL SELECT 'light_rail', * FROM ({LIGHT_RAIL_TRIPS_SQL})
+        UNION ALL SELECT 'ferry', * FROM ({FERRY_TRIPS_SQL}))
+    QUALIFY trip_key = max(trip_key) OVER (PARTITION BY mode, service_date, trip_name)
+), buses AS (
+    SELECT * REPLACE (coalesce(capacity, 0) AS capacity), (len(stops) + 11) // 12 AS step
+    FROM ({BUS_TRIPS_SQL})
+), bus_stop_names AS (
+    SELECT file_date AS service_date, transit_stop AS stop,
+        {sql.stop_name_of("transit_stop_description")} AS stop_name
+    FROM {sql.PUBLIC_BUS_ROWS}
+    QUALIFY row_number() OVER (PARTITION BY file_date, transit_stop ORDER BY src_pos) = 1
+), entries AS (
+    SELECT mode, service_date, trip_name, position, line, capacity, seq, stop AS stop_name,
+        strftime(call_time, '%H:%M') AS time_label, load, {sql.DELTA} AS delta,
+        {sql.GRADED_CAPACITY} AS graded,
+        CASE WHEN list_max(list_transform(stops[2:], lambda s: s.load)) > 0
+            THEN if(position = len(stops), 0, stops[position + 1].load)::DOUBLE END AS chart_load
+    FROM {sql.entries_of("named", "seq", "stop", "call_time", "load")}
+    UNION ALL
+    SELECT 'bus', service_date, trip_id, position, route, capacity, seq, stop_name,
+        actual_time[1:5], load, {sql.DELTA}, capacity,
+        CASE WHEN peak_load > 0 AND (position - 1) % step = 0 THEN
+            avg(load) OVER (PARTITION BY service_date, trip_id, (position - 1) // step) END
+    FROM {sql.entries_of("buses", "seq", "stop", "actual_time", "load")}
+    LEFT JOIN bus_stop_names USING (service_date, stop)
+)
+SELECT unnest(if(mode = 'rail' AND service_date = DATE '2024-03-27' AND trip_name = '000-001',
+        ['one_trip', 'everything'], ['everything'])) AS request,
+    * EXCLUDE (delta, graded, chart_load), {sql.band_of("load", "graded")} AS load_band, delta,
+    {sql.band_of("delta + graded / 2", "graded")} AS delta_band, chart_load
+FROM entries
+"""
+
+
 def slim_rail_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

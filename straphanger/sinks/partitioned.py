@@ -26,6 +26,10 @@ class PartitionedTable:
         reader = self.spark.read.options(**self.file_format.read_options)
         return reader.load(paths, self.file_format.name, declared).select(*declared.names)
 
+    def has(self, partition: tuple) -> bool:
+        """Whether a partition was ever written."""
+        return Storage(self.spark).exists(self._partition_folder(partition))
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make the table hold exactly ``rows``."""
         self._save(rows, "static")

@@ -28,16 +28,22 @@ _BUS_TRIP_COLUMNS = {
     "peak_load": "int",
     "stops": schemas.BUS_TRIP_STOPS,
 }
+_STOP_COLUMNS = {**DATASET_COLUMNS, **schemas.TABLE_COLUMNS["bus_stops"]}
 
 
 class TripStore:
-    """Two Parquet tables under ``folder``: ``trips`` for the rail family, and ``bus_trips``."""
+    """Parquet tables in ``folder``: ``trips`` of the rail family, ``bus_trips``, ``bus_stops``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self._trips = PartitionedTable(spark, f"{folder}/trips", list(DATASET_COLUMNS))
         self._bus_trips = PartitionedTable(spark, f"{folder}/bus_trips", list(DATASET_COLUMNS))
+        self._bus_stops = PartitionedTable(spark, f"{folder}/bus_stops", list(DATASET_COLUMNS))
+
+    def has(self, dataset: Dataset) -> bool:
+        """Whether a dataset was stored before."""
+        return (self._bus_trips if dataset.mode == BUS else self._trips).has(dataset)
 
     def trips(self) -> DataFrame:
         """The stored rail, light rail and ferry trips."""
@@ -47,6 +53,10 @@ class TripStore:
         """The stored bus trips."""
         return self._bus_trips.read(schemas.ddl(_BUS_TRIP_COLUMNS))
 
+    def bus_stops(self) -> DataFrame:
+        """The stored bus stops of each day."""
+        return self._bus_stops.read(schemas.ddl(_STOP_COLUMNS))
+
     def replace(self, trips_by_mode: Mapping[str, DataFrame], covered: Collection[Dataset]) -> None:
         """Make the ``covered`` datasets hold exactly the given trips."""
         rail_family = [
@@ -71,6 +81,11 @@ class TripStore:
         tagged = bus_trips.withColumn("mode", F.lit(BUS))
         self._bus_trips.replace(tagged.select(*_BUS_TRIP_COLUMNS), covered)
 
+    def replace_bus_stops(self, stops: DataFrame, covered: Collection[Dataset] = ()) -> None:
+        """Replace the bus stops of the days that ``stops`` or ``covered`` touch."""
+        tagged = stops.withColumn("mode", F.lit(BUS))
+        self._bus_stops.replace(tagged.select(*_STOP_COLUMNS), covered)
+
     def inventory(self) -> DataFrame:
         """One row per stored trip of any mode, with ``stop_count`` and ``load_sum`` as checks."""
         loads = F.col("stops.load")

@@ -122,6 +122,49 @@ def test_a_redelivered_file_is_read_by_its_new_header(landing, store):
     assert column(store.trips(), "trip_key") == ["1C"]
 
 
+def test_a_renamed_card_column_does_not_wipe_a_stored_day_unless_allowed(landing, store, capsys):
+    command = ["day", "20240502", "rail", "--input", str(landing), "--store", store.folder]
+    cli.main(command)
+    (path,) = rail_file(2)
+    write_files(landing, {path: "FARE_CARD|TRIP_NAME\nAll card types|2B\nChild|2C"})
+    with pytest.raises(SystemExit):
+        cli.main(command)
+    assert "rail_20240502 would lose its trips" in capsys.readouterr().err
+    assert column(store.trips(), "trip_key") == ["2A"]
+
+    cli.main([*command, "--totals-in-any-field"])
+    assert column(store.trips(), "trip_key") == ["2B"]
+    cli.main([*command, "--may-empty-days"])
+    assert "card_type" in capsys.readouterr().out
+    assert store.trips().isEmpty()
+
+
+def test_one_day_is_snapshot_and_published_without_touching_the_others(landing, store, tmp_path):
+    tables = ["--tables", str(tmp_path / "tables")]
+    snapshot = ["snapshot", "--store", store.folder, *tables]
+    publish = ["publish", "--output", str(tmp_path / "export"), *tables]
+
+    def other_days():
+        files = files_in(tmp_path / "tables") | files_in(tmp_path / "export")
+        dated = [path for path in files if "0502" in path.replace("-", "")]
+        return {path: next(tmp_path.glob(f"*/{path}")).stat().st_mtime_ns for path in dated}
+
+    new_job(landing, store).backfill(MAY)
+    cli.main(snapshot)
+    cli.main(publish)
+    before = other_days()
+
+    write_files(landing, rail_file(1, "1C"))
+    new_job(landing, store).process_day(date(2024, 5, 1), ["rail"])
+    cli.main([*snapshot, "--day", "20240501"])
+    cli.main([*publish, "--day", "20240501"])
+    assert len(before) == 2 and other_days() == before
+    export = files_in(tmp_path / "export")
+    (trip,) = json.loads(export["processed/volume-00001/rail_20240501.json"])
+    assert trip["TRIP_NAME"] == "1C"
+    assert len(json.loads(export["volumes.json"])) == 3
+
+
 def test_an_interrupted_backfill_resumes_without_redoing_finished_days(
     landing, store, tmp_path, monkeypatch
 ):
@@ -182,7 +225,7 @@ def test_the_command_line_leads_from_landed_files_to_a_board_and_an_export(
     export = files_in(tmp_path / "export")
     assert json.loads(export["stoplist.json"]) == {"0042": ["A St", None, [None, None]]}
     assert json.loads(export["busroutes.json"]) == {"007": "To City"}
-    assert len(export) == 7
+    assert len([path for path in export if path.startswith("processed/")]) == 4
 
 
 def test_flat_files_without_a_card_type_column_are_built_after_prefiltering(store, tmp_path):

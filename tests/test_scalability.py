@@ -7,12 +7,17 @@ from types import SimpleNamespace
 import pytest
 
 from straphanger import scratch
+from straphanger.days import TripChoice
 from straphanger.jobs.build import TripBuild, import_trips
 from straphanger.plans import boards, crowding, demand, flows, profiles, quality, trips
+from straphanger.session import run_together
 from straphanger.settings import MODES
 from straphanger.sinks.trip_store import TripStore
+from straphanger.sources.delimited import classify_lines
+from straphanger.sources.schemas import EXTRACT_COLUMNS
 from straphanger.sources.tables import Tables
-from tests.builders import DAY, write_files
+from straphanger.sources.text_files import TextFiles, find_files
+from tests.builders import DAY, column, table, trip, write_files
 
 
 @pytest.fixture
@@ -79,6 +84,28 @@ def test_one_day_of_the_store_is_read_without_the_others(spark, awkward_dir, tmp
     assert re.search("PartitionFilters: .*2024-03-10", plan)
 
 
+@pytest.mark.parametrize(
+    "query", [boards.station_board, profiles.rail_trip_profile, profiles.rail_load_chart]
+)
+def test_a_chosen_trip_is_shown_without_opening_another_day(spark, tmp_path, query):
+    trips = table(spark, "stored_trips", [trip("AB"), trip("AB", trip_name="2B", mode="ferry")])
+    trips.write.partitionBy("service_date").parquet(str(tmp_path / "stored_trips.parquet"))
+    # This made-up file would fail any scan that opened it.
+    write_files(tmp_path, {"stored_trips.parquet/service_date=2024-01-01/part-0": "no Parquet"})
+    rows = query(spark, str(tmp_path), choice=TripChoice("ferry", DAY, "2B"))
+    assert column(rows, "trip_no") == [2, 2]
+
+
+def test_a_scope_releases_the_tables_made_within_it(spark):
+    kept = scratch.materialise(spark.range(3))
+    with scratch.released_afterwards(spark):
+        (passing,) = run_together(spark, lambda: scratch.materialise(kept))
+        paths = [Path(uri.removeprefix("file://")) for uri in passing.inputFiles()]
+        assert paths and all(path.exists() for path in paths)
+    assert not any(path.exists() for path in paths)
+    assert scratch.materialise(kept).count() == 3
+
+
 def test_scratch_tables_go_to_the_shared_folder_and_only_they_are_removed(spark):
     with scratch.scratch_space(spark) as space:
         passing = space.save(spark.range(3))
@@ -104,6 +131,8 @@ def test_the_code_generated_for_reading_extracts_is_small_enough_to_be_compiled(
     folder = write_files(tmp_path, {f"sender/{mode}/2024-03/{mode}_20240327.txt": "HEADER"})
     job = TripBuild.from_folders(session, folder, folder, awkward_dir)
     job.trips(mode, [DAY]).explain("codegen")
+    files = TextFiles(session, find_files(session, folder))
+    classify_lines(files, EXTRACT_COLUMNS[mode], containing="total").explain("codegen")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     # HotSpot leaves methods of more than 8,000 bytes to its interpreter.
     assert max(sizes) < 8000
