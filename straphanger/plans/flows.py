@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from straphanger.analytics import flows
+from straphanger.analytics.card_journeys import link_journeys
 from straphanger.operators.dimensions import stop_directory, stop_locations
 from straphanger.plans import sql_terms as sql
 from straphanger.settings import BUS
@@ -135,3 +136,32 @@ SELECT mode, line, pattern, row_number() OVER (
     count(*) AS trips, avg(peak_load) AS mean_peak_load
 FROM runs GROUP BY mode, line, pattern
 """
+
+
+def card_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rides on fare cards linked into whole journeys, with the stops where people change."""
+    return link_journeys(Tables(spark, data_dir).read("card_rides"))
+
+
+CARD_JOURNEYS_SQL = """
+WITH rides AS (
+    SELECT * EXCLUDE (ride_no), min(ride_no) AS ride_no FROM card_rides
+    WHERE card_id IS NOT NULL AND on_stop IS NOT NULL AND off_stop IS NOT NULL
+        AND off_time >= on_time
+    GROUP BY ALL
+), marked AS (
+    SELECT *, row_number() OVER card AS place, coalesce(on_stop = lag(off_stop) OVER card
+        AND epoch(on_time - lag(off_time) OVER card) BETWEEN 120 AND 1800
+        AND (mode IS DISTINCT FROM lag(mode) OVER card
+            OR line IS DISTINCT FROM lag(line) OVER card), false) AS is_change
+    FROM rides WINDOW card AS (PARTITION BY card_id ORDER BY on_time, ride_no)
+), numbered AS (
+    SELECT *, sum((NOT is_change)::INT) OVER (PARTITION BY card_id ORDER BY place) AS journey
+    FROM marked
+)
+SELECT arg_min(ride_no, place) AS first_ride_no, card_id, arg_min(on_stop, place) AS origin,
+    arg_max(off_stop, place) AS destination, min(on_time) AS start_time,
+    arg_max(off_time, place) AS end_time, count(*)::INT AS rides,
+    list(on_stop ORDER BY place)[2:] AS change_stops
+FROM numbered GROUP BY card_id, journey
+"""
