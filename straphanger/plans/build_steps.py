@@ -1,14 +1,26 @@
 """Each step of trip building by itself, to see what one rule does to the extracts."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from straphanger.functions.times import anchor_time_of_day
+from straphanger.jobs.build import clean_calls
 from straphanger.operators import assembly, cleaning
 from straphanger.operators.assembly import BUS_HEADER, TRIP
 from straphanger.plans import sql_terms as sql
 from straphanger.plans import trips
-from straphanger.settings import BUS, FERRY, LIGHT_RAIL, RAIL
+from straphanger.plans.trips import of_modes
+from straphanger.settings import BUS, FERRY, LIGHT_RAIL, MODES, RAIL, RAIL_FAMILY
+from straphanger.sources.lookups import Lookups
 from straphanger.sources.tables import Tables
 
+Modes = Collection[str]
+
+# The modes whose rows state their own day, and whose trips' ends follow from their stops.
+DATED_MODES = (LIGHT_RAIL, FERRY)
+
 _ROW = ("src_pos", "file_date", "trip_key", "seq", "stop", "occupancy_range")
 
 _RAIL_ROW = """src_pos, file_date, trip_name AS trip_key, node_seq_order AS seq,
@@ -16,13 +28,29 @@ _RAIL_ROW = """src_pos, file_date, trip_name AS trip_key, node_seq_order AS seq,
 _BUS_ROW = """src_pos, file_date, trip_id AS trip_key, transit_stop_sequence AS seq,
     transit_stop AS stop, occupancy_range"""
 
+_DATED_TRIPS = {LIGHT_RAIL: trips.LIGHT_RAIL_TRIPS_SQL, FERRY: trips.FERRY_TRIPS_SQL}
+_RAIL_FAMILY_TRIPS = {RAIL: trips.RAIL_TRIPS_SQL} | _DATED_TRIPS
+_ALL_TRIPS = _RAIL_FAMILY_TRIPS | {
+    BUS: f"""SELECT service_date, trip_id AS trip_key, peak_load,
+        {sql.anchored("start_time")} AS start_time, list_transform(stops, lambda s: struct_pack(
+            seq := s.seq, stop := s.stop, call_time := {sql.anchored("s.actual_time")},
+            load := s.load)) AS stops
+    FROM ({trips.BUS_TRIPS_SQL})"""
+}
+
 
 def _conformed(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
     return cleaning.conform(mode, Tables(spark, data_dir).calls(mode))
 
 
+def _anchored(clock: Column) -> Column:
+    return anchor_time_of_day(F.col("service_date"), clock)
+
+
 def _per_trip(spark: SparkSession, data_dir: str, mode: str, aggregate: Column) -> DataFrame:
-    calls = cleaning.rail_family_calls(mode, Tables(spark, data_dir).calls(mode))
+    calls = clean_calls(mode, Tables(spark, data_dir).calls(mode), Lookups(spark, data_dir))
+    if mode == BUS:
+        calls = calls.withColumn("call_time", _anchored(F.col("actual_time")))
     return calls.groupBy(*TRIP).agg(aggregate)
 
 
@@ -54,18 +82,6 @@ def fill_departure_time(spark: SparkSession, data_dir: str) -> DataFrame:
 FILL_DEPARTURE_TIME_SQL = f"SELECT {_RAIL_ROW}, {sql.RAIL_DEPARTURE} AS departure FROM rail_calls"
 
 
-def map_line_codes(spark: SparkSession, data_dir: str, mode: str = RAIL) -> DataFrame:
-    """Each row with the short code of its line, or the long name where that has none."""
-    rows = _conformed(spark, data_dir, mode)
-    return assembly.with_line_codes(rows, Tables(spark, data_dir).line_codes).select(*_ROW, "line")
-
-
-MAP_LINE_CODES_SQL = f"""
-SELECT {_RAIL_ROW}, coalesce(line_code, trip_zone) AS line
-FROM rail_calls LEFT JOIN line_codes ON line_name = trip_zone
-"""
-
-
 def conform_light_rail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The light rail extracts under the shared column names."""
     return _conformed(spark, data_dir, LIGHT_RAIL)
@@ -91,24 +107,52 @@ SELECT src_pos, file_date, run_date AS row_date, run_number AS trip_key, route_d
 FROM ferry_calls
 """
 
+_DATED_ROWS = {LIGHT_RAIL: CONFORM_LIGHT_RAIL_SQL, FERRY: CONFORM_FERRY_SQL}
+_RAIL_FAMILY_ROWS = _DATED_ROWS | {
+    RAIL: f"SELECT {_RAIL_ROW}, trip_zone AS line_name, seat_capacity AS capacity FROM rail_calls"
+}
 
-def filter_service_date(spark: SparkSession, data_dir: str, mode: str = LIGHT_RAIL) -> DataFrame:
-    """The light rail or ferry rows that belong to the day of their file."""
-    return _conformed(spark, data_dir, mode).where(cleaning.is_on_file_date())
+
+def map_line_codes(spark: SparkSession, data_dir: str, modes: Modes = RAIL_FAMILY) -> DataFrame:
+    """Each row with the short code of its line, or the long name where that has none."""
+    rows = of_modes(modes, lambda mode: _conformed(spark, data_dir, mode))
+    coded = assembly.with_line_codes(rows, Tables(spark, data_dir).line_codes)
+    return coded.select("mode", *_ROW, "line")
+
+
+MAP_LINE_CODES_SQL = f"""
+SELECT mode, {", ".join(_ROW)}, coalesce(line_code, line_name) AS line
+FROM ({sql.of_modes("*", **_RAIL_FAMILY_ROWS)}) LEFT JOIN line_codes USING (line_name)
+"""
+
+
+def filter_service_date(
+    spark: SparkSession, data_dir: str, modes: Modes = DATED_MODES
+) -> DataFrame:
+    """The light rail and ferry rows that belong to the day of their file."""
+    rows = of_modes(modes, lambda mode: _conformed(spark, data_dir, mode))
+    return rows.where(cleaning.is_on_file_date())
 
 
 FILTER_SERVICE_DATE_SQL = f"""
-SELECT * FROM ({CONFORM_LIGHT_RAIL_SQL}) WHERE row_date = strftime(file_date, '%Y-%m-%d')
+SELECT * FROM ({sql.of_modes("*", **_DATED_ROWS)}) WHERE row_date = strftime(file_date, '%Y-%m-%d')
 """
 
 
-def fill_defaults(spark: SparkSession, data_dir: str, mode: str = FERRY) -> DataFrame:
-    """A mode's rows with a missing capacity, or for buses a missing type, filled in."""
-    return cleaning.fill_defaults(mode, _conformed(spark, data_dir, mode))
+def fill_defaults(spark: SparkSession, data_dir: str, modes: Modes = MODES) -> DataFrame:
+    """Each row with a missing capacity, or for buses a missing type, filled in."""
+
+    def filled(mode: str) -> DataFrame:
+        rows = cleaning.fill_defaults(mode, _conformed(spark, data_dir, mode))
+        return rows.select(*_ROW, "bus_type" if mode == BUS else "capacity")
+
+    return of_modes(modes, filled)
 
 
 FILL_DEFAULTS_SQL = f"""
-SELECT * REPLACE (coalesce(capacity, 0) AS capacity) FROM ({CONFORM_FERRY_SQL})
+SELECT mode, {", ".join(_ROW)}, coalesce(capacity, 0) AS capacity, NULL AS bus_type
+FROM ({sql.of_modes("*", **_RAIL_FAMILY_ROWS)})
+UNION ALL SELECT 'bus', {_BUS_ROW}, NULL, coalesce(bus_configuration, 'Unknown') FROM bus_calls
 """
 
 
@@ -143,40 +187,20 @@ SELECT route, * EXCLUDE (route) FROM ({RESOLVE_ROUTE_SQL}) WHERE route IN {sql.P
 """
 
 
-def _with_extract_rows(spark: SparkSession, data_dir: str, routes: DataFrame) -> DataFrame:
-    counts = resolve_route(spark, data_dir).groupBy("route").count()
-    counted = routes.join(counts, "route", "left").fillna({"count": 0})
-    return counted.withColumnRenamed("count", "extract_rows")
-
-
-_ROWS_PER_ROUTE = f"(SELECT route, count(*) AS n FROM ({RESOLVE_ROUTE_SQL}) GROUP BY route)"
-
-
 def filter_route_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The timetable's listings of the public bus type, with the extract rows under each number."""
-    listings = cleaning.filter_route_type(Tables(spark, data_dir).gtfs_routes)
-    routes = listings.withColumnRenamed("route_short_name", "route")
-    return _with_extract_rows(spark, data_dir, routes)
+    """The timetable's listings of the public bus type."""
+    return cleaning.filter_route_type(Tables(spark, data_dir).gtfs_routes)
 
 
-FILTER_ROUTE_TYPE_SQL = f"""
-SELECT route_short_name AS route, src_pos, route_type, route_long_name,
-    coalesce(n, 0) AS extract_rows
-FROM gtfs_routes LEFT JOIN {_ROWS_PER_ROUTE} AS seen ON seen.route = route_short_name
-WHERE route_type = 700
-"""
+FILTER_ROUTE_TYPE_SQL = "SELECT * FROM gtfs_routes WHERE route_type = 700"
 
 
 def public_route_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes whose trips are built, with their extract rows. 0 means that none reported."""
-    public = cleaning.public_route_set(Tables(spark, data_dir).gtfs_routes)
-    return _with_extract_rows(spark, data_dir, public)
+    """The routes whose trips are built."""
+    return cleaning.public_route_set(Tables(spark, data_dir).gtfs_routes)
 
 
-PUBLIC_ROUTE_SET_SQL = f"""
-SELECT route, coalesce(n, 0) AS extract_rows
-FROM {sql.PUBLIC_ROUTES} LEFT JOIN {_ROWS_PER_ROUTE} USING (route)
-"""
+PUBLIC_ROUTE_SET_SQL = f"SELECT * FROM {sql.PUBLIC_ROUTES}"
 
 
 def dedupe_bus_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,16 +216,17 @@ FROM {sql.BUS_CALLS}
 """
 
 
-def trip_header_first_row(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the first listed row of each rail trip says about the trip, nulls included."""
-    header = assembly.first_row(["src_pos"], "origin", "destination", "direction", "capacity")
-    return _per_trip(spark, data_dir, RAIL, header.alias("header")).select(*TRIP, "header.*")
+def trip_header_first_row(
+    spark: SparkSession, data_dir: str, modes: Modes = RAIL_FAMILY
+) -> DataFrame:
+    """The header of each trip, which its first row gives, nulls included."""
+    built = of_modes(modes, lambda mode: trips.built_trips(spark, data_dir, mode))
+    return built.select("mode", *TRIP, "line", "origin", "destination", "direction", "capacity")
 
 
-TRIP_HEADER_FIRST_ROW_SQL = f"""
-SELECT service_date, trip_key, origin, destination, direction, capacity
-FROM ({trips.RAIL_TRIPS_SQL})
-"""
+TRIP_HEADER_FIRST_ROW_SQL = sql.of_modes(
+    "service_date, trip_key, line, origin, destination, direction, capacity", **_RAIL_FAMILY_TRIPS
+)
 
 
 def trip_header_first_valid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,36 +241,41 @@ FROM ({trips.BUS_TRIPS_SQL})
 """
 
 
-def trip_start_time(spark: SparkSession, data_dir: str, mode: str = RAIL) -> DataFrame:
+def trip_start_time(spark: SparkSession, data_dir: str, modes: Modes = MODES) -> DataFrame:
     """The earliest call of each trip, which need not be at its first stop."""
-    return trips.built_trips(spark, data_dir, mode).select(*TRIP, "start_time")
 
+    def starts(mode: str) -> DataFrame:
+        start = _anchored(F.min("actual_time")) if mode == BUS else F.min("call_time")
+        return _per_trip(spark, data_dir, mode, start.alias("start_time"))
+
+    return of_modes(modes, starts)
 
-TRIP_START_TIME_SQL = f"SELECT service_date, trip_key, start_time FROM ({trips.RAIL_TRIPS_SQL})"
 
+TRIP_START_TIME_SQL = sql.of_modes("service_date, trip_key, start_time", **_ALL_TRIPS)
 
-def trip_peak_load(spark: SparkSession, data_dir: str, mode: str = RAIL) -> DataFrame:
+
+def trip_peak_load(spark: SparkSession, data_dir: str, modes: Modes = MODES) -> DataFrame:
     """The highest load of each trip."""
-    return _per_trip(spark, data_dir, mode, assembly.peak_load().alias("peak_load"))
+    peak = assembly.peak_load().alias("peak_load")
+    return of_modes(modes, lambda mode: _per_trip(spark, data_dir, mode, peak))
 
 
-TRIP_PEAK_LOAD_SQL = f"SELECT service_date, trip_key, peak_load FROM ({trips.RAIL_TRIPS_SQL})"
+TRIP_PEAK_LOAD_SQL = sql.of_modes("service_date, trip_key, peak_load", **_ALL_TRIPS)
 
 
-def nest_trip_stops(spark: SparkSession, data_dir: str, mode: str = RAIL) -> DataFrame:
+def nest_trip_stops(spark: SparkSession, data_dir: str, modes: Modes = MODES) -> DataFrame:
     """The calls of each trip as one list in stop order."""
-    stops = assembly.nested_stops("seq", "stop", "call_time", "load")
-    return _per_trip(spark, data_dir, mode, stops.alias("stops"))
+    stops = assembly.nested_stops("seq", "stop", "call_time", "load").alias("stops")
+    return of_modes(modes, lambda mode: _per_trip(spark, data_dir, mode, stops))
 
 
-NEST_TRIP_STOPS_SQL = f"SELECT service_date, trip_key, stops FROM ({trips.RAIL_TRIPS_SQL})"
+NEST_TRIP_STOPS_SQL = sql.of_modes("service_date, trip_key, stops", **_ALL_TRIPS)
 
 
-def derive_endpoints(spark: SparkSession, data_dir: str, mode: str = LIGHT_RAIL) -> DataFrame:
-    """Where each light rail or ferry trip starts and ends, going by its stops."""
-    return trips.built_trips(spark, data_dir, mode).select(*TRIP, "origin", "destination")
+def derive_endpoints(spark: SparkSession, data_dir: str, modes: Modes = DATED_MODES) -> DataFrame:
+    """Where each light rail and ferry trip starts and ends, going by its stops."""
+    built = of_modes(modes, lambda mode: trips.built_trips(spark, data_dir, mode))
+    return built.select("mode", *TRIP, "origin", "destination")
 
 
-DERIVE_ENDPOINTS_SQL = f"""
-SELECT service_date, trip_key, origin, destination FROM ({trips.LIGHT_RAIL_TRIPS_SQL})
-"""
+DERIVE_ENDPOINTS_SQL = sql.of_modes("service_date, trip_key, origin, destination", **_DATED_TRIPS)

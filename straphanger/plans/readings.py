@@ -13,7 +13,8 @@ from straphanger.operators.cleaning import conform
 from straphanger.operators.entries import explode_entries, with_graded_capacity, with_peak_load
 from straphanger.operators.profiles import load_deltas
 from straphanger.plans import sql_terms as sql
-from straphanger.settings import BUS, FERRY, LIGHT_RAIL, RAIL
+from straphanger.plans.trips import of_modes
+from straphanger.settings import BUS, FERRY, LIGHT_RAIL, MODES, RAIL
 from straphanger.sources.tables import Tables
 
 _DELTAS = f"(SELECT load, {sql.DELTA} AS delta, graded AS graded_capacity FROM {sql.ENTRIES})"
@@ -39,14 +40,17 @@ def _coded_rows_sql(table: str, trip_key: str, line: str) -> str:
         FROM {table} LEFT JOIN line_codes ON line_name = {line})"""
 
 
-def occupancy_floors(spark: SparkSession, data_dir: str, mode: str = RAIL) -> DataFrame:
-    """The load that each occupancy band is read as."""
+def occupancy_floors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load that each occupancy band of each mode is read as."""
     load = loads.occupancy_floor(F.col("occupancy_range"))
-    return _readings(Tables(spark, data_dir).calls(mode), "occupancy_range", load=load)
+    rows = of_modes(MODES, Tables(spark, data_dir).calls)
+    return _readings(rows, "mode", "occupancy_range", load=load)
 
 
+_BANDS = sql.of_modes("occupancy_range", **{mode: f"FROM {mode}_calls" for mode in MODES})
+
 OCCUPANCY_FLOORS_SQL = _readings_sql(
-    "rail_calls", "occupancy_range", load=sql.load_of("occupancy_range")
+    f"({_BANDS})", "mode, occupancy_range", load=sql.load_of("occupancy_range")
 )
 
 
@@ -99,13 +103,16 @@ FERRY_STOP_NAMES_SQL = _readings_sql(
 
 
 def base_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The route that each bus route variant belongs to."""
-    route = names.base_route(F.col("route_variant"))
-    return _readings(Tables(spark, data_dir).calls(BUS), "route_variant", route=route)
+    """The route number that each route and route variant of the bus extracts belongs to."""
+    texts = F.explode(F.array("route", "route_variant")).alias("route_text")
+    route = names.base_route(F.col("route_text"))
+    return _readings(Tables(spark, data_dir).calls(BUS).select(texts), "route_text", route=route)
 
 
 BASE_ROUTES_SQL = _readings_sql(
-    "bus_calls", "route_variant", route="split_part(route_variant, '-', 1)"
+    "(SELECT unnest([route, route_variant]) AS route_text FROM bus_calls)",
+    "route_text",
+    route="split_part(route_text, '-', 1)",
 )
 
 

@@ -67,6 +67,13 @@ def entries_of(trips: str, *fields: str) -> str:
         FROM {trips}))"""
 
 
+def of_modes(columns: str, **relations: str) -> str:
+    """Some columns of a relation for each mode, after that ``mode``."""
+    return "\nUNION ALL BY NAME ".join(
+        f"SELECT '{mode}' AS mode, {columns} FROM ({rows})" for mode, rows in relations.items()
+    )
+
+
 PEAK = "coalesce(list_max(list_transform(stops, lambda s: s.load)), 0)"
 PEAK_PERCENT = "if(peak_load = 0, 0, 100 * peak_load // nullif(capacity, 0))"
 GRADED_CAPACITY = "capacity::BIGINT * CASE WHEN line IN ('M1', 'L2', 'L3') THEN 2 ELSE 1 END"

@@ -179,6 +179,18 @@ class _Draws(random.Random):
             "stops": self.entries(BUS_STOPS, times),
         }
 
+    def card_ride(self) -> dict:
+        tapped_on = self.moment(self.choice(STORED_DAYS[4:7]))
+        return {
+            "card_id": self.maybe(*[1] * 8, *range(2, 16)),
+            "mode": self.maybe("rail", "ferry"),
+            "line": self.maybe("T2", "F1"),
+            "on_stop": self.maybe(*STATIONS[:5]),
+            "on_time": self.maybe(tapped_on),
+            "off_stop": self.maybe(*STATIONS[:5]),
+            "off_time": self.maybe(tapped_on + timedelta(minutes=self.choice([-1, 0, 1, 1, 3, 6]))),
+        }
+
     def numbered(self, rows: list[dict], key: str) -> list[dict]:
         numbers = self.sample(range(10**10), len(rows))
         return [row | {key: number} for row, number in zip(rows, numbers)]
@@ -206,6 +218,8 @@ def _landed_lines(draws: _Draws) -> list[dict]:
     files |= {
         "zed/rail/2024-04/rail_20240502.txt": stray,
         "zed/rail/2024-04/rail_20240431.txt": stray,
+        "_late/rail/2024-05/rail_20240502.txt": stray,
+        "zed/.old/rail_20240502.txt": stray,
         "zed/rail/2024-05/rail_20240502.txt_temp": stray,
         "zed/rail/2024-05/rail_20240503.txt": stray[:1],
         "zed/rail/2024-05/rail_20240504.txt": ["a|All card types", "b|c", "a|All card types"],
@@ -218,7 +232,11 @@ def _landed_lines(draws: _Draws) -> list[dict]:
             '"route_type",route_long_name,route_short_name',
         ],
     }
-    lines = [(path, line) for path, texts in files.items() for line in texts]
+    # The deliveries overlap, so that no file's lines all come before those of another.
+    unsent = {path: iter(texts) for path, texts in files.items()}
+    turns = [path for path, texts in files.items() for _ in texts]
+    random.Random(1).shuffle(turns)
+    lines = [(path, next(unsent[path])) for path in turns]
     return [
         {"src_pos": 3 * no, "file_path": path, "line_text": line}
         for no, (path, line) in enumerate(lines)
@@ -230,7 +248,20 @@ def _published_files() -> list[dict]:
     catalog = json.dumps({"./a/": names, "./ferry_20240101.json/": ["bus_20240105.json"], "e": []})
     trips = '[{"TRIP_NAME": "NaN", "LINE": NaN, "STOPS": [[1, "\\u00c9 \\"NaN", NaN, 20]]}, {}]'
     buses = '[\n {"TRIP_ID": "007", "CAPACITY": 60, "STOPS": [[NaN, "01", "08:00:00", null, 0]]}]'
+    calls = [[1, "A", "2024-01-31 08:00:00", 60], [2, "B", "late", 0], [3, "A", None, None]]
+    loops = [{"LINE": "M1", "SEAT_CAPACITY": 80, "STOPS": calls}, {"STOPS": calls[::-1]}] * 2
+    stops = [[1, "01", None, None, 20], [2, "9", None, None, None]]
+    runs = [{"ROUTE": route, "CAPACITY": 50, "STOPS": stops} for route in ("v7", "V7", None)]
+    listed = ["rail_20240131.json", "rail_20240131.json", "bus_20240131.json", "bus_20240101.json"]
+    shared = ["rail_20240202.json", "ferry_20240202.json"]
     files = {
+        "_3/directory.json": json.dumps({"./.p/": listed, "../one/processed/": shared}),
+        "_3/.p/rail_20240131.json": json.dumps(loops),
+        "_3/.p/bus_20240131.json": json.dumps([*runs, {"ROUTE": "7"}]),
+        "_3/.p/ferry_20240131.json": "",
+        "_3/stoplist.json": '{"01": ["a", "NORTH END", ["1", "2"]]}',
+        "_3/busroutes.json": '{"V7": "To City"}',
+        "rail_20240131.json": "[",
         "one/directory.json": catalog,
         "two/directory.json": catalog[:-9],
         "one/processed/rail_20240202.json": trips,
@@ -268,5 +299,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         trips = [make(day) for day in draws.choices(STORED_DAYS, k=250)]
         copied = next(trip for trip in trips if len(trip["stops"]) == 5 and trip["direction"])
         tables[name] = draws.numbered(trips + [copied] * 120, "trip_no")
+    rides = [draws.card_ride() for _ in range(900)]
+    tables["card_rides"] = draws.numbered(rides + draws.choices(rides, k=90), "ride_no")
     for name, rows in tables.items():
         write_table(folder, name, rows)

@@ -8,8 +8,6 @@ import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from straphanger.sources.schemas import TABLE_COLUMNS
-
 
 def plain(value):
     """A value with its rows, dicts and lists turned into tuples."""
@@ -43,11 +41,10 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as connection:
-        for name in TABLE_COLUMNS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
                 files = path / "**" / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         result = connection.execute(statement)
         return [column[0] for column in result.description], result.fetchall()
 
