@@ -137,7 +137,8 @@ class ItemIndex:
     def __init__(self, items: list[tuple], rule: MatchRule):
         self._rule = rule
         self._ids = [item_id for item_id, _ in items]
-        self._items = Shingles(pa.array([text for _, text in items], pa.string()), rule.shingle_words)
+        texts = pa.array([text for _, text in items], pa.string())
+        self._items = Shingles(texts, rule.shingle_words)
         offsets, counts = self._items.offsets, self._items.counts
         self._sizes = np.unique(counts[counts > 0])
 
@@ -234,8 +235,11 @@ def find_leaks(
 
     def search(block: list[tuple]) -> Column:
         index = spark.sparkContext.broadcast(ItemIndex(block, rule))
-        find = by_blocks(spark, lambda texts: pa.array(index.value.find(texts), arrow_result), result)
-        return find(text_of(text_column))
+
+        def find(texts: pa.Array) -> pa.Array:
+            return pa.array(index.value.find(texts), arrow_result)
+
+        return by_blocks(spark, find, result)(text_of(text_column))
 
     searches = map(search, _item_blocks(items.distinct(), block_chars))
     docs = docs.withColumn(leaks_column, next(searches))

@@ -83,7 +83,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(
     spark: SparkSession, data_dir: str, index_dir: str | None = None
 ) -> DataFrame:
-    """Which document stays of each group of equal texts, by a new index or that in ``index_dir``."""
+    """Which of each group of equal texts stays, by a new index or the one in ``index_dir``."""
     index = DigestIndex(spark, index_dir or new_folder(spark, "digest-index"))
     verdicts = index.add(read_table(spark, data_dir, "documents"), batch=data_dir)
     return verdicts.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
@@ -152,8 +152,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark items that each document holds, with their places."""
     benchmark = read_table(spark, data_dir, "benchmark")
     found = find_leaks(read_table(spark, data_dir, "documents"), benchmark)
-    count = F.size("leaks")
-    return found.select("doc_id", (count > 0).alias("contaminated"), count.alias("n_leaks"), "leaks")
+    contaminated = (F.size("leaks") > 0).alias("contaminated")
+    return found.select("doc_id", contaminated, F.size("leaks").alias("n_leaks"), "leaks")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -214,9 +214,12 @@ def fit_sampler(
         sampler = ImportanceSampler.from_counts(*counts, seed)
 
         figures = "log_weight", "sample_key", F.when(held_out, F.col("label")).alias("label")
-        ranked = scratch.save(sampler.classify(rows, "id").select(*figures))
+        ranked = scratch.save(sampler.classify(rows, "id").select("id", *figures))
         ranked = ranked.where(F.col("log_weight").isNotNull())
         if sample_size is None:
-            cut = _best_cut(ranked.select("log_weight", "label").dropna().distinct().toArrow())
+            # With one row per id, `max_labels` bounds what is collected. Copies count once.
+            per_id = ranked.dropna(subset="label").groupBy("id", "label")
+            examples = per_id.agg(F.max("log_weight").alias("log_weight")).drop("id").distinct()
+            cut = _best_cut(examples.toArrow())
             sample_size = ranked.where(F.col("log_weight") >= cut).count()
         return replace(sampler, lowest_key=kth_largest(ranked, "sample_key", sample_size))

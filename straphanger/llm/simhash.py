@@ -1,4 +1,4 @@
-"""Near-duplicate detection by SimHash (Charikar 2002) and multi-index hashing (Norouzi et al. 2012).
+"""Near duplicates by SimHash (Charikar 2002) and multi-index hashing (Norouzi et al. 2012).
 
 Fingerprints are cut into segments. Two that are close overall are very close in some segment, so
 each fingerprint probes a table with the small Hamming ball around each of its segments, and the

@@ -80,7 +80,10 @@ def _shard_file(entries: pa.Table) -> pa.Table:
 
 @dataclass(frozen=True)
 class UrlRules:
-    """Compiled rules. ``files`` names each shard's file in ``folder``, if it has any entry."""
+    """Compiled rules. ``files`` names each shard's file in ``folder``, if it has any entry.
+
+    Executors that join later fetch the files too, so keep them until the session has ended.
+    """
 
     folder: str
     files: list[str | None]
