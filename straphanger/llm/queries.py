@@ -1,6 +1,6 @@
 """The operators applied to a folder of corpus tables, with DuckDB statements where SQL can say it.
 
-The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic),
+The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality),
 ``benchmark`` (item_id, text) and ``pages`` (page_id, url), each at ``{name}.parquet``.
 """
 
@@ -41,9 +41,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def target_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each labelled document is text to train on: of good quality, and not toxic."""
-    is_target = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
-    return read_table(spark, data_dir, "labels").select("doc_id", is_target.alias("is_target"))
+    """Whether each labelled document is of good quality, and so text to train on."""
+    is_target = (F.col("quality") == 1).alias("is_target")
+    return read_table(spark, data_dir, "labels").select("doc_id", is_target)
 
 
 def piece_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
