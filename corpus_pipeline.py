@@ -17,7 +17,7 @@ from straphanger.scratch import materialise, new_folder, released_afterwards, sc
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Resample towards the documents labelled as good and not toxic.
+    """Resample towards the documents whose quality is labelled as good.
 
     Null and blank texts go. Repeated rows stay or go together.
     """
