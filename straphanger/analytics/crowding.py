@@ -3,10 +3,10 @@
 ``all_trips`` stands for the result of :func:`straphanger.operators.entries.all_modes`.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from straphanger.functions.arrays import after, preceding
+from straphanger.functions.arrays import following, preceding
 from straphanger.functions.loads import GRADES, is_crowded, load_band
 from straphanger.functions.times import day_type
 from straphanger.operators.entries import explode_entries, with_graded_capacity, with_peak_load
@@ -71,25 +71,33 @@ def max_load_points(all_trips: DataFrame) -> DataFrame:
 
 def crowded_stretches(all_trips: DataFrame) -> DataFrame:
     """Each unbroken run of entries in the top crowding band. Found in the row, with no shuffle."""
-    capacity, position, entries = F.col("graded_capacity"), F.col("position"), F.col("entries")
-    trips = all_trips.where(is_crowded(F.col("peak_load"), capacity)).withColumn(
-        "flags", F.transform("stops.load", lambda load: is_crowded(load, capacity))
+    capacity, flags = F.col("graded_capacity"), F.col("flags")
+
+    def edges(neighbours: Column) -> Column:
+        """The positions of the crowded entries whose neighbour on one side is not crowded."""
+        is_edge = F.zip_with(flags, neighbours, lambda own, other: own & ~other)
+        return F.array_compact(F.transform(is_edge, lambda it, index: F.when(it, index + 1)))
+
+    trips = all_trips.where(is_crowded(F.col("peak_load"), capacity)).withColumns(
+        {
+            "flags": F.transform("stops.load", lambda load: is_crowded(load, capacity)),
+            "stations": F.col("stops.stop"),
+            "loads": F.col("stops.load"),
+        }
     )
-    flags = F.col("flags")
-    starts = explode_entries(trips, is_in_run=flags, follows_run=preceding(flags, False)).where(
-        F.col("is_in_run") & ~F.col("follows_run")
-    )
-    length = F.array_position(F.array_append(after(flags, position), False), False)
-    return starts.withColumn("entries", length.cast("int")).select(
+    ends = {"firsts": edges(preceding(flags, False)), "lasts": edges(following(flags, False))}
+    runs = trips.withColumns(ends).select("*", F.posexplode("firsts").alias("run", "first"))
+    first, last = F.col("first"), F.get("lasts", F.col("run"))
+    return runs.select(
         "mode",
         "trip_no",
-        position.alias("first_position"),
+        first.alias("first_position"),
         "service_date",
         "line",
-        F.element_at("stops.stop", position).alias("first_stop"),
-        F.element_at("stops.stop", position + entries - 1).alias("last_stop"),
-        "entries",
-        F.array_max(F.slice("stops.load", position, entries)).alias("peak_load"),
+        F.element_at("stations", first).alias("first_stop"),
+        F.element_at("stations", last).alias("last_stop"),
+        (last - first + 1).alias("entries"),
+        F.array_max(F.slice("loads", first, last - first + 1)).alias("peak_load"),
     )
 
 
