@@ -47,19 +47,24 @@ def find_files(spark: SparkSession, folder: str, pattern: str = "*") -> dict[str
     return {path: sorted(files[path], key=_part_order) for path in sorted(files)}
 
 
-def _read_text(spark: SparkSession, uris: Collection[str]) -> DataFrame:
-    return spark.read.text([literal_path(path_of_uri(uri)) for uri in uris])
+def _paths(uris: Collection[str]) -> list[str]:
+    return [literal_path(path_of_uri(uri)) for uri in uris]
+
+
+def _task_per_file(spark: SparkSession, uris: Collection[str]) -> DataFrame:
+    """A text scan under its own copy of the settings, so that other scans are not affected."""
+    session = spark._jsparkSession.cloneSession()
+    for key, value in _TASK_PER_FILE.items():
+        session.conf().set(key, value)
+    return DataFrame(session.read().text(spark._jvm.PythonUtils.toSeq(_paths(uris))), spark)
 
 
 def _first_lines(spark: SparkSession, uris: Collection[str]) -> DataFrame:
     """The first line of each file that has one. Each task opens one file and stops after it."""
     if not uris:
         return small_table(spark, _HEADER_COLUMNS)
-    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    for key, value in _TASK_PER_FILE.items():
-        session.conf.set(key, value)
     # DataFrames have no limit per partition, so this one step is taken on the RDD.
-    lines = _read_text(session, uris).select(F.input_file_name(), "value").rdd
+    lines = _task_per_file(spark, uris).select(F.input_file_name(), "value").rdd
     firsts = lines.mapPartitions(lambda rows: map(tuple, islice(rows, 1)))
     return spark.createDataFrame(firsts, ddl(_HEADER_COLUMNS))
 
@@ -113,7 +118,7 @@ class TextFiles:
     def _scan(self) -> DataFrame:
         if not self._uris:
             return small_table(self._spark, _SCAN_COLUMNS)
-        return _read_text(self._spark, self._uris).select(
+        return self._spark.read.text(_paths(self._uris)).select(
             F.input_file_name().alias("uri"),
             F.input_file_block_start().alias("block"),
             F.monotonically_increasing_id().alias("row"),
