@@ -46,7 +46,7 @@ _NUMBERS = {
 # The country code of a phone number, which does not tell one subscriber from another.
 COUNTRY_CODE = r"^\+(?:[17]|\d{3}(?=\D)|\d\d)"
 
-_FORMATTED = rf"{_EMAIL}|(?=[\d+(])(?<!\w)(?:{'|'.join(_NUMBERS.values())})(?!\w)"
+_ANY_NUMBER = rf"(?=[\d+(])(?<!\w)(?:{'|'.join(_NUMBERS.values())})(?!\w)"
 _NAME_WORD = rf"\p{{Lu}}[{_LETTER}]{{1,39}}+(?![{_LETTER}])"
 _ANY_GIVEN = "|".join(f"{name}|{name.upper()}" for some in GIVEN_NAMES.values() for name in some)
 _FULL_NAME = (
@@ -56,6 +56,12 @@ _FULL_NAME = (
 )
 
 
+def has_mention(text: Column) -> Column:
+    """Whether a text holds any personal data. This is far cheaper than finding all of it."""
+    has_email = text.contains("@") & text.rlike(_EMAIL)
+    return (has_email | text.rlike(_ANY_NUMBER) | text.rlike(_FULL_NAME)).eqNullSafe(True)
+
+
 def mention_pattern(text: Column) -> Column:
     """The pattern of all mentions of personal data in one text.
 
@@ -67,7 +73,7 @@ def mention_pattern(text: Column) -> Column:
     cased = F.flatten(F.transform(words, lambda w: F.array(w, F.upper(w), F.initcap(w))))
     choices = F.array_join(F.array_distinct(cased), "|")
     whole_word = rf"|(?=\p{{Lu}})(?<![{_LETTER}])(?:$0)(?![{_LETTER}])".replace("\\", "\\\\")
-    return F.concat(F.lit(_FORMATTED), F.regexp_replace(choices, ".+", whole_word))
+    return F.concat(F.lit(f"{_EMAIL}|{_ANY_NUMBER}"), F.regexp_replace(choices, ".+", whole_word))
 
 
 def kind_of(mention: Column) -> Column:

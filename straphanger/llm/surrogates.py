@@ -3,7 +3,8 @@
 Mentions are reduced to distinct entities, and each entity claims a surrogate of its own kind,
 script and shape. A claim fails if the value is a real entity of the corpus or belongs to another
 entity, and is then drawn again. So different entities stay different, and one entity reads the
-same in every document, in whatever format it was written.
+same in every document, in whatever format it was written. Only documents with a mention are
+joined to their replacements, so the others are never shuffled.
 """
 
 import hashlib
@@ -210,9 +211,11 @@ def replace_personal_data(
         raise ValueError("surrogates need a key")
     text, document = text_of(text_column), row_key(F.col(id_column), text_hash(text_column))
     pattern, mention, kind = entities.mention_pattern(text), F.col("text"), F.col("kind")
+    is_affected = entities.has_mention(text)
+    affected, clean = docs.where(is_affected), docs.where(~is_affected)
 
     with scratch_space(docs.sparkSession) as scratch:
-        keyed = docs.select(document.alias("document"), text.alias("whole"))
+        keyed = affected.select(document.alias("document"), text.alias("whole"))
         matches = located_matches(F.col("whole"), entities.mention_pattern(F.col("whole")))
         mentions = scratch.save(
             keyed.select("document", F.inline(matches))
@@ -228,8 +231,7 @@ def replace_personal_data(
             .withColumn("replaced", F.sort_array("replaced"))
         )
 
-    replaced = F.col("replaced")
-    woven = _weave(F.split(text, pattern, -1), replaced["surrogate"])
-    new_text = F.when(replaced.isNotNull(), woven).otherwise(F.col(text_column))
-    results = {text_column: new_text, "replaced": F.coalesce(replaced, F.array())}
-    return look_up(docs, document, replacements, "replaced").withColumns(results)
+    new_text = _weave(F.split(text, pattern, -1), F.col("replaced.surrogate"))
+    joined = look_up(affected, document, replacements, "replaced")
+    changed = joined.withColumn(text_column, new_text)
+    return changed.union(clean.drop("replaced").withColumn("replaced", F.array()))
