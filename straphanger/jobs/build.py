@@ -2,6 +2,7 @@
 
 import json
 import logging
+import math
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date
@@ -29,6 +30,9 @@ logger = logging.getLogger(__name__)
 
 DAYS_PER_COMMIT = 32
 
+# However many days are built together, any one may hold this share of the rows.
+BUSIEST_DAY_SHARE = 1 / 3
+
 _REJECT_COLUMNS = {
     **DATASET_COLUMNS,
     "file_path": "string",
@@ -48,13 +52,17 @@ def clean_calls(
 
 
 def build_trips(
-    mode: str, extract: DataFrame, lookups: Lookups, rules: CleaningRules = DEFAULT_RULES
+    mode: str,
+    extract: DataFrame,
+    lookups: Lookups,
+    rules: CleaningRules = DEFAULT_RULES,
+    buckets_per_day: int | None = None,
 ) -> DataFrame:
     """The nested trips in the raw rows of any mode."""
     calls = clean_calls(mode, extract, lookups, rules)
     if mode == BUS:
-        return assembly.bus_trips(calls)
-    return assembly.rail_family_trips(mode, calls, lookups.line_codes)
+        return assembly.bus_trips(calls, buckets_per_day)
+    return assembly.rail_family_trips(mode, calls, lookups.line_codes, buckets_per_day)
 
 
 @dataclass(frozen=True)
@@ -131,7 +139,7 @@ class TripBuild:
 
     def trips(self, mode: str, days: Collection[date]) -> DataFrame:
         """The nested trips of a mode on ``days``, without storing them."""
-        return build_trips(mode, self._read(mode, days).rows, self.lookups, self.rules)
+        return self._build(mode, self._read(mode, days), days)
 
     def process_day(self, day: date, modes: Collection[str]) -> BuildReport:
         """Build one day. Nothing is written unless every chosen mode has an extract for it."""
@@ -209,16 +217,19 @@ class TripBuild:
     def _read(self, mode: str, days: Collection[date]) -> Scan:
         return self.extracts.read(mode, days, self.rules)
 
+    def _build(self, mode: str, scan: Scan, days: Collection[date]) -> DataFrame:
+        """Trips that are partitioned by day, so that nesting and storing share one shuffle."""
+        tasks = int(self.store.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = math.ceil(tasks * max(1 / max(len(days), 1), BUSIEST_DAY_SHARE))
+        return build_trips(mode, scan.rows, self.lookups, self.rules, buckets)
+
     def _store(self, datasets: Collection[Dataset]) -> dict[Dataset, list[str]]:
         """Build and store datasets, and return the columns that their files lacked."""
         spark, requested = self.store.spark, days_by_mode(datasets)
         reads = [partial(self._read, mode, days) for mode, days in requested.items()]
         scans = dict(zip(requested, run_together(spark, *reads)))
         absent = self._check_columns(scans)
-        trips = {
-            mode: build_trips(mode, scan.rows, self.lookups, self.rules)
-            for mode, scan in scans.items()
-        }
+        trips = {mode: self._build(mode, scan, requested[mode]) for mode, scan in scans.items()}
         run_together(
             spark,
             partial(self.store.replace, trips, datasets),

@@ -7,7 +7,7 @@ order does not survive a shuffle; whatever depends on it is ordered by ``seq`` a
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from straphanger.functions.arrays import first_of, last_of
@@ -71,7 +71,17 @@ def with_end_stops(trips: DataFrame) -> DataFrame:
     return trips.withColumns({"origin": first_of(named), "destination": last_of(named)})
 
 
-def rail_family_trips(mode: str, calls: DataFrame, line_codes: DataFrame) -> DataFrame:
+def _by_trip(calls: DataFrame, buckets_per_day: int | None) -> GroupedData:
+    """Group calls by trip. With buckets, a task gets few days and can write them as they are."""
+    if buckets_per_day is None:
+        return calls.groupBy(*hash_first(TRIP))
+    bucketed = calls.withColumn("bucket", F.pmod(F.hash("trip_key"), buckets_per_day))
+    return bucketed.repartition("service_date", "bucket").groupBy(*hash_first(TRIP), "bucket")
+
+
+def rail_family_trips(
+    mode: str, calls: DataFrame, line_codes: DataFrame, buckets_per_day: int | None = None
+) -> DataFrame:
     """Nest rail, light rail or ferry calls into trips, in one shuffle.
 
     Rail rows name the trip's ends, and the row listed first describes the trip. On the other two
@@ -81,7 +91,7 @@ def rail_family_trips(mode: str, calls: DataFrame, line_codes: DataFrame) -> Dat
         header = first_row(["src_pos"], *RAIL_FAMILY_HEADER, "origin", "destination")
     else:
         header = first_row(stop_order(), *RAIL_FAMILY_HEADER)
-    trips = calls.groupBy(*hash_first(TRIP)).agg(
+    trips = _by_trip(calls, buckets_per_day).agg(
         header.alias("header"),
         F.min("call_time").alias("start_time"),
         peak_load().alias("peak_load"),
@@ -104,9 +114,9 @@ def rail_family_trips(mode: str, calls: DataFrame, line_codes: DataFrame) -> Dat
     )
 
 
-def bus_trips(calls: DataFrame) -> DataFrame:
+def bus_trips(calls: DataFrame, buckets_per_day: int | None = None) -> DataFrame:
     """Nest bus calls into trips. Times stay clock texts, and compare as text."""
-    trips = calls.groupBy(*hash_first(TRIP)).agg(
+    trips = _by_trip(calls, buckets_per_day).agg(
         *[first_valid(name).alias(name) for name in BUS_HEADER],
         F.min("actual_time").alias("start_time"),
         peak_load().alias("peak_load"),

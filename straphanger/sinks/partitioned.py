@@ -32,26 +32,31 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make the table hold exactly ``rows``."""
-        self._save(rows, "static")
+        self._save(self._balanced(rows), "static")
 
-    def replace(self, rows: DataFrame, covered: Collection[tuple] = ()) -> None:
+    def replace(
+        self, rows: DataFrame, covered: Collection[tuple] = (), is_gathered: bool = False
+    ) -> None:
         """Replace the partitions in which ``rows`` fall, and leave all others untouched.
 
         The partitions in ``covered`` are replaced even if no row falls in them, so a day whose
-        new extract yields nothing does not keep its old rows.
+        new extract yields nothing does not keep its old rows. ``is_gathered`` says that each task
+        already holds the rows of just a few partitions, which spares a shuffle.
         """
         storage = Storage(self.spark)
         folders = list(map(self._partition_folder, covered)) if storage.exists(self.folder) else []
         old_parts = concurrently(storage.any_part_in, folders)
-        self._save(rows, "dynamic")
+        self._save(rows if is_gathered else self._balanced(rows), "dynamic")
         for folder, old_part in zip(folders, old_parts):
             if old_part and storage.exists(old_part):
                 self._writer(rows.drop(*self.partition_by).limit(0)).save(folder)
 
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Gather a small partition into one file, and split a large one over tasks."""
+        return rows.hint("rebalance", *self.partition_by)
+
     def _save(self, rows: DataFrame, overwrite_mode: str) -> None:
-        # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-        balanced = rows.hint("rebalance", *self.partition_by)
-        writer = self._writer(balanced).option("partitionOverwriteMode", overwrite_mode)
+        writer = self._writer(rows).option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(*self.partition_by).save(self.folder)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

@@ -58,7 +58,7 @@ class TripStore:
         return self._bus_stops.read(schemas.ddl(_STOP_COLUMNS))
 
     def replace(self, trips_by_mode: Mapping[str, DataFrame], covered: Collection[Dataset]) -> None:
-        """Make the ``covered`` datasets hold exactly the given trips."""
+        """Make the ``covered`` datasets hold exactly the given trips, which come gathered by day."""
         rail_family = [
             trips.withColumn("mode", F.lit(mode))
             for mode, trips in trips_by_mode.items()
@@ -66,10 +66,11 @@ class TripStore:
         ]
         writes = []
         if rail_family:
-            pooled = reduce(DataFrame.unionByName, rail_family)
-            writes.append(partial(self.replace_trips, pooled, covered))
+            pooled = reduce(DataFrame.unionByName, rail_family).select(*_TRIP_COLUMNS)
+            writes.append(partial(self._trips.replace, pooled, covered, is_gathered=True))
         if BUS in trips_by_mode:
-            writes.append(partial(self.replace_bus_trips, trips_by_mode[BUS], covered))
+            buses = trips_by_mode[BUS].withColumn("mode", F.lit(BUS)).select(*_BUS_TRIP_COLUMNS)
+            writes.append(partial(self._bus_trips.replace, buses, covered, is_gathered=True))
         run_together(self.spark, *writes)
 
     def replace_trips(self, trips: DataFrame, covered: Collection[Dataset] = ()) -> None:

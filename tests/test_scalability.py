@@ -48,6 +48,15 @@ def test_queries_shuffle_no_more_than_they_must(spark, data_dir, explain, query,
     assert len(re.findall(r"\(\d+\) Exchange", explain(query(spark, data_dir)))) == shuffles
 
 
+@pytest.mark.parametrize(("mode", "shuffles"), [("rail", 1), ("bus", 2)])
+def test_trips_are_nested_in_the_shuffle_that_gathers_their_day(
+    spark, data_dir, tmp_path, explain, mode, shuffles
+):
+    plan = explain(TripBuild.from_folders(spark, data_dir, str(tmp_path)).trips(mode, [DAY]))
+    keys = re.findall(r"hashpartitioning\((.*service_date.*)\)", plan)
+    assert len(keys) == shuffles and re.match(r"service_date#\d+, bucket", keys[-1])
+
+
 @pytest.mark.parametrize(
     ("query", "pushed"),
     [
