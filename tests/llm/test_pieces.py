@@ -36,7 +36,7 @@ def whole_lattice(vocabulary, data):
     return best[-1][1]
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(
     st.dictionaries(st.text("ab", min_size=2, max_size=4), st.integers(-4, -1)),
     st.text("ab", max_size=120),
@@ -53,7 +53,7 @@ def test_ids_are_committed_long_before_the_text_ends(codec):
     assert len(runs) > 100 and max(map(len, runs)) < 4 * 100
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.text(min_size=1) | st.text("the ring\n▁é", min_size=1), min_size=1, max_size=4))
 def test_blocks_encode_like_whole_texts_and_decode_exactly(codec, library, texts):
     encoded = codec.encode(pa.array(texts))

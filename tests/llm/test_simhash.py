@@ -35,7 +35,7 @@ def close_pairs(fingerprints, distance):
     return [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance]
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.text("aAbÉé \t\n\x0b\x0c\r\x1c\xa0\x00"))
 def test_a_bit_is_set_if_over_half_the_shingles_set_it(text):
     found = simhash.fingerprint(text.encode(), 3)

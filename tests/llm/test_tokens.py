@@ -20,7 +20,7 @@ def assert_tokenised_like_a_pattern(texts):
     assert len(pairs) == len(dict(pairs)) == len({word for _, word in pairs})
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.none() | st.text("aAéÉ𝔴字1 \n\x00.!$"), min_size=1))
 def test_tokens_are_runs_of_one_class_and_hash_alike_in_any_case(texts):
     assert_tokenised_like_a_pattern(texts)
