@@ -1,9 +1,9 @@
 """SentencePiece encoding by streaming Viterbi search, and decoding.
 
 A text's ids are the segmentation into vocabulary pieces that has the highest total score. The
-search keeps the best path to only as many boundaries as the longest piece has bytes. Whenever the
-paths to all of these pass through one earlier boundary, the ids up to there are final, and are
-given out and forgotten.
+search keeps the scores of only as many boundaries as the longest piece has bytes. Whenever the
+backpointers from all of these lead through one earlier boundary, the ids up to there are final,
+and are given out and forgotten.
 
 Between two bytes that no piece holds side by side, all paths are certain to meet. Texts are cut
 there first, so that a stretch which was searched before is taken from a cache.
@@ -37,30 +37,32 @@ _CACHED_STRETCHES = 1 << 18
 _LONGEST_CACHED = 64
 _BLOCK_SIZE = 1 << 20
 
-# The fields of a path: its last boundary, its score, the ids of its last piece, and the rest.
-_END, _SCORE, _IDS, _BACK = range(4)
+# For each boundary after the last commit, the length, score and ids of the piece that leads to it.
+_Backpointers = list[tuple[int, int, bytes]]
 
 
 def _packed(piece_id: int) -> bytes:
     return piece_id.to_bytes(4, "little")
 
 
-def _meeting_point(paths: list[list]) -> list:
-    """The latest boundary through which all the paths run."""
-    heads = {path[_END]: path for path in paths}
+def _meeting_point(pending: _Backpointers, width: int) -> int:
+    """The latest boundary through which the paths to the last ``width`` boundaries all run."""
+    heads = set(range(len(pending) - width + 1, len(pending) + 1))
     while len(heads) > 1:
-        earlier = heads.pop(max(heads))[_BACK]
-        heads[earlier[_END]] = earlier
-    return heads.popitem()[1]
-
-
-def _commit(path: list) -> bytes:
-    """The ids of a path that were not given out yet. Its history is released."""
-    ids, step = [], path
-    while step[_BACK] is not None:
-        ids.append(step[_IDS])
-        step = step[_BACK]
-    path[_BACK] = None
+        latest = max(heads)
+        heads.remove(latest)
+        heads.add(latest - pending[latest - 1][0])
+    return heads.pop()
+
+
+def _commit(pending: _Backpointers, boundary: int) -> bytes:
+    """The ids on the path to a boundary. The backpointers up to it are dropped."""
+    ids, at = [], boundary
+    while at:
+        length, _, piece_ids = pending[at - 1]
+        ids.append(piece_ids)
+        at -= length
+    del pending[:boundary]
     return b"".join(reversed(ids))
 
 
@@ -71,29 +73,29 @@ class StreamingViterbi:
         self._width = max(map(len, pieces))
         self._matcher = ahocorasick.Automaton()
         for piece, (score, ids) in pieces.items():
-            self._matcher.add_word(piece.decode("latin-1"), (len(piece) - 1, score, ids))
+            self._matcher.add_word(piece.decode("latin-1"), (len(piece), score, ids))
         self._matcher.make_automaton()
 
     def commits(self, data: bytes) -> Iterator[bytes]:
         """Runs of ids as they become final. Between equal scores, the longer last piece wins."""
         width = self._width
-        best = [0, 0, b"", None]
-        window = [best] * width
-        reached, next_look = 0, 2 * width
-        for last, (reach, score, ids) in self._matcher.iter(data.decode("latin-1")):
-            before = window[(last - reach) % width]
-            score += before[_SCORE]
+        window, pending = [0] * width, []
+        reached, best, next_look = 0, 0, 2 * width
+        # Pieces come by their last byte, the longest first.
+        for last, piece in self._matcher.iter(data.decode("latin-1")):
+            score = window[(last + 1 - piece[0]) % width] + piece[1]
             if last == reached:
-                if reached >= next_look:
-                    settled = _meeting_point(window)
-                    yield _commit(settled)
+                if len(pending) >= next_look:
+                    yield _commit(pending, _meeting_point(pending, width))
                     # Paths that stay apart are looked at ever more rarely, which keeps this linear.
-                    next_look = reached + max(width, reached - settled[_END])
+                    next_look = 2 * max(len(pending), width)
                 reached += 1
-                window[reached % width] = best = [reached, score, ids, before]
-            elif score > best[_SCORE]:
-                best[_SCORE:] = score, ids, before
-        yield _commit(best)
+                window[reached % width] = best = score
+                pending.append(piece)
+            elif score > best:
+                window[reached % width] = best = score
+                pending[-1] = piece
+        yield _commit(pending, len(pending))
 
 
 class PieceCodec:
