@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from straphanger.llm.frames import one_row_per_key, row_key, salted_join
-from straphanger.scratch import materialise
+from straphanger.scratch import materialise, scratch_space
 from straphanger.storage import Storage
 
 
@@ -94,7 +94,9 @@ class DigestIndex:
         groups = rows.groupBy("digest").agg(
             F.max(F.struct("id", "serial")).alias("best"), F.count("*").alias("group_size")
         )
-        return rows, self._append(groups, batch)
+        # Unless the groups are stored, Spark joins before it aggregates, and shuffles every copy.
+        with scratch_space(self._spark) as scratch:
+            return rows, self._append(scratch.save(groups), batch)
 
     def add(
         self, docs: DataFrame, batch: str, id_column: str = "doc_id", text_column: str = "text"
