@@ -39,9 +39,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def _whole_log2(number: Column) -> Column:
+    return F.octet_length(F.bin(number)) - 1
+
+
 def _doublings(values: Column) -> Column:
     """The powers of two up to the length of an array."""
-    powers = F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.size(values), F.lit(1)))))
+    powers = F.sequence(F.lit(0), _whole_log2(F.array_size(values)))
     return F.transform(powers, lambda power: F.pow(F.lit(2), power).cast("int"))
 
 
@@ -86,8 +90,7 @@ def maxima_table(values: Column) -> Column:
 
 def maximum_between(table: Column, first: Column, last: Column) -> Column:
     """The maximum from one position to another, in two looks into a :func:`maxima_table`."""
-    # The half keeps the logarithm of a power of two from being rounded down to the one before.
-    level = F.floor(F.log2(last - first + 1.5)).cast("int")
+    level = _whole_log2(last - first + 1)
     width = F.call_function("shiftleft", F.lit(1), level)
     return F.greatest(table[level][first + width - 2], table[level][last - 1])
 
