@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
-from straphanger.llm.frames import text_of
+from straphanger.llm.frames import spare_name, text_of
 from straphanger.llm.tokens import offsets_of, ranges
 from straphanger.llm.workers import by_blocks
 
@@ -216,6 +216,13 @@ class PieceCodec:
         ]
         return pa.array(texts, pa.string())
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        """Each text's ``token_ids`` and ``n_tokens``, and whether they decode to it again."""
+        ids = self.encode(texts)
+        is_same = pc.equal(self.decode(ids), texts).fill_null(True)
+        columns = {"token_ids": ids, "n_tokens": ids.value_lengths(), "round_trip": is_same}
+        return pa.StructArray.from_arrays(columns.values(), list(columns))
+
 
 def encode(
     docs: DataFrame,
@@ -258,13 +265,14 @@ def encode_and_verify(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Each row's id, ``token_ids`` and ``n_tokens``, and as ``round_trip`` whether they decode to
-    exactly its text. A null text has null ids, which count as decoding to it.
+    """Each row's id, ``token_ids``, ``n_tokens`` and ``round_trip``, and no other column.
+
+    ``round_trip`` says whether the ids decode to exactly the text. A null text has null ids, which
+    count as decoding to it.
     """
-    texts = docs.select(id_column, F.col(text_column).alias("text"))
-    return decode(encode(texts, model_path), model_path).select(
-        id_column,
-        "token_ids",
-        F.array_size("token_ids").alias("n_tokens"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    spark = docs.sparkSession
+    codec = spark.sparkContext.broadcast(PieceCodec.load(model_path))
+    columns = "token_ids array<int>, n_tokens int, round_trip boolean"
+    coded = by_blocks(spark, lambda texts: codec.value.round_trip(texts), columns, _BLOCK_SIZE)
+    name = spare_name(docs, "coded")
+    return docs.withColumn(name, coded(text_of(text_column))).select(id_column, f"{name}.*")

@@ -101,6 +101,9 @@ def test_odd_rows_survive_the_round_trip(spark):
     assert_extras_kept(rows)
     assert all(row.decoded == row.text for row in rows)
     assert (by_id(rows, "token_ids")[1], by_id(rows, "token_ids")[2]) == (None, [])
+    verified = pieces.encode_and_verify(documents(spark, [None, "", "the"]))
+    expected = [(0, None, None, True), (1, [], 0, True), (2, [272], 1, True)]
+    assert sorted(verified.collect()) == expected
     assert pieces.encode_and_verify(documents(spark, [])).collect() == []
 
 
