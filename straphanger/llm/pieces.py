@@ -5,13 +5,17 @@ search keeps the scores of only as many boundaries as the longest piece has byte
 backpointers from all of these lead through one earlier boundary, the ids up to there are final,
 and are given out and forgotten.
 
-Between two bytes that no piece holds side by side, all paths are certain to meet. Texts are cut
-there first, so that a stretch which was searched before is taken from a cache.
+A unigram model scores each piece by its log-probability. A model that was trained by merging
+instead rules out the transitions that its merges never leave, so that only its own path survives.
+
+Between two characters that no piece holds side by side, all paths are certain to meet. Texts are
+cut there first, so that a stretch which was searched before is taken from a cache.
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
+from math import inf
 from pathlib import Path
 
 import ahocorasick
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from straphanger.llm.frames import spare_name, text_of
+from straphanger.llm.merge_order import MergeOrder
 from straphanger.llm.tokens import offsets_of, ranges
 from straphanger.llm.workers import by_blocks
 
@@ -45,6 +50,10 @@ def _packed(piece_id: int) -> bytes:
     return piece_id.to_bytes(4, "little")
 
 
+def _opens_character(byte: int | np.ndarray) -> bool | np.ndarray:
+    return byte & 0xC0 != 0x80
+
+
 def _meeting_point(pending: _Backpointers, width: int) -> int:
     """The latest boundary through which the paths to the last ``width`` boundaries all run."""
     heads = set(range(len(pending) - width + 1, len(pending) + 1))
@@ -67,10 +76,19 @@ def _commit(pending: _Backpointers, boundary: int) -> bytes:
 
 
 class StreamingViterbi:
-    """The best segmentation of bytes, given a ``(score, ids)`` for each piece and single byte."""
+    """The best segmentation of bytes, given a ``(score, ids)`` for each piece and single byte.
 
-    def __init__(self, pieces: dict[bytes, tuple[int, bytes]]):
+    ``may_follow`` is asked whether a piece may extend the best path to its start, given the ids of
+    that path's last piece and its own. It must let some piece end at every boundary.
+    """
+
+    def __init__(
+        self,
+        pieces: dict[bytes, tuple[int, bytes]],
+        may_follow: Callable[[bytes, bytes], bool] = lambda left, right: True,
+    ):
         self._width = max(map(len, pieces))
+        self._may_follow = may_follow
         self._matcher = ahocorasick.Automaton()
         for piece, (score, ids) in pieces.items():
             self._matcher.add_word(piece.decode("latin-1"), (len(piece), score, ids))
@@ -78,23 +96,24 @@ class StreamingViterbi:
 
     def commits(self, data: bytes) -> Iterator[bytes]:
         """Runs of ids as they become final. Between equal scores, the longer last piece wins."""
-        width = self._width
-        window, pending = [0] * width, []
+        width, slots, may_follow = self._width, self._width + 1, self._may_follow
+        # The window holds the score and the last ids of the best path to each recent boundary.
+        window, pending = [(0, b"")] * slots, []
         reached, best, next_look = 0, 0, 2 * width
         # Pieces come by their last byte, the longest first.
         for last, piece in self._matcher.iter(data.decode("latin-1")):
-            score = window[(last + 1 - piece[0]) % width] + piece[1]
             if last == reached:
                 if len(pending) >= next_look:
                     yield _commit(pending, _meeting_point(pending, width))
                     # Paths that stay apart are looked at ever more rarely, which keeps this linear.
                     next_look = 2 * max(len(pending), width)
-                reached += 1
-                window[reached % width] = best = score
+                reached, best = reached + 1, -inf
                 pending.append(piece)
-            elif score > best:
-                window[reached % width] = best = score
-                pending[-1] = piece
+            length, score, ids = piece
+            so_far, before = window[(reached - length) % slots]
+            if so_far + score > best and may_follow(before, ids):
+                best = so_far + score
+                window[reached % slots], pending[-1] = (best, ids), piece
         yield _commit(pending, len(pending))
 
 
@@ -125,29 +144,34 @@ class PieceCodec:
             raise ValueError(f"{file} is too large to send to the executors")
         return cls(file.read_bytes())
 
+    @cached_property
+    def _scores(self) -> dict[int, float]:
+        """The model's score of each piece that stands for text."""
+        words = self._vocabulary
+        special = words.is_control, words.is_unknown, words.is_unused, words.is_byte
+        ids = (n for n in range(len(words)) if not any(test(n) for test in special))
+        return {n: words.get_score(n) for n in ids}
+
+    @cached_property
+    def _merges(self) -> bool:
+        """Whether the model was trained by merging, and so has ranks for scores."""
+        return all(score.is_integer() for score in self._scores.values())
+
     @cached_property
     def pieces(self) -> dict[bytes, tuple[int, bytes]]:
         """The score and packed id of every piece, and of every byte that is no piece.
 
-        A model that was trained by merging stores ranks in place of log-probabilities. Sums of
-        ranks mean nothing, so they are turned into log-probabilities by Zipf's law.
+        Ranks decide only on transitions, so the pieces of a merging model all score 0.
         """
-        words = self._vocabulary
-        special = words.is_control, words.is_unknown, words.is_unused, words.is_byte
-        ids = [n for n in range(len(words)) if not any(test(n) for test in special)]
-        scores = np.array([words.get_score(n) for n in ids])
-        if np.array_equal(scores, np.round(scores)):
-            odds = 1 / (1 + np.searchsorted(np.sort(-scores), -scores))
-            scores = np.log(odds / odds.sum())
-
-        pieces = {}
-        unknown = round((scores.min() - _UNKNOWN_PENALTY) * _SCORE_SCALE)
+        words, pieces = self._vocabulary, {}
+        scores = dict.fromkeys(self._scores, 0) if self._merges else self._scores
+        unknown = round((min(scores.values()) - _UNKNOWN_PENALTY) * _SCORE_SCALE)
         for byte in range(256):
             fallback = words.piece_to_id(f"<0x{byte:02X}>")
-            opens_character = byte & 0xC0 != 0x80
+            opens_character = _opens_character(byte)
             written = _packed(fallback) if opens_character or words.is_byte(fallback) else b""
             pieces[bytes([byte])] = unknown * opens_character, written
-        for n, score in zip(ids, scores):
+        for n, score in scores.items():
             pieces[self._surface(n)] = round(score * _SCORE_SCALE), _packed(n)
         return pieces
 
@@ -164,18 +188,22 @@ class PieceCodec:
         return pa.array(map(self._surface, range(len(self._vocabulary))), pa.binary())
 
     @cached_property
-    def _search(self) -> StreamingViterbi:
-        return StreamingViterbi(self.pieces)
+    def search(self) -> StreamingViterbi:
+        """The search over this model's pieces and transitions."""
+        if not self._merges:
+            return StreamingViterbi(self.pieces)
+        ranked = {_packed(n): (self._surface(n).decode(), rank) for n, rank in self._scores.items()}
+        return StreamingViterbi(self.pieces, MergeOrder(ranked).may_follow)
 
     @cached_property
     def _separable(self) -> np.ndarray:
-        """For each pair of bytes, whether no piece holds them side by side."""
-        table = np.ones(1 << 16, bool)
+        """For each pair of bytes, whether no piece or character holds them side by side."""
+        table = _opens_character(np.arange(1 << 16))
         table[[a << 8 | b for piece in self.pieces for a, b in zip(piece, piece[1:])]] = False
         return table
 
     def _searched(self, stretch: bytes) -> bytes:
-        ids = b"".join(self._search.commits(stretch))
+        ids = b"".join(self.search.commits(stretch))
         if len(self._cache) >= _CACHED_STRETCHES:
             self._cache.clear()
         if len(stretch) <= _LONGEST_CACHED:
@@ -233,8 +261,9 @@ def encode(
     """Add the piece ids of each whole text, without a shuffle.
 
     A null text gives null and an empty one no ids. A character that no piece covers becomes the
-    ids of its bytes, or the unknown id if the model has none for bytes. The model file need exist
-    only where this is called.
+    ids of its bytes, or the unknown id if the model has none for bytes. So does U+2581, which the
+    model writes for a space, and thus it survives decoding. User-defined symbols count as ordinary
+    pieces. The model file need exist only where this is called.
     """
     spark = docs.sparkSession
     codec = spark.sparkContext.broadcast(PieceCodec.load(model_path))

@@ -48,8 +48,9 @@ def test_streaming_equals_searching_the_whole_lattice_also_on_ties(scores, text)
     assert streamed == whole_lattice(vocabulary, text.encode())
 
 
-def test_ids_are_committed_long_before_the_text_ends(codec):
-    runs = list(StreamingViterbi(codec.pieces).commits(prose(0, 200).encode()))
+@pytest.mark.parametrize("text", [prose(0, 200), "a" * 20_000, " " * 20_000], ids=range(3))
+def test_ids_are_committed_long_before_the_text_ends(codec, text):
+    runs = list(codec.search.commits(text.encode()))
     assert len(runs) > 100 and max(map(len, runs)) < 4 * 100
 
 
@@ -59,31 +60,49 @@ def test_blocks_encode_like_whole_texts_and_decode_exactly(codec, library, texts
     encoded = codec.encode(pa.array(texts))
     for text, ids in zip(texts, encoded.to_pylist()):
         packed = struct.pack(f"<{len(ids)}i", *ids)
-        assert packed == whole_lattice(codec.pieces, f" {text}".encode())
+        assert packed == b"".join(codec.search.commits(f" {text}".encode()))
+        assert ids == library.encode(text) or "▁" in text
         assert library.decode(ids) == text
     assert codec.decode(encoded).to_pylist() == texts
 
 
-def test_plain_words_get_the_ids_that_the_model_was_trained_with(codec, library):
-    text = "The train leaves the station at 8, and it is often full."
-    assert codec.encode(pa.array([text])).to_pylist() == [library.encode(text)]
+def test_a_merging_model_gives_the_ids_that_it_was_trained_with(codec, library):
+    draws = random.Random(0)
+    supply = [library.id_to_piece(n).replace("▁", " ") for n in range(len(library))]
+    supply += [" ", "  ", "\n", "𝔴"] * 2000
+    texts = ["The train leaves the station at 8, and it is often full.", *supply[: len(library)]]
+    texts += ["".join(draws.choices(supply, k=8)) for _ in range(3000)]
+    texts += [symbol * length for symbol in "a -=" for length in range(1, 80)]
+    assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
-def unigram_model(scores):
-    """The file of a made-up unigram model, written out in the wire format of protocol buffers."""
+def model_file(scores, merging=False):
+    """The file of a made-up model, written out in the wire format of protocol buffers."""
 
     def field(number, content):
         return bytes([number << 3 | 2, len(content)]) + content
 
     entries = [field(1, b"<unk>") + b"\x18\x02"]
     entries += [field(1, it.encode()) + b"\x15" + struct.pack("<f", scores[it]) for it in scores]
-    return b"".join(field(1, entry) for entry in entries) + field(3, field(1, b"identity"))
+    settings = field(2, bytes([0x18, 2 if merging else 1])) + field(3, field(1, b"identity"))
+    return b"".join(field(1, entry) for entry in entries) + settings
+
+
+@settings(deadline=None, derandomize=True, max_examples=300)
+@given(
+    st.dictionaries(st.text("aé", min_size=2, max_size=5), st.integers(-6, -1)),
+    st.lists(st.text("aé", max_size=80), min_size=1, max_size=8),
+)
+def test_merges_are_followed_also_on_tied_ranks_and_with_unreachable_pieces(ranks, texts):
+    model = model_file({"▁": -9, "a": -9, "é": -9} | ranks, merging=True)
+    expected = SentencePieceProcessor(model_proto=model).encode(texts)
+    assert PieceCodec(model).encode(pa.array(texts)).to_pylist() == expected
 
 
 def test_a_unigram_model_gives_the_ids_of_the_sentencepiece_library():
     draws = random.Random(0)
     vocabulary = ["▁", "a", "b", "c", "▁a", "▁b", "ab", "bc", "ca", "abc", "▁ab", "cab", "bcab"]
-    model = unigram_model({piece: -draws.uniform(1, 9) for piece in vocabulary})
+    model = model_file({piece: -draws.uniform(1, 9) for piece in vocabulary})
     texts = ["".join(draws.choices("aabbcc ", k=draws.randrange(40))) for _ in range(200)]
     expected = SentencePieceProcessor(model_proto=model).encode(texts)
     assert PieceCodec(model).encode(pa.array(texts)).to_pylist() == expected
@@ -107,5 +126,8 @@ def test_odd_rows_survive_the_round_trip(spark):
     assert pieces.encode_and_verify(documents(spark, [])).collect() == []
 
 
-def test_every_document_of_the_table_survives_the_round_trip(spark, data_dir):
-    assert set(by_id(queries.piece_ids(spark, data_dir), "round_trip").values()) == {True}
+def test_every_document_gets_the_library_ids_and_survives_the_round_trip(spark, data_dir, library):
+    rows = queries.piece_ids(spark, data_dir).collect()
+    assert set(by_id(rows, "round_trip").values()) == {True}
+    texts = by_id(queries.read_table(spark, data_dir, "documents"), "text")
+    assert by_id(rows, "token_ids") == {no: library.encode(text) for no, text in texts.items()}
