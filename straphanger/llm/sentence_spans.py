@@ -4,6 +4,9 @@ Every run of a few consecutive sentences is hashed. Equal digests are brought to
 corpus, and each occurrence after the first has its sentences removed. A batch settles its own
 repeats before the shuffle, so a passage that is in a third of all documents sends only one row per
 batch to the task that holds its digest.
+
+Where sentences run on, a long passage may hold no whole run of them. There a span of words stands
+in, chosen by the passage's own content, so that all its copies choose the same one.
 """
 
 import re
@@ -11,6 +14,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, groupby, pairwise
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +29,7 @@ from straphanger.scratch import materialise
 
 # A sentence ends with a line, an ideographic stop, or a stop that white space follows.
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])\s*|["'”’»)\]]{0,4}\s+)""")
+_WORD = re.compile(r"\S+")
 
 _RANGES = "array<struct<start int, end int>>"
 _ARROW_RANGES = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
@@ -43,34 +48,69 @@ class SpanRule:
 
     A span has ``sentences`` sentences. Short ones recur by chance, so it takes in more until it
     has ``min_words`` words. Long ones do not, so fewer suffice if they have ``ample_words``.
+    Every passage of ``passage_words`` holds a span, if need be ``ample_words`` within sentences.
     """
 
     sentences: int = 3
     min_words: int = 15
     ample_words: int = 35
+    passage_words: int = 51
 
     def __post_init__(self):
         if min(self.sentences, self.min_words, self.ample_words) < 1:
             raise ValueError("a span needs at least one sentence and one word")
+        if self.passage_words < self.ample_words:
+            raise ValueError("passage_words must be at least ample_words")
 
-    def _runs(self, sizes: list[int]) -> list[tuple[int, int]]:
+    def _runs(self, totals: list[int]) -> list[tuple[int, int]]:
         """The shortest span that starts with each sentence, and the shortest that ends with it."""
-        totals, runs = [0, *accumulate(sizes)], set()
+        runs = set()
         count, least, ample = self.sentences, self.min_words, self.ample_words
         for at, words in enumerate(totals):
             end = max(at + count, bisect_left(totals, words + least))
             runs.add((at, min(end, bisect_left(totals, words + ample))))
             start = min(at - count, bisect_right(totals, words - least) - 1)
             runs.add((max(start, bisect_right(totals, words - ample) - 1), at))
-        return sorted((start, end) for start, end in runs if start >= 0 and end <= len(sizes))
+        return sorted((start, end) for start, end in runs if start >= 0 and end < len(totals))
+
+    def _gaps(self, totals: list[int], runs: list[tuple[int, int]]) -> Iterator[range]:
+        """Where the passages start that hold no whole run with a word to spare on either side."""
+        settled = 0
+        holders = ((totals[end] - self.passage_words + 1, totals[start]) for start, end in runs)
+        for first, stop in sorted(holders):
+            if first < stop:
+                yield range(settled, first)
+                settled = max(settled, stop)
+        yield range(settled, totals[-1] - self.passage_words + 1)
+
+    def _anchors(self, words: list[bytes], gap: range) -> set[int]:
+        """For each passage of a gap, the word of lowest hash that leaves room for a span in it."""
+        room = self.passage_words - self.ample_words
+        keys = list(map(crc32, words[gap.start : gap.stop + room]))
+        return {gap.start + keys.index(min(keys[at : at + room + 1]), at) for at in range(len(gap))}
+
+    def _phrases(self, text: str) -> Iterator[tuple[int, int, list[bytes]]]:
+        """The start and end of each span, with its sentences or words in normal form."""
+        bounds = sentence_bounds(text)
+        normal = [" ".join(text[a:b].lower().split()).encode() for a, b in pairwise(bounds)]
+        totals = [0, *accumulate(sentence.count(b" ") + 1 for sentence in normal)]
+        runs = self._runs(totals)
+        for start, end in runs:
+            yield bounds[start], bounds[end], normal[start:end]
+        if gaps := list(filter(None, self._gaps(totals, runs))):
+            words = b" ".join(normal).split(b" ")
+            edges = [it.start() for a, b in pairwise(bounds) for it in _WORD.finditer(text, a, b)]
+            edges.append(len(text))
+            for start in set().union(*(self._anchors(words, gap) for gap in gaps)):
+                end = start + self.ample_words
+                yield edges[start], edges[end], words[start:end]
 
     def spans(self, text: str) -> tuple[bytes, np.ndarray]:
         """The 16-byte digests of a text's spans, end to end, and the start and end of each."""
-        bounds = sentence_bounds(text)
-        normal = [" ".join(text[a:b].lower().split()).encode() for a, b in pairwise(bounds)]
-        runs = self._runs([sentence.count(b" ") + 1 for sentence in normal])
-        digests = b"".join([xxh3_128_digest(b" ".join(normal[a:b])) for a, b in runs])
-        return digests, np.array(bounds, np.int32)[np.array(runs, np.intp).reshape(-1, 2)]
+        # A span of words may coincide with a run of sentences, and must not count as its repeat.
+        found = {(a, b): xxh3_128_digest(b" ".join(it)) for a, b, it in self._phrases(text)}
+        places = sorted(found)
+        return b"".join(map(found.get, places)), np.array(places, np.int32).reshape(-1, 2)
 
 
 def _batch_spans(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
@@ -147,6 +187,7 @@ def remove_repeated_spans(
     Spans are compared without regard to case and white space. The first occurrence stays: that
     with the smallest id, null ids last and equal ids by a hash of the text, and then the earliest
     in its text. Rows with the same id and text count as one document and get the same result.
+    A verbatim repeat of ``rule.passage_words`` or more is always cut, wherever its sentences end.
 
     A null or empty text, or one too short for a span, stays as it is. A text of nothing but
     repeats becomes empty. ``removed`` holds offsets into the original text.

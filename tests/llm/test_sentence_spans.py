@@ -6,7 +6,15 @@ import pytest
 from straphanger.llm import queries
 from straphanger.llm.sentence_spans import SpanRule, remove_repeated_spans, sentence_bounds
 from tests.compare import table_rows
-from tests.llm.corpus import ODD_ROWS, assert_extras_kept, by_id, documents, odd_documents, prose
+from tests.llm.corpus import (
+    ODD_ROWS,
+    assert_extras_kept,
+    by_id,
+    documents,
+    odd_documents,
+    prose,
+    words,
+)
 
 
 def trying_every_run(docs, rule):
@@ -48,6 +56,27 @@ def test_a_passage_in_many_documents_stays_only_in_the_first(spark):
     assert by_id(cut, "text") == expected | {0: passage, None: ""}
 
 
+def test_a_passage_of_51_words_is_cut_wherever_its_sentences_end_and_nothing_around_it(spark):
+    draws = random.Random(0)
+
+    def punctuated(seed, size, stops):
+        marks = draws.choices([" ", ". ", "\n"], [1, stops, stops / 3], k=size)
+        return "".join(word + mark for word, mark in zip(words(seed, size), marks))
+
+    originals, copies = [], []
+    for no, stops in enumerate([0, 0.02, 0.05, 0.3] * 100):
+        around = [punctuated(10**4 * n + no, draws.randrange(70), stops) for n in range(1, 5)]
+        passage = punctuated(no, 51, stops)
+        originals.append(around[0] + passage + around[1])
+        copies.append((around[2], passage, around[3]))
+    docs = documents(spark, [*originals, *map("".join, copies)])
+    cut = by_id(remove_repeated_spans(docs), "text")
+    assert [cut[no] for no in range(len(originals))] == originals
+    for no, (head, _, tail) in enumerate(copies, len(originals)):
+        assert cut[no].startswith(head) and cut[no].endswith(tail)
+        assert len(cut[no].split()) - len((head + tail).split()) <= 51 - SpanRule().min_words
+
+
 def test_odd_rows_stay_as_they_are(spark):
     rows = remove_repeated_spans(odd_documents(spark, "removed", "start")).collect()
     assert_extras_kept(rows)
