@@ -6,16 +6,29 @@ if it happens when those two stand alone. So of all segmentations, the model's o
 in which no two neighbours would be merged across their edge.
 """
 
-from functools import cache, lru_cache
+from collections.abc import Callable
+from functools import cache, partial
 from itertools import pairwise
 from math import inf
 
-_CACHED_PAIRS = 1 << 18
+_CACHED_PAIRS = 1 << 20
 
 # The score of a piece's next merge, and its first and last symbol until then.
 _Step = tuple[float, str, str]
 
 
+class Predecessors(dict):
+    """Whether one piece may follow each other, by that one's id. It is decided when first asked."""
+
+    __slots__ = ("_decide",)
+
+    def __init__(self, decide: Callable[[bytes], bool]):
+        self._decide = decide
+
+    def __missing__(self, left_id: bytes) -> bool:
+        return self.setdefault(left_id, self._decide(left_id))
+
+
 class MergeOrder:
     """The transitions of a vocabulary, given the text and score of each packed piece id."""
 
@@ -23,7 +36,20 @@ class MergeOrder:
         self._texts = {piece_id: text for piece_id, (text, _) in pieces.items()}
         self._scores = dict(pieces.values())
         self._steps = cache(self._steps)
-        self.may_follow = lru_cache(_CACHED_PAIRS)(self.may_follow)
+        self._tables: list[Predecessors] = []
+        self._decisions = 0
+
+    def predecessors(self, piece_id: bytes) -> Predecessors:
+        """What may stand before a piece. All such tables together hold a bounded number of ids."""
+        self._tables.append(Predecessors(partial(self._decide, piece_id)))
+        return self._tables[-1]
+
+    def _decide(self, right_id: bytes, left_id: bytes) -> bool:
+        self._decisions += 1
+        if self._decisions % _CACHED_PAIRS == 0:
+            for table in self._tables:
+                table.clear()
+        return self._may_follow(left_id, right_id)
 
     def _steps(self, piece_id: bytes) -> list[_Step]:
         """How a piece grows from its characters. There are no steps if merging never yields it."""
@@ -37,7 +63,7 @@ class MergeOrder:
             at = scores.index(best)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
 
-    def may_follow(self, left_id: bytes, right_id: bytes) -> bool:
+    def _may_follow(self, left_id: bytes, right_id: bytes) -> bool:
         """Whether the model can give one piece after another.
 
         Any other id stands for a fallback byte or the start of a text, with which nothing merges.

@@ -13,12 +13,12 @@ cut there first, so that a stretch which was searched before is taken from a cac
 """
 
 import os
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Iterator
 from functools import cached_property
 from math import inf
 from pathlib import Path
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from straphanger.llm.frames import spare_name, text_of
-from straphanger.llm.merge_order import MergeOrder
+from straphanger.llm.merge_order import MergeOrder, Predecessors
 from straphanger.llm.tokens import offsets_of, ranges
 from straphanger.llm.workers import by_blocks
 
@@ -38,12 +38,14 @@ _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _UNKNOWN_PENALTY = 10.0
 # Scores are summed as integers, so that a tie falls the same way wherever a stretch stands.
 _SCORE_SCALE = 1 << 24
-_CACHED_STRETCHES = 1 << 18
+_CACHED_STRETCHES = 1 << 19
 _LONGEST_CACHED = 64
 _BLOCK_SIZE = 1 << 20
 
-# For each boundary after the last commit, the length, score and ids of the piece that leads to it.
-_Backpointers = list[tuple[int, int, bytes]]
+# The length, score and ids of a piece, and in a merging model the pieces that it may follow.
+_Piece = tuple[int, int, bytes, Predecessors | None]
+# For each boundary after the last commit, the piece that leads to it.
+_Backpointers = list[_Piece]
 
 
 def _packed(piece_id: int) -> bytes:
@@ -68,52 +70,73 @@ def _commit(pending: _Backpointers, boundary: int) -> bytes:
     """The ids on the path to a boundary. The backpointers up to it are dropped."""
     ids, at = [], boundary
     while at:
-        length, _, piece_ids = pending[at - 1]
+        length, _, piece_ids, _ = pending[at - 1]
         ids.append(piece_ids)
         at -= length
     del pending[:boundary]
     return b"".join(reversed(ids))
 
 
+class _State(dict):
+    """The longest end of the bytes so far that opens some piece, and the state after each byte.
+
+    ``endings`` are the pieces that end here, the longest first.
+    """
+
+    __slots__ = ("_text", "_states", "endings")
+
+    def __init__(self, text: bytes, states: dict[bytes, "_State"], pieces: dict[bytes, _Piece]):
+        self._text, self._states = text, states
+        self.endings = tuple(pieces[text[at:]] for at in range(len(text)) if text[at:] in pieces)
+
+    def __missing__(self, byte: int) -> "_State":
+        text = self._text + bytes([byte])
+        while text not in self._states:
+            text = text[1:]
+        return self.setdefault(byte, self._states[text])
+
+
 class StreamingViterbi:
     """The best segmentation of bytes, given a ``(score, ids)`` for each piece and single byte.
 
-    ``may_follow`` is asked whether a piece may extend the best path to its start, given the ids of
-    that path's last piece and its own. It must let some piece end at every boundary.
+    With ``merges``, a piece extends a path only if it may follow that path's last piece.
     """
 
-    def __init__(
-        self,
-        pieces: dict[bytes, tuple[int, bytes]],
-        may_follow: Callable[[bytes, bytes], bool] = lambda left, right: True,
-    ):
-        self._width = max(map(len, pieces))
-        self._may_follow = may_follow
-        self._matcher = ahocorasick.Automaton()
-        for piece, (score, ids) in pieces.items():
-            self._matcher.add_word(piece.decode("latin-1"), (len(piece), score, ids))
-        self._matcher.make_automaton()
+    def __init__(self, pieces: dict[bytes, tuple[int, bytes]], merges: MergeOrder | None = None):
+        entries = {
+            text: (len(text), score, ids, merges.predecessors(ids) if merges else None)
+            for text, (score, ids) in pieces.items()
+        }
+        states = {}
+        for opening in {text[:end] for text in pieces for end in range(len(text) + 1)}:
+            states[opening] = _State(opening, states, entries)
+        self._start, self._width = states[b""], max(map(len, pieces))
 
     def commits(self, data: bytes) -> Iterator[bytes]:
         """Runs of ids as they become final. Between equal scores, the longer last piece wins."""
-        width, slots, may_follow = self._width, self._width + 1, self._may_follow
         # The window holds the score and the last ids of the best path to each recent boundary.
-        window, pending = [(0, b"")] * slots, []
-        reached, best, next_look = 0, 0, 2 * width
-        # Pieces come by their last byte, the longest first.
-        for last, piece in self._matcher.iter(data.decode("latin-1")):
-            if last == reached:
-                if len(pending) >= next_look:
-                    yield _commit(pending, _meeting_point(pending, width))
-                    # Paths that stay apart are looked at ever more rarely, which keeps this linear.
-                    next_look = 2 * max(len(pending), width)
-                reached, best = reached + 1, -inf
-                pending.append(piece)
-            length, score, ids = piece
-            so_far, before = window[(reached - length) % slots]
-            if so_far + score > best and may_follow(before, ids):
-                best = so_far + score
-                window[reached % slots], pending[-1] = (best, ids), piece
+        window, pending = deque([(0, b"")], self._width), []
+        state, start, end = self._start, 0, 2 * self._width
+        while True:
+            for byte in data[start:end]:
+                state, best = state[byte], None
+                for piece in state.endings:
+                    length, score, ids, may_follow = piece
+                    so_far, before = window[-length]
+                    if may_follow is None:
+                        if best is None or so_far + score > best[0]:
+                            best, chosen = (so_far + score, ids), piece
+                    elif may_follow[before]:
+                        # Merges leave a single path to each boundary, so this one has no rival.
+                        best, chosen = (so_far, ids), piece
+                        break
+                window.append(best)
+                pending.append(chosen)
+            if end >= len(data):
+                break
+            yield _commit(pending, _meeting_point(pending, self._width))
+            # Paths that stay apart are looked at ever more rarely, which keeps this linear.
+            start, end = end, end + max(len(pending), self._width)
         yield _commit(pending, len(pending))
 
 
@@ -152,19 +175,10 @@ class PieceCodec:
         ids = (n for n in range(len(words)) if not any(test(n) for test in special))
         return {n: words.get_score(n) for n in ids}
 
-    @cached_property
-    def _merges(self) -> bool:
-        """Whether the model was trained by merging, and so has ranks for scores."""
-        return all(score.is_integer() for score in self._scores.values())
-
     @cached_property
     def pieces(self) -> dict[bytes, tuple[int, bytes]]:
-        """The score and packed id of every piece, and of every byte that is no piece.
-
-        Ranks decide only on transitions, so the pieces of a merging model all score 0.
-        """
-        words, pieces = self._vocabulary, {}
-        scores = dict.fromkeys(self._scores, 0) if self._merges else self._scores
+        """The score and packed id of every piece, and of every byte that is no piece."""
+        words, scores, pieces = self._vocabulary, self._scores, {}
         unknown = round((min(scores.values()) - _UNKNOWN_PENALTY) * _SCORE_SCALE)
         for byte in range(256):
             fallback = words.piece_to_id(f"<0x{byte:02X}>")
@@ -189,11 +203,11 @@ class PieceCodec:
 
     @cached_property
     def search(self) -> StreamingViterbi:
-        """The search over this model's pieces and transitions."""
-        if not self._merges:
+        """The search for this model. Whole scores are ranks, which show that it merges."""
+        if not all(score.is_integer() for score in self._scores.values()):
             return StreamingViterbi(self.pieces)
         ranked = {_packed(n): (self._surface(n).decode(), rank) for n, rank in self._scores.items()}
-        return StreamingViterbi(self.pieces, MergeOrder(ranked).may_follow)
+        return StreamingViterbi(self.pieces, MergeOrder(ranked))
 
     @cached_property
     def _separable(self) -> np.ndarray:
@@ -205,7 +219,9 @@ class PieceCodec:
     def _searched(self, stretch: bytes) -> bytes:
         ids = b"".join(self.search.commits(stretch))
         if len(self._cache) >= _CACHED_STRETCHES:
-            self._cache.clear()
+            # Frequent stretches are met early, so the later half goes.
+            for _ in range(_CACHED_STRETCHES // 2):
+                self._cache.popitem()
         if len(stretch) <= _LONGEST_CACHED:
             self._cache[stretch] = ids
         return ids
