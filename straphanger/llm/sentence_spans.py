@@ -13,6 +13,7 @@ import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import accumulate, groupby, pairwise
 from zlib import crc32
 
@@ -29,7 +30,6 @@ from straphanger.scratch import materialise
 
 # A sentence ends with a line, an ideographic stop, or a stop that white space follows.
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])\s*|["'”’»)\]]{0,4}\s+)""")
-_WORD = re.compile(r"\S+")
 
 _RANGES = "array<struct<start int, end int>>"
 _ARROW_RANGES = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
@@ -42,6 +42,23 @@ def sentence_bounds(text: str) -> list[int]:
     return bounds if bounds[-1] == len(text) else [*bounds, len(text)]
 
 
+@cache
+def _words_pattern(count: int) -> re.Pattern:
+    return re.compile(rf"(?:\S+\s+){{{count}}}")
+
+
+def _word_offsets(text: str, bounds: list[int], totals: list[int], wanted: set[int]) -> dict:
+    """Where each wanted word starts. ``totals`` counts the words before each sentence bound."""
+    offsets, passed, offset = {}, 0, 0
+    for word in sorted(wanted):
+        sentence = bisect_right(totals, word) - 1
+        if totals[sentence] >= passed:
+            passed, offset = totals[sentence], bounds[sentence]
+        passed, offset = word, _words_pattern(word - passed).match(text, offset).end()
+        offsets[word] = offset
+    return offsets
+
+
 @dataclass(frozen=True)
 class SpanRule:
     """How long a run of sentences must be for its repetition to mean a copy.
@@ -75,19 +92,26 @@ class SpanRule:
 
     def _gaps(self, totals: list[int], runs: list[tuple[int, int]]) -> Iterator[range]:
         """Where the passages start that hold no whole run with a word to spare on either side."""
-        settled = 0
-        holders = ((totals[end] - self.passage_words + 1, totals[start]) for start, end in runs)
-        for first, stop in sorted(holders):
-            if first < stop:
-                yield range(settled, first)
-                settled = max(settled, stop)
-        yield range(settled, totals[-1] - self.passage_words + 1)
-
-    def _anchors(self, words: list[bytes], gap: range) -> set[int]:
+        settled, reach = 0, self.passage_words - 1
+        for first, stop in sorted([(totals[end] - reach, totals[start]) for start, end in runs]):
+            if first < stop and settled < stop:
+                if settled < first:
+                    yield range(settled, first)
+                settled = stop
+        if settled < totals[-1] - reach:
+            yield range(settled, totals[-1] - reach)
+
+    def _anchors(self, words: list[bytes], gap: range) -> Iterator[int]:
         """For each passage of a gap, the word of lowest hash that leaves room for a span in it."""
-        room = self.passage_words - self.ample_words
+        room, lowest = self.passage_words - self.ample_words, -1
         keys = list(map(crc32, words[gap.start : gap.stop + room]))
-        return {gap.start + keys.index(min(keys[at : at + room + 1]), at) for at in range(len(gap))}
+        for at, entering in enumerate(keys[room:]):
+            if lowest < at:
+                lowest = keys.index(min(keys[at : at + room + 1]), at)
+                yield gap.start + lowest
+            elif entering < keys[lowest]:
+                lowest = at + room
+                yield gap.start + lowest
 
     def _phrases(self, text: str) -> Iterator[tuple[int, int, list[bytes]]]:
         """The start and end of each span, with its sentences or words in normal form."""
@@ -97,13 +121,12 @@ class SpanRule:
         runs = self._runs(totals)
         for start, end in runs:
             yield bounds[start], bounds[end], normal[start:end]
-        if gaps := list(filter(None, self._gaps(totals, runs))):
-            words = b" ".join(normal).split(b" ")
-            edges = [it.start() for a, b in pairwise(bounds) for it in _WORD.finditer(text, a, b)]
-            edges.append(len(text))
-            for start in set().union(*(self._anchors(words, gap) for gap in gaps)):
-                end = start + self.ample_words
-                yield edges[start], edges[end], words[start:end]
+        if gaps := list(self._gaps(totals, runs)):
+            words, size = b" ".join(normal).split(b" "), self.ample_words
+            starts = {start for gap in gaps for start in self._anchors(words, gap)}
+            edges = _word_offsets(text, bounds, totals, starts | {at + size for at in starts})
+            for start in starts:
+                yield edges[start], edges[start + size], words[start : start + size]
 
     def spans(self, text: str) -> tuple[bytes, np.ndarray]:
         """The 16-byte digests of a text's spans, end to end, and the start and end of each."""
