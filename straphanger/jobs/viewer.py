@@ -104,9 +104,10 @@ def open_boards(exports: Exports, requests: Mapping[str, BoardRequest]) -> Scan:
     chosen = {name: TripChoice(it.mode, it.day).of(listings) for name, it in requests.items()}
     wanted = reduce(DataFrame.union, chosen.values()).groupBy("file_path")
     wanted = wanted.agg(F.min("stop_list").alias("stop_list"))
+    files = exports.file_paths()
 
     # A reader is opened with the names of its files. There are no more than were listed anyway.
-    present = wanted.join(exports.file_paths(), "file_path", "left_semi").toArrow().to_pydict()
+    present = wanted.join(files, "file_path", "left_semi").toArrow().to_pydict()
     trips, lookups = run_together(
         exports.spark,
         partial(exports.trips, present["file_path"]),
@@ -116,7 +117,7 @@ def open_boards(exports: Exports, requests: Mapping[str, BoardRequest]) -> Scan:
     rows = materialise(_board_rows(trips.rows.join(wanted, "file_path"), stops))
     answers = [_answer(name, request, rows, chosen[name]) for name, request in requests.items()]
 
-    absent = wanted.join(exports.file_paths(), "file_path", "left_anti")
+    absent = wanted.join(files, "file_path", "left_anti")
     rejects = [scan.rejects for scan in (catalogs, trips, lookups)]
     rejects.append(absent.select("file_path", F.lit("absent_file")))
     return Scan(reduce(DataFrame.union, answers), reduce(DataFrame.union, rejects))

@@ -18,7 +18,7 @@ from straphanger.functions.arrays import computed_once, let
 from straphanger.scratch import materialise
 from straphanger.sources.delimited import Scan
 from straphanger.sources.tables import small_table
-from straphanger.storage import literal_path, path_of_uri
+from straphanger.storage import Storage, path_of_uri
 
 JSON_ARRAY = "array<string>"
 JSON_OBJECT = "map<string, string>"
@@ -77,8 +77,8 @@ def _bodies(spark: SparkSession, uris: list[str]) -> DataFrame:
     """The ``uri`` and ``body`` of the files that are not empty."""
     scans = [small_table(spark, {"uri": "string", "body": "string"})]
     for is_packed in {uri.endswith(".gz") for uri in uris}:
-        paths = [literal_path(path_of_uri(uri)) for uri in uris if uri.endswith(".gz") == is_packed]
-        files = spark.read.load(paths, "binaryFile").withColumn("uri", F.input_file_name())
+        paths = [path_of_uri(uri) for uri in uris if uri.endswith(".gz") == is_packed]
+        files = Storage(spark).whole_files(paths).withColumn("uri", F.input_file_name())
         body = _gunzip(F.col("content")) if is_packed else F.col("content")
         scans.append(files.select("uri", body.cast("string")))
     return reduce(DataFrame.union, scans)

@@ -148,6 +148,7 @@ class Exports:
     def __init__(self, spark: SparkSession, folder: str, feed_names: FeedNames = FEED_NAMES):
         self.spark = spark
         self._feed_names = feed_names
+        self._dataset_name = re.compile(rf"{_dataset_pattern(feed_names)}(\.gz)?")
         self._files = Storage(spark).list_files(folder)
 
     def file_paths(self) -> DataFrame:
@@ -181,7 +182,7 @@ class Exports:
         return {path: self._files[path] for path in paths if is_wanted(posixpath.basename(path))}
 
     def _is_dataset(self, name: str) -> bool:
-        match = re.fullmatch(rf"{_dataset_pattern(self._feed_names)}(\.gz)?", name)
+        match = self._dataset_name.fullmatch(name)
         try:
             return bool(match and parse_day(match[2]))
         except ValueError:
