@@ -2,6 +2,8 @@
 
 Both searches take one more ride per pass, starting only from the stations that the pass before
 improved, and stop when no station improves. There is no limit on the number of rides.
+
+A call is boarded in one pass at most, and no pass shuffles the timetable itself.
 """
 
 from collections.abc import Callable
@@ -13,18 +15,47 @@ from straphanger.functions.arrays import after, let, running
 from straphanger.functions.times import HOUR, add_seconds, seconds_between
 from straphanger.operators.entries import explode_entries
 from straphanger.scratch import Scratch, materialise, scratch_space
+from straphanger.session import tasks_for
 
 STATION_DAY = ["service_date", "station"]
 
 
+class _Timetable:
+    """Nested ``runs`` stored by ``trip_no``, and their ``calls`` stored by station and day.
+
+    Both are only streamed past a hash table of what a pass brings. A merge join would sort them
+    again in every pass.
+    """
+
+    def __init__(self, runs: DataFrame, calls: DataFrame, scratch: Scratch):
+        self._buckets = tasks_for(runs.sparkSession, calls.count())
+        self._runs = scratch.save_in_buckets(runs, ["trip_no"], self._buckets)
+        self._calls = scratch.save_in_buckets(calls, STATION_DAY, self._buckets)
+
+    def calls_at(self, stations: DataFrame) -> DataFrame:
+        """The calls at some stations and days, with the columns of both."""
+        return self._calls.join(stations.hint("shuffle_hash"), STATION_DAY)
+
+    def runs_of(self, calls: DataFrame, *summaries: Column) -> DataFrame:
+        """The runs that make some of the calls, each with ``summaries`` of those that it makes."""
+        by_run = calls.repartition(self._buckets, "trip_no").groupBy("trip_no").agg(*summaries)
+        return self._runs.join(by_run.hint("shuffle_hash"), "trip_no")
+
+
 def _lowest_costs(
     trips: DataFrame, hub: str, ride_on: Callable[[DataFrame], DataFrame], scratch: Scratch
 ) -> DataFrame:
     """The lowest ``cost`` of each station and day, starting from 0 at ``hub``.
 
-    ``ride_on`` takes stations with their costs, and gives the costs one ride further on.
+    ``ride_on`` takes stations with their costs, and gives the costs one ride further on. Each
+    station also has the cost that was ``known`` before it improved, if it had been reached.
     """
-    start = {"station": F.lit(hub), "cost": F.lit(0), "is_improved": F.lit(True)}
+    start = {
+        "station": F.lit(hub),
+        "cost": F.lit(0),
+        "known": F.lit(None).cast("int"),
+        "is_improved": F.lit(True),
+    }
     best = scratch.save(trips.select("service_date").distinct().withColumns(start))
     while not (frontier := best.where("is_improved")).isEmpty():
         known = best.select(*STATION_DAY, "cost", F.col("cost").alias("known"))
@@ -34,10 +65,11 @@ def _lowest_costs(
             .groupBy(*STATION_DAY)
             .agg(
                 F.min("cost").alias("cost"),
+                F.min("known").alias("known"),
                 (~F.min("cost").eqNullSafe(F.min("known"))).alias("is_improved"),
             )
         )
-    return materialise(best.drop("is_improved"))
+    return materialise(best.drop("known", "is_improved"))
 
 
 def fewest_rides(trips: DataFrame, hub: str) -> DataFrame:
@@ -45,14 +77,16 @@ def fewest_rides(trips: DataFrame, hub: str) -> DataFrame:
     with scratch_space(trips.sparkSession) as scratch:
         # Without times, a day's trips with the same stops are as good as one.
         patterns = trips.select("service_date", F.array_compact("stops.stop").alias("stations"))
-        patterns = scratch.save(patterns.distinct())
-        calls = explode_entries(patterns, station=F.col("stations"))
+        numbered = patterns.distinct().withColumn("trip_no", F.monotonically_increasing_id())
+        patterns = scratch.save(numbered)
+        calls = explode_entries(patterns, station=F.col("stations")).drop("stations")
+        timetable = _Timetable(patterns, calls, scratch)
 
         def ride_on(frontier: DataFrame) -> DataFrame:
-            boarded = (
-                calls.join(frontier, STATION_DAY)
-                .groupBy("service_date", "stations")
-                .agg(F.min("position").alias("position"), (F.min("cost") + 1).alias("cost"))
+            boarded = timetable.runs_of(
+                timetable.calls_at(frontier),
+                F.min("position").alias("position"),
+                (F.min("cost") + 1).alias("cost"),
             )
             ahead = after(F.col("stations"), F.col("position"))
             return boarded.withColumn("station", F.explode(ahead))
@@ -61,7 +95,10 @@ def fewest_rides(trips: DataFrame, hub: str) -> DataFrame:
 
 
 def _calls_reached(calls: Column, boardings: Column) -> Column:
-    """The calls of a trip that come after one of its boardings, both in position and in time."""
+    """The calls of a trip that come after one of its boardings, both in position and in time.
+
+    The boardings themselves are left out: the traveller is at their stations by then anyway.
+    """
 
     def as_event(position: Column, leaves: Column) -> Column:
         return F.struct(position.alias("position"), leaves.alias("leaves"))
@@ -73,8 +110,8 @@ def _calls_reached(calls: Column, boardings: Column) -> Column:
 
         return F.array_compact(F.zip_with(events, running(events["leaves"], F.least), if_reached))
 
-    # An arrival leaves at no time, so it sorts before the boarding at its own position.
-    arrivals = F.transform(calls, lambda _, index: as_event(index + 1, F.lit(None).cast("bigint")))
+    others = F.array_except(F.transform(calls, lambda _, index: index + 1), boardings["position"])
+    arrivals = F.transform(others, lambda position: as_event(position, F.lit(None).cast("bigint")))
     return let(F.sort_array(F.concat(arrivals, boardings)), reached)
 
 
@@ -95,16 +132,16 @@ def earliest_arrival(trips: DataFrame, hub: str, start_second: int = 7 * HOUR) -
         usable = F.array_compact(F.transform("stops", as_call))
         runs = scratch.save(trips.select("service_date", "trip_no", usable.alias("stops")))
         calls = explode_entries(runs, "station", leaves=F.col("stops.cost")).drop("stops")
+        timetable = _Timetable(runs, calls, scratch)
 
         def ride_on(frontier: DataFrame) -> DataFrame:
-            boarded = (
-                calls.join(frontier, STATION_DAY)
-                .where(F.col("leaves") >= F.col("cost"))
-                .groupBy("trip_no")
-                .agg(F.collect_list(F.struct("position", "leaves")).alias("boardings"))
-            )
+            # Calls from the time known before were boarded in an earlier pass, to the same effect.
+            leaves, known = F.col("leaves"), F.col("known")
+            is_new = (leaves >= F.col("cost")) & (known.isNull() | (leaves < known))
+            boardings = F.collect_list(F.struct("position", "leaves")).alias("boardings")
+            boarded = timetable.runs_of(timetable.calls_at(frontier).where(is_new), boardings)
             reached = F.inline(_calls_reached(F.col("stops"), F.col("boardings")))
-            return runs.join(boarded, "trip_no").select("service_date", reached)
+            return boarded.select("service_date", reached)
 
         return _lowest_costs(runs, hub, ride_on, scratch).select(
             *STATION_DAY,
